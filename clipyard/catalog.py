@@ -18,7 +18,7 @@ Job = Callable[..., DataFrame]
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every public function that needs just a session and a folder, sorted by name."""
+    """Every public function from just a session and a folder to a DataFrame, sorted by name."""
     modules = [landing] + [
         importlib.import_module(module.name)
         for package in (plans, streaming, learning)
@@ -34,6 +34,8 @@ def jobs() -> dict[str, Job]:
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [each.name for each in parameters if each.default is inspect.Parameter.empty]
-    return not function.__name__.startswith("_") and len(required) == 2 and required[0] == "spark"
+    signature = inspect.signature(function)
+    if function.__name__.startswith("_") or signature.return_annotation != "DataFrame":
+        return False
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return len(required) == 2 and required[0] == "spark"

@@ -1,4 +1,4 @@
-"""Exact order statistics for groups of any size.
+"""Order statistics for groups of any size.
 
 Spark's own ``median`` holds every distinct value of a group in one task's memory. Here equal values
 are counted first, and ranks come from running totals that are spread over many tasks.
@@ -6,13 +6,18 @@ are counted first, and ranks come from running totals that are spread over many
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.ordered import running_totals
 
+# From this size on, a double no longer holds every whole number.
+_EXACT_IN_DOUBLE = 2**53
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null ``value``, with its number of ``copies``."""
@@ -30,3 +35,38 @@ def median_of_ranked(value: str) -> Column:
     half = F.col("total_copies") / 2
     in_middle = half.between(F.col("running_copies") - F.col("copies"), F.col("running_copies"))
     return F.avg(F.when(in_middle, F.col(value).cast("double")))
+
+
+def approx_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    quantiles: Mapping[str, float],
+    accuracy: int,
+) -> DataFrame:
+    """Per group of non-null ``keys`` and whole-number column (``metric``): ``count`` and quantiles.
+
+    Each estimate is a value of its group, whose rank is off by at most 1 in ``accuracy``.
+    """
+    group = [*keys, "metric"]
+
+    def values(of: DataFrame) -> DataFrame:
+        return of.unpivot(list(keys), list(columns), "metric", "value").dropna()
+
+    found = F.percentile_approx("value", list(quantiles.values()), accuracy)
+    named = [found[i].alias(name) for i, name in enumerate(quantiles)]
+    estimates = values(rows).groupBy(*group).agg(F.count("*").alias("count"), *named)
+
+    # Spark's summaries hold doubles, so huge estimates are mapped back to values that occur. File
+    # statistics spare this second scan all the data that has none.
+    huge = reduce(or_, [~F.col(c).between(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE) for c in columns])
+    originals = (
+        values(rows.where(huge))
+        .groupBy(*group, F.col("value").cast("double").alias("rounded"))
+        .agg(F.min("value").alias("original"))
+    )
+    for name in quantiles:
+        rounded = estimates.withColumn("rounded", F.col(name).cast("double"))
+        joined = rounded.join(originals, [*group, "rounded"], "left")
+        estimates = joined.withColumn(name, F.coalesce("original", name)).drop("original")
+    return estimates.drop("rounded")

@@ -166,15 +166,9 @@ def approx_video_quantiles(
 
     One pass with mergeable summaries; an estimate's rank is off by at most 1 in ``accuracy``.
     """
-    estimates = F.percentile_approx("value", list(BENCHMARK_QUANTILES.values()), accuracy)
-    return (
-        read_table(spark, source, VIDEOS)
-        .select(F.year("published_at").alias("upload_year"), *BENCHMARKED_COLUMNS)
-        .unpivot("upload_year", None, "metric", "value")
-        .dropna()
-        .groupBy("upload_year", "metric")
-        .agg(
-            F.count("*").alias("video_count"),
-            *[estimates[i].alias(name) for i, name in enumerate(BENCHMARK_QUANTILES)],
-        )
+    videos = read_table(spark, source, VIDEOS).dropna(subset="published_at")
+    dated = videos.withColumn("upload_year", F.year("published_at"))
+    estimates = approx_quantiles(
+        dated, ["upload_year"], BENCHMARKED_COLUMNS, BENCHMARK_QUANTILES, accuracy
     )
+    return estimates.withColumnRenamed("count", "video_count")

@@ -1,4 +1,4 @@
--- uses: checked_responses
+-- uses: checked_responses, stored_columns
 WITH closed AS (
     SELECT channel_id
     FROM channels JOIN checked_responses ON request_id = channel_id
@@ -17,6 +17,6 @@ WITH closed AS (
     UNION ALL SELECT 'videos', video_id IN (FROM unlisted) FROM videos
     UNION ALL SELECT 'video_comments', video_id IN (FROM unlisted) FROM video_comments
 )
-SELECT table_name, count(*) FILTER (gone) AS removed, count(*) - removed AS remaining
-FROM fates
+SELECT table_name, count(*) FILTER (gone) AS removed, count(fates.table_name) - removed AS remaining
+FROM (SELECT DISTINCT table_name FROM stored_columns) LEFT JOIN fates USING (table_name)
 GROUP BY table_name

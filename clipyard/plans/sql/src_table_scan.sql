@@ -1,6 +1,5 @@
--- Holds for tables that have rows; the job gives zeros for an empty one.
--- uses: stored_values
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
-       count(DISTINCT text) AS distinct_count
-FROM stored_values
-GROUP BY ALL
+-- uses: stored_columns, stored_values
+SELECT table_name, column_name, count(stored_values.column_name) AS row_count,
+       row_count - count(text) AS null_count, count(DISTINCT text) AS distinct_count
+FROM stored_columns LEFT JOIN stored_values USING (table_name, column_name)
+GROUP BY table_name, column_name

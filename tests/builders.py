@@ -116,7 +116,7 @@ def listed(videos_by_channel: dict[str, list[dict]]) -> dict[str, list]:
     """Stored tables in which each channel lists the given video rows."""
     pairs = [(c, video) for c, videos in videos_by_channel.items() for video in videos]
     return {
-        "channels": [{"channel_id": c, "channel_name": c} for c in videos_by_channel],
+        "channels": [(c, c, "", START, f"p-{c}", 1, 1) for c in videos_by_channel],
         "playlists": [(f"p-{c}", c) for c in videos_by_channel],
         "playlist_items": [(c, f"p-{c}", video["video_id"]) for c, video in pairs],
         "videos": list({video["video_id"]: video for _, video in pairs}.values()),

@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+# Plan as for large data: no side is small enough to broadcast, and no partitions are merged.
+LARGE_DATA_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -51,13 +57,7 @@ def settings(spark):
 
 @pytest.fixture
 def many_partitions(settings):
-    """Plan as for large data: no side is small enough to broadcast, no partitions are merged."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(LARGE_DATA_PLANS)
 
 
 @pytest.fixture(scope="session")
