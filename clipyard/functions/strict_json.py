@@ -1,13 +1,8 @@
-"""Parse text that must be exactly one JSON object.
-
-``from_json`` stops after the first value and ignores whatever follows. Here the text is put in a
-list ahead of a marker object: only if the marker comes out as the second and last element was the
-text one complete value.
-"""
+"""JSON in and out, without the liberties that Spark's defaults take."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,18 +14,27 @@ _OPTIONS = {
 }
 
 
-def parse_document(text: Column, fields: str = "") -> Column:
-    """Parse ``text`` under the DDL ``fields``; ``whole_object`` unpacks the result."""
+def parse_object(
+    text: Column, fields: str = "", then: Callable[[Column], Column] = lambda parsed: parsed
+) -> Column:
+    """Parse ``text`` under the DDL ``fields``; null unless it is exactly one object of that shape.
+
+    ``then`` turns the object into the result, and may use it many times at the cost of one parse.
+
+    ``from_json`` stops after the first value and ignores whatever follows. So the text is put in a
+    list ahead of a marker, which comes out second and last only if the text is one complete value.
+    """
     element = ", ".join(filter(None, ["_end_marker boolean", fields]))
     wrapped = F.concat(F.lit('{"parts":['), text, F.lit(',{"_end_marker":true}]}'))
-    return F.from_json(wrapped, f"parts array<struct<{element}>>, _damaged string", _OPTIONS)
+    document = F.from_json(wrapped, f"parts array<struct<{element}>>, _damaged string", _OPTIONS)
 
+    def unwrap(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        intact = parsed["_damaged"].isNull() & (F.array_size(parts) == 2)
+        return F.when(intact & F.get(parts, 1)["_end_marker"], F.get(parts, 0))
 
-def whole_object(document: Column) -> Column:
-    """The parsed object, or null if the text was damaged or did not have the declared shape."""
-    parts = document["parts"]
-    intact = document["_damaged"].isNull() & (F.array_size(parts) == 2)
-    return F.when(intact & F.get(parts, 1)["_end_marker"], F.get(parts, 0))
+    objects = F.transform(F.array(document), unwrap)
+    return F.transform(objects, lambda found: F.when(found.isNotNull(), then(found)))[0]
 
 
 def row_as_json(columns: Iterable[str]) -> Column:

@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
+CHANNEL_ID = r"[A-Za-z0-9_-]+"
 
 _WORD = rf"[{WORD_CHARACTERS}]+"
 _HASHTAG = rf"#(?<![^ \t\r\n]#)([{WORD_CHARACTERS}_]+)"
-_CHANNEL_LINK = r"/channel/([A-Za-z0-9_-]+)"
+_CHANNEL_LINK = rf"/channel/({CHANNEL_ID})"
 
 
 def words(text: Column) -> Column:

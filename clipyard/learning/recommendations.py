@@ -1,4 +1,8 @@
-"""Channel recommendations for commenters, learned from who comments where."""
+"""Channel recommendations for commenters, learned from who comments where.
+
+Within this module a channel goes by its ``rank`` in popularity, which is shorter than its id and
+breaks ties as well.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.learning.support import report_quality
-from clipyard.operators.joins import keep_matching, skew_join, union_all
+from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
 from clipyard.operators.ordered import look_back, running_totals
 from clipyard.operators.ranking import top_per_group
@@ -38,40 +42,42 @@ def recommend_channels(
     written to ``output``.
     """
     warehouse = open_warehouse(spark, source)
+    is_training = F.col("first_at") < F.lit(cutoff).cast("timestamp_ntz")
     visits = materialize(
         per_channel(signed_comments(warehouse).dropna(subset="published_at"), warehouse)
         .groupBy("author", "channel_id")
         .agg(F.min("published_at").alias("first_at")),
         "visits",
     )
-    is_training = F.col("first_at") < F.lit(cutoff).cast("timestamp_ntz")
-    seen = visits.where(is_training)
-    ranking = materialize(_popularity_ranking(seen), "popularity")
-    popular = materialize(_most_popular_unseen(seen, ranking, limit), "popular")
-
-    rules = skew_join(_rules(seen, min_confidence), ranking, "channel_id")
-    inferred = skew_join(seen.selectExpr("author", "channel_id AS given"), rules, "given")
-    candidates = (
-        union_all([inferred, popular, seen])
-        .groupBy("author", "channel_id")
-        .agg(
-            F.sum("confidence").alias("affinity"),
-            F.min("rank").alias("rank"),
-            F.count("first_at").alias("visits"),
-        )
-        .where("visits = 0")
+    ranking = materialize(_popularity_ranking(visits.where(is_training)), "popularity")
+    ranked_visits = skew_join(visits, ranking, "channel_id").drop("channel_id")
+    seen = ranked_visits.where(is_training)
+
+    inferred = _best_inferred(seen, _rules(seen, min_confidence), limit)
+    in_order = F.array_union(F.coalesce("inferred", F.array()), "popular")
+    offers = materialize(
+        _most_popular_unseen(seen, limit)
+        .join(inferred, "author", "left")
+        .select("author", "popular", F.slice(in_order, 1, limit).alias("offered")),
+        "offers",
+    )
+    hit_rates = _hit_rates(ranked_visits.where(~is_training), offers)
+    report_quality("recommend_channels", hit_rates, output)
+    places = offers.select("author", F.posexplode("offered").alias("position", "rank"))
+    return skew_join(places, ranking, "rank").select(
+        "author", (F.col("position") + 1).alias("place"), "channel_id"
     )
-    best = top_per_group(candidates, ["author"], [F.desc_nulls_last("affinity"), "rank"], limit)
-    recommended = materialize(best.select("author", "place", "channel_id"), "recommendations")
 
-    later = keep_matching(visits.where(~is_training), ranking, "channel_id")
-    held_out = keep_matching(later, seen, "author")
-    report_quality("recommend_channels", _hit_rates(held_out, recommended, popular), output)
-    return recommended
+
+def _popularity_ranking(visits: DataFrame) -> DataFrame:
+    """Each channel's ``rank`` from 1, by its number of authors."""
+    audiences = visits.groupBy("channel_id").count().selectExpr("*", "1 AS one", "true AS all")
+    ranked = running_totals(audiences, ["all"], [F.desc("count"), "channel_id"], ["one"])
+    return ranked.select("channel_id", F.col("running_one").alias("rank"))
 
 
 def _rules(seen: DataFrame, min_confidence: float) -> DataFrame:
-    """The ``confidence`` that an author of channel ``given`` also comments on ``channel_id``.
+    """The ``confidence`` that an author of the channel ``given`` also comments on ``rank``.
 
     Each visit is paired with the few before it, as words are with their context, so the work is
     linear even for a bot that visits everything. The confidences from one channel add up to less
@@ -80,16 +86,14 @@ def _rules(seen: DataFrame, min_confidence: float) -> DataFrame:
     trails = look_back(
         seen,
         ["author"],
-        ["first_at", "channel_id"],
+        ["first_at", "rank"],
         _CONTEXT,
-        lambda window: {
-            "context": F.collect_list("channel_id").over(window.rowsBetween(-_CONTEXT, -1))
-        },
+        lambda window: {"context": F.collect_list("rank").over(window.rowsBetween(-_CONTEXT, -1))},
     )
     pairs = (
-        trails.select(F.col("channel_id").alias("later"), F.explode("context").alias("earlier"))
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (given, channel_id)")
-        .groupBy("given", "channel_id")
+        trails.select(F.col("rank").alias("later"), F.explode("context").alias("earlier"))
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (given, rank)")
+        .groupBy("given", "rank")
         .count()
     )
     totals = pairs.groupBy("given").agg(F.sum("count").alias("associations"))
@@ -97,39 +101,45 @@ def _rules(seen: DataFrame, min_confidence: float) -> DataFrame:
     return (
         skew_join(pairs, totals, "given")
         .where(confidence >= min_confidence)
-        .select("given", "channel_id", F.floor(confidence * _CONFIDENCE_SCALE).alias("confidence"))
+        .select("given", "rank", F.floor(confidence * _CONFIDENCE_SCALE).alias("confidence"))
     )
 
 
-def _popularity_ranking(seen: DataFrame) -> DataFrame:
-    """Each channel's ``rank`` from 1, by its number of authors."""
-    audiences = seen.groupBy("channel_id").count().withColumn("one", F.lit(1))
-    ranked = running_totals(audiences, [], [F.desc("count"), "channel_id"], ["one"])
-    return ranked.select("channel_id", F.col("running_one").alias("rank"))
+def _best_inferred(seen: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
+    """Per author, the up to ``limit`` unseen channels that the rules favour most, best first."""
+    votes = skew_join(seen.selectExpr("author", "rank AS given"), rules, "given")
+    unseen = (
+        union_all([votes, seen])
+        .groupBy("author", "rank")
+        .agg(F.sum("confidence").alias("affinity"), F.count("first_at").alias("visits"))
+        .where("visits = 0")
+    )
+    return (
+        top_per_group(unseen, ["author"], [F.desc("affinity"), "rank"], limit)
+        .groupBy("author")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "rank")))["rank"].alias("inferred"))
+    )
 
 
-def _most_popular_unseen(seen: DataFrame, ranking: DataFrame, limit: int) -> DataFrame:
-    """Each author's ``limit`` best-ranked unseen channels, without pairing authors with all.
+def _most_popular_unseen(seen: DataFrame, limit: int) -> DataFrame:
+    """Per author, the ``limit`` lowest unseen ranks; the last may lie beyond the last channel.
 
-    The n-th unseen channel's rank is n plus the number of seen ones ahead of it, and those are the
-    ones that have fewer than n unseen channels ahead of themselves.
+    The n-th unseen rank is n plus the number of seen ones ahead of it, and those are the ones that
+    have fewer than n unseen ranks ahead of themselves. No author is paired with all channels.
     """
-    ranks = skew_join(seen, ranking, "channel_id").select("author", "rank", F.lit(1).alias("one"))
-    unseen_ahead = F.col("rank") - F.col("running_one")
-    unseen_ranks = [n + F.count_if(unseen_ahead < n) for n in range(1, limit + 1)]
-    wanted = (
-        running_totals(ranks, ["author"], ["rank"], ["one"])
-        .groupBy("author")
-        .agg(F.array(*unseen_ranks).alias("ranks"))
-        .select("author", F.explode("ranks").alias("rank"))
-    )
-    return skew_join(wanted, ranking, "rank")
+    visits = seen.select("author", "rank", F.lit(1).alias("one"))
+    ranks = [F.expr(f"{n} + count_if(rank - running_one < {n})") for n in range(1, limit + 1)]
+    numbered = running_totals(visits, ["author"], ["rank"], ["one"])
+    return numbered.groupBy("author").agg(F.array(*ranks).alias("popular"))
 
 
-def _hit_rates(held_out: DataFrame, recommended: DataFrame, popular: DataFrame) -> DataFrame:
+def _hit_rates(later_visits: DataFrame, offers: DataFrame) -> DataFrame:
     """Of the authors who went on to a new channel, the share for whom each method foresaw one."""
-    key, methods = ["author", "channel_id"], {"hit_rate": recommended, "baseline_hit_rate": popular}
-    for name, offers in methods.items():
-        held_out = held_out.join(offers.select(*key, F.lit(1).alias(name)), key, "left")
-    hits = held_out.groupBy("author").agg(*[F.zeroifnull(F.max(m)).alias(m) for m in methods])
-    return hits.agg(F.count("*").alias("authors"), *[F.avg(m).alias(m) for m in methods])
+    methods = {"hit_rate": "offered", "baseline_hit_rate": "popular"}
+    hits = [F.expr(f"int(bool_or(array_contains({m}, rank))) AS {m}") for m in methods.values()]
+    return (
+        skew_join(later_visits, offers, "author")
+        .groupBy("author")
+        .agg(*hits)
+        .agg(F.count("*").alias("authors"), *[F.avg(m).alias(name) for name, m in methods.items()])
+    )

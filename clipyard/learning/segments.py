@@ -30,7 +30,8 @@ def segment_channels(
     """
     measures = materialize(_log_measures(open_warehouse(spark, source)), "channel-measures")
     points = _standardised(measures).withColumn("features", array_to_vector(F.array(*MEASURES)))
-    kmeans = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment")
+    # The default solver for dense points fails if there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
     labelled = assign_clusters(points, "channel_id", kmeans)
 
     centres = labelled.groupBy("segment").agg(*[F.avg(m).alias(f"mean_{m}") for m in MEASURES])

@@ -46,10 +46,10 @@ def video_topics(
         "documents",
     )
     kmeans = KMeans(k=topics, seed=seed, distanceMeasure="cosine", tol=1e-3, predictionCol="topic")
-    clustered = assign_clusters(_with_tf_idf(documents, dimensions), "video_id", kmeans)
-    labelled = materialize(clustered.select("video_id", "topic", "words"), "topics")
+    labelled = assign_clusters(_with_tf_idf(documents, dimensions), "video_id", kmeans)
 
-    report_quality("video_topics", _same_topic_shares(labelled, listing_channels(warehouse)), output)
+    shares = _same_topic_shares(labelled, listing_channels(warehouse))
+    report_quality("video_topics", shares, output)
     # There is one description per topic.
     described = labelled.join(F.broadcast(_descriptions(labelled)), "topic")
     return described.select("video_id", "topic", "topic_words")
@@ -58,10 +58,11 @@ def video_topics(
 def _with_tf_idf(documents: DataFrame, dimensions: int) -> DataFrame:
     if documents.isEmpty():
         return documents
-    hashed = HashingTF(numFeatures=dimensions, inputCol="words", outputCol="tf").transform(documents)
+    hashing = HashingTF(numFeatures=dimensions, inputCol="words", outputCol="tf")
+    hashed = hashing.transform(documents)
     weights = IDF(inputCol="tf").fit(hashed).idf + _LEAST_WEIGHT
     weigh = ElementwiseProduct(scalingVec=weights, inputCol="tf", outputCol="features")
-    return weigh.transform(hashed)
+    return weigh.transform(hashed).drop("tf")
 
 
 def _descriptions(labelled: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def _descriptions(labelled: DataFrame) -> DataFrame:
         .join(F.broadcast(sizes), "topic")
         .withColumn("score", F.col("count") * F.log(lift))
     )
-    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))["word"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
         top_per_group(scored, ["topic"], [F.desc("score"), "word"], _WORDS_PER_TOPIC)
         .groupBy("topic")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.operators.joins import skew_join
+from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
 
 
@@ -19,6 +19,7 @@ def walk_chains(nodes: DataFrame) -> DataFrame:
 
     This is pointer doubling: every node knows the one ``stride`` steps ahead, and each pass doubles
     both the stride and the numbered stretch, so a chain of n nodes takes about log2(n) passes.
+    Short chains drop out early, and only the long ones pay for the later passes.
     """
     at_head = F.when(F.col("is_head"), F.lit(0).cast("bigint"))
     state = nodes.select(
@@ -29,12 +30,16 @@ def walk_chains(nodes: DataFrame) -> DataFrame:
         at_head.alias("steps"),
         at_head.alias("weight_before"),
     )
-    stride = 1
-    # A walk that has not filled its whole stretch has ended or come back on itself.
-    while not state.where(F.col("steps") == stride - 1).isEmpty():
-        state = materialize(_double(state, stride), "chains")
+    stride, numbered = 1, [state.where("steps = 0")]
+    while True:
+        # A walk that has not filled its whole stretch has ended or come back on itself.
+        unfinished = state.where(F.col("steps") == stride - 1)
+        if unfinished.isEmpty():
+            return union_all(numbered).drop("ahead", "span")
+        remaining = skew_join(state, unfinished, "chain", "left_semi")
+        state = materialize(_double(remaining, stride), "chains")
+        numbered.append(state.where(F.col("steps") >= stride))
         stride *= 2
-    return state.where(F.col("steps").isNotNull()).drop("ahead", "span")
 
 
 def _double(state: DataFrame, stride: int) -> DataFrame:

@@ -15,7 +15,9 @@ from clipyard.operators.joins import keep_matching, skew_join
 from clipyard.operators.lineage import materialize
 from clipyard.storage.paths import scratch_path
 
-_RANK_STEPS_PER_PASS = 6
+_RANK_STEPS_PER_PASS = 7
+# A multiple of 2 and 3, the commonest lengths of closed loops.
+_EXTRAPOLATION_STEP = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,19 +43,24 @@ def page_rank(
     all nodes, just as the random jump does. Both only scale the solution of
     ``score = 1 + damping * inflow``, so that is iterated and normalised once at the end.
 
-    If no score would move by more than ``tolerance`` in the next step, none is further than that
-    share of itself from the solution, so this is the test for stopping.
+    Once no score changes by more than some amount in a step, none is further than that share of
+    itself from the solution. Normalising may double the error, hence half the tolerance.
     """
     degrees = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
     # A loop that carries nothing keeps the nodes without inflow in every step's result.
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0))
-    shares = materialize(skew_join(edges.select("src", "dst"), degrees, "src").union(loops), "edges")
+    loops = nodes.select("node", "node", F.lit(0.0))
+    weighted = skew_join(edges.select("src", "dst"), degrees, "src")
+    shares = materialize(weighted.union(loops), "edges")
 
     scores = nodes.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("change"))
-    while not scores.where(F.abs("change") > tolerance).isEmpty():
-        for _ in range(_RANK_STEPS_PER_PASS):
-            scores = _spread(scores, shares)
-        scores = materialize(scores, "ranks")
+    for step in count(1):
+        scores = _spread(scores, shares)
+        if step == _EXTRAPOLATION_STEP:
+            scores = _extrapolate(scores, damping**step)
+        if step % _RANK_STEPS_PER_PASS == 0:
+            scores = materialize(scores, "ranks")
+            if scores.where(F.abs("change") > tolerance / 2).isEmpty():
+                break
     overall = scores.agg(F.sum("score")).scalar()
     return scores.select("node", (F.col("score") / overall).alias("rank"))
 
@@ -86,6 +93,15 @@ def _spread(scores: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
+def _extrapolate(scores: DataFrame, decay: float) -> DataFrame:
+    """Cancel the slowest part of the error: rank that circles in closed groups of nodes.
+
+    It has shrunk by exactly ``decay`` since the start, when all values were 1 (Haveliwala et al.,
+    "Computing PageRank using Power Extrapolation").
+    """
+    return scores.withColumns({c: (F.col(c) - decay) / (1 - decay) for c in ("score", "change")})
+
+
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
 

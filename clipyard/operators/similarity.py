@@ -76,7 +76,7 @@ def near_duplicates(rows: DataFrame, min_jaccard: Fraction, max_distance: int) -
     ``id_a`` < ``id_b`` and their ``jaccard``. Identical rows are compared once, as one *variant*,
     and expanded to their ids at the end.
     """
-    content = F.to_json(F.struct(F.array_sort("tokens"), "measure"))
+    content = F.to_json(F.struct(F.sort_array("tokens"), "measure"))
     rows = materialize(rows.withColumn("variant", F.unhex(F.sha2(content, 256))), "token-sets")
     variants = materialize(_rarest_first(rows), "variants")
     matches = _similar_variants(variants, min_jaccard, max_distance).union(
@@ -119,13 +119,13 @@ def _cutoffs(graded: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataF
 
 def _rarest_first(rows: DataFrame) -> DataFrame:
     """One row per variant, with its tokens from rare to common and its number of copies."""
-    variants = rows.groupBy("variant", F.array_sort("tokens").alias("tokens"), "measure").count()
+    variants = rows.groupBy("variant", F.sort_array("tokens").alias("tokens"), "measure").count()
     tokens = variants.select("variant", "measure", "count", F.explode("tokens").alias("token"))
     degrees = tokens.groupBy("token").agg(F.count("*").alias("degree"))
     return (
         skew_join(tokens, degrees, "token")
         .groupBy("variant", "measure", F.col("count").alias("copies"))
-        .agg(F.array_sort(F.collect_list(F.struct("degree", "token")))["token"].alias("tokens"))
+        .agg(F.sort_array(F.collect_list(F.struct("degree", "token")))["token"].alias("tokens"))
         .withColumn("blocks", F.ceil(F.col("copies") / _COPIES_PER_BLOCK))
     )
 

@@ -27,12 +27,17 @@ _SECONDS_PER_DAY = 86400
 def top_commenters(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """Each channel's most active commenters, with their comments, videos and latest comment."""
     warehouse = open_warehouse(spark, source)
+    comments = per_channel(signed_comments(warehouse).dropna(subset="comment_id"), warehouse)
+    commenter = ["channel_id", "author"]
+    # Two distinct counts beside a maximum would triple each row; unpivoting only doubles it.
     activity = (
-        per_channel(signed_comments(warehouse).dropna(subset="comment_id"), warehouse)
-        .groupBy("channel_id", "author")
+        comments.unpivot([*commenter, "published_at"], ["comment_id", "video_id"], "kind", "id")
+        .groupBy(*commenter, (F.col("kind") == "video_id").alias("is_video"), "id")
+        .agg(F.max("published_at").alias("published_at"))
+        .groupBy(*commenter)
         .agg(
-            F.countDistinct("comment_id").alias("comment_total"),
-            F.countDistinct("video_id").alias("video_total"),
+            F.count_if(~F.col("is_video")).alias("comment_total"),
+            F.count_if("is_video").alias("video_total"),
             F.max("published_at").alias("last_comment_at"),
         )
     )

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.model import RESPONSES
 from clipyard.operators.chains import walk_chains
 from clipyard.operators.lineage import materialize
 from clipyard.sources.endpoints import COMMENT_THREADS, PLAYLIST_PAGES
-from clipyard.sources.harvest import Harvest, uploads_playlists
-from clipyard.sources.responses import current_responses, read_records
+from clipyard.sources.harvest import LISTINGS, Harvest, uploads_playlists
 from clipyard.storage.table import publish
-from clipyard.storage.warehouse import Source, read_table
+from clipyard.storage.warehouse import Source
 
 
 def src_channels(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,27 +25,27 @@ def src_playlists(spark: SparkSession, source: Source) -> DataFrame:
 
 def src_playlist_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every valid entry on the landed pages of the uploads playlists, repeats included."""
-    return Harvest.open(spark, source).playlist_items()
+    return Harvest.open(spark, source, LISTINGS).playlist_items()
 
 
 def src_video_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The video ids whose details and comments are to be looked up, once per entry."""
-    return src_playlist_items(spark, source).select("video_id")
+    return Harvest.open(spark, source, LISTINGS).video_ids()
 
 
 def src_videos(spark: SparkSession, source: Source) -> DataFrame:
     """The latest valid details of every listed video."""
-    return Harvest.open(spark, source).videos()
+    return Harvest.open(spark, source, LISTINGS).videos()
 
 
 def src_comments(spark: SparkSession, source: Source) -> DataFrame:
     """The valid top-level comments among the first fifty of each listed video."""
-    return Harvest.open(spark, source).comments()
+    return Harvest.open(spark, source, LISTINGS).comments()
 
 
 def src_page_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each uploads playlist's chain of pages was landed completely."""
-    return Harvest.open(spark, source).page_audit()
+    return Harvest.open(spark, source, LISTINGS).page_audit()
 
 
 def src_comment_rejects(
@@ -57,7 +55,8 @@ def src_comment_rejects(
 
     The gravest of ``http_error``, ``bad_json``, ``missing_field`` and ``bad_time`` is given.
     """
-    records = Harvest.open(spark, source).records(COMMENT_THREADS)
+    harvest = Harvest.open(spark, source, LISTINGS)
+    records = harvest.records(COMMENT_THREADS, harvest.video_ids())
     without_list = F.col("item_count").isNull()
     incomplete = without_list | F.array_contains("faults.problem", "missing")
     item_fault = F.when(F.bool_or(incomplete), "missing_field").otherwise("bad_time")
@@ -74,13 +73,12 @@ def playlist_order(spark: SparkSession, source: Source) -> DataFrame:
 
     The walk starts at the first page and ends at a missing, unreadable or already visited one.
     """
-    responses = current_responses(read_table(spark, source, RESPONSES))
-    records = read_records(responses, PLAYLIST_PAGES).where(F.col("failure").isNull())
+    records = Harvest.open(spark, source).records(PLAYLIST_PAGES).where("failure IS NULL")
     entries = F.collect_list(F.when(F.col("valid"), F.struct("item_no", "video_id")))
     # A group is one page. Tokens get a prefix, which frees the empty text to name the first page.
     pages = materialize(
         records.groupBy("endpoint", "request_id", "page_token", "next_token")
-        .agg(F.array_sort(entries)["video_id"].alias("video_ids"))
+        .agg(F.sort_array(entries)["video_id"].alias("video_ids"))
         .select(
             F.col("request_id").alias("chain"),
             F.coalesce(F.concat(F.lit(":"), "page_token"), F.lit("")).alias("node"),

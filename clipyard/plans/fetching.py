@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipyard.functions.text import is_filled
+from clipyard.functions.text import CHANNEL_ID, is_filled
 from clipyard.model import CHANNEL_REQUESTS, CHANNELS, RESPONSES
 from clipyard.operators.joins import keep_matching, union_all
+from clipyard.operators.lineage import materialize
 from clipyard.operators.ordered import collapse_runs
 from clipyard.sources.endpoints import (
     CHANNEL_PROFILES,
@@ -17,22 +18,16 @@ from clipyard.sources.endpoints import (
     VIDEO_DETAILS,
     Endpoint,
 )
-from clipyard.sources.harvest import Harvest, asked_about
-from clipyard.sources.responses import (
-    REQUEST,
-    count_attempts,
-    current_responses,
-    parse_bodies,
-    responses_of,
-    succeeded,
-)
+from clipyard.sources.harvest import ITEMS_LOADED, Harvest
+from clipyard.sources.responses import REQUEST, is_from, succeeded
 from clipyard.storage.table import publish
 from clipyard.storage.warehouse import Source, read_table
 
 
 def select_channels(spark: SparkSession, source: Source) -> DataFrame:
     """Each id that users typed: its orders, and whether it is stored, fetched and loadable."""
-    harvest = Harvest.open(spark, source)
+    responses = read_table(spark, source, RESPONSES)
+    profiles = Harvest(responses).records(CHANNEL_PROFILES)
     typed = (
         _orders(spark, source)
         .groupBy("channel_id")
@@ -43,8 +38,8 @@ def select_channels(spark: SparkSession, source: Source) -> DataFrame:
     )
     known = {
         "is_stored": read_table(spark, source, CHANNELS).select("channel_id"),
-        "is_fetched": responses_of(harvest.responses, CHANNEL_PROFILES).select("request_id"),
-        "is_loadable": harvest.records(CHANNEL_PROFILES).where("valid").select("channel_id"),
+        "is_fetched": responses.where(is_from(CHANNEL_PROFILES)).select("request_id"),
+        "is_loadable": profiles.where("valid").select("channel_id"),
     }
     for flag, ids in known.items():
         present = ids.toDF("channel_id").distinct().withColumn(flag, F.lit(True))
@@ -52,18 +47,41 @@ def select_channels(spark: SparkSession, source: Source) -> DataFrame:
     return typed.fillna(False)
 
 
+def suggest_channel_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """For each typed text that is no known channel id, the known channels that it probably means.
+
+    A load takes ids exactly as typed, so a padded id, a pasted link, a list of ids or the wrong
+    case loads nothing. A channel is known if it is stored or has a valid profile in the harvest.
+    """
+    landed = Harvest.open(spark, source).records(CHANNEL_PROFILES).where("valid")
+    stored = read_table(spark, source, CHANNELS)
+    known = materialize(union_all([landed, stored]).select("channel_id").distinct(), "known-ids")
+    typed = _orders(spark, source).groupBy("channel_id").agg(F.countDistinct("ticket_id"))
+    parts = F.array_distinct(F.regexp_extract_all(F.lower("typed_text"), F.lit(CHANNEL_ID), 0))
+    guesses = (
+        typed.join(known, "channel_id", "left_anti")
+        .toDF("typed_text", "tickets")
+        .withColumn("folded", F.explode(parts))
+    )
+    matches = guesses.join(known.withColumn("folded", F.lower("channel_id")), "folded")
+    return matches.select("typed_text", "channel_id", "tickets")
+
+
 def refetch_worklist(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the requests that the requested channels still lack a readable response to.
 
     ``reason`` is ``never_fetched``, ``http_error`` or ``bad_json``; ``attempts`` counts the
     responses so far, so that the fetcher can give up on hopeless ones.
     """
-    harvest = Harvest.open(spark, source, reuse=(CHANNEL_PROFILES, PLAYLIST_PAGES))
+    responses = read_table(spark, source, RESPONSES)
+    # Of details and comments it only matters whether they are readable.
+    harvest = Harvest(responses, ENDPOINTS, {**ITEMS_LOADED, VIDEO_DETAILS: 0, COMMENT_THREADS: 0})
     orders = _orders(spark, source)
     channels = keep_matching(harvest.channels(), orders, "channel_id")
-    pages = asked_about(harvest.records(PLAYLIST_PAGES), channels, "uploads_playlist_id")
+    pages = harvest.records(PLAYLIST_PAGES, channels.select("uploads_playlist_id"))
+    next_page = _request(PLAYLIST_PAGES, "request_id", "next_token")
     named_on_page = F.array(
-        F.when(F.col("next_token").isNotNull(), _request(PLAYLIST_PAGES, "request_id", "next_token")),
+        F.when(F.col("next_token").isNotNull(), next_page),
         F.when(F.col("valid"), _request(VIDEO_DETAILS, "video_id")),
         F.when(F.col("valid"), _request(COMMENT_THREADS, "video_id")),
     )
@@ -71,19 +89,22 @@ def refetch_worklist(spark: SparkSession, source: Source, output: str | None = N
         orders.select(_request(CHANNEL_PROFILES, "channel_id").alias("request"))
         .union(channels.select(_request(PLAYLIST_PAGES, "uploads_playlist_id")))
         .union(pages.select(F.explode(named_on_page)).dropna())
-        .distinct()
+        .select("request.*", F.lit(True).alias("needed"))
     )
-
-    current = current_responses(harvest.responses)
-    outcomes = union_all(
-        parse_bodies(current, endpoint).select(F.struct(*REQUEST).alias("request"), "failure")
+    failed = [
+        harvest.records(endpoint).select(*REQUEST, "failure").where("failure IS NOT NULL")
         for endpoint in ENDPOINTS
-    )
-    reason = F.when(F.col("attempts").isNull(), "never_fetched").otherwise(F.col("failure"))
+    ]
+
+    # One aggregation matches the three, and unlike a join it takes null tokens as equal.
+    attempts = F.countDistinct("response_id")
+    reason = F.when(attempts == 0, "never_fetched")
+    for failure in ("http_error", "bad_json"):
+        reason = reason.when(F.bool_or(F.col("failure") == failure), failure)
     worklist = (
-        needed.join(outcomes.dropna(), "request", "left")
-        .join(count_attempts(harvest.responses), "request", "left")
-        .select("request.*", reason.alias("reason"), F.zeroifnull("attempts").alias("attempts"))
+        union_all([needed, *failed, responses.select(*REQUEST, "response_id")])
+        .groupBy(*REQUEST)
+        .agg(F.when(F.bool_or("needed"), reason).alias("reason"), attempts.alias("attempts"))
         .dropna(subset="reason")
     )
     return publish(worklist, output)
@@ -106,6 +127,32 @@ def fetch_failure_runs(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def api_call_usage(spark: SparkSession, source: Source) -> DataFrame:
+    """The API calls per endpoint and day, and how many of them brought nothing new.
+
+    Calls are rationed per day. One is wasted if it ``failed`` or came back ``unchanged``, with a
+    body that an earlier call of the same request had returned.
+    """
+    answer = F.struct(succeeded().alias("ok"), F.sha2("body", 256)).alias("answer")
+    calls = (
+        read_table(spark, source, RESPONSES)
+        .groupBy(*REQUEST, answer, F.col("fetched_at").cast("date").alias("fetch_day"))
+        .agg(F.countDistinct("response_id").alias("calls"))
+    )
+    # The window holds one row per day at most.
+    first_day = F.min("fetch_day").over(Window.partitionBy(*REQUEST, "answer"))
+    return (
+        calls.withColumn("new", (F.col("fetch_day") == first_day).cast("int"))
+        .groupBy("endpoint", "fetch_day")
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.expr("sum(IF(answer.ok, 0, calls))").alias("failed"),
+            F.expr("sum(IF(answer.ok, calls - new, 0))").alias("unchanged"),
+        )
+        .withColumn("wasted_share", F.expr("(failed + unchanged) / calls"))
+    )
+
+
 def _orders(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, CHANNEL_REQUESTS).where(is_filled(F.col("channel_id")))
 

@@ -10,8 +10,8 @@ from clipyard.model import CHANNELS, PLAYLIST_ITEMS, RESPONSES
 from clipyard.operators.joins import skew_join
 from clipyard.operators.ordered import collapse_runs
 from clipyard.operators.ranking import last_per_group, top_per_group
-from clipyard.sources.harvest import Harvest, video_observations
-from clipyard.sources.responses import FETCH_ORDER
+from clipyard.sources.harvest import LISTINGS, Harvest, video_observations
+from clipyard.sources.records import FETCH_ORDER
 from clipyard.storage.table import publish, publish_partitions
 from clipyard.storage.warehouse import Source, open_warehouse, read_table
 
@@ -62,7 +62,7 @@ def trending_videos(spark: SparkSession, source: Source, limit: int = 10) -> Dat
 
 def channel_growth(spark: SparkSession, source: Source) -> DataFrame:
     """What each stored channel has gained by the new harvest: subscribers, views and uploads."""
-    warehouse, harvest = open_warehouse(spark, source), Harvest.open(spark, source)
+    warehouse, harvest = open_warehouse(spark, source), Harvest.open(spark, source, LISTINGS)
     key = list(PLAYLIST_ITEMS.key)
     new_uploads = (
         harvest.playlist_items()

@@ -24,9 +24,9 @@ from clipyard.model import (
 )
 from clipyard.operators.joins import drop_matching, flag_matching, keep_matching, union_all
 from clipyard.operators.lineage import materialize
-from clipyard.sources.endpoints import CHANNEL_PROFILES, PLAYLIST_PAGES, VIDEO_DETAILS
-from clipyard.sources.harvest import Harvest, video_observations
-from clipyard.sources.responses import latest_valid
+from clipyard.sources.endpoints import CHANNEL_PROFILES, VIDEO_DETAILS
+from clipyard.sources.harvest import LISTINGS, Harvest, video_observations
+from clipyard.sources.records import latest_valid
 from clipyard.storage.quarantine import as_rejects
 from clipyard.storage.warehouse import Source, Warehouse, open_target, read_table
 
@@ -74,7 +74,7 @@ def sync_playlist_items(
     A playlist that was not fetched completely stays as it is: its missing videos may only be on
     the missing pages.
     """
-    harvest = Harvest.open(spark, source, reuse=(CHANNEL_PROFILES, PLAYLIST_PAGES))
+    harvest = Harvest.open(spark, source, LISTINGS)
     table, key = open_target(spark, source, store).table(PLAYLIST_ITEMS), list(PLAYLIST_ITEMS.key)
     stored = table.read()
     both_sides = union_all(

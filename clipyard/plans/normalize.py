@@ -6,27 +6,20 @@ alike, so they show what the conversions make of everything the service has sent
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.conversions import to_clock_time, to_counter, to_seconds
 from clipyard.model import RESPONSES
-from clipyard.operators.joins import union_all
 from clipyard.sources.endpoints import CHANNEL_PROFILES, COMMENT_THREADS, VIDEO_DETAILS, Endpoint
-from clipyard.sources.responses import explode_items, parse_bodies, raw_text
+from clipyard.sources.records import by_endpoint, read_items
 from clipyard.storage.warehouse import Source, read_table
 
 
 def normalize_durations(spark: SparkSession, source: Source) -> DataFrame:
     """Each video duration in seconds: as it is stored, and with whole days added."""
-
-    def duration(endpoint: Endpoint) -> Column:
-        return raw_text(endpoint.field("duration_s")).alias("duration_text")
-
-    text = F.col("duration_text")
-    return _item_values(spark, source, [VIDEO_DETAILS], duration).withColumns(
+    raw, text = F.col("item.duration_s").alias("duration_text"), F.col("duration_text")
+    return _item_values(spark, source, [VIDEO_DETAILS], raw).withColumns(
         {"duration_s": to_seconds(text), "with_days_s": to_seconds(text, include_days=True)}
     )
 
@@ -36,26 +29,15 @@ def normalize_counters(spark: SparkSession, source: Source) -> DataFrame:
 
     An absent video counter is 0. Junk is null, so that it is never mistaken for a real zero.
     """
-
-    def counters(endpoint: Endpoint) -> Column:
-        named = [
-            F.struct(
-                F.lit(field.path.rpartition(".")[2]).alias("counter_name"),
-                raw_text(field).alias("text"),
-                F.lit(field.default).cast("string").alias("fallback"),
-            )
-            for field in endpoint.fields
-            if field.convert is to_counter
-        ]
-        return F.array(*named).alias("counters")
-
+    endpoints = [VIDEO_DETAILS, CHANNEL_PROFILES]
+    counters = by_endpoint({endpoint: _named_counters(endpoint) for endpoint in endpoints})
     outcome = (
         F.when(F.col("text").isNull(), "absent")
         .when(F.col("counter_value").isNull(), "malformed")
         .otherwise("ok")
     )
     return (
-        _item_values(spark, source, [VIDEO_DETAILS, CHANNEL_PROFILES], counters)
+        _item_values(spark, source, endpoints, counters.alias("counters"))
         .select("response_id", "item_no", F.inline("counters"))
         .withColumn("counter_value", to_counter(F.coalesce("text", "fallback")))
         .withColumn("outcome", outcome)
@@ -65,26 +47,28 @@ def normalize_counters(spark: SparkSession, source: Source) -> DataFrame:
 
 def normalize_timestamps(spark: SparkSession, source: Source) -> DataFrame:
     """Each publication time of a channel, video or comment as a zoneless timestamp."""
-
-    def published(endpoint: Endpoint) -> Column:
-        return raw_text(endpoint.field("published_at")).alias("published_text")
-
     endpoints = [CHANNEL_PROFILES, VIDEO_DETAILS, COMMENT_THREADS]
-    texts = _item_values(spark, source, endpoints, published)
+    raw = F.col("item.published_at").alias("published_text")
+    texts = _item_values(spark, source, endpoints, raw)
     return texts.withColumn("published_at", to_clock_time(F.col("published_text")))
 
 
 def _item_values(
-    spark: SparkSession,
-    source: Source,
-    endpoints: list[Endpoint],
-    value: Callable[[Endpoint], Column],
+    spark: SparkSession, source: Source, endpoints: list[Endpoint], value: Column
 ) -> DataFrame:
     """One ``value`` per item. Repeated deliveries go after parsing, so no body is shuffled."""
-    responses = read_table(spark, source, RESPONSES)
-    return union_all(
-        explode_items(parse_bodies(responses, endpoint))
-        .where(F.col("item_no").isNotNull())
-        .select("response_id", "item_no", value(endpoint))
-        for endpoint in endpoints
-    ).distinct()
+    items = read_items(read_table(spark, source, RESPONSES), endpoints).where("item_no IS NOT NULL")
+    return items.select("response_id", "item_no", value).distinct()
+
+
+def _named_counters(endpoint: Endpoint) -> Column:
+    counters = [
+        F.struct(
+            F.lit(field.path.rpartition(".")[2]).alias("counter_name"),
+            F.col(f"item.{field.column}").alias("text"),
+            F.lit(field.default).cast("string").alias("fallback"),
+        )
+        for field in endpoint.fields
+        if field.convert is to_counter
+    ]
+    return F.array(*counters)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.numbers import exact_mean, exact_sum, ratio, total, widened
 from clipyard.model import CHANNELS, VIDEOS
-from clipyard.operators.distribution import median_of_ranked, value_counts
+from clipyard.operators.distribution import approx_quantiles, median_of_ranked, value_counts
 from clipyard.operators.joins import skew_join
 from clipyard.operators.ordered import look_back, running_totals
 from clipyard.operators.ranking import top_per_group
@@ -164,7 +164,7 @@ def approx_video_quantiles(
 ) -> DataFrame:
     """Benchmarks per publication year: the median, 90th and 99th percentile of each counter.
 
-    One pass with mergeable summaries; an estimate's rank is off by at most 1 in ``accuracy``.
+    They come from mergeable summaries; an estimate's rank is off by at most 1 in ``accuracy``.
     """
     videos = read_table(spark, source, VIDEOS).dropna(subset="published_at")
     dated = videos.withColumn("upload_year", F.year("published_at"))

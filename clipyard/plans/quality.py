@@ -5,6 +5,8 @@ Parquet enforces no keys, links or lengths, so these jobs stand in for a databas
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from clipyard.functions.numbers import ratio
 from clipyard.model import (
     CHANNELS,
     COMMENTS,
+    KEYED_TABLES,
     PLAYLIST_ITEMS,
     PLAYLISTS,
     RESPONSES,
@@ -29,7 +32,8 @@ from clipyard.sources.endpoints import (
     VIDEO_DETAILS,
     Endpoint,
 )
-from clipyard.sources.responses import current_responses, read_records
+from clipyard.sources.records import by_endpoint, read_records
+from clipyard.sources.responses import current_responses
 from clipyard.storage.table import publish
 from clipyard.storage.warehouse import Source, Warehouse, open_warehouse
 
@@ -53,27 +57,25 @@ NARROW_INTEGERS = {
 def check_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Landed channel, playlist and video ids that are missing, repeated or stored already."""
     warehouse = open_warehouse(spark, source)
-
-    def clashes(table: TableSpec, endpoint: Endpoint, column: str) -> DataFrame:
-        incoming = (
-            _examined_items(warehouse, endpoint)
-            .groupBy(F.col(column).alias("key_value"))
-            .agg(F.count("*").alias("incoming"))
-        )
-        stored = warehouse.read(table).select(*table.key, F.lit(True))
-        return (
-            incoming.join(stored.toDF("key_value", "is_stored"), "key_value", "left")
-            .fillna({"is_stored": False})
-            .where("key_value IS NULL OR incoming > 1 OR is_stored")
-            .select(F.lit(table.name).alias("table_name"), "*")
-        )
-
-    return union_all(
-        [
-            clashes(CHANNELS, CHANNEL_PROFILES, "channel_id"),
-            clashes(PLAYLISTS, CHANNEL_PROFILES, "uploads_playlist_id"),
-            clashes(VIDEOS, VIDEO_DETAILS, "video_id"),
-        ]
+    keys_by_endpoint = {
+        CHANNEL_PROFILES: F.create_map(
+            F.lit(CHANNELS.name), "channel_id", F.lit(PLAYLISTS.name), "uploads_playlist_id"
+        ),
+        VIDEO_DETAILS: F.create_map(F.lit(VIDEOS.name), "video_id"),
+    }
+    identity = ["table_name", "key_value"]
+    stored = union_all(
+        warehouse.read(table).select(F.lit(table.name), *table.key).toDF(*identity)
+        for table in KEYED_TABLES
+    )
+    return (
+        _examined_items(warehouse, list(keys_by_endpoint))
+        .select(F.explode(by_endpoint(keys_by_endpoint)).alias(*identity))
+        .groupBy(*identity)
+        .agg(F.count("*").alias("incoming"))
+        .join(stored.withColumn("is_stored", F.lit(True)), identity, "left")
+        .fillna({"is_stored": False})
+        .where("key_value IS NULL OR incoming > 1 OR is_stored")
     )
 
 
@@ -82,12 +84,10 @@ def check_fields(spark: SparkSession, source: Source, output: str | None = None)
 
     The faulty items, with their text and faults, are written to the quarantine at ``output``.
     """
-    warehouse = open_warehouse(spark, source)
-    faulty = union_all(
-        _examined_items(warehouse, endpoint)
+    faulty = (
+        _examined_items(open_warehouse(spark, source), ENDPOINTS)
         .where("NOT valid")
         .select("response_id", "endpoint", "request_id", "item_no", "faults", "payload")
-        for endpoint in ENDPOINTS
     )
     return publish(faulty, output).select("response_id", "endpoint", "item_no", F.inline("faults"))
 
@@ -170,8 +170,7 @@ def comment_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _examined_items(warehouse: Warehouse, endpoint: Endpoint) -> DataFrame:
+def _examined_items(warehouse: Warehouse, endpoints: Sequence[Endpoint]) -> DataFrame:
     """The items of the current responses, valid or not; of a channel response only the first."""
-    first = 1 if endpoint == CHANNEL_PROFILES else None
-    records = read_records(current_responses(warehouse.read(RESPONSES)), endpoint, first)
-    return records.where(F.col("item_no").isNotNull())
+    current = current_responses(warehouse.read(RESPONSES))
+    return read_records(current, endpoints, {CHANNEL_PROFILES: 1}).where("item_no IS NOT NULL")

@@ -4,7 +4,8 @@ WITH occurrences AS (
     FROM channel_uploads
 ), scored AS (
     SELECT channel_id, word, count(*) AS uses,
-           uses * ln(count(DISTINCT channel_id) OVER () / count(*) OVER (PARTITION BY word)) AS score
+           uses * ln(count(DISTINCT channel_id) OVER () / count(*) OVER (PARTITION BY word))
+               AS score
     FROM occurrences
     GROUP BY channel_id, word
 )

@@ -2,7 +2,8 @@
 SELECT table_name, row_key, column_name, length(text) AS found
 FROM stored_values
 WHERE length(text) > 255
-  AND table_name || '.' || column_name NOT IN ('channels.description', 'video_comments.comment_text')
+  AND table_name || '.' || column_name
+      NOT IN ('channels.description', 'video_comments.comment_text')
 UNION ALL
 SELECT table_name, row_key, column_name, try_cast(text AS BIGINT) AS found
 FROM stored_values

@@ -39,8 +39,10 @@ class Endpoint:
     fields: tuple[Field, ...]
     required_objects: tuple[str, ...] = ()
 
-    def field(self, column: str) -> Field:
-        return next(field for field in self.fields if field.column == column)
+    @property
+    def item_members(self) -> list[str]:
+        """The names under which a flattened item holds its fields and required objects."""
+        return [*(field.column for field in self.fields), *self.required_objects]
 
     def body_ddl(self, scalar_type: str = "string") -> str:
         """The schema of a response body, reduced to the fields that are used.

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.model import PLAYLIST_ITEMS, RESPONSES
-from clipyard.operators.joins import keep_matching
 from clipyard.operators.lineage import materialize
 from clipyard.sources.endpoints import (
     CHANNEL_PROFILES,
@@ -18,57 +17,74 @@ from clipyard.sources.endpoints import (
     VIDEO_DETAILS,
     Endpoint,
 )
-from clipyard.sources.responses import (
-    current_responses,
-    latest_valid,
-    page_rows,
-    read_records,
-    responses_of,
-)
+from clipyard.sources.records import ItemLimits, latest_valid, page_rows, read_records
+from clipyard.sources.responses import REQUEST, asked_about, current_responses, is_from
 from clipyard.storage.warehouse import Source, read_table
 
 # How many leading items of a response are loaded; all of them for the other endpoints.
 ITEMS_LOADED = {CHANNEL_PROFILES: 1, COMMENT_THREADS: COMMENTS_PER_VIDEO}
 
+# The two small endpoints that tell which videos belong to the harvest.
+LISTINGS = (CHANNEL_PROFILES, PLAYLIST_PAGES)
+
 
 class Harvest:
-    """Lazy views of the current response of every request.
+    """Views of the current response of every request, leaving out later pages of comments.
 
-    Each level is limited to what the one above names: pages to the uploads playlists of valid
-    channels, details and comments to the videos on those pages. The endpoints in ``reuse`` are
-    parsed once and written down, which pays off for a job that reads them several times.
+    Each level is limited to what the one above names: entries to the uploads playlists of valid
+    channels, details and comments to the videos of those entries.
+
+    The endpoints in ``reuse`` are parsed right away, in one shared scan, and written down. Any
+    other endpoint is scanned and parsed by each action that reads it.
     """
 
-    def __init__(self, responses: DataFrame, reuse: Collection[Endpoint] = ()):
-        self.responses = responses
-        self._reuse = reuse
-        self._records: dict[Endpoint, DataFrame] = {}
+    def __init__(
+        self,
+        responses: DataFrame,
+        reuse: Sequence[Endpoint] = (),
+        limits: ItemLimits = ITEMS_LOADED,
+    ):
+        self._responses = without_later_comment_pages(responses)
+        self._limits = limits
+        self._parsed: dict[Endpoint, DataFrame] = {}
+        if reuse:
+            records = read_records(current_responses(self._responses), reuse, limits)
+            written = materialize(records, "records")
+            self._parsed = {endpoint: written.where(is_from(endpoint)) for endpoint in reuse}
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source, reuse: Collection[Endpoint] = ()) -> Harvest:
+    def open(cls, spark: SparkSession, source: Source, reuse: Sequence[Endpoint] = ()) -> Harvest:
         return cls(read_table(spark, source, RESPONSES), reuse)
 
-    def records(self, endpoint: Endpoint) -> DataFrame:
-        """The endpoint's items and failures, as ``read_records`` gives them."""
-        if endpoint not in self._records:
-            records = read_records(self._current(endpoint), endpoint, ITEMS_LOADED.get(endpoint))
-            if endpoint in self._reuse:
-                records = materialize(records, endpoint.name)
-            self._records[endpoint] = records
-        return self._records[endpoint]
+    def records(self, endpoint: Endpoint, about: DataFrame | None = None) -> DataFrame:
+        """The endpoint's items and failures, for all requests or for the ids in ``about``."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if about is None else asked_about(rows, about)
+
+        if endpoint in self._parsed:
+            return narrowed(self._parsed[endpoint])
+        # A video has one first page of comments, so a join on its id can use the same shuffle.
+        request = ["request_id"] if endpoint == COMMENT_THREADS else REQUEST
+        current = current_responses(self._responses.where(is_from(endpoint)), request)
+        return read_records(narrowed(current), [endpoint], self._limits)
 
     def channels(self) -> DataFrame:
         return latest_valid(self.records(CHANNEL_PROFILES), CHANNEL_PROFILES)
 
     def playlist_items(self) -> DataFrame:
         """Every valid entry on the uploads playlists' pages, repeats included."""
-        return self.records(PLAYLIST_PAGES).where("valid").select(*PLAYLIST_ITEMS.columns)
+        pages = self.records(PLAYLIST_PAGES, self.channels().select("uploads_playlist_id"))
+        return pages.where("valid").select(*PLAYLIST_ITEMS.columns)
+
+    def video_ids(self) -> DataFrame:
+        return self.playlist_items().select("video_id")
 
     def videos(self) -> DataFrame:
-        return latest_valid(self.records(VIDEO_DETAILS), VIDEO_DETAILS)
+        return latest_valid(self.records(VIDEO_DETAILS, self.video_ids()), VIDEO_DETAILS)
 
     def comments(self) -> DataFrame:
-        return latest_valid(self.records(COMMENT_THREADS), COMMENT_THREADS)
+        return latest_valid(self.records(COMMENT_THREADS, self.video_ids()), COMMENT_THREADS)
 
     def page_audit(self, channels: DataFrame | None = None) -> DataFrame:
         """The readable ``pages``, their ``items`` and ``complete`` per uploads playlist.
@@ -79,50 +95,32 @@ class Harvest:
         names leads to a page. Each page is counted under its own token and noted under the one it
         names, so two aggregations check a chain of any length.
         """
-        pages = page_rows(self.records(PLAYLIST_PAGES)).where(F.col("failure").isNull())
-        is_last = F.col("next_token").isNull()
+        pages = page_rows(self.records(PLAYLIST_PAGES)).where("failure IS NULL")
         tokens = F.array("page_token", F.coalesce("next_token", "page_token"))
         is_own = F.col("role") == 0
+        complete = F.expr("bool_or(token IS NULL) AND sum(last_pages) = 1 AND min(pages) > 0")
         chains = (
             pages.select("*", F.posexplode(tokens).alias("role", "token"))
             .groupBy("request_id", "token")
             .agg(
                 F.count_if(is_own).alias("pages"),
-                F.count_if(is_own & is_last).alias("last_pages"),
+                F.count_if(is_own & F.col("next_token").isNull()).alias("last_pages"),
                 F.sum(F.when(is_own, F.col("item_count"))).alias("items"),
             )
             .groupBy(F.col("request_id").alias("playlist_id"))
             .agg(
                 F.sum("pages").alias("pages"),
                 F.sum("items").alias("items"),
-                (
-                    F.bool_or(F.col("token").isNull())
-                    & (F.sum("last_pages") == 1)
-                    & (F.min("pages") > 0)
-                ).alias("complete"),
+                complete.alias("complete"),
             )
         )
         playlists = uploads_playlists(self.channels() if channels is None else channels)
         audit = playlists.select("playlist_id").join(chains, "playlist_id", "left")
         return audit.fillna({"pages": 0, "items": 0, "complete": False})
 
-    def _current(self, endpoint: Endpoint) -> DataFrame:
-        responses = responses_of(self.responses, endpoint)
-        if endpoint == CHANNEL_PROFILES:
-            return current_responses(responses)
-        if endpoint == PLAYLIST_PAGES:
-            return asked_about(current_responses(responses), self.channels(), "uploads_playlist_id")
-        if endpoint == VIDEO_DETAILS:
-            return asked_about(current_responses(responses), self.playlist_items(), "video_id")
-        # One first page is left per video, so the join can use the same shuffle without skew.
-        first_pages = current_responses(responses.where("page_token IS NULL"), ["request_id"])
-        listed = self.playlist_items().select(F.col("video_id").alias("request_id")).distinct()
-        return first_pages.join(listed, "request_id", "left_semi")
-
 
-def asked_about(rows: DataFrame, subjects: DataFrame, column: str) -> DataFrame:
-    """The responses or records whose ``request_id`` occurs in ``column`` of ``subjects``."""
-    return keep_matching(rows, subjects.select(F.col(column).alias("request_id")), "request_id")
+def without_later_comment_pages(responses: DataFrame) -> DataFrame:
+    return responses.where(~is_from(COMMENT_THREADS) | F.col("page_token").isNull())
 
 
 def uploads_playlists(channels: DataFrame) -> DataFrame:
@@ -133,4 +131,4 @@ def uploads_playlists(channels: DataFrame) -> DataFrame:
 
 def video_observations(responses: DataFrame) -> DataFrame:
     """Every valid video item ever fetched, superseded or not. Repeated deliveries repeat."""
-    return read_records(responses, VIDEO_DETAILS).where("valid")
+    return read_records(responses, [VIDEO_DETAILS]).where("valid")

@@ -8,10 +8,10 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions.strict_json import parse_document, whole_object
+from clipyard.functions.strict_json import parse_object
 from clipyard.model import RESPONSES
 from clipyard.operators.lineage import materialize, with_costly_columns
-from clipyard.sources.responses import REQUEST, count_attempts, current_responses
+from clipyard.sources.responses import REQUEST, current_responses
 from clipyard.storage.paths import scratch_path
 from clipyard.storage.table import publish
 
@@ -33,8 +33,10 @@ def read_landed_responses(spark: SparkSession, source: str, output: str | None =
     publish(lines.where(damaged).select("file", "line"), f"{output}/{DAMAGED_LINES}")
 
     responses = lines.where(~damaged).select(*RESPONSES.columns)
+    # As one struct, requests with null tokens join, and both sides keep their shuffle.
     keyed = responses.withColumn("request", F.struct(*REQUEST))
-    current = current_responses(keyed, ["request"]).join(count_attempts(responses), "request")
+    attempts = keyed.groupBy("request").agg(F.countDistinct("response_id").alias("attempts"))
+    current = current_responses(keyed, ["request"]).join(attempts, "request")
     columns = [*REQUEST, "response_id", "fetched_at", "status", "body", "attempts"]
     return publish(current.select(*columns), f"{output}/{RESPONSES.name}")
 
@@ -42,9 +44,9 @@ def read_landed_responses(spark: SparkSession, source: str, output: str | None =
 def _parse_lines(text: DataFrame) -> DataFrame:
     """The envelope columns of every non-blank line, and ``file`` and ``line`` if it is damaged."""
     lines = text.select("value", F.col("_metadata.file_path")).where(F.trim("value") != "")
-    parsed = with_costly_columns(lines, {"document": parse_document(F.col("value"), RESPONSES.ddl)})
+    parsed = with_costly_columns(lines, {"envelope": parse_object(F.col("value"), RESPONSES.ddl)})
     sound = reduce(and_, [F.col(f"envelope.{name}").isNotNull() for name in _REQUIRED])
-    return parsed.withColumn("envelope", whole_object(F.col("document"))).select(
+    return parsed.select(
         *[f"envelope.{name}" for name in RESPONSES.columns],
         F.when(~sound, F.col("file_path")).alias("file"),
         F.when(~sound, F.col("value")).alias("line"),

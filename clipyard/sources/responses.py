@@ -1,4 +1,4 @@
-"""Choose, parse and flatten landed responses.
+"""Choose among landed responses.
 
 A *request* is an endpoint, the id asked for and a page token. It may have been fetched many times,
 and each *response* may have been delivered more than once.
@@ -6,20 +6,16 @@ and each *response* may have been delivered more than once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache, reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.functions.strict_json import parse_document, whole_object
-from clipyard.operators.lineage import with_costly_columns
-from clipyard.operators.ranking import last_per_group, top_per_group
-from clipyard.sources.endpoints import Endpoint, Field
+from clipyard.operators.joins import keep_matching
+from clipyard.operators.ranking import top_per_group
+from clipyard.sources.endpoints import Endpoint
 
 REQUEST = ("endpoint", "request_id", "page_token")
-FETCH_ORDER = ("fetched_at", "response_id", "item_no")
 
 
 def succeeded() -> Column:
@@ -27,170 +23,16 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(200)
 
 
-def responses_of(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    return responses.where(F.col("endpoint") == endpoint.name)
+def is_from(*endpoints: Endpoint) -> Column:
+    return F.col("endpoint").isin([endpoint.name for endpoint in endpoints])
+
+
+def asked_about(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The responses or records whose ``request_id`` is in the only column of ``ids``."""
+    return keep_matching(rows, ids.toDF("request_id"), "request_id")
 
 
 def current_responses(responses: DataFrame, request: Sequence[str] = REQUEST) -> DataFrame:
     """Each request's latest success, or its latest failure if it never succeeded."""
     preference = [succeeded().desc(), F.desc("fetched_at"), F.desc("response_id")]
     return top_per_group(responses, request, preference, 1).drop("place")
-
-
-def count_attempts(responses: DataFrame) -> DataFrame:
-    """The distinct responses (``attempts``) per ``request``, a struct that joins null tokens."""
-    request = F.struct(*REQUEST).alias("request")
-    return responses.groupBy(request).agg(F.countDistinct("response_id").alias("attempts"))
-
-
-def parse_bodies(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """One row per response of ``endpoint``, with its body parsed under the declared schema.
-
-    ``failure`` is ``http_error`` or ``bad_json``, and null if the response is readable: one
-    complete JSON object with objects, lists and scalars where they belong. Then ``items`` and
-    ``next_token`` hold what it has, and ``body`` is emptied.
-    """
-    answered = F.when(succeeded(), F.col("body"))
-    document = parse_document(answered, endpoint.body_ddl())
-    parsed = with_costly_columns(responses_of(responses, endpoint), {"document": document})
-    checked = with_costly_columns(parsed, {"page": _readable_page(endpoint)})
-    unreadable = F.col("page").isNull()
-    return checked.select(
-        *REQUEST,
-        "response_id",
-        "fetched_at",
-        F.when(~succeeded(), "http_error").when(unreadable, "bad_json").alias("failure"),
-        F.when(unreadable, F.col("body")).alias("body"),
-        F.col("page.nextPageToken").alias("next_token"),
-        "page.items",
-    )
-
-
-def explode_items(pages: DataFrame, first: int | None = None) -> DataFrame:
-    """One row per raw ``item`` of the parsed pages, or of the ``first`` few on each.
-
-    ``item_no`` counts from 1 and ``item_count`` is the length of the whole list, null if there is
-    none. A page without items keeps one row, whose ``item_no`` is null.
-    """
-    items = F.col("items") if first is None else F.slice("items", 1, first)
-    return (
-        pages.withColumn("item_count", F.array_size("items"))
-        .select("*", F.posexplode_outer(items).alias("position", "item"))
-        .withColumn("item_no", F.col("position") + 1)
-        .drop("items", "position")
-    )
-
-
-def read_records(responses: DataFrame, endpoint: Endpoint, first: int | None = None) -> DataFrame:
-    """The rows of ``explode_items`` with the typed columns of the endpoint's table.
-
-    ``valid`` marks the items that may be stored. For the other items ``faults`` lists each
-    ``column_name`` and its ``problem``. ``payload`` is the text of a faulty item or body.
-    """
-    items = explode_items(parse_bodies(responses, endpoint), first)
-    typed = with_costly_columns(items, _checked_columns(endpoint))
-    return typed.withColumns(_record_columns(endpoint)).drop("item", "body")
-
-
-def latest_valid(records: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Rows for the endpoint's table: per key, the valid item that was fetched last."""
-    table = endpoint.table
-    return last_per_group(records.where("valid"), table.key, FETCH_ORDER).select(*table.columns)
-
-
-def page_rows(records: DataFrame) -> DataFrame:
-    """One of the records of each response, for the columns that describe the whole page."""
-    return records.where(F.col("item_no").isNull() | (F.col("item_no") == 1))
-
-
-def rejected_records(records: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Quarantine rows for the failed or unreadable responses and the invalid items."""
-    faults = F.transform("faults", lambda f: F.concat_ws(":", f["problem"], f["column_name"]))
-    return records.where(F.col("failure").isNotNull() | F.col("faults").isNotNull()).select(
-        F.lit(endpoint.table.name).alias("table_name"),
-        "request_id",
-        "response_id",
-        "item_no",
-        F.coalesce("failure", F.array_join(faults, ", ")).alias("reason"),
-        "payload",
-    )
-
-
-def raw_text(field: Field) -> Column:
-    """A field's text in the rows of ``explode_items``; null if it is absent or JSON null."""
-    return F.col(f"item.{field.path}")
-
-
-@cache
-def _readable_page(endpoint: Endpoint) -> Column:
-    """The parsed body, or null if it is unreadable.
-
-    Spark reads an object or a list into a string field as its JSON text. The few bodies with a
-    value that starts like one are parsed again as variants, which tell the two apart.
-    """
-    page = whole_object(F.col("document"))
-
-    def misshapen(document: Column) -> Column:
-        variants = whole_object(document)
-        return variants.isNull() | _has_bracket(variants, endpoint, F.to_json)
-
-    second_look = F.array(parse_document(F.col("body"), endpoint.body_ddl("variant")))
-    suspect = _has_bracket(page, endpoint, lambda text: text)
-    return F.when(F.when(suspect, F.exists(second_look, misshapen)), None).otherwise(page)
-
-
-def _has_bracket(page: Column, endpoint: Endpoint, render: Callable[[Column], Column]) -> Column:
-    """Whether any scalar field of the page, rendered as text, starts with a bracket."""
-
-    def opens(value: Column) -> Column:
-        return F.substring(render(value), 1, 1).isin("{", "[")
-
-    def in_item(item: Column) -> Column:
-        values = [reduce(lambda c, name: c[name], f.path.split("."), item) for f in endpoint.fields]
-        return reduce(or_, map(opens, values))
-
-    return opens(page["nextPageToken"]) | F.exists(page["items"], in_item)
-
-
-def _typed(field: Field) -> Column:
-    text = raw_text(field)
-    if field.default is not None:
-        text = F.coalesce(text, F.lit(field.default))
-    return field.convert(text) if field.convert else text
-
-
-@cache
-def _checked_columns(endpoint: Endpoint) -> dict[str, Column]:
-    """The conversions whose outcome decides whether an item is valid."""
-    return {field.column: _typed(field) for field in endpoint.fields if field.malformed}
-
-
-@cache
-def _record_columns(endpoint: Endpoint) -> dict[str, Column]:
-    checks = _checks(endpoint)
-    is_item = F.col("item_no").isNotNull()
-    faulty = reduce(or_, [failed for _, _, failed in checks])
-    faults = [
-        F.when(failed, F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem")))
-        for name, problem, failed in checks
-    ]
-    return {
-        **{field.column: _typed(field) for field in endpoint.fields if not field.malformed},
-        "valid": ~faulty,
-        "faults": F.when(is_item & faulty, F.array_compact(F.array(*faults))),
-        "payload": F.when(is_item & faulty, F.to_json("item")).otherwise(F.col("body")),
-    }
-
-
-def _checks(endpoint: Endpoint) -> list[tuple[str, str, Column]]:
-    """Every way in which an item can be faulty: column name, problem and condition."""
-    checks = [
-        (name, "missing", F.col(f"item.{name}").isNull()) for name in endpoint.required_objects
-    ]
-    for field in endpoint.fields:
-        absent = raw_text(field).isNull()
-        if field.default is None:
-            checks.append((field.column, "missing", absent))
-        if field.malformed:
-            checks.append((field.column, field.malformed, ~absent & F.col(field.column).isNull()))
-    return checks

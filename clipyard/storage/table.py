@@ -88,11 +88,13 @@ class Table:
         paths = self.paths()
         if not paths:
             raise MissingTableError(f"There is no table at {self.folder}.")
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.read_paths(paths)
 
     def read_commit(self, tag: str) -> DataFrame:
         """The rows that were written with this tag."""
-        paths = [commit.path for commit in self._commits() if commit.tag == tag]
+        return self.read_paths([commit.path for commit in self._commits() if commit.tag == tag])
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def no_rows(self) -> DataFrame:

@@ -15,7 +15,7 @@ from clipyard.model import CHANNEL_REQUESTS, RESPONSES, TableSpec
 from clipyard.operators.joins import keep_matching, union_all
 from clipyard.operators.ordered import running_minimum
 from clipyard.sources.endpoints import CHANNEL_PROFILES
-from clipyard.sources.responses import responses_of, succeeded
+from clipyard.sources.responses import is_from, succeeded
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
 # An event is an order if it has a ticket, and a response otherwise.
@@ -47,8 +47,8 @@ def stream_request_latency(
 
     placed = follow_table(spark, source, CHANNEL_REQUESTS, files_per_batch).toDF(*TIMELINE.columns)
     answers = (
-        responses_of(follow_table(spark, source, RESPONSES, files_per_batch), CHANNEL_PROFILES)
-        .where(succeeded())
+        follow_table(spark, source, RESPONSES, files_per_batch)
+        .where(is_from(CHANNEL_PROFILES) & succeeded())
         .select(F.col("request_id").alias("channel_id"), F.col("fetched_at").alias("at"))
     )
     run_stream(union_all([placed, answers]), absorb, folder, interval)

@@ -7,19 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.model import PLAYLISTS, QUARANTINE, RESPONSES, TableSpec
+from clipyard.model import CHANNELS, PLAYLISTS, QUARANTINE, RESPONSES, TableSpec
 from clipyard.operators.concurrency import run_concurrently
-from clipyard.operators.joins import skew_join, union_all
+from clipyard.operators.joins import skew_join
 from clipyard.operators.ranking import last_per_group
 from clipyard.plans.views import channel_videos, stored_comment_counts
-from clipyard.sources.endpoints import CHANNEL_PROFILES, COMMENT_THREADS, ENDPOINTS
-from clipyard.sources.harvest import ITEMS_LOADED
-from clipyard.sources.responses import FETCH_ORDER, read_records, rejected_records
+from clipyard.sources.endpoints import ENDPOINTS
+from clipyard.sources.harvest import ITEMS_LOADED, without_later_comment_pages
+from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_DDL, read_records, rejected_records
+from clipyard.sources.responses import is_from
 from clipyard.storage.warehouse import Warehouse
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
-FETCH_ORDER_DDL = "fetched_at timestamp_ntz, response_id bigint, item_no int"
-
 
 class LiveWarehouse(Warehouse):
     """The tables that ``stream_ingest`` keeps. Any report can take this as its source.
@@ -42,24 +41,19 @@ class LiveWarehouse(Warehouse):
 
     def absorb(self, responses: DataFrame, batch_id: int) -> None:
         """Merge the valid items of a batch into the tables, and quarantine the rest."""
-        wanted = (F.col("endpoint") != COMMENT_THREADS.name) | F.col("page_token").isNull()
-        records = {
-            endpoint: read_records(responses.where(wanted), endpoint, ITEMS_LOADED.get(endpoint))
-            for endpoint in ENDPOINTS
-        }
-        updates = {endpoint.table: rows.where("valid") for endpoint, rows in records.items()}
-        profiles = updates[CHANNEL_PROFILES.table]
-        updates[PLAYLISTS] = profiles.withColumnRenamed("uploads_playlist_id", "playlist_id")
-        updates[QUARANTINE] = union_all(rejected_records(records[e], e) for e in ENDPOINTS)
-        for rows in records.values():
-            rows.persist()
+        records = read_records(without_later_comment_pages(responses), ENDPOINTS, ITEMS_LOADED)
+        updates = {each.table: records.where(is_from(each) & F.col("valid")) for each in ENDPOINTS}
+        profiles = updates[CHANNELS]
+        updates[PLAYLISTS] = profiles.withColumn("playlist_id", F.col("uploads_playlist_id"))
+        updates[QUARANTINE] = rejected_records(records)
+        records.persist()
         try:
+            records.count()
             run_concurrently(
                 self.spark, lambda spec: self.running(spec).add(updates[spec], batch_id), updates
             )
         finally:
-            for rows in records.values():
-                rows.unpersist()
+            records.unpersist()
 
 
 def stream_ingest(

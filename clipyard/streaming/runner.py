@@ -46,7 +46,9 @@ class RunningTable:
         return self._table.read() if self._table.exists() else self._table.no_rows()
 
     def read(self) -> DataFrame:
-        return self._merge(self.parts())
+        """The result so far. A single commit is merged already."""
+        paths = self._table.paths()
+        return self._table.read_paths(paths) if len(paths) == 1 else self._merge(self.parts())
 
 
 def stream_output(spark: SparkSession, output: str | None) -> Warehouse:

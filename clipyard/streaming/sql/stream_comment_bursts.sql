@@ -4,7 +4,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT video_id, comment_id, published_at FROM video_comments)
     WHERE COLUMNS(*) IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY video_id ORDER BY published_at) AS burst
+    SELECT *, count(*) FILTER (after_pause)
+                  OVER (PARTITION BY video_id ORDER BY published_at) AS burst
     FROM marked
 )
 SELECT video_id, min(published_at) AS started_at, max(published_at) AS ended_at,

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.clock import hour_start
-from clipyard.functions.strict_json import parse_document, whole_object
+from clipyard.functions.strict_json import parse_object
 from clipyard.model import COMMENTS, RESPONSES, TableSpec
-from clipyard.operators.lineage import with_costly_columns
 from clipyard.operators.ranking import last_per_group
 from clipyard.sources.endpoints import COMMENT_THREADS
 from clipyard.sources.harvest import video_observations
-from clipyard.sources.responses import FETCH_ORDER, read_records, responses_of, succeeded
-from clipyard.streaming.live_tables import FETCH_ORDER_DDL
+from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_DDL, read_records
+from clipyard.sources.responses import is_from, succeeded
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
 _OBSERVATION = f"struct<{FETCH_ORDER_DDL}, view_count bigint>"
@@ -80,14 +79,15 @@ def stream_comment_archive(
     folder = stream_output(spark, output)
     archive = RunningTable(folder.table(COMMENT_ARCHIVE), _merge_sightings)
 
-    def absorb(responses: DataFrame, batch_id: int) -> None:
-        items = read_records(responses, COMMENT_THREADS).where("valid")
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        items = read_records(batch, [COMMENT_THREADS]).where("valid")
         once_per_response = last_per_group(items, ["response_id", "comment_id"], ["item_no"])
         first_sighting = {"first_seen_at": F.col("fetched_at"), "sightings": F.lit(1)}
         archive.add(once_per_response.withColumns(first_sighting), batch_id)
 
-    threads = responses_of(follow_table(spark, source, RESPONSES, files_per_batch), COMMENT_THREADS)
-    run_stream(threads.dropDuplicates(["response_id"]), absorb, folder, interval)
+    responses = follow_table(spark, source, RESPONSES, files_per_batch)
+    threads = responses.where(is_from(COMMENT_THREADS)).dropDuplicates(["response_id"])
+    run_stream(threads, absorb, folder, interval)
     return archive.read().drop(*FETCH_ORDER)
 
 
@@ -101,18 +101,13 @@ def stream_fetch_health(
     """Monitor responses, failures and bodies that are no JSON object, per endpoint and hour."""
     folder = stream_output(spark, output)
     health = RunningTable(folder.table(FETCH_HEALTH), _merge_hours)
-    document = parse_document(F.when(succeeded(), F.col("body")))
-    outcomes = (
-        follow_table(spark, source, RESPONSES, files_per_batch)
-        .transform(with_costly_columns, {"document": document})
-        .select(
-            "response_id",
-            "endpoint",
-            hour_start(F.col("fetched_at")).alias("hour_start"),
-            F.lit(1).alias("responses"),
-            (~succeeded()).cast("int").alias("failed"),
-            (succeeded() & whole_object(F.col("document")).isNull()).cast("int").alias("unreadable"),
-        )
+    outcomes = follow_table(spark, source, RESPONSES, files_per_batch).select(
+        "response_id",
+        "endpoint",
+        hour_start(F.col("fetched_at")).alias("hour_start"),
+        F.lit(1).alias("responses"),
+        (~succeeded()).cast("int").alias("failed"),
+        (succeeded() & parse_object(F.col("body")).isNull()).cast("int").alias("unreadable"),
     )
     run_stream(outcomes.dropDuplicates(["response_id"]), health.add, folder, interval)
     return health.read().withColumn("failure_rate", F.expr("(failed + unreadable) / responses"))

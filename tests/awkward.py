@@ -110,16 +110,18 @@ def _responses(chance: _Chance) -> list[dict]:
             chance.rarely(f"p-{channel}", ["p-c1"]),
             chance.rarely("50", _COUNTERS),
         )
-        fetch("channels", channel, chance.rarely([profile], [[], [profile, channel_item("x")]], 0.3))
+        items = chance.rarely([profile], [[], [profile, channel_item("x")]], 0.3)
+        fetch("channels", channel, items)
     for channel in [*_CHANNELS, "new1", "new2", "unasked"] * 2:
+        playlist = f"p-{channel}"
         tokens = [None, *["z", "", "a", "m"][: len(channel) * ord(f"_{channel}"[-1]) % 5], None]
         for token, following in zip(tokens, tokens[1:]):
             entries = [
-                entry_item(chance.rarely(channel, _CHANNELS), chance.rarely(f"p-{channel}", ["p-c2"]), v)
+                entry_item(chance.rarely(channel, _CHANNELS), chance.rarely(playlist, ["p-c2"]), v)
                 for v in chance.choices([*_VIDEOS, *"abcdefghijklmno"], k=chance.randrange(7))
             ]
             following = chance.rarely(following, [None, "z", "lost"])
-            fetch("playlistItems", f"p-{channel}", entries, following, token)
+            fetch("playlistItems", playlist, entries, following, token)
     for video in [*_VIDEOS, *"abcdefghij"] * 3 + ["v1"] * 120:
         items = [
             video_item(

@@ -34,7 +34,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def assert_rows(actual, expected, ordered: bool = False) -> None:
     """The same rows the same number of times; floats may differ by noise."""
-    both = [rows_of(each) if isinstance(each, DataFrame) else list(each) for each in (actual, expected)]
+    both = [rows_of(each) if isinstance(each, DataFrame) else each for each in (actual, expected)]
     if not ordered:
         both = [sorted(rows, key=_sort_key) for rows in both]
     for got, wanted in zip_longest(*both, fillvalue=()):

@@ -15,7 +15,7 @@ from tests.compare import assert_rows, defined_rows, run_sql
 
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory):
-    """Groups large enough that the sketches have to estimate, and counters too large for doubles."""
+    """Groups so large that the sketches have to estimate, and counters too large for doubles."""
     tables = listed({"c": [{"video_id": "v0"}, {"video_id": "v1"}]})
     tables["videos"] += [
         {"video_id": f"u{n}", "published_at": START, "view_count": n * n % 99_991}

@@ -27,14 +27,15 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     hub = [(399, leaf) for leaf in range(300, 399)]
     ring = [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600)]
     edges = spark.createDataFrame([*zip(chain, chain[1:]), *hub, *ring], "src int, dst int")
-    expected = [(n, part[0]) for part in (range(200), range(300, 400), range(500, 503)) for n in part]
-    assert_rows(connected_components(edges), expected)
+    parts = [range(200), range(300, 400), range(500, 503)]
+    assert_rows(connected_components(edges), [(node, part[0]) for part in parts for node in part])
 
 
 def test_page_rank_converges_with_traps_hubs_and_dead_ends(spark):
     rings = [(0, 1), (1, 0), *[(2 + n, 2 + (n + 1) % 5) for n in range(5)]]
     edges = [*rings, *[(n, 7) for n in range(10, 60)], (7, 0), (7, 2), (7, 8)]
-    ranks = page_rank(spark.range(62).toDF("node"), spark.createDataFrame(edges, "src long, dst long"))
+    nodes = spark.range(62).toDF("node")
+    ranks = page_rank(nodes, spark.createDataFrame(edges, "src bigint, dst bigint"))
     assert dict(ranks.collect()) == pytest.approx(exact_ranks(range(62), edges), rel=1e-3)
 
 

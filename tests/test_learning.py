@@ -70,7 +70,7 @@ def test_view_model_never_sees_the_answers(spark, awkward, tmp_path):
     tables = stored_rows(awkward)
     tables["channels"] = [(*row[:-1], 1) for row in tables["channels"]]
     tables["videos"] = [
-        (*row[:4], row[4] and row[4] * 7, 1, 1, 1, *row[8:]) if (row[3] or CUTOFF) >= CUTOFF else row
+        row if row[3] and row[3] < CUTOFF else (*row[:4], row[4] and row[4] * 7, 1, 1, 1, *row[8:])
         for row in tables["videos"]
     ]
     changed = predict_video_views(spark, write_tables(tmp_path, **tables))
@@ -81,8 +81,8 @@ def test_view_model_never_sees_the_answers(spark, awkward, tmp_path):
 def test_segments_are_tight_and_distances_exact(spark, sample):
     measures = "subscriber_count, count(*), avg(video.view_count), avg(duration_s)"
     joined = f"channels JOIN {UPLOADS} USING (channel_id)"
-    rows = run_sql(sample, f"SELECT channel_id, {measures} FROM {joined} GROUP BY ALL ORDER BY 1")[1]
-    rows = [row for row in rows if None not in row]
+    statement = f"SELECT channel_id, {measures} FROM {joined} GROUP BY ALL ORDER BY 1"
+    rows = [row for row in run_sql(sample, statement)[1] if None not in row]
     logs = np.log1p([row[1:] for row in rows])
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
 

@@ -97,8 +97,8 @@ def test_purge_ends_the_same_wherever_it_stops(spark, tmp_path):
 def test_daily_snapshots_are_replaced_by_day_and_carry_on(spark, tmp_path):
     def run(name, views_by_day):
         polls = [
-            response("videos", "v", [video_item("v", viewCount=n)], fetched_at=datetime(2025, 3, day))
-            for day, n in views_by_day.items()
+            response("videos", "v", [video_item("v", viewCount=n)], fetched_at=datetime(2025, 3, d))
+            for d, n in views_by_day.items()
         ]
         folder = write_tables(tmp_path / name, api_responses=polls)
         growth = daily_view_growth(spark, folder, str(tmp_path / "snapshots"))

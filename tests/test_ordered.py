@@ -26,7 +26,7 @@ def events(request):
     chance, size = random.Random(request.param), request.param
     keys = ["hot"] * 8 + ["a", "z", None]
     return [
-        (chance.choice(keys), at, 1 if size / 4 < at < size * 3 / 4 else chance.choice([1, 2, None]))
+        (chance.choice(keys), at, 1 if size < 4 * at < 3 * size else chance.choice([1, 2, None]))
         for at in range(size)
     ]
 
@@ -41,7 +41,8 @@ def test_look_back_sees_across_cuts(rows, depth):
     def columns(window):
         return {"earlier": F.collect_list("at").over(window.rowsBetween(-depth, -1))}
 
-    assert_rows(look_back(rows, ["key"], ["at"], depth, columns), rows.withColumns(columns(whole_group())))
+    expected = rows.withColumns(columns(whole_group()))
+    assert_rows(look_back(rows, ["key"], ["at"], depth, columns), expected)
 
 
 def test_running_totals_carry_across_cuts(rows):

@@ -15,8 +15,9 @@ from tests.compare import assert_rows
 @pytest.mark.parametrize("min_shared, min_jaccard", [(3, Fraction(1, 20)), (1, Fraction(1, 3))])
 def test_overlapping_sets_with_bots_and_ties(spark, min_shared, min_jaccard):
     chance = random.Random(3)
+    sizes = [2, 4, 9, 30, 200]
     sets = {
-        n: {int(chance.paretovariate(0.25)) % 5000 for _ in range(chance.choice([2, 4, 9, 30, 200]))}
+        n: {int(chance.paretovariate(0.25)) % 5000 for _ in range(chance.choice(sizes))}
         for n in range(90)
     }
     expected = [

@@ -9,7 +9,8 @@ from clipyard.model import RESPONSES
 from clipyard.sources.endpoints import VIDEO_DETAILS
 from clipyard.sources.harvest import Harvest
 from clipyard.sources.landing import DAMAGED_LINES, read_landed_responses
-from clipyard.sources.responses import current_responses, parse_bodies, read_records
+from clipyard.sources.records import read_items, read_records
+from clipyard.sources.responses import current_responses
 from clipyard.storage.table import Table
 from clipyard.storage.warehouse import read_table
 from tests.builders import (
@@ -60,7 +61,7 @@ def landed(spark):
 def test_only_one_whole_object_of_the_right_shape_is_readable(landed):
     rows = [response("videos", str(body), body=body) for body in READABLE + UNREADABLE]
     rows += [response("videos", str(status), status=status) for status in (None, 404)]
-    failures = parse_bodies(landed(rows), VIDEO_DETAILS).select("request_id", "failure")
+    failures = read_items(landed(rows), [VIDEO_DETAILS]).select("request_id", "failure")
     assert dict(failures.collect()) == {
         **dict.fromkeys(READABLE),
         **dict.fromkeys(map(str, UNREADABLE), "bad_json"),
@@ -89,7 +90,8 @@ def test_each_fault_of_an_item_is_named(landed):
         video_item("junk", published="soon", likeCount="many"),
         video_item("bare") | {"statistics": None, "contentDetails": {"caption": ""}},
     ]
-    sound, junk, bare = read_records(landed([response("videos", "v", items)]), VIDEO_DETAILS).collect()
+    responses = landed([response("videos", "v", items)])
+    sound, junk, bare = read_records(responses, [VIDEO_DETAILS]).collect()
     assert (sound.valid, sound.view_count, sound.like_count, sound.duration_s) == (True, 5, 0, None)
     assert dict(junk.faults) == {"published_at": "bad_time", "like_count": "bad_counter"}
     assert dict(bare.faults) == {"statistics": "missing", "duration_s": "missing"}
@@ -110,7 +112,7 @@ def test_page_audit_finds_gaps_loops_and_stray_pages(landed):
     for name, pages in chains.items():
         items = [] if name == "empty" else [entry_item(name, name, "v"), {}]
         rows += [response("playlistItems", name, items, to, page_token=at) for at, to in pages]
-    expected = [(name, len(pages), 2 * len(pages), name == "long") for name, pages in chains.items()]
+    expected = [(name, len(c), 2 * len(c), name == "long") for name, c in chains.items()]
     assert_rows(Harvest(landed(rows)).page_audit(), [("empty", 1, 0, True), *expected[1:]])
 
 

@@ -54,7 +54,8 @@ def test_an_absent_table_is_an_error_until_it_is_created(table):
 
 def test_publishing_partitions_replaces_only_those_given(spark, tmp_path):
     def publish(*rows):
-        return publish_partitions(spark.createDataFrame(rows, "day int, n int"), "day", str(tmp_path))
+        days = spark.createDataFrame(rows, "day int, n int")
+        return publish_partitions(days, "day", str(tmp_path))
 
     publish((1, 10), (2, 20), (2, 21))
     assert_rows(publish((2, 22), (3, 30)), [(1, 10), (2, 22), (3, 30)])

@@ -25,7 +25,7 @@ STREAMS = [name for name in jobs() if name.startswith("stream_")]
 def test_shuffled_files_a_restart_and_a_replayed_batch(spark, tmp_path, monkeypatch, name):
     tables, chance = awkward_tables(seed=2), random.Random(2)
     followed = (RESPONSES, CHANNEL_REQUESTS, COMMENTS)
-    arrivals = {spec: [(chance.randrange(3), row) for row in tables[spec.name]] for spec in followed}
+    arrivals = {t: [(chance.randrange(3), row) for row in tables[t.name]] for t in followed}
 
     def land(part):
         for spec, rows in arrivals.items():
