@@ -19,19 +19,13 @@ from pyspark.sql import SparkSession
 from clipyard.catalog import Job, jobs
 from clipyard.storage.table import publish
 
-# A stream remembers every delivery it has seen, which is too much for the executors' heaps.
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, folder, save, show = (options.pop(name) for name in ("job", "folder", "save", "show"))
     logging.basicConfig()
     logging.getLogger("clipyard").setLevel(logging.INFO)
-    if spark is None:
-        builder = SparkSession.builder.appName(f"clipyard {job}")
-        spark = builder.config(_STATE_STORE_SETTING, _ON_DISK_STATE).getOrCreate()
+    spark = spark or SparkSession.builder.appName(f"clipyard {job}").getOrCreate()
 
     result = jobs()[job](spark, folder, **options)
     if save:

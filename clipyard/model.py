@@ -2,63 +2,95 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, and the columns that identify a row."""
+    """A table's name, the columns that identify a row, and the type of each column in order."""
 
     name: str
-    ddl: str
     key: tuple[str, ...]
-
-    @property
-    def types(self) -> dict[str, str]:
-        """The type of each column, in table order."""
-        return dict(column.split() for column in self.ddl.split(","))
+    types: Mapping[str, str] = field(hash=False)
 
     @property
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{column} {data_type}" for column, data_type in self.types.items())
+
 
 RESPONSES = TableSpec(
     "api_responses",
-    "response_id bigint, endpoint string, request_id string, page_token string,"
-    " fetched_at timestamp_ntz, status int, body string",
     key=("response_id",),
+    types={
+        "response_id": "bigint",
+        "endpoint": "string",
+        "request_id": "string",
+        "page_token": "string",
+        "fetched_at": "timestamp_ntz",
+        "status": "int",
+        "body": "string",
+    },
 )
 CHANNEL_REQUESTS = TableSpec(
     "channel_requests",
-    "ticket_id bigint, channel_id string, requested_at timestamp_ntz",
     key=("ticket_id",),
+    types={"ticket_id": "bigint", "channel_id": "string", "requested_at": "timestamp_ntz"},
 )
 
 CHANNELS = TableSpec(
     "channels",
-    "channel_id string, channel_name string, description string, published_at timestamp_ntz,"
-    " uploads_playlist_id string, subscriber_count bigint, view_count bigint",
     key=("channel_id",),
+    types={
+        "channel_id": "string",
+        "channel_name": "string",
+        "description": "string",
+        "published_at": "timestamp_ntz",
+        "uploads_playlist_id": "string",
+        "subscriber_count": "bigint",
+        "view_count": "bigint",
+    },
+)
+PLAYLISTS = TableSpec(
+    "playlists",
+    key=("playlist_id",),
+    types={"playlist_id": "string", "channel_id": "string"},
 )
-PLAYLISTS = TableSpec("playlists", "playlist_id string, channel_id string", key=("playlist_id",))
 PLAYLIST_ITEMS = TableSpec(
     "playlist_items",
-    "channel_id string, playlist_id string, video_id string",
     key=("playlist_id", "video_id"),
+    types={"channel_id": "string", "playlist_id": "string", "video_id": "string"},
 )
 VIDEOS = TableSpec(
     "videos",
-    "video_id string, video_name string, description string, published_at timestamp_ntz,"
-    " view_count bigint, like_count bigint, favorite_count bigint, comment_count bigint,"
-    " duration_s bigint, caption_status string",
     key=("video_id",),
+    types={
+        "video_id": "string",
+        "video_name": "string",
+        "description": "string",
+        "published_at": "timestamp_ntz",
+        "view_count": "bigint",
+        "like_count": "bigint",
+        "favorite_count": "bigint",
+        "comment_count": "bigint",
+        "duration_s": "bigint",
+        "caption_status": "string",
+    },
 )
 COMMENTS = TableSpec(
     "video_comments",
-    "comment_id string, video_id string, comment_text string, author string,"
-    " published_at timestamp_ntz",
     key=("comment_id",),
+    types={
+        "comment_id": "string",
+        "video_id": "string",
+        "comment_text": "string",
+        "author": "string",
+        "published_at": "timestamp_ntz",
+    },
 )
 
 # Parents come before their children.
@@ -70,7 +102,13 @@ KEYED_TABLES = (CHANNELS, PLAYLISTS, VIDEOS)
 
 QUARANTINE = TableSpec(
     "quarantine",
-    "table_name string, request_id string, response_id bigint, item_no int, reason string,"
-    " payload string",
     key=("table_name", "request_id", "response_id", "item_no"),
+    types={
+        "table_name": "string",
+        "request_id": "string",
+        "response_id": "bigint",
+        "item_no": "int",
+        "reason": "string",
+        "payload": "string",
+    },
 )

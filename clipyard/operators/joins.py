@@ -34,10 +34,13 @@ def drop_matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return skew_join(rows, _distinct_keys(others, on), on, "left_anti")
 
 
-def flag_matching(rows: DataFrame, others: DataFrame, on: Keys, flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether the row's key occurs in ``others``."""
+def flag_present(rows: DataFrame, others: DataFrame, on: Keys, flag: str) -> DataFrame:
+    """Add the boolean column ``flag``: whether the row's key occurs in ``others``.
+
+    Only ``others`` may have hot keys. In return the join can share a shuffle with its inputs.
+    """
     present = _distinct_keys(others, on).withColumn(flag, F.lit(True))
-    return skew_join(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
+    return rows.join(present, _names(on), "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from clipyard.operators.joins import skew_join
 from clipyard.operators.lineage import materialize
 
-# Identical rows are paired in blocks of about this many, so a task's share of them is bounded.
-_COPIES_PER_BLOCK = 1000
+# Rows that do have to be paired are split into blocks of about this many, which spread over tasks.
+_BLOCK_SIZE = 1000
 
 
 def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
@@ -41,10 +41,11 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fract
     # Set a is the one with the lower cutoff. Every shared member below that cutoff is counted by
     # this join, so only a's common members remain to be looked up in b.
     profile = F.struct("cutoff", "set_id", "size", "common")
-    rare = members.where("degree < cutoff")
+    rare = members.where("degree < cutoff").withColumn("blocks", _blocks_for("degree"))
+    in_own_block = rare.select("member", _own_block("set_id"), profile.alias("a"))
+    in_every_block = rare.select("member", _every_block("blocks"), profile.alias("b"))
     candidates = (
-        rare.select("member", profile.alias("a"))
-        .join(rare.select("member", profile.alias("b")), "member")
+        in_own_block.join(in_every_block, ["member", "block"])
         .where((F.col("a") < F.col("b")) & qualifies(F.least("a.size", "b.size")))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
@@ -76,20 +77,19 @@ def near_duplicates(rows: DataFrame, min_jaccard: Fraction, max_distance: int) -
     ``id_a`` < ``id_b`` and their ``jaccard``. Identical rows are compared once, as one *variant*,
     and expanded to their ids at the end.
     """
-    content = F.to_json(F.struct(F.sort_array("tokens"), "measure"))
-    rows = materialize(rows.withColumn("variant", F.unhex(F.sha2(content, 256))), "token-sets")
+    digest = F.sha2(F.to_json(F.struct(F.sort_array("tokens"), "measure")), 256)
+    rows = materialize(rows.withColumn("variant", F.unhex(digest)), "token-sets")
     variants = materialize(_rarest_first(rows), "variants")
     matches = _similar_variants(variants, min_jaccard, max_distance).union(
         variants.where("copies > 1").select("variant", "blocks", "variant", "blocks", F.lit(1.0))
     )
 
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")) + 1
     copies = skew_join(rows, variants.select("variant", "blocks"), "variant")
     for side in ("a", "b"):
         names = f"variant_{side}", f"block_{side}"
-        ids = copies.select("variant", block, "id").toDF(*names, f"id_{side}")
-        blocks = F.explode(F.sequence(F.lit(1), f"blocks_{side}"))
-        matches = skew_join(matches.withColumn(f"block_{side}", blocks), ids, names)
+        ids = copies.select("variant", _own_block("id"), "id").toDF(*names, f"id_{side}")
+        spread = matches.withColumn(f"block_{side}", _every_block(f"blocks_{side}"))
+        matches = skew_join(spread, ids, names)
     return matches.where("variant_a <> variant_b OR id_a < id_b").select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "jaccard"
     )
@@ -126,42 +126,71 @@ def _rarest_first(rows: DataFrame) -> DataFrame:
         skew_join(tokens, degrees, "token")
         .groupBy("variant", "measure", F.col("count").alias("copies"))
         .agg(F.sort_array(F.collect_list(F.struct("degree", "token")))["token"].alias("tokens"))
-        .withColumn("blocks", F.ceil(F.col("copies") / _COPIES_PER_BLOCK))
+        .withColumn("blocks", _blocks_for("copies"))
     )
 
 
 def _similar_variants(variants: DataFrame, min_jaccard: Fraction, max_distance: int) -> DataFrame:
-    """Qualifying pairs of different variants, met through a rare token and a cell of measures."""
-    size = F.array_size("tokens")
-    profile = F.struct(size.alias("size"), "variant", "blocks", "measure", "tokens")
-
-    def prefix(overlap: Fraction) -> Column:
-        needed = F.ceil(size * overlap.numerator / overlap.denominator).cast("int")
-        return F.explode(F.slice("tokens", 1, size - needed + 1)).alias("token")
+    """The qualifying pairs of different variants."""
 
     def cell(shift: int) -> Column:
         return F.expr(f"(CAST(measure AS DECIMAL(20)) + {shift}) DIV {2 * max_distance + 1}")
 
     # Side a is the smaller set, which must share a larger part of itself: its prefix is shorter.
-    smaller = variants.select(
-        profile.alias("a"), cell(0).alias("cell"), prefix(2 * min_jaccard / (1 + min_jaccard))
-    )
-    nearby = F.explode(F.array_distinct(F.array(cell(-max_distance), cell(max_distance))))
-    larger = variants.withColumn("cell", nearby).select(
-        profile.alias("b"), "cell", prefix(min_jaccard)
+    smaller = _signatures(variants, 2 * min_jaccard / (1 + min_jaccard), [cell(0)])
+    larger = _signatures(variants, min_jaccard, [cell(-max_distance), cell(max_distance)])
+    pairs = (
+        smaller.toDF("signature", "a")
+        .join(larger.toDF("signature", "b"), "signature")
+        .where("a < b")
+        .selectExpr("a.variant AS variant_a", "b.variant AS variant_b")
+        .distinct()
     )
+    details = variants.select("variant", F.struct("tokens", "measure", "blocks"))
+    for side in ("a", "b"):
+        pairs = pairs.join(details.toDF(f"variant_{side}", side), f"variant_{side}")
+
     shared = F.array_size(F.array_intersect("a.tokens", "b.tokens"))
-    union = F.col("a.size") + F.col("b.size") - shared
+    union = F.array_size("a.tokens") + F.array_size("b.tokens") - shared
+    close = F.try_subtract("a.measure", "b.measure").between(-max_distance, max_distance)
     return (
-        smaller.join(larger, ["token", "cell"])
-        .where(F.abs(F.col("a.measure") - F.col("b.measure")) <= max_distance)
-        .where((F.col("a") < F.col("b")) & _reaches(shared, min_jaccard, union))
-        .select("a.variant", "a.blocks", "b.variant", "b.blocks", shared / union)
+        pairs.where(close & _reaches(shared, min_jaccard, union))
+        .select("variant_a", "a.blocks", "variant_b", "b.blocks", shared / union)
         .toDF("variant_a", "blocks_a", "variant_b", "blocks_b", "jaccard")
-        .distinct()
     )
 
 
+def _signatures(variants: DataFrame, overlap: Fraction, cells: list[Column]) -> DataFrame:
+    """A hash for any two of a variant's rarest tokens and each of its cells of measures.
+
+    With a prefix one token longer, similar sets share two of its tokens. Two tokens meet by chance
+    far less often than one, even in a small vocabulary. A blank last token, which all sets share,
+    gives a set of one token its second.
+    """
+    size = F.array_size("tokens")
+    needed = F.ceil(size * overlap.numerator / overlap.denominator).cast("int")
+    return (
+        variants.withColumn("prefix", F.slice(F.array_append("tokens", ""), 1, size - needed + 2))
+        .withColumns({"profile": F.struct(size, "variant"), "cells": F.array(*cells)})
+        .select("*", F.posexplode("prefix").alias("position", "first"))
+        .withColumn("second", F.explode(F.expr("slice(prefix, position + 2, size(prefix))")))
+        .withColumn("cell", F.explode(F.array_distinct("cells")))
+        .select(F.xxhash64("first", "second", "cell"), "profile")
+    )
+
+
+def _blocks_for(group_size: str) -> Column:
+    return F.ceil(F.col(group_size) / _BLOCK_SIZE)
+
+
+def _own_block(row_id: str) -> Column:
+    return (F.pmod(F.xxhash64(row_id), F.col("blocks")) + 1).alias("block")
+
+
+def _every_block(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(1), blocks)).alias("block")
+
+
 def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
     """Whether ``part`` is at least ``share`` of ``whole``, in exact whole-number arithmetic."""
     return part * share.denominator >= whole * share.numerator

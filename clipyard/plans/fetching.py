@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.text import CHANNEL_ID, is_filled
 from clipyard.model import CHANNEL_REQUESTS, CHANNELS, RESPONSES
-from clipyard.operators.joins import keep_matching, union_all
+from clipyard.operators.joins import flag_present, keep_matching, union_all
 from clipyard.operators.lineage import materialize
 from clipyard.operators.ordered import collapse_runs
 from clipyard.sources.endpoints import (
@@ -42,9 +42,8 @@ def select_channels(spark: SparkSession, source: Source) -> DataFrame:
         "is_loadable": profiles.where("valid").select("channel_id"),
     }
     for flag, ids in known.items():
-        present = ids.toDF("channel_id").distinct().withColumn(flag, F.lit(True))
-        typed = typed.join(present, "channel_id", "left")
-    return typed.fillna(False)
+        typed = flag_present(typed, ids.toDF("channel_id"), "channel_id", flag)
+    return typed
 
 
 def suggest_channel_ids(spark: SparkSession, source: Source) -> DataFrame:

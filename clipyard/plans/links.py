@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipyard.functions.text import linked_channels
 from clipyard.model import CHANNEL_REQUESTS, CHANNELS, VIDEOS
 from clipyard.operators.graph import breadth_first, page_rank
-from clipyard.operators.joins import keep_matching, skew_join
+from clipyard.operators.joins import flag_present, keep_matching, skew_join
 from clipyard.operators.lineage import materialize
 from clipyard.plans.views import listing_channels
 from clipyard.storage.warehouse import Source, Warehouse, open_warehouse
@@ -37,8 +37,7 @@ def channel_discovery(spark: SparkSession, source: Source) -> DataFrame:
     stored = warehouse.read(CHANNELS).select("channel_id")
     starts = keep_matching(stored, warehouse.read(CHANNEL_REQUESTS), "channel_id")
     reached = breadth_first(starts.toDF("node"), _links(warehouse)).toDF("channel_id", "hops")
-    flags = stored.withColumn("is_stored", F.lit(True))
-    return reached.join(flags, "channel_id", "left").fillna({"is_stored": False})
+    return flag_present(reached, stored, "channel_id", "is_stored")
 
 
 def _links(warehouse: Warehouse) -> DataFrame:

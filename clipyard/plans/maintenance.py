@@ -22,7 +22,7 @@ from clipyard.model import (
     VIDEOS,
     TableSpec,
 )
-from clipyard.operators.joins import drop_matching, flag_matching, keep_matching, union_all
+from clipyard.operators.joins import drop_matching, keep_matching, skew_join, union_all
 from clipyard.operators.lineage import materialize
 from clipyard.sources.endpoints import CHANNEL_PROFILES, VIDEO_DETAILS
 from clipyard.sources.harvest import LISTINGS, Harvest, video_observations
@@ -151,9 +151,9 @@ def purge_closed_channels(
     closed = materialize(unknown.join(before[CHANNELS], "channel_id", "left_semi"), "closed")
     playlists = keep_matching(before[PLAYLISTS], closed, "channel_id")
     unlisted = materialize(
-        flag_matching(before[PLAYLIST_ITEMS], playlists, "playlist_id", "removed")
+        skew_join(before[PLAYLIST_ITEMS].drop("channel_id"), playlists, "playlist_id", "left")
         .groupBy("video_id")
-        .agg(F.bool_and("removed").alias("all_removed"))
+        .agg(F.bool_and(F.col("channel_id").isNotNull()).alias("all_removed"))
         .where("all_removed"),
         "unlisted",
     )

@@ -23,7 +23,7 @@ from clipyard.model import (
     TableSpec,
 )
 from clipyard.operators.concurrency import run_concurrently
-from clipyard.operators.joins import union_all
+from clipyard.operators.joins import flag_present, union_all
 from clipyard.plans.views import stored_comment_counts
 from clipyard.sources.endpoints import (
     CHANNEL_PROFILES,
@@ -73,8 +73,7 @@ def check_keys(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.explode(by_endpoint(keys_by_endpoint)).alias(*identity))
         .groupBy(*identity)
         .agg(F.count("*").alias("incoming"))
-        .join(stored.withColumn("is_stored", F.lit(True)), identity, "left")
-        .fillna({"is_stored": False})
+        .transform(flag_present, stored, identity, "is_stored")
         .where("key_value IS NULL OR incoming > 1 OR is_stored")
     )
 

@@ -20,8 +20,9 @@ from clipyard.operators.ranking import last_per_group
 from clipyard.sources.endpoints import ENDPOINTS, Endpoint, Field
 from clipyard.sources.responses import REQUEST, is_from, succeeded
 
-FETCH_ORDER = ("fetched_at", "response_id", "item_no")
-FETCH_ORDER_DDL = "fetched_at timestamp_ntz, response_id bigint, item_no int"
+# The columns that put items in the order in which they were fetched.
+FETCH_ORDER_TYPES = {"fetched_at": "timestamp_ntz", "response_id": "bigint", "item_no": "int"}
+FETCH_ORDER = tuple(FETCH_ORDER_TYPES)
 
 ItemLimits = Mapping[Endpoint, int]
 

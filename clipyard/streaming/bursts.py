@@ -15,11 +15,17 @@ from clipyard.model import COMMENTS, TableSpec
 from clipyard.operators.joins import keep_matching
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
-_PERIOD = "started_at timestamp_ntz, ended_at timestamp_ntz, comment_total bigint"
+_PERIOD = {"started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "comment_total": "bigint"}
 
-SLOTS = TableSpec("comment_slots", f"video_id string, slot bigint, {_PERIOD}", ("video_id", "slot"))
+SLOTS = TableSpec(
+    "comment_slots",
+    key=("video_id", "slot"),
+    types={"video_id": "string", "slot": "bigint", **_PERIOD},
+)
 BURSTS = TableSpec(
-    "comment_bursts", f"video_id string, {_PERIOD}, batch_id bigint", ("video_id", "started_at")
+    "comment_bursts",
+    key=("video_id", "started_at"),
+    types={"video_id": "string", **_PERIOD, "batch_id": "bigint"},
 )
 
 

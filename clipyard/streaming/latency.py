@@ -21,10 +21,14 @@ from clipyard.streaming.runner import RunningTable, follow_table, run_stream, st
 # An event is an order if it has a ticket, and a response otherwise.
 TIMELINE = TableSpec(
     "timeline",
-    "ticket_id bigint, channel_id string, at timestamp_ntz",
     key=("ticket_id", "channel_id", "at"),
+    types={"ticket_id": "bigint", "channel_id": "string", "at": "timestamp_ntz"},
+)
+ORDERS = TableSpec(
+    "orders",
+    key=("ticket_id",),
+    types={**CHANNEL_REQUESTS.types, "answered_at": "timestamp_ntz"},
 )
-ORDERS = TableSpec("orders", f"{CHANNEL_REQUESTS.ddl}, answered_at timestamp_ntz", ("ticket_id",))
 
 
 def stream_request_latency(

@@ -14,7 +14,7 @@ from clipyard.operators.ranking import last_per_group
 from clipyard.plans.views import channel_videos, stored_comment_counts
 from clipyard.sources.endpoints import ENDPOINTS
 from clipyard.sources.harvest import ITEMS_LOADED, without_later_comment_pages
-from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_DDL, read_records, rejected_records
+from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_TYPES, read_records, rejected_records
 from clipyard.sources.responses import is_from
 from clipyard.storage.warehouse import Warehouse
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
@@ -30,7 +30,7 @@ class LiveWarehouse(Warehouse):
     def running(self, spec: TableSpec) -> RunningTable:
         if spec == QUARANTINE:
             return RunningTable(self.table(spec), lambda rows: rows.distinct())
-        ordered = replace(spec, ddl=f"{spec.ddl}, {FETCH_ORDER_DDL}")
+        ordered = replace(spec, types={**spec.types, **FETCH_ORDER_TYPES})
         return RunningTable(
             self.table(ordered),
             lambda rows: last_per_group(rows.select(*ordered.columns), spec.key, FETCH_ORDER),

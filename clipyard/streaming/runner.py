@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,14 @@ from clipyard.storage.warehouse import Warehouse
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# A stream remembers every delivery it has seen, which is too much for the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class RunningTable:
     """A table of partial results that ``merge`` combines into the result so far.
@@ -76,12 +85,26 @@ def run_stream(
     """Pass each micro-batch to ``absorb``: those available now, or on and on at ``interval``."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(absorb).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{output.location}/checkpoint")
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start(checkpointLocation=f"{output.location}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started in this block use RocksDB, unless the session has made its own choice."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _tag(batch_id: int) -> str:
     return f"batch-{batch_id}"

@@ -11,27 +11,43 @@ from clipyard.model import COMMENTS, RESPONSES, TableSpec
 from clipyard.operators.ranking import last_per_group
 from clipyard.sources.endpoints import COMMENT_THREADS
 from clipyard.sources.harvest import video_observations
-from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_DDL, read_records
+from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_TYPES, read_records
 from clipyard.sources.responses import is_from, succeeded
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
-_OBSERVATION = f"struct<{FETCH_ORDER_DDL}, view_count bigint>"
+_OBSERVATION = "struct<fetched_at timestamp_ntz, response_id bigint, item_no int, views bigint>"
 
 VIDEO_COUNTERS = TableSpec(
     "video_counters",
-    f"video_id string, observations bigint, first {_OBSERVATION}, latest {_OBSERVATION},"
-    " peak_views bigint",
     key=("video_id",),
+    types={
+        "video_id": "string",
+        "observations": "bigint",
+        "first": _OBSERVATION,
+        "latest": _OBSERVATION,
+        "peak_views": "bigint",
+    },
 )
 COMMENT_ARCHIVE = TableSpec(
     "comment_archive",
-    f"{COMMENTS.ddl}, first_seen_at timestamp_ntz, sightings bigint, {FETCH_ORDER_DDL}",
     key=("comment_id",),
+    types={
+        **COMMENTS.types,
+        "first_seen_at": "timestamp_ntz",
+        "sightings": "bigint",
+        **FETCH_ORDER_TYPES,
+    },
 )
 FETCH_HEALTH = TableSpec(
     "fetch_health",
-    "endpoint string, hour_start timestamp_ntz, responses bigint, failed bigint, unreadable bigint",
     key=("endpoint", "hour_start"),
+    types={
+        "endpoint": "string",
+        "hour_start": "timestamp_ntz",
+        "responses": "bigint",
+        "failed": "bigint",
+        "unreadable": "bigint",
+    },
 )
 
 
@@ -45,22 +61,22 @@ def stream_video_counters(
     """Track every fetched video's first, latest and peak views."""
     folder = stream_output(spark, output)
     counters = RunningTable(folder.table(VIDEO_COUNTERS), _merge_counters)
-    observation = F.struct(*FETCH_ORDER, "view_count")
+    observation = F.struct(*FETCH_ORDER, F.col("view_count").alias("views"))
     observations = (
         video_observations(follow_table(spark, source, RESPONSES, files_per_batch))
         .select("video_id", *FETCH_ORDER, "view_count")
         .dropDuplicates(["response_id", "item_no"])
         .select("video_id", F.lit(1), observation, observation, "view_count")
-        .toDF("video_id", "observations", "first", "latest", "peak_views")
+        .toDF(*VIDEO_COUNTERS.columns)
     )
     run_stream(observations, counters.add, folder, interval)
     return counters.read().select(
         "video_id",
         "observations",
         F.col("first.fetched_at").alias("first_at"),
-        F.col("first.view_count").alias("first_views"),
+        F.col("first.views").alias("first_views"),
         F.col("latest.fetched_at").alias("latest_at"),
-        F.col("latest.view_count").alias("latest_views"),
+        F.col("latest.views").alias("latest_views"),
         "peak_views",
     )
 

@@ -42,10 +42,11 @@ def write_tables(folder: Path, **tables) -> str:
 
 
 def land_file(folder: Path, spec: TableSpec, rows) -> None:
-    """Add one more file to a table that a stream follows."""
+    """Add one more file to a table that a stream follows; it stays hidden until it is whole."""
     table_folder = folder / f"{spec.name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), table_folder / f"part-{next(_serial):06d}.parquet")
+    pq.write_table(arrow_table(spec, rows), table_folder / ".landing")
+    (table_folder / ".landing").rename(table_folder / f"part-{next(_serial):06d}.parquet")
 
 
 def response(endpoint, request_id, items=(), next_token=None, **envelope) -> dict:

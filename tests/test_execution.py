@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipyard.model import RESPONSES
-from clipyard.operators.joins import drop_matching, flag_matching, keep_matching, skew_join
+from clipyard.operators.joins import drop_matching, keep_matching, skew_join
 from clipyard.plans import questions
 from clipyard.plans.extract import src_channels, src_videos
 from clipyard.plans.performance import top_videos_per_channel
@@ -32,7 +32,7 @@ def plan(capsys, settings):
         lambda rows, keys: skew_join(rows, keys.groupBy("key").count(), "key"),
         lambda rows, keys: keep_matching(rows, keys, "key"),
         lambda rows, keys: drop_matching(rows, keys, "key"),
-        lambda rows, keys: flag_matching(rows, keys, "key", "found"),
+        lambda rows, keys: skew_join(rows, keys.groupBy("key").count(), "key", "left"),
     ],
     ids=["inner", "semi", "anti", "left"],
 )

@@ -13,7 +13,8 @@ from tests.compare import assert_rows
 
 
 @pytest.mark.parametrize("min_shared, min_jaccard", [(3, Fraction(1, 20)), (1, Fraction(1, 3))])
-def test_overlapping_sets_with_bots_and_ties(spark, min_shared, min_jaccard):
+def test_overlapping_sets_with_bots_and_ties(spark, monkeypatch, min_shared, min_jaccard):
+    monkeypatch.setattr(similarity, "_BLOCK_SIZE", 4)
     chance = random.Random(3)
     sizes = [2, 4, 9, 30, 200]
     sets = {
@@ -39,11 +40,11 @@ def test_bots_in_every_set_count_but_pair_nothing(spark):
 
 
 def test_near_duplicates_with_large_groups_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "_COPIES_PER_BLOCK", 4)
+    monkeypatch.setattr(similarity, "_BLOCK_SIZE", 4)
     chance = random.Random(4)
     contents = [
-        (chance.sample("abcdefghijkl", chance.randint(3, 12)), chance.randint(-8, 8))
-        for _ in range(250)
+        (chance.sample("abcdefghijkl", chance.randint(1, 12)), chance.randint(-8, 8))
+        for _ in range(400)
     ]
     contents += [(list("abcde"), 0)] * 20 + [(list("dcba"), 2)] * 10
     contents += [(list("abc"), extreme) for extreme in (2**63 - 1, 2**63 - 3, -(2**63))]

@@ -1,6 +1,8 @@
 """Streams end with the batch answer, however their rows are split, repeated and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from clipyard.storage.table import Table
 from clipyard.streaming.bursts import stream_comment_bursts
 from clipyard.streaming.live_tables import LiveWarehouse, stream_ingest
 from clipyard.streaming.runner import RunningTable
+from clipyard.streaming.tracking import stream_fetch_health
 from tests.awkward import awkward_tables
 from tests.builders import START, land_file, response, video_item, write_tables
 from tests.compare import assert_matches_sql, assert_rows
@@ -74,6 +77,27 @@ def test_live_tables_serve_reports_and_quarantine_bad_records(spark, tmp_path):
     assert_rows(reasons, [("videos", "bad_counter:like_count"), ("channels", "bad_json")])
 
 
+def test_a_stream_with_an_interval_follows_new_files_with_its_state_on_disk(spark, tmp_path):
+    answered = response("videos", "v", fetched_at=START)
+    land_file(tmp_path, RESPONSES, [answered])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_fetch_health, spark, str(tmp_path), interval="0.2 seconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            failed = response("videos", "v", fetched_at=START, status=500)
+            land_file(tmp_path, RESPONSES, [answered, failed])
+            query.processAllAvailable()
+            metrics = query.lastProgress.stateOperators[0].customMetrics
+        finally:
+            query.stop()
+    assert_rows(running.result(), [("videos", START, 2, 1, 0, 0.5)])
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_running_table_counts_each_batch_once_across_compactions(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     running = RunningTable(table, lambda rows: rows.agg(F.sum("id").alias("id")), compact_after=3)
