@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from clipyard.catalog import Job, jobs
 from clipyard.storage.table import publish
+from clipyard.streaming.live_tables import LiveWarehouse
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -27,7 +28,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("clipyard").setLevel(logging.INFO)
     spark = spark or SparkSession.builder.appName(f"clipyard {job}").getOrCreate()
 
-    result = jobs()[job](spark, folder, **options)
+    source = LiveWarehouse(spark, folder) if options.pop("live") else folder
+    result = jobs()[job](spark, source, **options)
     if save:
         result = publish(result, save)
     result.show(show, truncate=60)
@@ -45,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("folder", help="the folder that the job works on")
+        command.add_argument("--live", action="store_true", help="stream_ingest keeps that folder")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result as a table")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         _add_job_options(command, job)

@@ -38,26 +38,23 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fract
         union = F.col("a.size") + F.col("b.size") - shared
         return (shared >= min_shared) & _reaches(shared, min_jaccard, union)
 
-    # Set a is the one with the lower cutoff. Every shared member below that cutoff is counted by
-    # this join, so only a's common members remain to be looked up in b.
-    profile = F.struct("cutoff", "set_id", "size", "common")
-    rare = members.where("degree < cutoff").withColumn("blocks", _blocks_for("degree"))
-    in_own_block = rare.select("member", _own_block("set_id"), profile.alias("a"))
-    in_every_block = rare.select("member", _every_block("blocks"), profile.alias("b"))
+    # Set a is the one with the lower cutoff. Every shared member below that cutoff is counted here,
+    # so only a's common members remain to be looked up in b, if they could make the pair qualify.
     candidates = (
-        in_own_block.join(in_every_block, ["member", "block"])
-        .where((F.col("a") < F.col("b")) & qualifies(F.least("a.size", "b.size")))
+        _meetings(members.where("degree < cutoff"))
+        .where(qualifies(F.least("a.size", "b.size")))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
         .where(qualifies(F.col("shared") + F.col("a.common")))
     )
     common = members.where("degree >= cutoff").select("set_id", "member")
-    lookups = skew_join(candidates.withColumn("set_id", F.col("a.set_id")), common, "set_id")
-    found = lookups.withColumn("set_id", F.col("b.set_id")).join(
-        members, ["set_id", "member"], "left_semi"
+    also_shared = (
+        skew_join(candidates.withColumn("set_id", F.col("a.set_id")), common, "set_id")
+        .withColumn("set_id", F.col("b.set_id"))
+        .join(members, ["set_id", "member"], "left_semi")
     )
     return (
-        candidates.union(found.select("a", "b", F.lit(1)))
+        candidates.union(also_shared.select("a", "b", F.lit(1)))
         .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"))
         .where(qualifies(F.col("shared")))
@@ -86,10 +83,10 @@ def near_duplicates(rows: DataFrame, min_jaccard: Fraction, max_distance: int) -
 
     copies = skew_join(rows, variants.select("variant", "blocks"), "variant")
     for side in ("a", "b"):
-        names = f"variant_{side}", f"block_{side}"
+        names = [f"variant_{side}", f"block_{side}"]
         ids = copies.select("variant", _own_block("id"), "id").toDF(*names, f"id_{side}")
         spread = matches.withColumn(f"block_{side}", _every_block(f"blocks_{side}"))
-        matches = skew_join(spread, ids, names)
+        matches = _join_blocks(spread, ids, names)
     return matches.where("variant_a <> variant_b OR id_a < id_b").select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "jaccard"
     )
@@ -117,6 +114,15 @@ def _cutoffs(graded: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataF
     )
 
 
+def _meetings(rare: DataFrame) -> DataFrame:
+    """The profiles ``a`` < ``b`` of two sets, once for each member that is rare in both."""
+    profile = F.struct("cutoff", "set_id", "size", "common")
+    blocked = rare.withColumn("blocks", _blocks_for("degree"))
+    in_own_block = blocked.select("member", _own_block("set_id"), profile.alias("a"))
+    in_every_block = blocked.select("member", _every_block("blocks"), profile.alias("b"))
+    return _join_blocks(in_own_block, in_every_block, ["member", "block"]).where("a < b")
+
+
 def _rarest_first(rows: DataFrame) -> DataFrame:
     """One row per variant, with its tokens from rare to common and its number of copies."""
     variants = rows.groupBy("variant", F.sort_array("tokens").alias("tokens"), "measure").count()
@@ -179,6 +185,12 @@ def _signatures(variants: DataFrame, overlap: Fraction, cells: list[Column]) ->
     )
 
 
+def _join_blocks(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on all shuffle partitions, which Spark would merge for their small input."""
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), keys)
+
+
 def _blocks_for(group_size: str) -> Column:
     return F.ceil(F.col(group_size) / _BLOCK_SIZE)
 

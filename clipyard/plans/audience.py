@@ -91,21 +91,22 @@ def comment_delay(spark: SparkSession, source: Source) -> DataFrame:
 def approx_audience_size(spark: SparkSession, source: Source, precision: int = 14) -> DataFrame:
     """Estimated distinct commenters per channel and year; a null year stands for all years.
 
-    Authors go into HyperLogLog sketches of ``2 ** precision`` buckets, whose typical error at the
-    default is below 1%. Sketches are built per video and then merged, so no author is shuffled.
+    A theta sketch keeps the ``2 ** precision`` smallest hashes of its authors. It is exact up to
+    that many, typically within 1% beyond, and does not depend on the order or repetition of rows.
+    Sketches are built per video and then merged, so no names are shuffled.
     """
     warehouse = open_warehouse(spark, source)
     sketches = (
         signed_comments(warehouse)
         .dropna(subset="published_at")
         .groupBy("video_id", F.year("published_at").alias("comment_year"))
-        .agg(F.hll_sketch_agg("author", precision).alias("sketch"))
+        .agg(F.theta_sketch_agg("author", precision).alias("sketch"))
     )
     scopes = [["channel_id", "comment_year"], ["channel_id"]]
     return (
         per_channel(sketches, warehouse)
         .groupingSets(scopes, "channel_id", "comment_year")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", precision)).alias("authors"))
     )
 
 

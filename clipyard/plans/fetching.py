@@ -75,33 +75,19 @@ def refetch_worklist(spark: SparkSession, source: Source, output: str | None = N
     responses = read_table(spark, source, RESPONSES)
     # Of details and comments it only matters whether they are readable.
     harvest = Harvest(responses, ENDPOINTS, {**ITEMS_LOADED, VIDEO_DETAILS: 0, COMMENT_THREADS: 0})
-    orders = _orders(spark, source)
-    channels = keep_matching(harvest.channels(), orders, "channel_id")
-    pages = harvest.records(PLAYLIST_PAGES, channels.select("uploads_playlist_id"))
-    next_page = _request(PLAYLIST_PAGES, "request_id", "next_token")
-    named_on_page = F.array(
-        F.when(F.col("next_token").isNotNull(), next_page),
-        F.when(F.col("valid"), _request(VIDEO_DETAILS, "video_id")),
-        F.when(F.col("valid"), _request(COMMENT_THREADS, "video_id")),
-    )
-    needed = (
-        orders.select(_request(CHANNEL_PROFILES, "channel_id").alias("request"))
-        .union(channels.select(_request(PLAYLIST_PAGES, "uploads_playlist_id")))
-        .union(pages.select(F.explode(named_on_page)).dropna())
-        .select("request.*", F.lit(True).alias("needed"))
-    )
-    failed = [
-        harvest.records(endpoint).select(*REQUEST, "failure").where("failure IS NOT NULL")
-        for endpoint in ENDPOINTS
-    ]
+    needed = _needed_requests(harvest, _orders(spark, source)).withColumn("needed", F.lit(True))
+    fetched = responses.select(*REQUEST, "response_id")
+    failed = union_all(map(harvest.records, ENDPOINTS)).where("failure IS NOT NULL")
 
     # One aggregation matches the three, and unlike a join it takes null tokens as equal.
     attempts = F.countDistinct("response_id")
-    reason = F.when(attempts == 0, "never_fetched")
-    for failure in ("http_error", "bad_json"):
-        reason = reason.when(F.bool_or(F.col("failure") == failure), failure)
+    reason = (
+        F.when(attempts == 0, "never_fetched")
+        .when(F.bool_or(F.col("failure") == "http_error"), "http_error")
+        .when(F.bool_or(F.col("failure") == "bad_json"), "bad_json")
+    )
     worklist = (
-        union_all([needed, *failed, responses.select(*REQUEST, "response_id")])
+        union_all([needed, fetched, failed.select(*REQUEST, "failure")])
         .groupBy(*REQUEST)
         .agg(F.when(F.bool_or("needed"), reason).alias("reason"), attempts.alias("attempts"))
         .dropna(subset="reason")
@@ -156,6 +142,24 @@ def _orders(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, CHANNEL_REQUESTS).where(is_filled(F.col("channel_id")))
 
 
+def _needed_requests(harvest: Harvest, orders: DataFrame) -> DataFrame:
+    """The requests that the orders lead to, as far as the harvest shows; some of them repeat."""
+    channels = keep_matching(harvest.channels(), orders, "channel_id")
+    pages = harvest.records(PLAYLIST_PAGES, channels.select("uploads_playlist_id"))
+    next_page = _request(PLAYLIST_PAGES, "request_id", "next_token")
+    named_on_page = F.array(
+        F.when(F.col("next_token").isNotNull(), next_page),
+        F.when(F.col("valid"), _request(VIDEO_DETAILS, "video_id")),
+        F.when(F.col("valid"), _request(COMMENT_THREADS, "video_id")),
+    )
+    return (
+        orders.select(_request(CHANNEL_PROFILES, "channel_id").alias("request"))
+        .union(channels.select(_request(PLAYLIST_PAGES, "uploads_playlist_id")))
+        .union(pages.select(F.explode(named_on_page)).dropna())
+        .select("request.*")
+    )
+
+
 def _request(endpoint: Endpoint, id_column: str, token_column: str | None = None) -> Column:
     token = F.col(token_column) if token_column else F.lit(None).cast("string")
     parts = F.lit(endpoint.name), F.col(id_column), token

@@ -12,7 +12,8 @@ from clipyard.operators.ordered import collapse_runs
 from clipyard.operators.ranking import last_per_group, top_per_group
 from clipyard.sources.harvest import LISTINGS, Harvest, video_observations
 from clipyard.sources.records import FETCH_ORDER
-from clipyard.storage.table import publish, publish_partitions
+from clipyard.storage.paths import scratch_path
+from clipyard.storage.table import PartitionedTable, publish
 from clipyard.storage.warehouse import Source, open_warehouse, read_table
 
 
@@ -40,7 +41,9 @@ def daily_view_growth(spark: SparkSession, source: Source, output: str | None =
     harvest covers and keeps the others, so gains carry on from one harvest to the next.
     """
     days = _daily_snapshots(spark, source, "view_count", "like_count")
-    return publish_partitions(days, "fetch_day", output).withColumns(
+    table = PartitionedTable(spark, output or scratch_path(spark, "days"), days.schema, "fetch_day")
+    table.append(days.hint("rebalance", "fetch_day"))
+    return table.read().withColumns(
         {
             "gap_days": F.datediff("fetch_day", _previous("fetch_day")),
             "view_gain": _gain("view_count"),

@@ -18,7 +18,7 @@ import posixpath
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from clipyard.storage.paths import find_paths, scratch_path
@@ -104,21 +104,19 @@ class Table:
         if not self.exists():
             self.replace(self.no_rows())
 
-    def append(self, rows: DataFrame, tag: str = "", partition_by: str | None = None) -> None:
+    def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``, all or none."""
-        self._commit(rows, "append", tag, partition_by)
+        self._commit(rows.write, "append", tag)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, "replace", tag)
+        self._commit(rows.write, "replace")
 
-    def _commit(
-        self, rows: DataFrame, kind: str, tag: str = "", partition_by: str | None = None
-    ) -> None:
+    def _commit(self, writer: DataFrameWriter, kind: str, tag: str = "") -> None:
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
         name = "-".join(filter(None, [f"{number:08d}", kind, tag]))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{_COMMIT_PREFIX}{name}", partitionBy=partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder}/{_COMMIT_PREFIX}{name}")
 
     def _origin_paths(self) -> list[str]:
         if self._origin is None:
@@ -134,28 +132,33 @@ class Table:
         return [_Commit.at(posixpath.dirname(marker)) for marker in markers]
 
 
+class PartitionedTable(Table):
+    """A table with a folder per value of ``column``; an append replaces the partitions it holds.
+
+    Only the given rows are written: a partition is read from the latest commit that has it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, column: str):
+        super().__init__(spark, folder, schema, origin=())
+        self.column = column
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        latest = {
+            posixpath.basename(partition): partition
+            for commit in paths
+            for partition in find_paths(self.spark, f"{commit}/{self.column}=*")
+        }
+        empty = self.no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*latest.values()).select(*empty.columns) if latest else empty
+
+    def _commit(self, writer: DataFrameWriter, kind: str, tag: str = "") -> None:
+        super()._commit(writer.partitionBy(self.column), kind, tag)
+
+
 def publish(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Make ``rows`` the table in ``folder``, or in a new scratch folder, and read it back."""
     spark = rows.sparkSession
     table = Table(spark, folder or scratch_path(spark, "output"), rows.schema)
     table.replace(rows)
     return table.read()
-
-
-def publish_partitions(rows: DataFrame, column: str, folder: str | None = None) -> DataFrame:
-    """Replace the partitions by ``column`` that ``rows`` has, keep the others, and read them all.
-
-    Only the given rows are written: a partition is read from the latest commit that holds it.
-    """
-    spark = rows.sparkSession
-    table = Table(spark, folder or scratch_path(spark, "output"), rows.schema)
-    table.append(rows.hint("rebalance", column), partition_by=column)
-    latest = {
-        posixpath.basename(partition): partition
-        for commit in table.paths()
-        for partition in find_paths(spark, f"{commit}/{column}=*")
-    }
-    if not latest:
-        return rows.limit(0)
-    reader = spark.read.schema(rows.schema).option("basePath", table.folder)
-    return reader.parquet(*latest.values()).select(*rows.columns)

@@ -18,6 +18,8 @@ class SchemaMismatchError(ValueError):
 class Warehouse:
     """The tables under ``location``; ``origins`` gives paths that tables start from, by name."""
 
+    folder_suffix = ""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -29,7 +31,7 @@ class Warehouse:
         self._origins = dict(origins or {})
 
     def table(self, spec: TableSpec) -> Table:
-        folder = f"{self.location}/{spec.name}"
+        folder = f"{self.location}/{spec.name}{self.folder_suffix}"
         return Table(self.spark, folder, spec.ddl, self._origins.get(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:

@@ -27,6 +27,9 @@ class LiveWarehouse(Warehouse):
     response never displaces a newer one.
     """
 
+    # Under the plain names, a plain warehouse would open the folders and see superseded rows too.
+    folder_suffix = "_versions"
+
     def running(self, spec: TableSpec) -> RunningTable:
         if spec == QUARANTINE:
             return RunningTable(self.table(spec), lambda rows: rows.distinct())

@@ -6,9 +6,11 @@ from collections import defaultdict
 
 import pytest
 
+from clipyard.model import COMMENTS
 from clipyard.plans.audience import approx_audience_size
 from clipyard.plans.comment_text import approx_frequent_comment_words, comment_sentiment
 from clipyard.plans.performance import BENCHMARKED_COLUMNS, approx_video_quantiles
+from clipyard.storage.warehouse import Warehouse
 from tests.builders import START, listed, write_tables
 from tests.compare import assert_rows, defined_rows, run_sql
 
@@ -44,6 +46,13 @@ def test_audience_size_is_close(spark, folder):
     assert estimated == pytest.approx(exact, rel=0.03)
 
 
+def test_audience_size_ignores_order_and_repeats(spark, crowded):
+    shuffled = Warehouse(spark, crowded).branch()
+    comments = shuffled.read(COMMENTS)
+    shuffled.table(COMMENTS).replace(comments.union(comments).repartition(7))
+    assert_rows(approx_audience_size(spark, shuffled, 10), approx_audience_size(spark, crowded, 10))
+
+
 def test_quantiles_are_real_values_of_about_the_right_rank(spark, folder):
     groups = defaultdict(list)
     statement = f"SELECT year(published_at), {', '.join(BENCHMARKED_COLUMNS)} FROM videos"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clipyard.model import PLAYLISTS, VIDEOS
 from clipyard.plans.quality import src_table_scan
 from clipyard.storage.paths import scratch_path
-from clipyard.storage.table import MissingTableError, Table, publish_partitions
+from clipyard.storage.table import MissingTableError, PartitionedTable, Table
 from clipyard.storage.warehouse import SchemaMismatchError, Warehouse
 from tests.builders import write_tables
 from tests.compare import assert_rows
@@ -52,13 +52,11 @@ def test_an_absent_table_is_an_error_until_it_is_created(table):
     assert table.read().isEmpty()
 
 
-def test_publishing_partitions_replaces_only_those_given(spark, tmp_path):
-    def publish(*rows):
-        days = spark.createDataFrame(rows, "day int, n int")
-        return publish_partitions(days, "day", str(tmp_path))
-
-    publish((1, 10), (2, 20), (2, 21))
-    assert_rows(publish((2, 22), (3, 30)), [(1, 10), (2, 22), (3, 30)])
+def test_a_partitioned_table_replaces_only_the_partitions_given(spark, tmp_path):
+    days = PartitionedTable(spark, str(tmp_path), "day int, n int", "day")
+    for rows in ([(1, 10), (2, 20), (2, 21)], [(2, 22), (3, 30)], []):
+        days.append(spark.createDataFrame(rows, days.schema))
+    assert_rows(days.read(), [(1, 10), (2, 22), (3, 30)])
 
 
 def test_a_branch_and_its_origin_change_independently(spark, tmp_path):
