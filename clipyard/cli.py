@@ -11,22 +11,34 @@ import json
 import logging
 import typing
 from collections.abc import Iterable, Mapping, Sequence
+from numbers import Number
 from pathlib import Path
 from types import UnionType
 
 from pyspark.sql import SparkSession
 
 from clipyard.catalog import Job, jobs
+from clipyard.session import session_builder
 from clipyard.storage.table import publish
 from clipyard.streaming.live_tables import LiveWarehouse
 
+_OPTION_HELP = {
+    "store": "the warehouse to change; without it, this is a trial run on a private copy",
+    "output": "the folder for the job's own tables; without it, a new scratch folder",
+    "channel_ids": "the channels to load, instead of those in the table channel_requests",
+    "strict": "fail before writing if a key is stored already",
+    "interval": "keep polling at this interval, such as '1 minute'",
+    "files_per_batch": "the most files in one micro-batch",
+    "numbers": "the questions to answer; without it, all ten",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, folder, save, show = (options.pop(name) for name in ("job", "folder", "save", "show"))
     logging.basicConfig()
     logging.getLogger("clipyard").setLevel(logging.INFO)
-    spark = spark or SparkSession.builder.appName(f"clipyard {job}").getOrCreate()
+    spark = spark or session_builder(f"clipyard {job}").getOrCreate()
 
     source = LiveWarehouse(spark, folder) if options.pop("live") else folder
     result = jobs()[job](spark, source, **options)
@@ -59,7 +71,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.default is not inspect.Parameter.empty:
             how = _reading(hints[name])
-            if parameter.default is not None and list(how) == ["type"]:
+            if name in _OPTION_HELP:
+                how["help"] = _OPTION_HELP[name]
+            elif isinstance(parameter.default, str | Number):
                 how["help"] = f"default: {parameter.default}"
             command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **how)
 

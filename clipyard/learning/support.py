@@ -38,4 +38,4 @@ def assign_clusters(points: DataFrame, id_column: str, kmeans: KMeans) -> DataFr
 
 def report_quality(model_name: str, measures: DataFrame, output: str | None) -> None:
     """Write the one row of ``measures`` to ``output`` and log it."""
-    logger.info("%s: %s", model_name, publish(measures, output).first().asDict())
+    logger.info("%s: %s", model_name, publish(measures, output, "quality").first().asDict())

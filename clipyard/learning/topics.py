@@ -45,7 +45,10 @@ def video_topics(
         .select("video_id", "words"),
         "documents",
     )
-    kmeans = KMeans(k=topics, seed=seed, distanceMeasure="cosine", tol=1e-3, predictionCol="topic")
+    # Each centre starts as one video. The default start averages many of them into one centre,
+    # which is then near every sparse text and swallows several topics.
+    kmeans = KMeans(k=topics, seed=seed, initMode="random", distanceMeasure="cosine", tol=1e-3)
+    kmeans.setPredictionCol("topic")
     labelled = assign_clusters(_with_tf_idf(documents, dimensions), "video_id", kmeans)
 
     shares = _same_topic_shares(labelled, listing_channels(warehouse))

@@ -65,7 +65,7 @@ def src_comment_rejects(
         .groupBy("request_id")
         .agg(F.coalesce(F.max("failure"), item_fault).alias("reason"))
     )
-    return publish(rejects, output)
+    return publish(rejects, output, "comment-rejects")
 
 
 def playlist_order(spark: SparkSession, source: Source) -> DataFrame:

@@ -77,7 +77,7 @@ def refetch_worklist(spark: SparkSession, source: Source, output: str | None = N
     harvest = Harvest(responses, ENDPOINTS, {**ITEMS_LOADED, VIDEO_DETAILS: 0, COMMENT_THREADS: 0})
     needed = _needed_requests(harvest, _orders(spark, source)).withColumn("needed", F.lit(True))
     fetched = responses.select(*REQUEST, "response_id")
-    failed = union_all(map(harvest.records, ENDPOINTS)).where("failure IS NOT NULL")
+    failed = harvest.parsed.where("failure IS NOT NULL")
 
     # One aggregation matches the three, and unlike a join it takes null tokens as equal.
     attempts = F.countDistinct("response_id")
@@ -92,7 +92,7 @@ def refetch_worklist(spark: SparkSession, source: Source, output: str | None = N
         .agg(F.when(F.bool_or("needed"), reason).alias("reason"), attempts.alias("attempts"))
         .dropna(subset="reason")
     )
-    return publish(worklist, output)
+    return publish(worklist, output, "worklist")
 
 
 def fetch_failure_runs(spark: SparkSession, source: Source) -> DataFrame:

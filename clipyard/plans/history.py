@@ -31,7 +31,7 @@ def video_title_history(
         F.col("next_run_at").alias("valid_to"),
         F.col("run_length").alias("observations"),
     )
-    return publish(history, output)
+    return publish(history, output, "title-history")
 
 
 def daily_view_growth(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -41,7 +41,8 @@ def daily_view_growth(spark: SparkSession, source: Source, output: str | None =
     harvest covers and keeps the others, so gains carry on from one harvest to the next.
     """
     days = _daily_snapshots(spark, source, "view_count", "like_count")
-    table = PartitionedTable(spark, output or scratch_path(spark, "days"), days.schema, "fetch_day")
+    folder = output or scratch_path(spark, "daily-snapshots")
+    table = PartitionedTable(spark, folder, days.schema, "fetch_day")
     table.append(days.hint("rebalance", "fetch_day"))
     return table.read().withColumns(
         {

@@ -92,10 +92,12 @@ def sync_playlist_items(
         "changes",
     )
 
-    if not changes.isEmpty():
-        kept = drop_matching(stored, changes.where(F.col("outcome") == "removed"), key)
-        added = changes.where(F.col("outcome") == "added").drop("outcome")
-        table.replace(kept.unionByName(added).select(*PLAYLIST_ITEMS.columns))
+    added = changes.where(F.col("outcome") == "added").select(*PLAYLIST_ITEMS.columns)
+    removed = changes.where(F.col("outcome") == "removed")
+    if not removed.isEmpty():
+        table.replace(added.unionByName(drop_matching(stored, removed, key)))
+    elif not added.isEmpty():
+        table.append(added)
     return changes.drop("channel_id")
 
 

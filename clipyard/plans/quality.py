@@ -88,7 +88,8 @@ def check_fields(spark: SparkSession, source: Source, output: str | None = None)
         .where("NOT valid")
         .select("response_id", "endpoint", "request_id", "item_no", "faults", "payload")
     )
-    return publish(faulty, output).select("response_id", "endpoint", "item_no", F.inline("faults"))
+    quarantined = publish(faulty, output, "quarantine")
+    return quarantined.select("response_id", "endpoint", "item_no", F.inline("faults"))
 
 
 def check_references(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,8 +34,8 @@ class Harvest:
     Each level is limited to what the one above names: entries to the uploads playlists of valid
     channels, details and comments to the videos of those entries.
 
-    The endpoints in ``reuse`` are parsed right away, in one shared scan, and written down. Any
-    other endpoint is scanned and parsed by each action that reads it.
+    The endpoints in ``reuse`` are parsed right away, in one shared scan, and written down as
+    ``parsed``. Any other endpoint is scanned and parsed by each action that reads it.
     """
 
     def __init__(
@@ -46,11 +46,11 @@ class Harvest:
     ):
         self._responses = without_later_comment_pages(responses)
         self._limits = limits
-        self._parsed: dict[Endpoint, DataFrame] = {}
+        self._reuse = reuse
+        self.parsed: DataFrame | None = None
         if reuse:
             records = read_records(current_responses(self._responses), reuse, limits)
-            written = materialize(records, "records")
-            self._parsed = {endpoint: written.where(is_from(endpoint)) for endpoint in reuse}
+            self.parsed = materialize(records, "records")
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, reuse: Sequence[Endpoint] = ()) -> Harvest:
@@ -62,8 +62,8 @@ class Harvest:
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if about is None else asked_about(rows, about)
 
-        if endpoint in self._parsed:
-            return narrowed(self._parsed[endpoint])
+        if endpoint in self._reuse:
+            return narrowed(self.parsed.where(is_from(endpoint)))
         # A video has one first page of comments, so a join on its id can use the same shuffle.
         request = ["request_id"] if endpoint == COMMENT_THREADS else REQUEST
         current = current_responses(self._responses.where(is_from(endpoint)), request)

@@ -15,30 +15,34 @@ from clipyard.sources.responses import REQUEST, current_responses
 from clipyard.storage.paths import scratch_path
 from clipyard.storage.table import publish
 
+CURRENT_RESPONSES = "current_responses"
 DAMAGED_LINES = "damaged_lines"
 
 _REQUIRED = ("response_id", "endpoint", "request_id", "fetched_at")
 
 
 def read_landed_responses(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Reduce a landing folder to each request's current response and its number of attempts.
+    """Read a landing folder; return each request's current response and its number of attempts.
 
-    The result is written to ``output`` as a response table, so that folder can be loaded as a
-    harvest. Lines that are not one whole response envelope go to its table ``damaged_lines``.
-    Bodies are not parsed here.
+    Three tables are written to ``output``, which can then be used as a harvest: ``api_responses``
+    with every sound line, ``current_responses`` with the result, and ``damaged_lines`` with those
+    that are not one whole response envelope. Bodies are not parsed here.
     """
     output = output or scratch_path(spark, "landed")
     lines = materialize(_parse_lines(spark.read.text(source)), "lines")
     damaged = F.col("line").isNotNull()
     publish(lines.where(damaged).select("file", "line"), f"{output}/{DAMAGED_LINES}")
 
-    responses = lines.where(~damaged).select(*RESPONSES.columns)
+    # Sorted by endpoint, the files let a job that needs one endpoint skip the others' bodies.
+    sound = lines.where(~damaged).select(*RESPONSES.columns).sortWithinPartitions("endpoint")
+    responses = publish(sound, f"{output}/{RESPONSES.name}")
+
     # As one struct, requests with null tokens join, and both sides keep their shuffle.
     keyed = responses.withColumn("request", F.struct(*REQUEST))
     attempts = keyed.groupBy("request").agg(F.countDistinct("response_id").alias("attempts"))
     current = current_responses(keyed, ["request"]).join(attempts, "request")
     columns = [*REQUEST, "response_id", "fetched_at", "status", "body", "attempts"]
-    return publish(current.select(*columns), f"{output}/{RESPONSES.name}")
+    return publish(current.select(*columns), f"{output}/{CURRENT_RESPONSES}")
 
 
 def _parse_lines(text: DataFrame) -> DataFrame:

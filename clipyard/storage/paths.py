@@ -19,7 +19,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    glob = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     file_system = glob.getFileSystem(spark._jsc.hadoopConfiguration())
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 

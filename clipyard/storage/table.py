@@ -14,6 +14,7 @@ and a job can rewrite the table it reads. A table may have one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from clipyard.storage.paths import find_paths, scratch_path
 _COMMIT_PREFIX = "commit="
 _COMMIT_PATTERN = f"{_COMMIT_PREFIX}*"
 
+logger = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A table that a job needs has not been created."""
@@ -79,9 +82,12 @@ class Table:
         return any(commit.tag == tag for commit in self._commits())
 
     def superseded_paths(self) -> list[str]:
-        """Commits that no new reader will use, for a retention job to expire."""
-        live, version = set(self.paths()), self.version()
-        return [c.path for c in self._attempts() if c.number < version and c.path not in live]
+        """The table's own paths that no new reader will use, for a retention job to expire."""
+        version = self.version()
+        own = self._origin_paths() if self._origin is None else []
+        own += [attempt.path for attempt in self._attempts() if attempt.number < version]
+        live = set(self.paths())
+        return [path for path in own if path not in live]
 
     def read(self) -> DataFrame:
         """The table's present rows under its declared schema."""
@@ -117,6 +123,7 @@ class Table:
         name = "-".join(filter(None, [f"{number:08d}", kind, tag]))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/{_COMMIT_PREFIX}{name}")
+        logger.info("Committed %s to %s", name, self.folder)
 
     def _origin_paths(self) -> list[str]:
         if self._origin is None:
@@ -156,9 +163,9 @@ class PartitionedTable(Table):
         super()._commit(writer.partitionBy(self.column), kind, tag)
 
 
-def publish(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Make ``rows`` the table in ``folder``, or in a new scratch folder, and read it back."""
+def publish(rows: DataFrame, folder: str | None, label: str = "output") -> DataFrame:
+    """Make ``rows`` the table in ``folder``, or in scratch under ``label``, and read it back."""
     spark = rows.sparkSession
-    table = Table(spark, folder or scratch_path(spark, "output"), rows.schema)
+    table = Table(spark, folder or scratch_path(spark, label), rows.schema)
     table.replace(rows)
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from clipyard.model import STORED_TABLES, TableSpec
 from clipyard.storage.paths import scratch_path
 from clipyard.storage.table import MissingTableError, Table
 
+logger = logging.getLogger(__name__)
+
 
 class SchemaMismatchError(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -80,5 +83,6 @@ def read_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFram
 def open_target(spark: SparkSession, source: Source, store: Source | None) -> Warehouse:
     """The warehouse that a job may change: ``store``, or else a private copy of ``source``."""
     if store is None:
+        logger.info("No store was given, so this is a trial run on a private copy.")
         return open_warehouse(spark, source).branch()
     return open_warehouse(spark, store)

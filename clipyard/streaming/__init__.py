@@ -1,9 +1,10 @@
 """Structured Streaming jobs that keep tables up to date as files land.
 
 Each job follows the Parquet files of a table in ``source`` and keeps its tables and its checkpoint
-together under ``output``; started again with the same ``output``, it carries on where it stopped.
+together under ``output``; started again with the same arguments, it carries on where it stopped.
 It works through what has landed and returns its result or, given an ``interval`` such as
-``"1 minute"``, keeps polling. ``files_per_batch`` bounds the size of a micro-batch.
+``"1 minute"``, keeps polling. ``files_per_batch`` bounds the size of a micro-batch. The ``read_``
+functions give the result so far, from any session.
 
 Rows count however late they arrive, so no job has a watermark. Spark's state store holds only the
 keys that tell a repeated delivery from a new row; results accumulate in tables.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clipyard.functions.clock import minute_number, minutes
 from clipyard.model import COMMENTS, TableSpec
 from clipyard.operators.joins import keep_matching
+from clipyard.storage.warehouse import Source, open_warehouse
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
 _PERIOD = {"started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "comment_total": "bigint"}
@@ -63,6 +64,12 @@ def stream_comment_bursts(
         .toDF(*SLOTS.columns)
     )
     run_stream(new_comments, absorb, folder, interval)
+    return read_comment_bursts(spark, folder)
+
+
+def read_comment_bursts(spark: SparkSession, output: Source) -> DataFrame:
+    """The result so far of ``stream_comment_bursts``, which may be running."""
+    bursts = RunningTable(open_warehouse(spark, output).table(BURSTS), _latest_bursts)
     return bursts.read().drop("batch_id")
 
 

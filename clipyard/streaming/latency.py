@@ -16,6 +16,7 @@ from clipyard.operators.joins import keep_matching, union_all
 from clipyard.operators.ordered import running_minimum
 from clipyard.sources.endpoints import CHANNEL_PROFILES
 from clipyard.sources.responses import is_from, succeeded
+from clipyard.storage.warehouse import Source, open_warehouse
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
 # An event is an order if it has a ticket, and a response otherwise.
@@ -56,6 +57,12 @@ def stream_request_latency(
         .select(F.col("request_id").alias("channel_id"), F.col("fetched_at").alias("at"))
     )
     run_stream(union_all([placed, answers]), absorb, folder, interval)
+    return read_request_latency(spark, folder)
+
+
+def read_request_latency(spark: SparkSession, output: Source) -> DataFrame:
+    """The result so far of ``stream_request_latency``, which may be running."""
+    orders = RunningTable(open_warehouse(spark, output).table(ORDERS), _merge_orders)
     latency = seconds_between(F.col("requested_at"), F.col("answered_at"))
     return orders.read().withColumn("latency_s", latency.cast("double"))
 

@@ -44,6 +44,10 @@ class LiveWarehouse(Warehouse):
 
     def absorb(self, responses: DataFrame, batch_id: int) -> None:
         """Merge the valid items of a batch into the tables, and quarantine the rest."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if responses.rdd.getNumPartitions() < cores / 2:
+            # A batch of few files would leave most of the cluster idle while it is parsed.
+            responses = responses.repartition(cores)
         records = read_records(without_later_comment_pages(responses), ENDPOINTS, ITEMS_LOADED)
         updates = {each.table: records.where(is_from(each) & F.col("valid")) for each in ENDPOINTS}
         profiles = updates[CHANNELS]

@@ -13,6 +13,7 @@ from clipyard.sources.endpoints import COMMENT_THREADS
 from clipyard.sources.harvest import video_observations
 from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_TYPES, read_records
 from clipyard.sources.responses import is_from, succeeded
+from clipyard.storage.warehouse import Source, open_warehouse
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
 _OBSERVATION = "struct<fetched_at timestamp_ntz, response_id bigint, item_no int, views bigint>"
@@ -70,6 +71,12 @@ def stream_video_counters(
         .toDF(*VIDEO_COUNTERS.columns)
     )
     run_stream(observations, counters.add, folder, interval)
+    return read_video_counters(spark, folder)
+
+
+def read_video_counters(spark: SparkSession, output: Source) -> DataFrame:
+    """The result so far of ``stream_video_counters``, which may be running."""
+    counters = RunningTable(open_warehouse(spark, output).table(VIDEO_COUNTERS), _merge_counters)
     return counters.read().select(
         "video_id",
         "observations",
@@ -104,6 +111,12 @@ def stream_comment_archive(
     responses = follow_table(spark, source, RESPONSES, files_per_batch)
     threads = responses.where(is_from(COMMENT_THREADS)).dropDuplicates(["response_id"])
     run_stream(threads, absorb, folder, interval)
+    return read_comment_archive(spark, folder)
+
+
+def read_comment_archive(spark: SparkSession, output: Source) -> DataFrame:
+    """The result so far of ``stream_comment_archive``, which may be running."""
+    archive = RunningTable(open_warehouse(spark, output).table(COMMENT_ARCHIVE), _merge_sightings)
     return archive.read().drop(*FETCH_ORDER)
 
 
@@ -126,6 +139,12 @@ def stream_fetch_health(
         (succeeded() & parse_object(F.col("body")).isNull()).cast("int").alias("unreadable"),
     )
     run_stream(outcomes.dropDuplicates(["response_id"]), health.add, folder, interval)
+    return read_fetch_health(spark, folder)
+
+
+def read_fetch_health(spark: SparkSession, output: Source) -> DataFrame:
+    """The result so far of ``stream_fetch_health``, which may be running."""
+    health = RunningTable(open_warehouse(spark, output).table(FETCH_HEALTH), _merge_hours)
     return health.read().withColumn("failure_rate", F.expr("(failed + unreadable) / responses"))
 
 

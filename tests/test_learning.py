@@ -139,5 +139,5 @@ def test_topics_follow_channels_without_seeing_them(spark, sample, tmp_path):
             by_channel[channel].append(topic_of[video])
     within = np.mean([same_topic_share(each) for each in by_channel.values() if len(each) > 1])
     overall = same_topic_share(topic_of.values())
-    assert within > 3 * overall
+    assert within > 4 * overall
     assert reported(spark, tmp_path)[:2] == pytest.approx((within, overall))

@@ -149,4 +149,4 @@ def test_landing_folder_sets_damaged_lines_aside(spark, tmp_path):
     )
     set_aside = Table(spark, f"{output}/{DAMAGED_LINES}", "line string").read()
     assert_rows(set_aside, [(each,) for each in damaged])
-    assert read_table(spark, output, RESPONSES).count() == 2
+    assert read_table(spark, output, RESPONSES).count() == 4

@@ -67,6 +67,10 @@ def test_a_branch_and_its_origin_change_independently(spark, tmp_path):
     assert_rows(origin.read(PLAYLISTS), [("p1", "c"), ("p2", "c")])
     assert_rows(branch.read(PLAYLISTS), [("p1", "c"), ("p3", "c")])
 
+    for warehouse, own_paths in [(branch, 1), (origin, 2)]:
+        warehouse.table(PLAYLISTS).replace(warehouse.read(PLAYLISTS))
+        assert len(warehouse.table(PLAYLISTS).superseded_paths()) == own_paths
+
 
 def test_a_wrong_schema_is_reported_by_column(spark, tmp_path):
     folder = write_tables(tmp_path)
