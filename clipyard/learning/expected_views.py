@@ -71,6 +71,7 @@ def _examples(warehouse: Warehouse, cutoff: str) -> DataFrame:
         .where("published_at IS NOT NULL AND view_count >= 0")
         .withColumn("is_training", F.col("published_at") < F.lit(cutoff).cast("timestamp_ntz"))
         .withColumn("actual_log_views", F.log1p("view_count"))
+        .withColumns({"title_size": F.length("video_name"), "text_size": F.length("description")})
     )
     duration, subscribers, trust = F.col("duration_s"), F.col("log_subscribers"), F.col("trust")
     inputs = [
@@ -84,8 +85,8 @@ def _examples(warehouse: Warehouse, cutoff: str) -> DataFrame:
         duration.isNull(),
         duration < _SHORT_VIDEO_S,
         F.col("caption_status") == "true",
-        F.log1p(F.length("video_name")),
-        F.log1p(F.length("description")),
+        F.log1p("title_size"),
+        F.log1p("text_size"),
     ]
     numbers = F.array(*[F.zeroifnull(value.cast("double")) for value in inputs])
     joined = videos.join(_channel_inputs(warehouse, videos), "video_id", "left")

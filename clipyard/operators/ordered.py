@@ -81,18 +81,44 @@ def collapse_runs(
     Adds ``run_no`` (from 1 within the group), ``run_length`` and ``next_run_at``: the first
     ``order`` column of the following run, null for the group's last run.
     """
-    within, across = _within_slice(keys, order), _across_slices(keys)
-    backwards = Window.partitionBy(*keys).orderBy(F.desc(_SLICE))
-    marked = (
-        _with_lead_in(_sliced(rows, keys, order), keys, order, 1)
-        .withColumn("_starts", ~F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(within)))
-        .where("_own")
-        .withColumn("_rows_ahead", F.row_number().over(within) - 1)
-        .withColumn("_rows", F.count("*").over(within.rowsBetween(*_WHOLE)))
+    within = _within_slice(keys, order)
+
+    def mark_starts(part: DataFrame) -> DataFrame:
+        differs = ~F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(within))
+        return (
+            part.withColumn("_starts", differs)
+            .where("_own")
+            .withColumn("_rows_ahead", F.row_number().over(within) - 1)
+            .withColumn("_rows", F.count("*").over(within.rowsBetween(*_WHOLE)))
+        )
+
+    # Only a slice's last group can go on in the next, so one group per slice is broadcast.
+    padded = _with_lead_in(_sliced(rows, keys, order), keys, order, 1)
+    last_groups = padded.where("NOT _own").select(F.struct(*keys).alias("_group"))
+    cut = padded.join(F.broadcast(last_groups), F.struct(*keys) == F.col("_group"), "left_semi")
+    summaries, carried = _run_carry(mark_starts(cut), keys, order[0])
+
+    run_end = F.coalesce(F.lead("_rows_ahead").over(within), "_last_run_end", "_rows")
+    return _with_carry(mark_starts(padded).where("_starts"), summaries, keys, carried).select(
+        *rows.columns,
+        (F.row_number().over(within) + F.zeroifnull("_earlier_runs")).alias("run_no"),
+        (run_end - F.col("_rows_ahead")).alias("run_length"),
+        F.coalesce(F.lead(order[0]).over(within), "_later_run_at").alias("next_run_at"),
     )
 
-    # A slice's last run goes on into later slices, until the first run that starts in one of them.
-    start = F.struct(F.col("_rows_ahead").alias("offset"), F.col(order[0]).alias("at"))
+
+def _run_carry(
+    marked: DataFrame, keys: Sequence[str], time: str
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Summaries of the slices, and over them: the runs before a slice and where its last one ends.
+
+    That run goes on until the first that starts in a later slice, or to the end of the group. Its
+    end is counted in rows from the slice's own first row.
+    """
+    across = _across_slices(keys)
+    earlier = across.rowsBetween(*_BEFORE)
+    later = Window.partitionBy(*keys).orderBy(F.desc(_SLICE)).rowsBetween(*_BEFORE)
+    start = F.struct(F.col("_rows_ahead").alias("offset"), F.col(time).alias("at"))
     summaries = (
         marked.groupBy(*keys, _SLICE)
         .agg(
@@ -100,27 +126,16 @@ def collapse_runs(
             F.count_if("_starts").alias("_runs"),
             F.min(F.when(F.col("_starts"), start)).alias("_first"),
         )
-        .withColumn("_origin", F.zeroifnull(F.sum("_size").over(across.rowsBetween(*_BEFORE))))
-    )
-    later = backwards.rowsBetween(*_BEFORE)
-    last_run_end = F.coalesce(
-        F.min(F.col("_origin") + F.col("_first.offset")).over(later),
-        F.sum("_size").over(across.rowsBetween(*_WHOLE)),
+        .withColumn("_origin", F.zeroifnull(F.sum("_size").over(earlier)))
     )
-    carried = {
-        "_earlier_runs": F.sum("_runs").over(across.rowsBetween(*_BEFORE)),
-        "_last_run_end": last_run_end - F.col("_origin"),
+    next_start = F.min(F.col("_origin") + F.col("_first.offset")).over(later)
+    group_end = F.sum("_size").over(across.rowsBetween(*_WHOLE))
+    return summaries, {
+        "_earlier_runs": F.sum("_runs").over(earlier),
+        "_last_run_end": F.coalesce(next_start, group_end) - F.col("_origin"),
         "_later_run_at": F.min("_first.at").over(later),
     }
 
-    run_end = F.coalesce(F.lead("_rows_ahead").over(within), "_last_run_end", "_rows")
-    return _with_carry(marked.where("_starts"), summaries, keys, carried).select(
-        *rows.columns,
-        (F.row_number().over(within) + F.zeroifnull("_earlier_runs")).alias("run_no"),
-        (run_end - F.col("_rows_ahead")).alias("run_length"),
-        F.coalesce(F.lead(order[0]).over(within), "_later_run_at").alias("next_run_at"),
-    )
-
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the slices. The cuts come from a sample, so the result is written to fix them."""

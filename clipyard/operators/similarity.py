@@ -48,15 +48,12 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fract
         .where(qualifies(F.col("shared") + F.col("a.common")))
     )
     common = members.where("degree >= cutoff").select("set_id", "member")
-    also_shared = (
-        skew_join(candidates.withColumn("set_id", F.col("a.set_id")), common, "set_id")
-        .withColumn("set_id", F.col("b.set_id"))
-        .join(members, ["set_id", "member"], "left_semi")
-    )
+    lookups = skew_join(candidates.select("*", "a.set_id"), common, "set_id", "left")
     return (
-        candidates.union(also_shared.select("a", "b", F.lit(1)))
+        lookups.withColumn("set_id", F.col("b.set_id"))
+        .join(members.selectExpr("set_id", "member", "true AS found"), ["set_id", "member"], "left")
         .groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"))
+        .agg((F.max("shared") + F.count("found")).alias("shared"))
         .where(qualifies(F.col("shared")))
         .select(
             F.least("a.set_id", "b.set_id").alias("set_a"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.clock import minute_number, minutes
 from clipyard.model import COMMENTS, TableSpec
-from clipyard.operators.joins import keep_matching
 from clipyard.storage.warehouse import Source, open_warehouse
 from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
 
@@ -46,7 +45,8 @@ def stream_comment_bursts(
 
     def absorb(comments: DataFrame, batch_id: int) -> None:
         slots.add(comments, batch_id)
-        touched = keep_matching(slots.parts(), slots.added(batch_id), "video_id")
+        videos = slots.added(batch_id).select("video_id").distinct()
+        touched = slots.parts().join(videos, "video_id", "left_semi")
         found = (
             _chain_slots(_merge_periods(touched, "slot"), gap_minutes)
             .where(F.col("comment_total") >= min_comments)
