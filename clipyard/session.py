@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Skew is measured in bytes, and a hot key compresses so well that it looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A load compiles more classes than the default cache holds, and would compile some twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind each expression takes longer than building it.
