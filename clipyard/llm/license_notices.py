@@ -25,8 +25,8 @@ NOTICES = (
     Notice("agpl-3", "under the [GNU Affero General Public License], [version 3]"),
     Notice(
         "agpl-3",
-        "under the terms of the [GNU Affero General Public License] as published by the Free "
-        "Software Foundation, either [version 3] of the License",
+        "under the terms of the [GNU Affero General Public License] as published by the [Free "
+        "Software Foundation], either [version 3] of the License",
     ),
     Notice("all-rights-reserved", "[All rights reserved]"),
     Notice("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
@@ -46,15 +46,15 @@ NOTICES = (
     Notice("gpl-2", "licensed under the [GNU General Public License], [version 2]"),
     Notice(
         "gpl-2",
-        "under the terms of the [GNU General Public License] as published by the Free Software "
-        "Foundation; either [version 2] of the License",
+        "under the terms of the [GNU General Public License] as published by the [Free Software "
+        "Foundation]; either [version 2] of the License",
     ),
     Notice("gpl-2", "[SPDX-License-Identifier: GPL-2.0]"),
     Notice("gpl-3", "licensed under the [GNU General Public License], [version 3]"),
     Notice(
         "gpl-3",
-        "under the terms of the [GNU General Public License] as published by the Free Software "
-        "Foundation, either [version 3] of the License",
+        "under the terms of the [GNU General Public License] as published by the [Free Software "
+        "Foundation], either [version 3] of the License",
     ),
     Notice("gpl-3", "[SPDX-License-Identifier: GPL-3.0]"),
     Notice(
