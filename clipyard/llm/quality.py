@@ -10,7 +10,7 @@ from clipyard.llm.rows import identified, identity, only, without
 from clipyard.operators.joins import skew_join
 from clipyard.operators.lineage import materialize
 
-# Quantiles are taken over log perplexities in steps of this size, which bounds their summaries.
+# Quantiles are taken over log perplexities rounded up to this step, which bounds their summaries.
 _LOG_STEP = 0.001
 
 

@@ -69,8 +69,8 @@ def train_on_spans(
     it is ``sure``, and else unknown; all other words are harmless. Null spans are none.
 
     Only features of toxic words get weights, at most ``max_features``. A word with none of them is
-    all but surely harmless, so chains are cut there. Spark counts the equal stretches that remain,
-    and the field is fitted to the ``max_stretches`` most frequent.
+    all but surely harmless, so chains are cut between two such words. Spark counts the equal
+    stretches that remain, and the field is fitted to the ``max_stretches`` most frequent.
     """
     fold = word_characters()
     spans = F.coalesce("spans", F.array()).cast(_SPANS.removeprefix("spans "))
@@ -191,17 +191,19 @@ def _toxic_features(fold: CharacterTable, examples: pa.Array) -> tuple[np.ndarra
 def _stretches(
     features: pa.Array, fold: CharacterTable, examples: pa.Array
 ) -> tuple[pa.Array, np.ndarray]:
-    """Runs of words that have features, each word as their numbers and its tag.
+    """Runs of words that have features or stand beside one, each word as its numbers and its tag.
 
-    One more stretch stands for all the harmless words without features.
+    One more stretch stands for all the other harmless words.
     """
     found, tags = _tagged(fold, examples)
     numbers = found.numbers(features)[found.codes]
     featured = numbers.any(axis=1)
-    places = places_in_runs(featured & np.roll(featured, 1) & found.words.follows())[featured]
+    bound = found.words.follows() & (featured | np.roll(featured, 1))
+    taken = featured | bound | np.roll(bound, -1)
+    places = places_in_runs(bound)[taken]
     plain = [0] * FEATURES_PER_WORD + [crf.OUTSIDE]
-    tokens = np.vstack([np.column_stack([numbers, tags])[featured], plain])
+    tokens = np.vstack([np.column_stack([numbers, tags])[taken], plain])
     firsts = np.flatnonzero(places % _LONGEST_STRETCH == 0)
     bounds = np.append(firsts, [len(places), len(places) + 1]) * tokens.shape[1]
-    uses = np.append(np.ones(len(firsts), np.int64), np.sum(~featured & (tags == crf.OUTSIDE)))
+    uses = np.append(np.ones(len(firsts), np.int64), np.sum(~taken & (tags == crf.OUTSIDE)))
     return pa.ListArray.from_arrays(bounds, tokens.ravel()), uses

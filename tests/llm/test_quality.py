@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,8 +79,11 @@ def test_each_language_has_its_own_threshold(spark):
     rows += [(n, prose(-n, 60).upper(), None) for n in range(11, 20)]
     rows += [(n, "tie", "tied") for n in range(21, 24)]
     found = classify_quality(documents(spark, rows), model, quantile=0.3, tolerance=1).collect()
-    assert Counter(row.lang for row in found if row.kept) == {"known": 3, None: 3, "tied": 3}
-    assert len({row.threshold for row in found}) == 3
+    assert len(found) == len(rows)
+    for row in found:
+        own = np.log([other.perplexity for other in found if other.lang == row.lang])
+        assert 0 <= math.log(row.threshold) - np.quantile(own, 0.3) <= 0.001
+        assert row.kept == (row.perplexity <= row.threshold) and (row.kept or row.lang != "tied")
 
 
 def test_without_trusted_text_the_model_is_uniform_and_rejects_nothing(spark):

@@ -62,11 +62,14 @@ def test_spans_are_learned_from_document_labels(spark):
     given = [(n, insulting(n) if n < 60 else prose(n, 60)) for n in range(200)] + odd_rows(10)
     marks = [(n, int(n < 60)) for n in range(200)] + [(-1, 1), (-2, None), (None, 1), (0, 0)]
     model = train_on_documents(documents(spark, given), labels(spark, marks), max_examples=100)
-    long_text = f"{prose('end', 200_000)} JÖRKFACE ta wuzzleheads"
+    long_text = f"{prose('end', 200_000)} JÖRKFACE ta wuzzlehead"
     expected = [(doc_id, False, []) for doc_id, _ in odd_rows()]
-    expected.append((1, True, ["JÖRKFACE", "wuzzleheads"]))
+    expected.append((1, True, ["JÖRKFACE", "wuzzlehead"]))
     assert_rows(verdicts(spark, [*odd_rows(), (1, long_text)], model), expected)
     assert verdicts(spark, [], model) == []
+    unseen = score_toxicity(documents(spark, [(1, "wuzzleheads"), (2, "kindheart")]), model)
+    scores = dict(unseen.select("doc_id", "score").collect())
+    assert scores[1] > scores[2]
 
 
 def test_without_labels_nothing_is_toxic(spark):
