@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,22 +21,36 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
-    glob = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    file_system = glob.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, glob = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, found = hadoop_path(spark, path)
+    return file_system.getContentSummary(found).getLength()
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system of ``path``, and the path in the form that it takes."""
+    parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clipyard-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="clipyard-")

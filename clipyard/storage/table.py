@@ -4,9 +4,14 @@ Every write goes to a new numbered subfolder, a *commit*, and counts once Spark
 ``_SUCCESS`` marker there::
 
     videos.parquet                    optional plain Parquet that the table starts from
-    videos/commit=00000001-append/
-    videos/commit=00000002-replace/   supersedes everything before it
-    videos/commit=00000003-append/    without a marker: a stopped write, which readers ignore
+    videos/0000/00/00000001-append/
+    videos/0000/00/00000002-replace/  supersedes everything before it
+    videos/0000/00/00000003-append/   without a marker: a stopped write, which readers ignore
+    videos/0000/00/00000009-since4/   supersedes the commits from 4 on
+
+Commits lie a hundred to a folder and are searched from the newest back, so finding the live ones
+does not list a table's history. The table's folder is no Parquet data set itself; ``Table.paths``
+names the folders to give to another reader.
 
 Files are never changed or deleted, so a DataFrame keeps seeing the state in which it was opened
 and a job can rewrite the table it reads. A table may have one writer at a time.
@@ -15,8 +20,9 @@ and a job can rewrite the table it reads. A table may have one writer at a time.
 from __future__ import annotations
 
 import logging
+import math
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -24,8 +30,8 @@ from pyspark.sql.types import StructType
 
 from clipyard.storage.paths import find_paths, scratch_path
 
-_COMMIT_PREFIX = "commit="
-_COMMIT_PATTERN = f"{_COMMIT_PREFIX}*"
+_NUMBERED = "[0-9]*"
+_SINCE = "since"
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +48,7 @@ class _Commit(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> _Commit:
-        number, kind, *tag = posixpath.basename(path).removeprefix(_COMMIT_PREFIX).split("-", 2)
+        number, kind, *tag = posixpath.basename(path).split("-", 2)
         return cls(path, int(number), kind, "".join(tag))
 
 
@@ -63,19 +69,19 @@ class Table:
 
     def paths(self) -> list[str]:
         """The Parquet paths that make up the table now, oldest first."""
-        newest_first = []
-        for commit in reversed(self._commits()):
-            newest_first.append(commit.path)
-            if commit.kind == "replace":
-                return newest_first[::-1]
-        return self._origin_paths() + newest_first[::-1]
+        live = self._live_commits()
+        origin = [] if live and live[0].kind == "replace" else self._origin_paths()
+        return origin + [commit.path for commit in live]
 
     def exists(self) -> bool:
         return bool(self.paths())
 
     def version(self) -> int:
         """The number of the latest commit, 0 before the first."""
-        return max((commit.number for commit in self._commits()), default=0)
+        return next((commit.number for commit in self._commits()), 0)
+
+    def latest_tag(self) -> str | None:
+        return next((commit.tag for commit in self._commits()), None)
 
     def has_commit(self, tag: str) -> bool:
         """Whether a write with this tag has finished, so that a retry can leave it out."""
@@ -97,8 +103,8 @@ class Table:
         return self.read_paths(paths)
 
     def read_commit(self, tag: str) -> DataFrame:
-        """The rows that were written with this tag."""
-        return self.read_paths([commit.path for commit in self._commits() if commit.tag == tag])
+        """The rows that were last written with this tag."""
+        return self.read_paths([next(each.path for each in self._commits() if each.tag == tag)])
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -112,17 +118,26 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``, all or none."""
-        self._commit(rows.write, "append", tag)
+        self._commit(rows, "append", tag)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows.write, "replace")
-
-    def _commit(self, writer: DataFrameWriter, kind: str, tag: str = "") -> None:
-        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        name = "-".join(filter(None, [f"{number:08d}", kind, tag]))
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{_COMMIT_PREFIX}{name}")
+        self._commit(rows, "replace", tag)
+
+    def replace_from(self, path: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the commit at ``path`` and all later ones."""
+        first = _Commit.at(path)
+        # What that commit had superseded stays superseded.
+        self._commit(rows, f"{_SINCE}{first.number}" if first.kind == "append" else first.kind)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _commit(self, rows: DataFrame, kind: str, tag: str = "") -> None:
+        number = f"{1 + next((attempt.number for attempt in self._attempts()), 0):08d}"
+        name = "-".join(filter(None, [number, kind, tag]))
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{number[:4]}/{number[4:6]}/{name}")
         logger.info("Committed %s to %s", name, self.folder)
 
     def _origin_paths(self) -> list[str]:
@@ -130,13 +145,35 @@ class Table:
             return find_paths(self.spark, f"{self.folder}.parquet")
         return list(self._origin)
 
-    def _attempts(self) -> list[_Commit]:
-        paths = find_paths(self.spark, f"{self.folder}/{_COMMIT_PATTERN}")
-        return [_Commit.at(path) for path in paths]
+    def _live_commits(self) -> list[_Commit]:
+        newest_first, commits = [], self._commits()
+        while commit := next(commits, None):
+            newest_first.append(commit)
+            if commit.kind == "replace":
+                break
+            if commit.kind.startswith(_SINCE):
+                commits = self._commits(below=int(commit.kind.removeprefix(_SINCE)))
+        return newest_first[::-1]
+
+    def _attempts(self) -> Iterator[_Commit]:
+        for shelf in self._shelves():
+            yield from map(_Commit.at, self._newest_first(f"{shelf}/{_NUMBERED}"))
+
+    def _commits(self, below: float = math.inf) -> Iterator[_Commit]:
+        for shelf in self._shelves(below):
+            markers = self._newest_first(f"{shelf}/{_NUMBERED}/_SUCCESS")
+            commits = (_Commit.at(posixpath.dirname(marker)) for marker in markers)
+            yield from (commit for commit in commits if commit.number < below)
+
+    def _shelves(self, below: float = math.inf) -> Iterator[str]:
+        """The folders of a hundred commits each, listed only as far back as they are asked for."""
+        for outer in self._newest_first(f"{self.folder}/{_NUMBERED}"):
+            if (first := 10_000 * int(posixpath.basename(outer))) < below:
+                shelves = self._newest_first(f"{outer}/{_NUMBERED}")
+                yield from (s for s in shelves if first + 100 * int(posixpath.basename(s)) < below)
 
-    def _commits(self) -> list[_Commit]:
-        markers = find_paths(self.spark, f"{self.folder}/{_COMMIT_PATTERN}/_SUCCESS")
-        return [_Commit.at(posixpath.dirname(marker)) for marker in markers]
+    def _newest_first(self, pattern: str) -> list[str]:
+        return find_paths(self.spark, pattern)[::-1]
 
 
 class PartitionedTable(Table):
@@ -153,14 +190,14 @@ class PartitionedTable(Table):
         latest = {
             posixpath.basename(partition): partition
             for commit in paths
-            for partition in find_paths(self.spark, f"{commit}/{self.column}=*")
+            for partition in find_paths(self.spark, f"{commit}/by_{self.column}=*")
         }
-        empty = self.no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*latest.values()).select(*empty.columns) if latest else empty
+        return super().read_paths(list(latest.values())) if latest else self.no_rows()
 
-    def _commit(self, writer: DataFrameWriter, kind: str, tag: str = "") -> None:
-        super()._commit(writer.partitionBy(self.column), kind, tag)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Folders are named by a copy of the column, so that the files keep it in any commit."""
+        copy = f"by_{self.column}"
+        return rows.withColumn(copy, rows[self.column]).write.partitionBy(copy)
 
 
 def publish(rows: DataFrame, folder: str | None, label: str = "output") -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clipyard.model import STORED_TABLES, TableSpec
+from clipyard.operators.concurrency import run_concurrently
 from clipyard.storage.paths import scratch_path
 from clipyard.storage.table import MissingTableError, Table
 
@@ -22,6 +23,8 @@ class Warehouse:
     """The tables under ``location``; ``origins`` gives paths that tables start from, by name."""
 
     folder_suffix = ""
+    # Whether the files of a table hold just its rows, so that a stream can follow them.
+    has_plain_tables = True
 
     def __init__(
         self,
@@ -49,23 +52,30 @@ class Warehouse:
         origins = {spec.name: self.table(spec).paths() for spec in specs}
         return type(self)(self.spark, scratch_path(self.spark, "warehouse"), origins)
 
-    def stored_types(self, spec: TableSpec) -> dict[str, str]:
-        """The column types that the table's files really have, in their order."""
+    def existing_paths(self, spec: TableSpec) -> list[str]:
         paths = self.table(spec).paths()
         if not paths:
             raise MissingTableError(f"{self.location} has no table {spec.name}.")
-        return dict(self.spark.read.parquet(*paths).dtypes)
+        return paths
+
+    def stored_types(self, spec: TableSpec) -> dict[str, str]:
+        """The column types that the table's files really have, in their order."""
+        return dict(self.spark.read.parquet(*self.existing_paths(spec)).dtypes)
 
     def verify(self, spec: TableSpec) -> None:
-        """Fail if the files lack a declared column or type, which would read as nulls."""
-        stored = self.stored_types(spec)
-        faults = [
-            f"{column} should be {declared} but is {stored.get(column, 'missing')}"
-            for column, declared in spec.types.items()
-            if stored.get(column) != declared
-        ]
-        if faults:
-            raise SchemaMismatchError(f"Table {spec.name}: {'; '.join(faults)}.")
+        """Fail if any live commit lacks a declared column or type, which would read as nulls."""
+
+        def verify_path(path: str) -> None:
+            stored = dict(self.spark.read.parquet(path).dtypes)
+            faults = [
+                f"{column} should be {declared} but is {stored.get(column, 'missing')}"
+                for column, declared in spec.types.items()
+                if stored.get(column) != declared
+            ]
+            if faults:
+                raise SchemaMismatchError(f"Table {spec.name}: {'; '.join(faults)} in {path}.")
+
+        run_concurrently(self.spark, verify_path, self.existing_paths(spec))
 
 
 Source = str | Warehouse

@@ -5,12 +5,12 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clipyard.model import PLAYLISTS, VIDEOS
 from clipyard.plans.quality import src_table_scan
-from clipyard.storage.paths import scratch_path
+from clipyard.storage.paths import find_paths, scratch_path
 from clipyard.storage.table import MissingTableError, PartitionedTable, Table
 from clipyard.storage.warehouse import SchemaMismatchError, Warehouse
 from tests.builders import write_tables
@@ -36,7 +36,7 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_read(spark, table):
 
 def test_a_write_without_its_marker_does_not_count(spark, table, tmp_path):
     table.append(spark.range(1))
-    stopped = tmp_path / "numbers" / "commit=00000002-replace"
+    stopped = tmp_path / "numbers" / "0000" / "00" / "00000002-replace"
     stopped.mkdir()
     pq.write_table(pa.table({"id": [99]}), stopped / "part-0.parquet")
     with pytest.raises(SparkRuntimeException):
@@ -80,6 +80,47 @@ def test_a_wrong_schema_is_reported_by_column(spark, tmp_path):
         src_table_scan(spark, folder)
 
 
+def test_every_commit_must_have_the_declared_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path, videos=[{"video_id": "v"}]))
+    warehouse.table(VIDEOS).append(warehouse.read(VIDEOS).drop("view_count"))
+    warehouse.table(VIDEOS).append(warehouse.read(VIDEOS))
+    with pytest.raises(SchemaMismatchError, match="view_count .* is missing"):
+        src_table_scan(spark, warehouse)
+
+
+def test_a_plain_reader_cannot_mistake_old_commits_for_the_table(spark, table):
+    for _ in range(2):
+        table.replace(spark.range(1))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.folder)
+    assert_rows(spark.read.parquet(*table.paths()), [(0,)])
+
+
+def test_live_commits_are_found_without_listing_the_history(table, tmp_path, monkeypatch):
+    kinds = {5: "replace", 10_001: "since6", 10_003: "append-last"}
+    for number in range(1, 10_004):
+        name = f"{number:08d}-{kinds.get(number, 'append')}"
+        commit = tmp_path / "numbers" / name[:4] / name[4:6] / name
+        commit.mkdir(parents=True)
+        (commit / "_SUCCESS").touch()
+    listed = []
+
+    def find_and_note(spark, pattern):
+        found = find_paths(spark, pattern)
+        listed.extend(found)
+        return found
+
+    monkeypatch.setattr("clipyard.storage.table.find_paths", find_and_note)
+    assert [int(path.split("/")[-1][:8]) for path in table.paths()] == [5, 10_001, 10_002, 10_003]
+    assert table.latest_tag() == "last" and len(listed) < 220
+
+
+def test_scratch_paths_leave_the_callers_context_alone():
+    context = SimpleNamespace(master="local[2]", applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert "/clipyard-app/rows-" in scratch_path(session, "rows")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/cp/"})
