@@ -18,7 +18,7 @@ from clipyard.storage.warehouse import Source, Warehouse, open_warehouse
 def channel_videos(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored video with each channel and playlist that lists it, once per entry."""
     warehouse = open_warehouse(spark, source)
-    listed = _listings(warehouse).join(warehouse.read(VIDEOS), "video_id")
+    listed = skew_join(_listings(warehouse), warehouse.read(VIDEOS), "video_id")
     return listed.select("channel_id", "channel_name", "playlist_id", *VIDEOS.columns)
 
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables up to date as files land.
 
-Each job follows the Parquet files of a table in ``source`` and keeps its tables and its checkpoint
+Each job follows a table in ``source``: the files that land in ``NAME.parquet`` and the commits that
+other jobs finish. Rows that a later commit deletes stay counted. It keeps its tables and checkpoint
 together under ``output``; started again with the same arguments, it carries on where it stopped.
 It works through what has landed and returns its result or, given an ``interval`` such as
 ``"1 minute"``, keeps polling. ``files_per_batch`` bounds the size of a micro-batch. The ``read_``

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from clipyard.functions.clock import minute_number, minutes
 from clipyard.model import COMMENTS, TableSpec
 from clipyard.storage.warehouse import Source, open_warehouse
-from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
+from clipyard.streaming.runner import Feed, RunningTable, stream_output
 
 _PERIOD = {"started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "comment_total": "bigint"}
+# Slots are stored in the order of a hash of their video, so a batch skips the other videos' pages.
+_BUCKETS = 4096
 
 SLOTS = TableSpec(
     "comment_slots",
     key=("video_id", "slot"),
-    types={"video_id": "string", "slot": "bigint", **_PERIOD},
+    types={"video_id": "string", "slot": "bigint", **_PERIOD, "bucket": "int"},
 )
 BURSTS = TableSpec(
     "comment_bursts",
@@ -31,7 +33,7 @@ BURSTS = TableSpec(
 
 def stream_comment_bursts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -40,13 +42,15 @@ def stream_comment_bursts(
 ) -> DataFrame:
     """Track each video's runs of comments that follow one another within ``gap_minutes``."""
     folder = stream_output(spark, output)
-    slots = RunningTable(folder.table(SLOTS), lambda parts: _merge_periods(parts, "slot"))
+    slots = RunningTable(folder.table(SLOTS), _merge_slots)
     bursts = RunningTable(folder.table(BURSTS), _latest_bursts)
 
     def absorb(comments: DataFrame, batch_id: int) -> None:
         slots.add(comments, batch_id)
-        videos = slots.added(batch_id).select("video_id").distinct()
-        touched = slots.parts().join(videos, "video_id", "left_semi")
+        new = slots.added(batch_id)
+        buckets = [row.bucket for row in new.select("bucket").distinct().collect()]
+        nearby = slots.parts().where(F.col("bucket").isin(buckets))
+        touched = nearby.join(new.select("video_id").distinct(), "video_id", "left_semi")
         found = (
             _chain_slots(_merge_periods(touched, "slot"), gap_minutes)
             .where(F.col("comment_total") >= min_comments)
@@ -54,16 +58,17 @@ def stream_comment_bursts(
         )
         bursts.add(found, batch_id)
 
-    slot = F.floor(minute_number(F.col("published_at")) / gap_minutes)
-    new_comments = (
-        follow_table(spark, source, COMMENTS, files_per_batch)
-        .select("video_id", "comment_id", "published_at")
-        .dropna()
-        .dropDuplicates()
-        .select("video_id", slot, "published_at", "published_at", F.lit(1))
-        .toDF(*SLOTS.columns)
-    )
-    run_stream(new_comments, absorb, folder, interval)
+    def new_slots(comments: DataFrame) -> DataFrame:
+        slot = F.floor(minute_number(F.col("published_at")) / gap_minutes)
+        return (
+            comments.select("video_id", "comment_id", "published_at")
+            .dropna()
+            .dropDuplicates()
+            .select("video_id", slot, "published_at", "published_at", F.lit(1))
+            .toDF(*SLOTS.key, *_PERIOD)
+        )
+
+    Feed(spark, source, [COMMENTS], files_per_batch, interval).run(new_slots, absorb, folder)
     return read_comment_bursts(spark, folder)
 
 
@@ -73,6 +78,11 @@ def read_comment_bursts(spark: SparkSession, output: Source) -> DataFrame:
     return bursts.read().drop("batch_id")
 
 
+def _merge_slots(parts: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.hash("video_id"), F.lit(_BUCKETS))
+    return _merge_periods(parts, "slot").withColumn("bucket", bucket).sortWithinPartitions("bucket")
+
+
 def _merge_periods(periods: DataFrame, by: str) -> DataFrame:
     return periods.groupBy("video_id", by).agg(
         F.min("started_at").alias("started_at"),

@@ -17,7 +17,7 @@ from clipyard.operators.ordered import running_minimum
 from clipyard.sources.endpoints import CHANNEL_PROFILES
 from clipyard.sources.responses import is_from, succeeded
 from clipyard.storage.warehouse import Source, open_warehouse
-from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
+from clipyard.streaming.runner import Feed, RunningTable, stream_output
 
 # An event is an order if it has a ticket, and a response otherwise.
 TIMELINE = TableSpec(
@@ -34,7 +34,7 @@ ORDERS = TableSpec(
 
 def stream_request_latency(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -50,13 +50,8 @@ def stream_request_latency(
         nearby = _events_near(timeline.added(batch_id), timeline.parts(), within_minutes)
         orders.add(_answer_orders(nearby, within_minutes), batch_id)
 
-    placed = follow_table(spark, source, CHANNEL_REQUESTS, files_per_batch).toDF(*TIMELINE.columns)
-    answers = (
-        follow_table(spark, source, RESPONSES, files_per_batch)
-        .where(is_from(CHANNEL_PROFILES) & succeeded())
-        .select(F.col("request_id").alias("channel_id"), F.col("fetched_at").alias("at"))
-    )
-    run_stream(union_all([placed, answers]), absorb, folder, interval)
+    feed = Feed(spark, source, [CHANNEL_REQUESTS, RESPONSES], files_per_batch, interval)
+    feed.run(_events, absorb, folder)
     return read_request_latency(spark, folder)
 
 
@@ -67,6 +62,13 @@ def read_request_latency(spark: SparkSession, output: Source) -> DataFrame:
     return orders.read().withColumn("latency_s", latency.cast("double"))
 
 
+def _events(orders: DataFrame, responses: DataFrame) -> DataFrame:
+    answers = responses.where(is_from(CHANNEL_PROFILES) & succeeded()).select(
+        F.col("request_id").alias("channel_id"), F.col("fetched_at").alias("at")
+    )
+    return union_all([orders.toDF(*TIMELINE.columns), answers])
+
+
 def _events_near(new: DataFrame, timeline: DataFrame, within_minutes: int) -> DataFrame:
     """The new events, and at least all others of their channels that are close enough to match."""
     # Literal bounds let the scan skip the files of other periods.

@@ -16,8 +16,8 @@ from clipyard.sources.endpoints import ENDPOINTS
 from clipyard.sources.harvest import ITEMS_LOADED, without_later_comment_pages
 from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_TYPES, read_records, rejected_records
 from clipyard.sources.responses import is_from
-from clipyard.storage.warehouse import Warehouse
-from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
+from clipyard.storage.warehouse import Source, Warehouse
+from clipyard.streaming.runner import Feed, RunningTable, stream_output
 
 
 class LiveWarehouse(Warehouse):
@@ -29,6 +29,7 @@ class LiveWarehouse(Warehouse):
 
     # Under the plain names, a plain warehouse would open the folders and see superseded rows too.
     folder_suffix = "_versions"
+    has_plain_tables = False
 
     def running(self, spec: TableSpec) -> RunningTable:
         if spec == QUARANTINE:
@@ -65,15 +66,15 @@ class LiveWarehouse(Warehouse):
 
 def stream_ingest(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Stream all responses into five tables; return the listed videos with their comment counts."""
     warehouse = LiveWarehouse(spark, stream_output(spark, output).location)
-    responses = follow_table(spark, source, RESPONSES, files_per_batch)
-    run_stream(responses, warehouse.absorb, warehouse, interval)
+    feed = Feed(spark, source, [RESPONSES], files_per_batch, interval)
+    feed.run(lambda responses: responses, warehouse.absorb, warehouse)
     listed = channel_videos(spark, warehouse)
     return skew_join(listed, stored_comment_counts(warehouse), "video_id", "left").select(
         "channel_id",

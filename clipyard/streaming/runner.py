@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from clipyard.model import TableSpec
-from clipyard.storage.paths import scratch_path
+from clipyard.storage.paths import scratch_path, stored_bytes
 from clipyard.storage.table import Table
-from clipyard.storage.warehouse import Warehouse
+from clipyard.storage.warehouse import Source, Warehouse, open_warehouse
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_SECONDS_BETWEEN_LOOKS = 2
+
 # A stream remembers every delivery it has seen, which is too much for the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,23 +32,24 @@ class RunningTable:
     """A table of partial results that ``merge`` combines into the result so far.
 
     ``merge`` must keep the table's columns and be applicable to its own output. A batch is merged
-    within itself and appended, so its cost does not grow with the table. Reading merges the
-    commits, and after ``compact_after`` of them they are rewritten as one.
+    within itself and appended, and reading merges the commits. The newest ones, at least
+    ``compact_after``, are rewritten as one once the oldest of them is no larger than the others
+    together. So a large commit stays as it is until as much again has arrived, and the number of
+    live commits grows only with the logarithm of the table's size.
     """
 
-    def __init__(self, table: Table, merge: Merge, compact_after: int = 32):
+    def __init__(self, table: Table, merge: Merge, compact_after: int = 8):
         self._table = table
         self._merge = merge
         self._compact_after = compact_after
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge in a batch, unless it was written before the stream last stopped."""
-        if self._table.has_commit(_tag(batch_id)):
+        """Merge in a batch, unless it was written just before the stream last stopped."""
+        if self._table.latest_tag() == _tag(batch_id):
             # The batch must still run, or the state store would not learn of its rows.
             rows.write.format("noop").mode("append").save()
             return
-        if len(self._table.paths()) >= self._compact_after:
-            self._table.replace(self.read())
+        self._compact()
         self._table.append(self._merge(rows), _tag(batch_id))
 
     def added(self, batch_id: int) -> DataFrame:
@@ -59,38 +65,88 @@ class RunningTable:
         paths = self._table.paths()
         return self._table.read_paths(paths) if len(paths) == 1 else self._merge(self.parts())
 
+    def _compact(self) -> None:
+        paths = self._table.paths()
+        sizes = [stored_bytes(self._table.spark, path) for path in paths]
+        for first in range(len(paths) - self._compact_after + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                merged = self._merge(self._table.read_paths(paths[first:]))
+                self._table.replace_from(paths[first], merged)
+                return
+
 
 def stream_output(spark: SparkSession, output: str | None) -> Warehouse:
     """The folder for a stream's tables and checkpoint: ``output``, or a new scratch folder."""
     return Warehouse(spark, output or scratch_path(spark, "stream"))
 
 
-def follow_table(
-    spark: SparkSession, source: str, spec: TableSpec, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of ``<source>/<name>.parquet`` as a stream under the declared schema."""
-    reader = spark.readStream.schema(spec.ddl)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream wants a folder or a pattern; the braces make a single file acceptable too.
-    return reader.parquet(f"{source}/{{{spec.name}.parquet}}")
-
-
-def run_stream(
-    stream: DataFrame,
-    absorb: Callable[[DataFrame, int], None],
-    output: Warehouse,
-    interval: str | None = None,
-) -> None:
-    """Pass each micro-batch to ``absorb``: those available now, or on and on at ``interval``."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.foreachBatch(absorb).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start(checkpointLocation=f"{output.location}/checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class Feed:
+    """The ``tables`` of ``source`` as streams: their plain Parquet and their finished commits.
+
+    Spark's file source cannot tell a finished commit from a stopped one, so it is given just the
+    live paths. With an ``interval``, the query is restarted from its checkpoint when they change.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        tables: Sequence[TableSpec],
+        files_per_batch: int | None = None,
+        interval: str | None = None,
+    ):
+        self._source = open_warehouse(spark, source)
+        if not self._source.has_plain_tables:
+            raise ValueError(f"A stream cannot follow a {type(source).__name__}.")
+        self._tables = tables
+        self._files_per_batch = files_per_batch
+        self._interval = interval
+
+    def run(
+        self,
+        prepare: Callable[..., DataFrame],
+        absorb: Callable[[DataFrame, int], None],
+        output: Warehouse,
+    ) -> None:
+        """Let ``prepare`` make one stream of the tables', and pass its batches to ``absorb``."""
+        trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
+        while True:
+            paths = self._live_paths()
+            stream = prepare(*map(self._follow, self._tables, paths))
+            writer = stream.writeStream.foreachBatch(absorb).trigger(**trigger)
+            with _state_on_disk(stream.sparkSession):
+                query = writer.start(checkpointLocation=f"{output.location}/checkpoint")
+            try:
+                if self._runs_to_its_end(query, paths):
+                    return
+            finally:
+                query.stop()
+
+    def _runs_to_its_end(self, query: StreamingQuery, paths: list[list[str]]) -> bool:
+        """Wait until the query ends, or until the paths have changed and it has had its turn."""
+        while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+            had_its_turn = query.lastProgress or not query.status["isTriggerActive"]
+            if self._interval and had_its_turn and self._live_paths() != paths:
+                return False
+        return True
+
+    def _live_paths(self) -> list[list[str]]:
+        return [self._source.existing_paths(table) for table in self._tables]
+
+    def _follow(self, table: TableSpec, paths: Sequence[str]) -> DataFrame:
+        reader = self._source.spark.readStream.schema(table.ddl)
+        if self._files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        return reader.parquet(_pattern_of(paths))
+
+
+def _pattern_of(paths: Sequence[str]) -> str:
+    """A file stream takes one folder or pattern; this one matches just ``paths``."""
+    literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+    root = commonprefix(literal).rpartition("/")[0] + "/"
+    if root == "/" or root.endswith("://"):
+        raise ValueError(f"A stream cannot follow a table on several file systems: {paths}.")
+    return f"{root}{{{','.join(path.removeprefix(root) for path in literal)}}}"
 
 
 @contextmanager

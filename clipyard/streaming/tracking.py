@@ -14,7 +14,7 @@ from clipyard.sources.harvest import video_observations
 from clipyard.sources.records import FETCH_ORDER, FETCH_ORDER_TYPES, read_records
 from clipyard.sources.responses import is_from, succeeded
 from clipyard.storage.warehouse import Source, open_warehouse
-from clipyard.streaming.runner import RunningTable, follow_table, run_stream, stream_output
+from clipyard.streaming.runner import Feed, RunningTable, stream_output
 
 _OBSERVATION = "struct<fetched_at timestamp_ntz, response_id bigint, item_no int, views bigint>"
 
@@ -54,7 +54,7 @@ FETCH_HEALTH = TableSpec(
 
 def stream_video_counters(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -62,15 +62,8 @@ def stream_video_counters(
     """Track every fetched video's first, latest and peak views."""
     folder = stream_output(spark, output)
     counters = RunningTable(folder.table(VIDEO_COUNTERS), _merge_counters)
-    observation = F.struct(*FETCH_ORDER, F.col("view_count").alias("views"))
-    observations = (
-        video_observations(follow_table(spark, source, RESPONSES, files_per_batch))
-        .select("video_id", *FETCH_ORDER, "view_count")
-        .dropDuplicates(["response_id", "item_no"])
-        .select("video_id", F.lit(1), observation, observation, "view_count")
-        .toDF(*VIDEO_COUNTERS.columns)
-    )
-    run_stream(observations, counters.add, folder, interval)
+    feed = Feed(spark, source, [RESPONSES], files_per_batch, interval)
+    feed.run(_new_observations, counters.add, folder)
     return read_video_counters(spark, folder)
 
 
@@ -90,7 +83,7 @@ def read_video_counters(spark: SparkSession, output: Source) -> DataFrame:
 
 def stream_comment_archive(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -108,9 +101,10 @@ def stream_comment_archive(
         first_sighting = {"first_seen_at": F.col("fetched_at"), "sightings": F.lit(1)}
         archive.add(once_per_response.withColumns(first_sighting), batch_id)
 
-    responses = follow_table(spark, source, RESPONSES, files_per_batch)
-    threads = responses.where(is_from(COMMENT_THREADS)).dropDuplicates(["response_id"])
-    run_stream(threads, absorb, folder, interval)
+    def new_threads(responses: DataFrame) -> DataFrame:
+        return responses.where(is_from(COMMENT_THREADS)).dropDuplicates(["response_id"])
+
+    Feed(spark, source, [RESPONSES], files_per_batch, interval).run(new_threads, absorb, folder)
     return read_comment_archive(spark, folder)
 
 
@@ -122,7 +116,7 @@ def read_comment_archive(spark: SparkSession, output: Source) -> DataFrame:
 
 def stream_fetch_health(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -130,15 +124,8 @@ def stream_fetch_health(
     """Monitor responses, failures and bodies that are no JSON object, per endpoint and hour."""
     folder = stream_output(spark, output)
     health = RunningTable(folder.table(FETCH_HEALTH), _merge_hours)
-    outcomes = follow_table(spark, source, RESPONSES, files_per_batch).select(
-        "response_id",
-        "endpoint",
-        hour_start(F.col("fetched_at")).alias("hour_start"),
-        F.lit(1).alias("responses"),
-        (~succeeded()).cast("int").alias("failed"),
-        (succeeded() & parse_object(F.col("body")).isNull()).cast("int").alias("unreadable"),
-    )
-    run_stream(outcomes.dropDuplicates(["response_id"]), health.add, folder, interval)
+    feed = Feed(spark, source, [RESPONSES], files_per_batch, interval)
+    feed.run(_new_outcomes, health.add, folder)
     return read_fetch_health(spark, folder)
 
 
@@ -148,6 +135,29 @@ def read_fetch_health(spark: SparkSession, output: Source) -> DataFrame:
     return health.read().withColumn("failure_rate", F.expr("(failed + unreadable) / responses"))
 
 
+def _new_observations(responses: DataFrame) -> DataFrame:
+    observation = F.struct(*FETCH_ORDER, F.col("view_count").alias("views"))
+    return (
+        video_observations(responses)
+        .select("video_id", *FETCH_ORDER, "view_count")
+        .dropDuplicates(["response_id", "item_no"])
+        .select("video_id", F.lit(1), observation, observation, "view_count")
+        .toDF(*VIDEO_COUNTERS.columns)
+    )
+
+
+def _new_outcomes(responses: DataFrame) -> DataFrame:
+    outcomes = responses.select(
+        "response_id",
+        "endpoint",
+        hour_start(F.col("fetched_at")).alias("hour_start"),
+        F.lit(1).alias("responses"),
+        (~succeeded()).cast("int").alias("failed"),
+        (succeeded() & parse_object(F.col("body")).isNull()).cast("int").alias("unreadable"),
+    )
+    return outcomes.dropDuplicates(["response_id"])
+
+
 def _merge_counters(parts: DataFrame) -> DataFrame:
     return parts.groupBy("video_id").agg(
         F.sum("observations").alias("observations"),

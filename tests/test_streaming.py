@@ -12,13 +12,14 @@ from clipyard.catalog import jobs
 from clipyard.definitions import definition
 from clipyard.model import CHANNEL_REQUESTS, COMMENTS, QUARANTINE, RESPONSES
 from clipyard.plans.questions import most_liked_video
-from clipyard.storage.table import Table
+from clipyard.storage.table import MissingTableError, Table
+from clipyard.storage.warehouse import Warehouse
 from clipyard.streaming.bursts import stream_comment_bursts
 from clipyard.streaming.live_tables import LiveWarehouse, stream_ingest
 from clipyard.streaming.runner import RunningTable
-from clipyard.streaming.tracking import stream_fetch_health
+from clipyard.streaming.tracking import read_fetch_health, stream_fetch_health
 from tests.awkward import awkward_tables
-from tests.builders import START, land_file, response, video_item, write_tables
+from tests.builders import START, arrow_table, land_file, response, video_item, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
@@ -51,6 +52,57 @@ def test_shuffled_files_a_restart_and_a_replayed_batch(spark, tmp_path, monkeypa
     assert_matches_sql(run(), write_tables(tmp_path / "whole", **tables), definition(name))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_finished_commits_are_followed_and_no_others(spark, tmp_path, name):
+    tables, others = awkward_tables(seed=2), awkward_tables(seed=3)
+    store = Warehouse(spark, str(tmp_path / "store"))
+
+    def commit(write, given, part=slice(None)):
+        for spec in (RESPONSES, CHANNEL_REQUESTS, COMMENTS):
+            rows = spark.createDataFrame(arrow_table(spec, given[spec.name][part]), spec.ddl)
+            write(store.table(spec), rows.coalesce(1))
+
+    commit(Table.append, others)
+    commit(Table.replace, tables, slice(0, None, 2))
+    commit(Table.append, others)
+    for marker in tmp_path.glob("store/*/0000/00/00000003-append/_SUCCESS"):
+        marker.unlink()
+    jobs()[name](spark, store.location, str(tmp_path / "out"))
+    commit(Table.append, tables, slice(1, None, 2))
+    result = jobs()[name](spark, store.location, str(tmp_path / "out"))
+    assert_matches_sql(result, write_tables(tmp_path / "whole", **tables), definition(name))
+
+
+def test_a_running_stream_takes_up_new_commits_beside_plain_files(spark, tmp_path):
+    first, second = (response("videos", "v", fetched_at=START) for _ in range(2))
+    store = Warehouse(spark, write_tables(tmp_path, api_responses=[first])).branch([RESPONSES])
+    output = str(tmp_path / "out")
+
+    def wait_for(responses):
+        deadline = time.monotonic() + 120
+        while [row.responses for row in read_fetch_health(spark, output).collect()] != [responses]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_fetch_health, spark, store, output, interval="0.2 seconds")
+        try:
+            wait_for(1)
+            rows = spark.createDataFrame(arrow_table(RESPONSES, [first, second]), RESPONSES.ddl)
+            store.table(RESPONSES).append(rows)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_table_that_cannot_be_followed_is_an_error(spark, tmp_path):
+    with pytest.raises(MissingTableError):
+        stream_fetch_health(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="cannot follow"):
+        stream_comment_bursts(spark, LiveWarehouse(spark, str(tmp_path)))
+
+
 def test_a_late_comment_joins_two_bursts(spark, tmp_path):
     def bursts_after(*times):
         comments = [(f"m{h}{m}", "v", "", "", START.replace(hour=h, minute=m)) for h, m in times]
@@ -105,3 +157,14 @@ def test_running_table_counts_each_batch_once_across_compactions(spark, tmp_path
         running.add(spark.range(3), batch_id)
     assert_rows(running.read(), [(18,)])
     assert len(table.paths()) <= 3
+
+
+def test_small_batches_never_rewrite_a_large_commit(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint")
+    running = RunningTable(table, lambda rows: rows.coalesce(1), compact_after=4)
+    running.add(spark.range(200_000), 0)
+    (large,) = table.paths()
+    for batch_id in range(1, 20):
+        running.add(spark.range(1), batch_id)
+    assert table.paths()[0] == large and len(table.paths()) <= 6
+    assert running.read().count() == 200_019
