@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clipyard.storage.paths import scratch_path
@@ -21,6 +21,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(
+    rows: DataFrame, conditions: Sequence[Column], label: str
+) -> tuple[DataFrame, list[int]]:
+    """``materialize`` the rows, and count on the way how many meet each condition."""
+    seen = Observation()
+    counts = {f"count_{i}": F.count_if(condition) for i, condition in enumerate(conditions)}
+    written = materialize(rows.observe(seen, *[counts[name].alias(name) for name in counts]), label)
+    return written, [seen.get[name] for name in counts]
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed once per row, however often they are used later.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.model import PLAYLIST_ITEMS, RESPONSES
+from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
 from clipyard.sources.endpoints import (
     CHANNEL_PROFILES,
@@ -46,24 +47,37 @@ class Harvest:
     ):
         self._responses = without_later_comment_pages(responses)
         self._limits = limits
-        self._reuse = reuse
-        self.parsed: DataFrame | None = None
+        self._parsed: dict[Endpoint, DataFrame] = {}
         if reuse:
-            records = read_records(current_responses(self._responses), reuse, limits)
-            self.parsed = materialize(records, "records")
+            self.parse(reuse)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, reuse: Sequence[Endpoint] = ()) -> Harvest:
         return cls(read_table(spark, source, RESPONSES), reuse)
 
+    @property
+    def parsed(self) -> DataFrame:
+        return union_all(dict.fromkeys(self._parsed.values()))
+
+    def parse(self, endpoints: Sequence[Endpoint], about: DataFrame | None = None) -> None:
+        """Write down the records of ``endpoints``: all, or only those of the ids in ``about``.
+
+        ``about`` must have one row per ``request_id``. The other bodies are then never parsed.
+        """
+        responses = self._responses.where(is_from(*endpoints))
+        if about is not None:
+            responses = skew_join(responses, about, "request_id", "left_semi")
+        records = read_records(current_responses(responses), endpoints, self._limits)
+        self._parsed |= dict.fromkeys(endpoints, materialize(records, "records"))
+
     def records(self, endpoint: Endpoint, about: DataFrame | None = None) -> DataFrame:
         """The endpoint's items and failures, for all requests or for the ids in ``about``."""
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if about is None else asked_about(rows, about)
 
-        if endpoint in self._reuse:
-            return narrowed(self.parsed.where(is_from(endpoint)))
+        if endpoint in self._parsed:
+            return narrowed(self._parsed[endpoint].where(is_from(endpoint)))
         # A video has one first page of comments, so a join on its id can use the same shuffle.
         request = ["request_id"] if endpoint == COMMENT_THREADS else REQUEST
         current = current_responses(self._responses.where(is_from(endpoint)), request)

@@ -8,6 +8,7 @@ them, null where a column is not the row's.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import cache, reduce
 from operator import getitem, or_
 
@@ -71,6 +72,17 @@ def read_records(
     return typed.withColumns(derived).drop("item", "body")
 
 
+def mentioned_ids(endpoints: Sequence[Endpoint]) -> Column:
+    """The keys and video ids of a body's items, from a loose reading of those fields alone."""
+
+    def of(endpoint: Endpoint) -> Column:
+        fields = tuple(f for f in endpoint.fields if f.column in (*endpoint.table.key, "video_id"))
+        items = F.from_json("body", replace(endpoint, fields=fields).body_ddl())["items"]
+        return F.flatten(F.transform(items, lambda item: F.array(*[_at(item, f) for f in fields])))
+
+    return by_endpoint({each: of(each) for each in endpoints})
+
+
 def latest_valid(records: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Rows for the endpoint's table: per key, the valid item that was fetched last."""
     table = endpoint.table
