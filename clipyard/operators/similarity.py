@@ -2,12 +2,13 @@
 
 Both use prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"):
 with members ordered from rare to common, two sets that must share k members share one outside the
-last k - 1 of each. Sets are therefore paired only through their rarer members, and a member found
-nearly everywhere pairs nothing, yet still counts in every similarity. No pair is missed.
+last k - 1 of each. Sets are therefore paired only through their rarer members, while all members
+count in every similarity. No pair is missed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,11 @@ from clipyard.operators.joins import skew_join
 from clipyard.operators.lineage import materialize
 
 # Rows that do have to be paired are split into blocks of about this many, which spread over tasks.
-_BLOCK_SIZE = 1000
+_BLOCK_SIZE = 100
+# A member of this many sets pairs only those that its position and their sizes leave a chance.
+_CROWD = 100
+# Rows with more tokens meet on single tokens, since the pairs of their tokens would be too many.
+_MOST_PAIRED_TOKENS = 32
 
 
 def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
@@ -29,10 +34,9 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fract
     memberships = materialize(memberships, "memberships")
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     graded = skew_join(memberships, degrees, "member")
-    members = materialize(
-        skew_join(graded.where("degree > 1"), _cutoffs(graded, min_shared, min_jaccard), "set_id"),
-        "members",
-    )
+    cutoffs = _cutoffs(graded, min_shared, min_jaccard)
+    members = skew_join(graded.where("degree > 1"), cutoffs, ["set_id", "degree"])
+    members = materialize(members, "members")
 
     def qualifies(shared: Column) -> Column:
         union = F.col("a.size") + F.col("b.size") - shared
@@ -40,11 +44,14 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fract
 
     # Set a is the one with the lower cutoff. Every shared member below that cutoff is counted here,
     # so only a's common members remain to be looked up in b, if they could make the pair qualify.
+    meetings = _meetings(members.where("degree < cutoff")).selectExpr("a", "b", "1 AS counted")
+    crowds = members.where(F.col("in_prefix") & (F.col("degree") >= _CROWD))
+    if not crowds.isEmpty():
+        meetings = meetings.union(_crowd_meetings(crowds, qualifies).selectExpr("a", "b", "0"))
     candidates = (
-        _meetings(members.where("degree < cutoff"))
-        .where(qualifies(F.least("a.size", "b.size")))
+        meetings.where(qualifies(F.least("a.size", "b.size")))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("counted").alias("shared"))
         .where(qualifies(F.col("shared") + F.col("a.common")))
     )
     common = members.where("degree >= cutoff").select("set_id", "member")
@@ -79,45 +86,80 @@ def near_duplicates(rows: DataFrame, min_jaccard: Fraction, max_distance: int) -
     )
 
     copies = skew_join(rows, variants.select("variant", "blocks"), "variant")
-    for side in ("a", "b"):
-        names = [f"variant_{side}", f"block_{side}"]
-        ids = copies.select("variant", _own_block("id"), "id").toDF(*names, f"id_{side}")
-        spread = matches.withColumn(f"block_{side}", _every_block(f"blocks_{side}"))
-        matches = _join_blocks(spread, ids, names)
+    matches = _expand(matches, copies, "variant")
     return matches.where("variant_a <> variant_b OR id_a < id_b").select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "jaccard"
     )
 
 
 def _cutoffs(graded: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Per set: its ``size``, and how many ``common`` members, of degree ``cutoff`` and up, to skip.
+    """Per set and degree: the ``rest`` of the set from that degree up, and if it is ``in_prefix``.
 
-    The window runs over a set's distinct degrees, of which n rows allow at most sqrt(2n).
+    Each row also has its set's ``size``, and how many ``common`` members, of degree ``cutoff`` and
+    up, are left out of the meetings. The windows run over a set's distinct degrees, of which n rows
+    allow at most sqrt(2n).
     """
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("degree"))
-    skipped, size = F.col("skipped"), F.col("size")
-    too_few_to_match = (skipped < min_shared) | ~_reaches(skipped, min_jaccard, size)
+    whole = Window.partitionBy("set_id")
+    rest, size, degree = F.col("rest"), F.col("size"), F.col("degree")
+    beyond_prefix = F.max(F.when(F.col("in_prefix"), degree)).over(whole) + 1
+    common = F.max(F.when(degree >= F.col("cutoff"), rest)).over(whole)
     return (
         graded.groupBy("set_id", "degree")
         .count()
-        .withColumn("skipped", F.sum("count").over(commonest_first))
-        .withColumn("size", F.sum("count").over(Window.partitionBy("set_id")))
+        .withColumn("rest", F.sum("count").over(whole.orderBy(degree.desc())))
+        .withColumn("size", F.sum("count").over(whole))
         .where(size >= min_shared)
-        .groupBy("set_id", "size")
-        .agg(
-            (F.max(F.when(~too_few_to_match, F.col("degree"))) + 1).alias("cutoff"),
-            F.zeroifnull(F.max(F.when(too_few_to_match, skipped))).alias("common"),
-        )
+        .withColumn("in_prefix", (rest >= min_shared) & _reaches(rest, min_jaccard, size))
+        .withColumn("cutoff", F.least(beyond_prefix, F.lit(_CROWD)))
+        .withColumn("common", F.zeroifnull(common))
+        .drop("count")
     )
 
 
+def _profile() -> Column:
+    return F.struct("cutoff", "set_id", "size", "common")
+
+
 def _meetings(rare: DataFrame) -> DataFrame:
     """The profiles ``a`` < ``b`` of two sets, once for each member that is rare in both."""
-    profile = F.struct("cutoff", "set_id", "size", "common")
-    blocked = rare.withColumn("blocks", _blocks_for("degree"))
-    in_own_block = blocked.select("member", _own_block("set_id"), profile.alias("a"))
-    in_every_block = blocked.select("member", _every_block("blocks"), profile.alias("b"))
-    return _join_blocks(in_own_block, in_every_block, ["member", "block"]).where("a < b")
+    return _pair_up(rare.withColumn("id", _profile()), "degree").where("a < b")
+
+
+def _crowd_meetings(crowds: DataFrame, qualifies: Callable[[Column], Column]) -> DataFrame:
+    """The profiles ``a`` < ``b`` of sets that could qualify with a crowd as rarest shared member.
+
+    They could share no more than the ``rest`` of either. That is decided once for each two
+    *classes*, the sets of equal size and rest, so sets without a chance are never paired.
+    """
+    classed = crowds.select(F.struct("member", "size", "rest").alias("class"), _profile().alias("id"))
+    classes = classed.groupBy("class").count().withColumn("blocks", _blocks_for("count"))
+    listed = classes.select("class.member", F.struct("class", "blocks", "class.size").alias("id"))
+    promising = (
+        _pair_up(skew_join(listed, listed.groupBy("member").count(), "member"), "count")
+        .where(qualifies(F.least("a.class.rest", "b.class.rest")))
+        .select("a.class", "a.blocks", "b.class", "b.blocks")
+        .toDF("class_a", "blocks_a", "class_b", "blocks_b")
+    )
+    pairs = _expand(promising, skew_join(classed, classes, "class"), "class")
+    return pairs.selectExpr("id_a AS a", "id_b AS b").where("a < b")
+
+
+def _pair_up(rows: DataFrame, group_size: str) -> DataFrame:
+    """Each ``id`` as ``a`` with each ``id`` of the same ``member`` as ``b``."""
+    blocked = rows.withColumn("blocks", _blocks_for(group_size))
+    in_own_block = blocked.select("member", _own_block("id"), F.col("id").alias("a"))
+    in_every_block = blocked.select("member", _every_block("blocks"), F.col("id").alias("b"))
+    return _join_blocks(in_own_block, in_every_block, ["member", "block"])
+
+
+def _expand(pairs: DataFrame, rows: DataFrame, group: str) -> DataFrame:
+    """Turn pairs of groups into the pairs ``id_a`` and ``id_b`` of their rows, block by block."""
+    for side in ("a", "b"):
+        names = [f"{group}_{side}", f"block_{side}"]
+        ids = rows.select(group, _own_block("id"), "id").toDF(*names, f"id_{side}")
+        spread = pairs.withColumn(f"block_{side}", _every_block(f"blocks_{side}"))
+        pairs = _join_blocks(spread, ids, names)
+    return pairs
 
 
 def _rarest_first(rows: DataFrame) -> DataFrame:
@@ -140,11 +182,22 @@ def _similar_variants(variants: DataFrame, min_jaccard: Fraction, max_distance:
         return F.expr(f"(CAST(measure AS DECIMAL(20)) + {shift}) DIV {2 * max_distance + 1}")
 
     # Side a is the smaller set, which must share a larger part of itself: its prefix is shorter.
-    smaller = _signatures(variants, 2 * min_jaccard / (1 + min_jaccard), [cell(0)])
-    larger = _signatures(variants, min_jaccard, [cell(-max_distance), cell(max_distance)])
+    size = F.array_size("tokens")
+    is_short = size <= _MOST_PAIRED_TOKENS
+    meets_short = _reaches(F.lit(_MOST_PAIRED_TOKENS), min_jaccard, size)
+    near_cells = [cell(-max_distance), cell(max_distance)]
+    smaller = _signatures(variants, 2 * min_jaccard / (1 + min_jaccard), [cell(0)], is_short)
+    larger = _signatures(variants, min_jaccard, near_cells, meets_short)
+    blocks = smaller.groupBy("signature").count().withColumn("blocks", _blocks_for("count"))
+    crowded = materialize(blocks.where("blocks > 1"), "crowded")
+
+    def blocked(rows: DataFrame, block: Column, side: str) -> DataFrame:
+        sized = skew_join(rows, crowded, "signature", "left").fillna({"blocks": 1})
+        return sized.select("signature", block, F.col("profile").alias(side))
+
+    sides = blocked(smaller, _own_block("profile"), "a"), blocked(larger, _every_block("blocks"), "b")
     pairs = (
-        smaller.toDF("signature", "a")
-        .join(larger.toDF("signature", "b"), "signature")
+        _join_blocks(*sides, ["signature", "block"])
         .where("a < b")
         .selectExpr("a.variant AS variant_a", "b.variant AS variant_b")
         .distinct()
@@ -163,22 +216,27 @@ def _similar_variants(variants: DataFrame, min_jaccard: Fraction, max_distance:
     )
 
 
-def _signatures(variants: DataFrame, overlap: Fraction, cells: list[Column]) -> DataFrame:
+def _signatures(
+    variants: DataFrame, overlap: Fraction, cells: list[Column], paired: Column
+) -> DataFrame:
     """A hash for any two of a variant's rarest tokens and each of its cells of measures.
 
     With a prefix one token longer, similar sets share two of its tokens. Two tokens meet by chance
     far less often than one, even in a small vocabulary. A blank last token, which all sets share,
-    gives a set of one token its second.
+    gives a set of one token its second. Only variants that are ``paired`` get these signatures;
+    long ones get one for each single token, as well or instead.
     """
     size = F.array_size("tokens")
     needed = F.ceil(size * overlap.numerator / overlap.denominator).cast("int")
+    skipped = F.col("position") + (size <= _MOST_PAIRED_TOKENS).cast("int")
+    partners = F.slice("prefix", skipped + 1, F.when(paired, F.size("prefix")).otherwise(1))
     return (
         variants.withColumn("prefix", F.slice(F.array_append("tokens", ""), 1, size - needed + 2))
         .withColumns({"profile": F.struct(size, "variant"), "cells": F.array(*cells)})
         .select("*", F.posexplode("prefix").alias("position", "first"))
-        .withColumn("second", F.explode(F.expr("slice(prefix, position + 2, size(prefix))")))
+        .withColumn("second", F.explode(partners))
         .withColumn("cell", F.explode(F.array_distinct("cells")))
-        .select(F.xxhash64("first", "second", "cell"), "profile")
+        .select(F.xxhash64("first", "second", "cell").alias("signature"), "profile")
     )
 
 

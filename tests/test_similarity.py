@@ -13,8 +13,10 @@ from tests.compare import assert_rows
 
 
 @pytest.mark.parametrize("min_shared, min_jaccard", [(3, Fraction(1, 20)), (1, Fraction(1, 3))])
-def test_overlapping_sets_with_bots_and_ties(spark, monkeypatch, min_shared, min_jaccard):
+@pytest.mark.parametrize("crowd", [12, 100])
+def test_overlapping_sets_with_bots_and_ties(spark, monkeypatch, min_shared, min_jaccard, crowd):
     monkeypatch.setattr(similarity, "_BLOCK_SIZE", 4)
+    monkeypatch.setattr(similarity, "_CROWD", crowd)
     chance = random.Random(3)
     sizes = [2, 4, 9, 30, 200]
     sets = {
@@ -39,7 +41,18 @@ def test_bots_in_every_set_count_but_pair_nothing(spark):
     assert_rows(overlapping_sets(rows, 3, Fraction(1, 20)), [(0, 1, 3, 1.0)])
 
 
-def test_near_duplicates_with_large_groups_of_copies(spark, monkeypatch):
+def test_enough_bots_to_link_pair_only_the_sets_that_are_small_enough(spark):
+    """Three shared members link sets of up to 63 members together; only two are that small."""
+    size = F.when(F.col("id") < 2, 31).otherwise(33 + F.col("id") % 20)
+    place = F.explode(F.sequence(F.lit(1), size)).alias("place")
+    member = F.expr("IF(place <= 3, -place, set_id * 100 + place) AS member")
+    rows = spark.range(20_000).select(F.col("id").alias("set_id"), place).select("set_id", member)
+    assert_rows(overlapping_sets(rows, 3, Fraction(1, 20)), [(0, 1, 3, 3 / 59)])
+
+
+@pytest.mark.parametrize("most_paired", [5, 32])
+def test_near_duplicates_with_large_groups_of_copies(spark, monkeypatch, most_paired):
+    monkeypatch.setattr(similarity, "_MOST_PAIRED_TOKENS", most_paired)
     monkeypatch.setattr(similarity, "_BLOCK_SIZE", 4)
     chance = random.Random(4)
     contents = [
@@ -66,3 +79,24 @@ def test_episodes_of_one_series_are_not_compared(spark):
     tokens = F.array(*map(F.lit, ["the", "daily", "show", "episode"]), number)
     rows = spark.range(100_000).withColumns({"tokens": tokens, "measure": F.lit(60)})
     assert_rows(near_duplicates(rows, Fraction(4, 5), 2), [(0, 1, 1.0)])
+
+
+def test_the_pairs_of_a_long_titled_series_are_made_by_many_tasks(spark, monkeypatch):
+    joins = []
+
+    def join_and_note(*sides, join=similarity._join_blocks):
+        joins.append(join(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr(similarity, "_join_blocks", join_and_note)
+    tokens = F.array(*map(F.lit, "abcdefgh"), F.col("id").cast("string"))
+    rows = spark.range(1500).withColumns({"tokens": tokens, "measure": F.lit(60)})
+    near_duplicates(rows, Fraction(4, 5), 2)
+    made = joins[0].where("a < b").groupBy(F.spark_partition_id()).count()
+    by_task = [row["count"] for row in made.collect()]
+    assert sum(by_task) == 1500 * 1499 // 2 > 3 * max(by_task)
+
+
+def test_signatures_grow_only_linearly_with_a_title(spark):
+    title = spark.range(1).selectExpr("id AS variant", "array_repeat('word', 2000) AS tokens")
+    assert similarity._signatures(title, Fraction(4, 5), [F.lit(0)], F.lit(False)).count() == 402
