@@ -11,13 +11,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.operators.joins import keep_matching, skew_join
+from clipyard.operators.joins import drop_matching, keep_matching, skew_join
 from clipyard.operators.lineage import materialize
-from clipyard.storage.paths import scratch_path
 
 _RANK_STEPS_PER_PASS = 7
 # A multiple of 2 and 3, the commonest lengths of closed loops.
 _EXTRAPOLATION_STEP = 6
+_PASSES_WITHOUT_SHORTCUTS = 6
+_MOST_BRANCHES = 4
+# Longer shortcuts could overflow a count of hops.
+_MOST_DOUBLINGS = 24
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,22 +69,37 @@ def page_rank(
 
 
 def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every ``node`` that can be reached from the nodes of ``starts``, with its fewest ``hops``."""
-    spark = starts.sparkSession
-    edges = materialize(edges, "edges")
-    folder = scratch_path(spark, "levels")
-    reader = spark.read.schema(starts.select("node", F.lit(0).alias("hops")).schema)
-    levels = []
-    found = starts.select("node").distinct()
-    for hops in count():
-        levels.append(f"{folder}/{hops}")
-        found.withColumn("hops", F.lit(hops)).write.parquet(levels[-1])
-        frontier, visited = reader.parquet(levels[-1]), reader.parquet(*levels)
+    """Every ``node`` that can be reached from the nodes of ``starts``, with its fewest ``hops``.
+
+    A search that outlasts its first few passes gets shortcuts along all paths that hardly branch,
+    each pass twice as long as the last, so a chain of n links takes about 2 log2(n) passes. A
+    shortcut is a real path, and a node is passed on again if it is later reached in fewer hops.
+    """
+    steps = materialize(edges.select("src", "dst", F.lit(1).alias("length")), "edges")
+    reached = materialize(starts.selectExpr("node", "0 AS hops", "true AS new").distinct(), "starts")
+    for passes in count():
+        frontier = reached.where("new").withColumnRenamed("node", "src")
         if frontier.isEmpty():
-            return visited
-        leaving = keep_matching(edges, frontier.select(F.col("node").alias("src")), "src")
-        neighbours = leaving.select(F.col("dst").alias("node")).distinct()
-        found = neighbours.join(visited, "node", "left_anti")
+            return reached.drop("new")
+        if passes == _PASSES_WITHOUT_SHORTCUTS:
+            onward = drop_matching(steps, reached.withColumnRenamed("node", "dst"), "dst")
+            steps = longest = materialize(onward, "edges")
+        if 0 <= passes - _PASSES_WITHOUT_SHORTCUTS < _MOST_DOUBLINGS and not longest.isEmpty():
+            longest = materialize(_doubled(longest), "shortcuts")
+            steps = steps.unionByName(longest)
+        offers = skew_join(steps, frontier, "src").selectExpr("dst", "hops + length", "true")
+        known = reached.withColumn("new", F.lit(False))
+        best = known.union(offers).groupBy("node").agg(F.min(F.struct("hops", "new")).alias("best"))
+        reached = materialize(best.select("node", "best.*"), "reached")
+
+
+def _doubled(steps: DataFrame) -> DataFrame:
+    """Two steps in a row as one, through nodes that have few steps to choose from."""
+    narrow = steps.groupBy("src").count().where(F.col("count") <= _MOST_BRANCHES)
+    first = keep_matching(steps, narrow, "src")
+    second = first.selectExpr("src AS dst", "dst AS beyond")
+    both = skew_join(first, second, "dst").where("src <> beyond")
+    return both.selectExpr("src", "beyond AS dst", "2 * length AS length").distinct()
 
 
 def _spread(scores: DataFrame, shares: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from clipyard.operators import graph
 from clipyard.operators.chains import walk_chains
 from clipyard.operators.graph import breadth_first, connected_components, page_rank
 from clipyard.plans.links import channel_influence
@@ -59,6 +60,21 @@ def test_breadth_first_takes_the_shortest_way_and_survives_cycles(spark):
     assert_rows(reached, [(1, 0), (7, 0), (2, 1), (3, 1), (4, 2), (5, 3)])
 
 
+def test_a_long_chain_with_back_links_and_a_bypass_takes_few_passes(spark, monkeypatch):
+    labels = []
+
+    def write_and_note(rows, label, write=graph.materialize):
+        labels.append(label)
+        return write(rows, label)
+
+    monkeypatch.setattr(graph, "materialize", write_and_note)
+    edges = [(n, n + 1) for n in range(2000)] + [(n + 1, n) for n in range(900)] + [(300, 1500)]
+    starts = spark.createDataFrame([(0,)], "node int")
+    reached = breadth_first(starts, spark.createDataFrame(edges, "src int, dst int"))
+    assert_rows(reached, [(n, n if n < 1500 else n - 1199) for n in range(2001)])
+    assert labels.count("reached") < 35
+
+
 def test_chains_of_any_length_with_loops_and_side_branches(spark):
     chance, nodes, expected = random.Random(2), [], []
     for chain, length in enumerate([1, 1, 2, 3, 4, 5, 8, 8, 9, 16, 17, 33, 300]):
