@@ -3,59 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from types import MappingProxyType
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clipyard.functions.lexicon import DEFAULT_LEXICON, IDIOMS
 from clipyard.functions.text import WORD_CHARACTERS
 
-# Everyday English words and emoji of video comments, by valence. Emoji work in any language.
-_TERMS_BY_VALENCE = {
-    3: "amazing awesome best brilliant excellent fantastic incredible love loved masterpiece"
-    " perfect superb wonderful ❤ 😍 🥰 💖 💯",
-    2: "beautiful enjoy enjoyed favorite favourite fun good great happy helpful hilarious"
-    " impressive inspiring nice thank thanks underrated useful 👍 🔥 😀 😁 😊 👏 🎉 🙌",
-    1: "agree clear cool funny glad interesting liked lol wow 😂 🤣 🙂 🙏",
-    -1: "confusing disagree meh overrated sad slow unclear weird wrong 😕 😢 🙄",
-    -2: "annoying bad boring clickbait cringe disappointed disappointing dislike fake misleading"
-    " poor stupid ugly useless waste 👎 😞 💔",
-    -3: "awful disgusting garbage hate horrible scam terrible trash worst 😡 🤬 🤮",
-}
-DEFAULT_LEXICON = MappingProxyType(
-    {term: value for value, terms in _TERMS_BY_VALENCE.items() for term in terms.split()}
-)
-
 # Tones are whole numbers up to this size, so that their sums do not depend on row order.
 TONE_SCALE = 1_000_000
 
 # How slowly the tone saturates (Hutto and Gilbert, "VADER", 2014).
 _SATURATION = 15
-_NEGATED = "¬"
-_MARKUP = rf"<[^<>]*>|https?://[^\s<]+|{_NEGATED}"
-_NEGATION = r"(?:\b(?:not|no|never|hardly)|n(?:'|’|&#39;)t) +(?:(?:a|so|very|that|really) +)?"
-_TERM = rf"{_NEGATED}?[{WORD_CHARACTERS}]+|\p{{So}}"
+_NEGATED_WORDS = 4
+
+_MARKUP = r"<[^<>]*>|https?://[^\s<]+|&#?\w+;"
+_NEGATION = (
+    r"\b(?:no|never|nothing|nobody|none|neither|nor|hardly|barely|without|cannot|\w+n't"
+    r"|(?:do|does|did|is|was|are|were|ca|wo|could|would|should|has|have|ai)nt)\b"
+)
+_WORD_OR_STOP = rf"[{WORD_CHARACTERS}]+|[.,;:!?\n…]| [-–—] "
+_ENDS_NEGATION = (*".,;:!?\n…", " - ", " – ", " — ", "but", "and", "because", "though", "just")
 
 
 def valence(text: Column, lexicon: Mapping[str, int] = DEFAULT_LEXICON) -> Column:
-    """The summed valence of the text's terms, outside of HTML tags and links.
+    """The summed valence of the text's words, idioms and emoji, outside of HTML tags and links.
 
-    A word that follows a negation, as in "not very good", counts with the opposite sign.
+    The next few words after a negation, as in "not all that good", count with the opposite sign,
+    up to the end of the clause. Emoji are never negated.
     """
-    plain = F.regexp_replace(F.lower(text), _MARKUP, " ")
-    terms = F.regexp_extract_all(F.regexp_replace(plain, _NEGATION, _NEGATED), F.lit(_TERM), 0)
-    signed = {**lexicon, **{_NEGATED + term: -value for term, value in lexicon.items()}}
+    plain = _plain(text)
+
+    def value_of(term: Column) -> Column:
+        value = F.when(~term.isin(list(lexicon)), 0)
+        for level in sorted(set(lexicon.values())):
+            value = value.when(term.isin([t for t in lexicon if lexicon[t] == level]), level)
+        return value
+
+    def state(total: Column, negated: Column) -> Column:
+        return F.struct(total.alias("total"), negated.alias("negated"))
 
     def add(so_far: Column, term: Column) -> Column:
-        value = F.when(~term.isin(list(signed)), 0)
-        for level in sorted(set(signed.values())):
-            value = value.when(term.isin([t for t in signed if signed[t] == level]), level)
-        return so_far + value
+        sign = F.when(so_far["negated"] > 0, -1).otherwise(1)
+        negated = F.when(term == "not", _NEGATED_WORDS).when(term.isin(*_ENDS_NEGATION), 0)
+        total = so_far["total"] + sign * value_of(term)
+        return state(total, negated.otherwise(so_far["negated"] - 1))
 
-    return F.aggregate(terms, F.lit(0), add)
+    terms = F.regexp_extract_all(plain, F.lit(_WORD_OR_STOP), 0)
+    of_words = F.aggregate(terms, state(F.lit(0), F.lit(0)), add)["total"]
+    emoji = F.regexp_extract_all(text, F.lit(r"\p{So}"), 0)
+    return F.aggregate(emoji, of_words, lambda total, each: total + value_of(each))
 
 
 def tone(summed_valence: Column) -> Column:
     """A valence squeezed to within ``TONE_SCALE`` of 0, so one rant cannot outweigh a crowd."""
     squeezed = summed_valence / F.sqrt(F.pow(summed_valence, 2) + _SATURATION)
     return (squeezed * TONE_SCALE).cast("bigint")
+
+
+def _plain(text: Column) -> Column:
+    """The text in lower case without markup, with idioms resolved and every negation as "not"."""
+    steps = [
+        ("&#39;|’", "'"),
+        ("<br */?>", "."),
+        (rf"(?:{_MARKUP}|[ \t])++", " "),
+        *[(rf"\b(?:{idiom})\b", f"{word} ") for idiom, word in IDIOMS],
+        (_NEGATION, "not"),
+    ]
+    return reduce(lambda so_far, step: F.regexp_replace(so_far, *step), steps, F.lower(text))

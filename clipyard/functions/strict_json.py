@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
 }
+# New in each process, so that no text can imitate it.
+_MARKER = f"_end_{secrets.token_hex(8)}"
 
 
 def parse_object(
@@ -24,14 +27,14 @@ def parse_object(
     ``from_json`` stops after the first value and ignores whatever follows. So the text is put in a
     list ahead of a marker, which comes out second and last only if the text is one complete value.
     """
-    element = ", ".join(filter(None, ["_end_marker boolean", fields]))
-    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(',{"_end_marker":true}]}'))
+    element = ", ".join(filter(None, [f"{_MARKER} boolean", fields]))
+    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
     document = F.from_json(wrapped, f"parts array<struct<{element}>>, _damaged string", _OPTIONS)
 
     def unwrap(parsed: Column) -> Column:
         parts = parsed["parts"]
         intact = parsed["_damaged"].isNull() & (F.array_size(parts) == 2)
-        return F.when(intact & F.get(parts, 1)["_end_marker"], F.get(parts, 0))
+        return F.when(intact & F.get(parts, 1)[_MARKER], F.get(parts, 0))
 
     objects = F.transform(F.array(document), unwrap)
     return F.transform(objects, lambda found: F.when(found.isNotNull(), then(found)))[0]

@@ -10,7 +10,7 @@ CHANNEL_ID = r"[A-Za-z0-9_-]+"
 
 _WORD = rf"[{WORD_CHARACTERS}]+"
 _HASHTAG = rf"#(?<![^ \t\r\n]#)([{WORD_CHARACTERS}_]+)"
-_CHANNEL_LINK = rf"/channel/({CHANNEL_ID})"
+_CHANNEL_LINK = rf"/channel(?=/({CHANNEL_ID}))"
 
 
 def words(text: Column) -> Column:

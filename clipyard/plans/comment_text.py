@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions.sentiment import DEFAULT_LEXICON, TONE_SCALE, tone, valence
+from clipyard.functions.lexicon import DEFAULT_LEXICON
+from clipyard.functions.sentiment import TONE_SCALE, tone, valence
 from clipyard.functions.text import canonical_message, is_filled, words
 from clipyard.model import COMMENTS
 from clipyard.operators.joins import keep_matching

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions import clock, conversions, numbers, text
 from clipyard.functions.sentiment import valence
+from clipyard.functions.strict_json import parse_object
 
 
 @pytest.fixture
@@ -102,6 +103,17 @@ def test_hashtags_need_a_boundary_before_them(check):
     check(text.hashtags, cases)
 
 
+def test_links_may_overlap(check):
+    cases = {"/channel/channel/UCb": ["channel", "UCb"], "/channel//channel/a-b_c?x": ["a-b_c"]}
+    check(text.linked_channels, cases)
+
+
+def test_a_text_cannot_imitate_the_end_of_its_parse(check):
+    # These bodies are deliberately crafted for the test.
+    cases = {'{"items":[]},{"_end_marker":true}]} junk': False, '{"_end_marker":"x"}': True}
+    check(lambda body: parse_object(body, "items array<int>").isNotNull(), cases)
+
+
 def test_valence_reads_words_emoji_and_negation(check):
     cases = {
         "GREAT video 👍🏽": 4,
