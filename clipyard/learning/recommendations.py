@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from clipyard.learning.support import report_quality
 from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
-from clipyard.operators.ordered import look_back, running_totals
+from clipyard.operators.ordered import running_totals
 from clipyard.operators.ranking import top_per_group
 from clipyard.plans.views import per_channel, signed_comments
 from clipyard.storage.warehouse import Source, open_warehouse
 
-# A channel is associated with this many that the same author found just before it.
-_CONTEXT = 3
-# Added to a channel's associations, so that a handful of them earns little confidence.
-_SMOOTHING = 10
-# Confidences are whole numbers up to this, so that their sums do not depend on row order.
-_CONFIDENCE_SCALE = 1_000_000
+# How often every author moves to the group that fits their channels best.
+_REGROUPINGS = 1
+# Added to a group's authors, so that a handful of them earns little confidence.
+_SMOOTHING = 5
+# Shares are whole numbers up to this, so that their sums do not depend on row order.
+_SCALE = 1_000_000
 
 
 def recommend_channels(
@@ -30,16 +30,19 @@ def recommend_channels(
     source: Source,
     cutoff: str = "2024-01-01",
     limit: int = 10,
-    min_confidence: float = 0.02,
+    min_share: float = 0.01,
     output: str | None = None,
 ) -> DataFrame:
     """Recommend to each commenter channels they have not commented on before ``cutoff``.
 
-    The model is a set of rules "who comments on A also comments on B" that hold with at least
-    ``min_confidence``. Channels are ranked by the summed confidence of the rules that lead to them
-    from the author's own, and then by popularity, so every channel has a place in every author's
-    ranking. The hit rate on the comments from ``cutoff`` on, beside that of popularity alone, is
-    written to ``output``.
+    The model sorts authors into latent audience groups by all the channels they comment on, in
+    whatever order. It ranks a channel for an author by how likely the groups of the author's own
+    channels are to comment there, and then by popularity, so every channel has a place in every
+    author's ranking. A group stands for a channel, and a channel for a group, from ``min_share`` of
+    its weight; no two channels are ever paired, so the work is linear in the visits.
+
+    The hit rate on the comments from ``cutoff`` on, beside that of popularity alone, is written to
+    ``output``.
     """
     warehouse = open_warehouse(spark, source)
     is_training = F.col("first_at") < F.lit(cutoff).cast("timestamp_ntz")
@@ -51,9 +54,9 @@ def recommend_channels(
     )
     ranking = materialize(_popularity_ranking(visits.where(is_training)), "popularity")
     ranked_visits = skew_join(visits, ranking, "channel_id").drop("channel_id")
-    seen = ranked_visits.where(is_training)
+    seen = materialize(_with_weights(ranked_visits.where(is_training)), "training")
 
-    inferred = _best_inferred(seen, _rules(seen, min_confidence), limit)
+    inferred = _best_inferred(seen, _audience_groups(seen, min_share), min_share, limit)
     in_order = F.array_union(F.coalesce("inferred", F.array()), "popular")
     offers = materialize(
         _most_popular_unseen(seen, limit)
@@ -76,42 +79,62 @@ def _popularity_ranking(visits: DataFrame) -> DataFrame:
     return ranked.select("channel_id", F.col("running_one").alias("rank"))
 
 
-def _rules(seen: DataFrame, min_confidence: float) -> DataFrame:
-    """The ``confidence`` that an author of the channel ``given`` also comments on ``rank``.
+def _with_weights(seen: DataFrame) -> DataFrame:
+    """Share each author's ``weight`` among their visits, so a bot weighs no more than anyone else.
 
-    Each visit is paired with the few before it, as words are with their context, so the work is
-    linear even for a bot that visits everything. The confidences from one channel add up to less
-    than 1, so it has fewer than ``1 / min_confidence`` rules.
+    The author starts in the ``group`` of one of their channels, drawn by a hash.
     """
-    trails = look_back(
-        seen,
-        ["author"],
-        ["first_at", "rank"],
-        _CONTEXT,
-        lambda window: {"context": F.collect_list("rank").over(window.rowsBetween(-_CONTEXT, -1))},
-    )
-    pairs = (
-        trails.select(F.col("rank").alias("later"), F.explode("context").alias("earlier"))
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (given, rank)")
-        .groupBy("given", "rank")
-        .count()
-    )
-    totals = pairs.groupBy("given").agg(F.sum("count").alias("associations"))
-    confidence = F.col("count") / (F.col("associations") + _SMOOTHING)
-    return (
-        skew_join(pairs, totals, "given")
-        .where(confidence >= min_confidence)
-        .select("given", "rank", F.floor(confidence * _CONFIDENCE_SCALE).alias("confidence"))
+    authors = seen.groupBy("author").agg(
+        F.ceil(_SCALE / F.count("*")).alias("weight"),
+        F.min_by("rank", F.xxhash64("author", "rank")).alias("group"),
     )
+    return skew_join(seen.select("author", "rank"), authors, "author")
+
+
+def _audience_groups(seen: DataFrame, min_share: float) -> DataFrame:
+    """Per ``group`` and channel: the ``visits`` of the group's authors, and their ``weight``.
+
+    An author of a single channel tells nothing of what goes with it, and counts for popularity only.
+    """
+    seen = seen.where(F.col("weight") < _SCALE)
+
+    def tallied(grouped: DataFrame) -> DataFrame:
+        sums = F.count("*").alias("visits"), F.sum("weight").alias("weight")
+        return materialize(grouped.groupBy("group", "rank").agg(*sums), "groups")
+
+    groups = tallied(seen)
+    for _ in range(_REGROUPINGS):
+        ties = _ties(seen, groups, min_share)
+        best = top_per_group(ties, ["author"], [F.desc("tie"), "group"], 1)
+        moved = skew_join(seen, best.selectExpr("author", "group AS best"), "author", "left")
+        groups = tallied(moved.withColumn("group", F.coalesce("best", "group")))
+    return groups
+
+
+def _ties(seen: DataFrame, groups: DataFrame, min_share: float) -> DataFrame:
+    """An author's ``tie`` to a group: the group's shares of all the author's channels, summed."""
+    audiences = groups.groupBy("rank").agg(F.sum("weight").alias("audience"))
+    share = F.col("weight") / F.col("audience")
+    shares = skew_join(groups, audiences, "rank").where(share >= min_share)
+    joined = skew_join(seen.select("author", "rank"), shares, "rank")
+    return joined.groupBy("author", "group").agg(F.sum(F.floor(share * _SCALE)).alias("tie"))
+
+
+def _tastes(groups: DataFrame, min_share: float) -> DataFrame:
+    """The ``chance`` that an author of a group comments on each of the group's channels."""
+    totals = groups.groupBy("group").agg(F.sum("weight").alias("total"))
+    own = skew_join(groups, totals, "group").where(F.expr("weight / total") >= min_share)
+    chance = F.col("visits") / (F.col("total") / _SCALE + _SMOOTHING)
+    return own.select("group", "rank", chance.alias("chance"))
 
 
-def _best_inferred(seen: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
-    """Per author, the up to ``limit`` unseen channels that the rules favour most, best first."""
-    votes = skew_join(seen.selectExpr("author", "rank AS given"), rules, "given")
+def _best_inferred(seen: DataFrame, groups: DataFrame, min_share: float, limit: int) -> DataFrame:
+    """Per author, the up to ``limit`` unseen channels that their groups favour most, best first."""
+    votes = skew_join(_ties(seen, groups, min_share), _tastes(groups, min_share), "group")
     unseen = (
         union_all([votes, seen])
         .groupBy("author", "rank")
-        .agg(F.sum("confidence").alias("affinity"), F.count("first_at").alias("visits"))
+        .agg(F.expr("sum(floor(tie * chance)) AS affinity"), F.count("weight").alias("visits"))
         .where("visits = 0")
     )
     return (

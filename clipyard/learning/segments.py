@@ -32,7 +32,7 @@ def segment_channels(
     points = _standardised(measures).withColumn("features", array_to_vector(F.array(*MEASURES)))
     # The default solver for dense points fails if there are fewer distinct points than segments.
     kmeans = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
-    labelled = assign_clusters(points, "channel_id", kmeans)
+    labelled = _fill_empty_segments(assign_clusters(points, "channel_id", kmeans), segments)
 
     centres = labelled.groupBy("segment").agg(*[F.avg(m).alias(f"mean_{m}") for m in MEASURES])
     distance = F.sqrt(sum(F.pow(F.col(m) - F.col(f"mean_{m}"), 2) for m in MEASURES))
@@ -41,6 +41,20 @@ def segment_channels(
     return joined.select("channel_id", "segment", distance.alias("distance"))
 
 
+def _fill_empty_segments(labelled: DataFrame, segments: int) -> DataFrame:
+    """With too few distinct points, give each unused label the first channel of the largest."""
+    sizes = dict(sorted(labelled.groupBy("segment").count().collect()))
+    for unused in sorted(set(range(segments)) - set(sizes)):
+        if max(sizes.values(), default=0) < 2:
+            break
+        largest = max(sizes, key=sizes.get)
+        sizes[largest] -= 1
+        (moved,) = labelled.where(F.col("segment") == largest).agg(F.min("channel_id")).first()
+        label = F.when(F.col("channel_id") == moved, unused).otherwise(F.col("segment"))
+        labelled = labelled.withColumn("segment", label)
+    return labelled
+
+
 def _log_measures(warehouse: Warehouse) -> DataFrame:
     """The channels with videos whose four measures are all known and not negative."""
     return (

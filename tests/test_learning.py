@@ -14,6 +14,7 @@ from clipyard.learning.recommendations import recommend_channels
 from clipyard.learning.segments import segment_channels
 from clipyard.learning.topics import video_topics
 from clipyard.model import STORED_TABLES
+from clipyard.storage.table import Table
 from tests.builders import land_file, listed, write_tables
 from tests.compare import assert_rows, run_sql
 
@@ -27,7 +28,7 @@ def stored_rows(folder):
 
 
 def reported(spark, folder):
-    return spark.read.parquet(str(folder)).first()
+    return spark.read.parquet(*Table(spark, str(folder), "").paths()).first()
 
 
 @pytest.mark.parametrize("model", MODELS)
@@ -118,6 +119,25 @@ def test_recommendations_are_new_and_beat_popularity(spark, sample, tmp_path):
     assert reported(spark, tmp_path)[:3] == pytest.approx((len(outcomes), hit_rate, baseline))
 
 
+def test_the_order_of_training_visits_does_not_matter(spark, sample, tmp_path):
+    tables = stored_rows(sample)
+    tables["video_comments"] = [
+        (*row[:-1], datetime(2000, 1, 1) + (CUTOFF - row[-1]) if row[-1] < CUTOFF else row[-1])
+        for row in tables["video_comments"]
+        if row[-1]
+    ]
+    reversed_in_time = recommend_channels(spark, write_tables(tmp_path, **tables))
+    assert_rows(reversed_in_time, recommend_channels(spark, sample))
+
+
+def test_all_segments_occur_among_few_distinct_points(spark, tmp_path):
+    videos = [{"video_id": f"v{n}", "view_count": 10 ** (n % 3), "duration_s": 1} for n in range(60)]
+    folder = write_tables(tmp_path, **listed({video["video_id"]: [video] for video in videos}))
+    found = segment_channels(spark, folder).collect()
+    assert sorted(Counter(row.segment for row in found).values()) == [1, 1, 19, 19, 20]
+    assert max(row.distance for row in found) < 1e-9
+
+
 def test_topics_follow_channels_without_seeing_them(spark, sample, tmp_path):
     def same_topic_share(topics):
         return sum(n * (n - 1) for n in Counter(topics).values()) / len(topics) / (len(topics) - 1)
