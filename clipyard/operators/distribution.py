@@ -13,6 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.operators.joins import skew_join
+from clipyard.operators.lineage import materialize
 from clipyard.operators.ordered import running_totals
 
 # From this size on, a double no longer holds every whole number.
@@ -48,25 +50,36 @@ def approx_quantiles(
 
     Each estimate is a value of its group, whose rank is off by at most 1 in ``accuracy``.
     """
-    group = [*keys, "metric"]
+    group, places = [*keys, "metric"], range(len(quantiles))
 
     def values(of: DataFrame) -> DataFrame:
         return of.unpivot(list(keys), list(columns), "metric", "value").dropna()
 
-    found = F.percentile_approx("value", list(quantiles.values()), accuracy)
-    named = [found[i].alias(name) for i, name in enumerate(quantiles)]
-    estimates = values(rows).groupBy(*group).agg(F.count("*").alias("count"), *named)
-
-    # Spark's summaries hold doubles, so huge estimates are mapped back to values that occur. File
-    # statistics spare this second scan all the data that has none.
-    huge = reduce(or_, [~F.col(c).between(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE) for c in columns])
-    originals = (
-        values(rows.where(huge))
-        .groupBy(*group, F.col("value").cast("double").alias("rounded"))
-        .agg(F.min("value").alias("original"))
+    # Spark's summaries hold doubles, so values beyond their range are ranked exactly instead. File
+    # statistics spare that second scan all the data that has none.
+    value, count = F.col("value"), F.col("count")
+    ordinary = F.when(~_is_huge(value), value)
+    summaries = values(rows).groupBy(*group).agg(
+        F.count("*").alias("count"),
+        F.percentile_approx(value, list(quantiles.values()), accuracy).alias("estimates"),
+        F.min(ordinary).alias("lowest"),
+        F.max(ordinary).alias("highest"),
     )
-    for name in quantiles:
-        rounded = estimates.withColumn("rounded", F.col(name).cast("double"))
-        joined = rounded.join(originals, [*group, "rounded"], "left")
-        estimates = joined.withColumn(name, F.coalesce("original", name)).drop("original")
-    return estimates.drop("rounded")
+    estimates = [F.least(F.greatest(F.get("estimates", i), "lowest"), "highest") for i in places]
+    has_huge = reduce(or_, [_is_huge(F.col(column)) for column in columns])
+    huge = values(rows.where(has_huge)).where(_is_huge(value))
+    if not huge.isEmpty():
+        summaries = materialize(summaries, "summaries")
+        ordinary_ahead = F.when(value > 0, count - F.col("total_copies")).otherwise(0)
+        last_rank = F.col("running_copies") + ordinary_ahead
+        ranks = last_rank - F.col("copies") + 1, last_rank
+        wanted = [F.greatest(F.ceil(count * q), F.lit(1)) for q in quantiles.values()]
+        exact = F.array(*[F.max(F.when(rank.between(*ranks), value)) for rank in wanted])
+        ranked = skew_join(ranked_values(huge, group, "value"), summaries, group)
+        summaries = summaries.join(ranked.groupBy(*group).agg(exact.alias("exact")), group, "left")
+        estimates = [F.coalesce(F.get("exact", i), estimates[i]) for i in places]
+    return summaries.select(*group, count, *estimates).toDF(*group, "count", *quantiles)
+
+
+def _is_huge(value: Column) -> Column:
+    return ~value.between(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE)

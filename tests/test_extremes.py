@@ -1,4 +1,4 @@
-"""No report fails on the largest and smallest counters and times that the columns can hold."""
+"""Reports on the largest and smallest counters and times that the columns can hold."""
 
 import itertools
 from datetime import datetime
@@ -6,7 +6,10 @@ from datetime import datetime
 import pytest
 
 from clipyard.catalog import jobs
+from clipyard.definitions import definition
+from clipyard.plans.performance import approx_video_quantiles
 from tests.builders import channel_item, listed, response, video_item, write_tables
+from tests.compare import assert_matches_sql
 
 COUNTERS = [2**63 - 1, 2**63 - 2, -(2**63), 0, 1]
 TIMES = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59), datetime.max]
@@ -31,6 +34,16 @@ ARITHMETIC = [
     "upload_calendar",
     "view_concentration",
 ]
+# DuckDB fails or rounds where the other jobs' sums and differences leave 64 bits.
+STATED_IN_SQL = {
+    "check_target_limits",
+    "comment_coverage",
+    "comment_delay",
+    "commenter_retention",
+    "average_duration",
+    "stream_comment_bursts",
+    "upload_cadence",
+}
 
 
 @pytest.fixture(scope="module")
@@ -56,5 +69,24 @@ def extreme(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ARITHMETIC)
-def test_job_gives_rows(spark, extreme, name):
-    assert jobs()[name](spark, extreme).collect()
+def test_job_copes(spark, extreme, name):
+    result = jobs()[name](spark, extreme)
+    assert result.collect()
+    if name in STATED_IN_SQL:
+        assert_matches_sql(result, extreme, definition(name))
+
+
+def test_quantiles_of_counters_that_share_a_double(spark, tmp_path):
+    columns = {
+        "view_count": [2**60 + n for n in range(100)],
+        "like_count": [*range(-(2**63), 60 - 2**63), *range(30), *range(2**63 - 10, 2**63)],
+        "comment_count": list(range(100)),
+    }
+    videos = [
+        {"video_id": f"v{n}", "published_at": TIMES[2]} | {c: columns[c][n] for c in columns}
+        for n in range(100)
+    ]
+    found = approx_video_quantiles(spark, write_tables(tmp_path, videos=videos)).collect()
+    assert {row.metric: row[3:] for row in found} == {
+        name: (values[49], values[89], values[98]) for name, values in columns.items()
+    }
