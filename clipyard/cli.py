@@ -29,6 +29,7 @@ _OPTION_HELP = {
     "strict": "fail before writing if a key is stored already",
     "interval": "keep polling at this interval, such as '1 minute'",
     "files_per_batch": "the most files in one micro-batch",
+    "resume": "add only what the database lacks, instead of requiring an empty one",
     "numbers": "the questions to answer; without it, all ten",
 }
 

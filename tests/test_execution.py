@@ -10,8 +10,12 @@ from clipyard.operators.joins import drop_matching, keep_matching, skew_join
 from clipyard.plans import questions
 from clipyard.plans.extract import src_channels, src_videos
 from clipyard.plans.performance import top_videos_per_channel
+from clipyard.plans.views import channel_videos
+from clipyard.sources.records import FETCH_ORDER_TYPES
 from clipyard.sources.responses import current_responses
-from clipyard.storage.warehouse import read_table
+from clipyard.storage.warehouse import Warehouse, read_table
+from clipyard.streaming.live_tables import LiveWarehouse
+from tests.builders import listed, write_tables
 
 
 @pytest.fixture
@@ -76,3 +80,22 @@ def test_top_lists_need_no_full_sort(spark, sample, plan):
 def test_no_python_and_no_cross_join(spark, sample, plan):
     for job in (src_videos, *questions.QUESTIONS.values()):
         assert not re.search("EvalPython|Cartesian|NestedLoop", plan(job(spark, sample)))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_hot_video_is_split_on_live_tables_too(spark, settings, plan, tmp_path):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    tables = listed({f"c{n}": [{"video_id": f"v{min(n, 100)}"}] for n in range(20_000)})
+    given, live = Warehouse(spark, write_tables(tmp_path, **tables)), LiveWarehouse(spark, tmp_path)
+    order = {name: F.lit(None).cast(kind) for name, kind in FETCH_ORDER_TYPES.items()}
+    for spec in questions.QUESTION_TABLES:
+        for batch_id in range(2):
+            live.running(spec).add(given.read(spec).withColumns(order), batch_id)
+    joined = channel_videos(spark, live)
+    joined.collect()
+    assert re.search(r"Join\(skew=true\) \[video_id", plan(joined))
