@@ -36,6 +36,7 @@ RESPONSES = TableSpec(
         "body": "string",
     },
 )
+COMMENT_POLLS = TableSpec("comment_polls", RESPONSES.key, RESPONSES.types)
 CHANNEL_REQUESTS = TableSpec(
     "channel_requests",
     key=("ticket_id",),

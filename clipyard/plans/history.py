@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clipyard.functions.numbers import ratio
-from clipyard.model import CHANNELS, PLAYLIST_ITEMS, RESPONSES
-from clipyard.operators.joins import skew_join
-from clipyard.operators.ordered import collapse_runs
+from clipyard.model import CHANNELS, COMMENT_POLLS, PLAYLIST_ITEMS, RESPONSES
+from clipyard.operators.joins import keep_matching, skew_join, union_all
+from clipyard.operators.lineage import materialize
+from clipyard.operators.ordered import collapse_runs, look_back, running_totals
 from clipyard.operators.ranking import last_per_group, top_per_group
+from clipyard.sources.endpoints import COMMENT_THREADS
 from clipyard.sources.harvest import LISTINGS, Harvest, video_observations
-from clipyard.sources.records import FETCH_ORDER
+from clipyard.sources.records import FETCH_ORDER, read_records
 from clipyard.storage.paths import scratch_path
 from clipyard.storage.table import PartitionedTable, publish
 from clipyard.storage.warehouse import Source, open_warehouse, read_table
@@ -34,6 +36,42 @@ def video_title_history(
     return publish(history, output, "title-history")
 
 
+def comment_edits(spark: SparkSession, source: Source) -> DataFrame:
+    """Every version of each comment whose text changed between polls, and when it was seen.
+
+    The polls are the harvest's and, if there is such a table, those in ``comment_polls``. A return
+    to an earlier text is a new version; a poll that lacks the comment interrupts nothing.
+    """
+    warehouse = open_warehouse(spark, source)
+    landings = [RESPONSES, *[COMMENT_POLLS] * warehouse.table(COMMENT_POLLS).exists()]
+    items = union_all(
+        read_records(warehouse.read(table), [COMMENT_THREADS]).withColumn("landing", F.lit(number))
+        for number, table in enumerate(landings)
+    )
+    key, order, text = ["comment_id"], ["fetched_at", "response_id", "landing"], "comment_text"
+    last_items = last_per_group(items.where("valid"), [*key, *order], ["item_no"])
+    sightings = materialize(last_items.select(*key, *order, "video_id", text), "sightings")
+    # Few comments are ever edited, and only those need to be put in order.
+    edited = sightings.groupBy(*key).agg((F.min(text) != F.max(text)).alias("is_edited"))
+
+    def mark_changes(window: WindowSpec) -> dict[str, Column]:
+        return {"changes": (~F.col(text).eqNullSafe(F.lag(text).over(window))).cast("int")}
+
+    relevant = keep_matching(sightings, edited.where("is_edited"), key)
+    marked = look_back(relevant, key, order, 1, mark_changes)
+    return (
+        running_totals(marked, key, order, ["changes"])
+        .groupBy(*key, F.col("running_changes").cast("int").alias("version_no"))
+        .agg(
+            F.max_by("video_id", "changes").alias("video_id"),
+            F.max(text).alias(text),
+            F.min("fetched_at").alias("first_seen_at"),
+            F.max("fetched_at").alias("last_seen_at"),
+            F.count("*").alias("sightings"),
+        )
+    )
+
+
 def daily_view_growth(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Each video's counters at the end of each day it was fetched, with the gain since the last.
 

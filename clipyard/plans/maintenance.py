@@ -7,6 +7,8 @@ change, so a stopped job is simply run again.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,22 +146,35 @@ def purge_closed_channels(
     """
     warehouse = open_target(spark, source, store)
     before = {table: warehouse.read(table) for table in STORED_TABLES}
+    doomed = doomed_by_closures(Harvest.open(spark, source), before)
+
+    # Children go first: after a stop, the parents that remain lead to the same rows again.
+    for table in reversed(STORED_TABLES):
+        if not keep_matching(before[table], *doomed[table]).isEmpty():
+            kept = drop_matching(before[table], *doomed[table])
+            warehouse.table(table).replace(kept.select(*table.columns))
+    return union_all(_shrinkage(t, before[t], warehouse.read(t)) for t in STORED_TABLES)
+
+
+def doomed_by_closures(
+    harvest: Harvest, tables: Mapping[TableSpec, DataFrame]
+) -> dict[TableSpec, tuple[DataFrame, str]]:
+    """For each table, the ids whose rows go with the closed channels, and those ids' column."""
     unknown = (
-        Harvest.open(spark, source)
-        .records(CHANNEL_PROFILES)
+        harvest.records(CHANNEL_PROFILES)
         .where("page_token IS NULL AND failure IS NULL AND item_no IS NULL")
         .select(F.col("request_id").alias("channel_id"))
     )
-    closed = materialize(unknown.join(before[CHANNELS], "channel_id", "left_semi"), "closed")
-    playlists = keep_matching(before[PLAYLISTS], closed, "channel_id")
+    closed = materialize(unknown.join(tables[CHANNELS], "channel_id", "left_semi"), "closed")
+    playlists = keep_matching(tables[PLAYLISTS], closed, "channel_id")
     unlisted = materialize(
-        skew_join(before[PLAYLIST_ITEMS].drop("channel_id"), playlists, "playlist_id", "left")
+        skew_join(tables[PLAYLIST_ITEMS].drop("channel_id"), playlists, "playlist_id", "left")
         .groupBy("video_id")
         .agg(F.bool_and(F.col("channel_id").isNotNull()).alias("all_removed"))
         .where("all_removed"),
         "unlisted",
     )
-    doomed = {
+    return {
         CHANNELS: (closed, "channel_id"),
         PLAYLISTS: (closed, "channel_id"),
         PLAYLIST_ITEMS: (playlists, "playlist_id"),
@@ -167,13 +182,6 @@ def purge_closed_channels(
         COMMENTS: (unlisted, "video_id"),
     }
 
-    # Children go first: after a stop, the parents that remain lead to the same rows again.
-    if not closed.isEmpty():
-        for table in reversed(STORED_TABLES):
-            kept = drop_matching(before[table], *doomed[table])
-            warehouse.table(table).replace(kept.select(*table.columns))
-    return union_all(_shrinkage(t, before[t], warehouse.read(t)) for t in STORED_TABLES)
-
 
 def _shrinkage(table: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
     rows = before.select(F.lit(False).alias("remains")).union(after.select(F.lit(True)))
