@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 # An odd number with well-mixed bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_SIGNATURE_WORDS = 5
 
 
 class Texts(NamedTuple):
@@ -135,3 +136,11 @@ class Words:
             keys = scramble(keys[:-1]) + hashes[step:]
         firsts = np.flatnonzero(self.owners[: len(keys)] == self.owners[width - 1 :])
         return firsts, keys[firsts]
+
+    def signatures(self) -> np.ndarray:
+        """Per text, a hash that near copies are likely to share: mostly its smallest shingle's."""
+        firsts, keys = self.shingles(_SIGNATURE_WORDS)
+        signatures = np.zeros(len(self.bounds) - 1, np.int64)
+        np.add.at(signatures, self.owners, self.hashes())
+        np.minimum.at(signatures, self.owners[firsts], keys)
+        return signatures

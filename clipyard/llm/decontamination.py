@@ -85,9 +85,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", plain_words(whole_text()).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    texts = F.transform(starts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
-    windows = items.select("item_id", F.explode(texts).alias("window"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window_words, F.lit(0)))
+
+    def window_at(start: Column) -> Column:
+        return F.concat_ws(" ", *[F.get("words", start + step) for step in range(window_words)])
+
+    windows = items.select("item_id", F.explode(F.transform(starts, window_at)).alias("window"))
     return windows.where("window <> ''").distinct()
 
 

@@ -161,8 +161,9 @@ def _agreed_places(templates: Sequence[_Template], idf: Mapping[str, float]) ->
 
 def _stands_near(phrase: Column, start: Column) -> Column:
     def stands_at(place: Column) -> Column:
-        there = F.slice("words", F.greatest(place, F.lit(0)) + 1, F.size(phrase["words"]))
-        return (place >= 0) & (there == phrase["words"])
+        # A slice would copy all the document's words each time.
+        there = F.transform(phrase["words"], lambda _, offset: F.get("words", place + offset))
+        return there == phrase["words"]
 
     usual = start + phrase["offset"]
     return F.exists(F.sequence(usual - phrase["slack"], usual + phrase["slack"]), stands_at)

@@ -20,7 +20,7 @@ from clipyard.llm.kneser_ney import LanguageModel
 from clipyard.llm.license_notices import BASE_NOTICES
 from clipyard.llm.licenses import scan_licenses
 from clipyard.llm.quality import classify_quality, train_on_trusted
-from clipyard.llm.sharding import assign_shards, even_tree, shard_of
+from clipyard.llm.sharding import assign_shards, even_tree, shard_of, with_one_more
 from clipyard.llm.simhash import near_duplicate_groups
 from clipyard.llm.token_counts import count_tokens
 from clipyard.llm.toxicity import ToxicityModel, score_toxicity
@@ -29,8 +29,6 @@ from clipyard.llm.warc import index_pages, read_archives
 from clipyard.llm.warc_writer import write_archives
 from clipyard.storage.paths import scratch_path
 
-_SHARDS = 8
-
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -73,11 +71,8 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in eight shards, chosen by its id, and its shard if a ninth is added.
-
-    The eight fill two regions. The ninth opens a third, and so takes rows only into itself.
-    """
+def shard_manifest(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Each document's shard and slot, chosen by its id, and its shard once one more is added."""
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     sized = read(spark, folder, "documents").select(
         "doc_id",
@@ -85,8 +80,9 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(data).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(sized, even_tree(_SHARDS), order=["doc_id", "text_crc32", "size"])
-    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), even_tree(_SHARDS + 1)))
+    tree = even_tree(shards)
+    placed = assign_shards(sized, tree, order=["doc_id", "text_crc32", "size"])
+    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), with_one_more(tree)))
 
 
 def token_counts(

@@ -43,6 +43,12 @@ def even_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2)
     ]
 
 
+def with_one_more(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
+    """Add the next shard in a region of its own, so that it takes rows only into itself."""
+    number = 1 + max(shard.number for shard in tree)
+    return [*tree, Shard(f"region-of-shard-{number}", "rack-0", number, weight)]
+
+
 def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """The number of the shard for ``key``, which counts as text; null is a key like any other.
 

@@ -39,16 +39,18 @@ _SPANS = "spans array<struct<start: int, end: int, sure: boolean>>"
 
 
 def train_on_documents(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 5000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 5000, max_features: int = 100_000
 ) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
     Of each class, a repeatable sample of at most ``max_examples`` labelled ids is used, and near
-    copies in it count once. An id with both labels is toxic; null ids and labels are ignored. If no
-    word sets the classes apart, for example without labels, the model finds nothing toxic.
+    copies in it count once. ``max_features`` bounds the suspect features and the model's size.
+
+    An id with both labels is toxic; null ids and labels are ignored. If no word sets the classes
+    apart, for example without labels, the model finds nothing toxic.
     """
     examples = _sample(docs, labels, max_examples)
-    model = train_on_spans(materialize(_mark_spans(examples), "spans"))
+    model = train_on_spans(materialize(_mark_spans(examples, max_features), "spans"), max_features)
     if not len(model.features):
         return model
     scored = score_toxicity(examples, model).select("evidence", "toxic").toArrow()
@@ -106,13 +108,13 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = top_per_group(texts, ["doc_id"], ["text"], 1)
-    sign = partial(_smallest_shingles, word_characters())
+    sign = partial(_signatures, word_characters())
     signed = with_computed(texts, whole_text(), sign, "signature bigint")
     unlike = top_per_group(signed, ["toxic", "signature"], ["doc_id"], 1)
     return materialize(unlike.select("text", "toxic"), "examples")
 
 
-def _mark_spans(examples: DataFrame, max_suspects: int = 100_000) -> DataFrame:
+def _mark_spans(examples: DataFrame, max_suspects: int) -> DataFrame:
     """Add the ``spans`` that explain each toxic example, by the features of the highest lift."""
     fold = word_characters()
     toxic, clean = examples.where("toxic = 1"), examples.where("toxic = 0")
@@ -143,14 +145,8 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _smallest_shingles(fold: CharacterTable, texts: pa.Array) -> list[np.ndarray]:
-    """A hash that near copies are likely to share. A very short text has the sum of its words'."""
-    words = Words.folded(texts, fold)
-    firsts, keys = words.shingles(5)
-    signatures = np.zeros(len(texts), np.int64)
-    np.add.at(signatures, words.owners, words.hashes())
-    np.minimum.at(signatures, words.owners[firsts], keys)
-    return [signatures]
+def _signatures(fold: CharacterTable, texts: pa.Array) -> list[np.ndarray]:
+    return [Words.folded(texts, fold).signatures()]
 
 
 def _count_features(fold: CharacterTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clipyard.llm.tasks import portable
 from clipyard.llm.warc import ARCHIVE_SUFFIX, DICTIONARY_MAGIC, PAGE_ID_HEADER, SKIPPABLE_MAGIC
 from clipyard.operators.joins import skew_join
+from clipyard.storage.paths import find_paths, hadoop_path
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -149,11 +150,8 @@ def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | N
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that were just committed the suffix by which tools know them."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    file_system = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in file_system.listStatus(path(folder)):
-        written = status.getPath()
-        if (name := written.getName()).endswith(".txt"):
-            archive = path(written.getParent(), name.removesuffix(".txt") + ARCHIVE_SUFFIX)
-            if not file_system.rename(written, archive):
-                raise OSError(f"Could not rename {name} in {folder}.")
+    for written in find_paths(spark, f"{folder}/part-*.txt"):
+        file_system, source = hadoop_path(spark, written)
+        _, archive = hadoop_path(spark, written.removesuffix(".txt") + ARCHIVE_SUFFIX)
+        if not file_system.rename(source, archive):
+            raise OSError(f"Could not rename {written}.")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipyard.llm import queries
-from clipyard.llm.sharding import Shard, assign_shards, even_tree, shard_of
+from clipyard.llm.sharding import assign_shards, even_tree, shard_of, with_one_more
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows
 
@@ -43,7 +43,7 @@ def test_shares_follow_the_weights_in_any_order_of_the_tree(spark):
         (reweighted({0: 1.5, 1: 0.5}), lambda old, new: (old, new) == (1, 0)),
         (reweighted({0: 1.5, 3: 0.5}), lambda old, new: old < 4 and new < 4),
         (reweighted({5: 3.0}), lambda old, new: 4 <= new < 8),
-        ([*EVEN, Shard("new", "new", 12)], lambda old, new: new == 12),
+        (with_one_more(EVEN), lambda old, new: new == 12),
     ],
 )
 def test_movement_is_confined_to_changed_subtrees(spark, after, may_move):
