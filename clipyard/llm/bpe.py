@@ -169,6 +169,7 @@ class _Decoder:
 
     def __call__(self, lists: pa.Array) -> list[pa.Array]:
         ids, unknown = lists.flatten().fill_null(_NONE).to_numpy(), len(self._spellings) - 1
-        data, bounds = as_bytes(self._spellings.take(np.where(ids < 0, unknown, ids.clip(0, unknown))))
+        known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        data, bounds = as_bytes(self._spellings.take(known))
         texts = as_binary(data, bounds[bounds_of(lists.value_lengths().to_numpy())])
         return [pa.array([text.decode(errors="replace") for text in texts.to_pylist()])]

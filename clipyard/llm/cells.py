@@ -114,8 +114,8 @@ def _enter_cells(rows: pa.Table, fitted: pa.Table, threshold: float, probes: int
     apart = _chord(centroids @ centroids.T)[nearest[:, :1], nearest]
     entered = cosines[:, :1] - cosines <= apart * _chord(threshold) / 2
     names = pa.array([f"{fitted['cell'][0]}/{number}" for number in range(len(centroids))])
-    nodes = rows["node"].take(np.nonzero(entered)[0])
-    return pa.table({"node": nodes, "cell": names.take(nearest[entered]), "cosine": cosines[entered]})
+    nodes, cells = rows["node"].take(np.nonzero(entered)[0]), names.take(nearest[entered])
+    return pa.table({"node": nodes, "cell": cells, "cosine": cosines[entered]})
 
 
 def _chord(cosine: np.ndarray | float) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # After lower-casing: a run of ASCII letters, ASCII digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -20,7 +20,7 @@ def whole_text(name: str = "text") -> Column:
 def plain_words(text: Column) -> Column:
     """The words of ``text``, with only A to Z lower-cased, so that no locale matters."""
     lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def constant(value: list | dict, data_type: str) -> Column:

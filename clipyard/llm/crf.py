@@ -19,7 +19,7 @@ _TRAINING_STEPS = 150
 
 
 class Field(NamedTuple):
-    """A token's score is ``bias`` plus the ``weights`` of its features. Feature 0 weighs nothing."""
+    """A token scores ``bias`` plus the ``weights`` of its features. Feature 0 weighs nothing."""
 
     weights: np.ndarray
     bias: float
@@ -33,7 +33,7 @@ class Field(NamedTuple):
 def marginals(
     scores: np.ndarray, follows: np.ndarray, coupling: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """By forward-backward, the chances that each token is inside, and that the one before is too."""
+    """By forward-backward, the chances that a token is inside, and that the one before is too."""
     odds = np.exp(scores.clip(-_CERTAIN, _CERTAIN))
     bonds = np.where(follows, np.exp(coupling), 1.0)
     ones = np.ones(len(odds))
@@ -84,7 +84,8 @@ def _recur(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     a1, b1, c1 = (each[1::2] for each in (a, b, c))
     scale = 1 / (c1 * b0 + 1)
     solved = np.empty(len(a))
-    solved[1::2] = _recur((a1 * a0 + b1 * c0) * scale, (a1 * b0 + b1) * scale, (c1 * a0 + c0) * scale)
+    combined = a1 * a0 + b1 * c0, a1 * b0 + b1, c1 * a0 + c0
+    solved[1::2] = _recur(*(each * scale for each in combined))
     before = np.append(0.0, solved[1:-1:2])
     solved[0::2] = (a[0::2] * before + b[0::2]) / (c[0::2] * before + 1)
     return solved

@@ -78,7 +78,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` hits nothing."""
+    """The rows of ``docs``, with all their columns, where ``find_contamination`` hits nothing."""
     found = find_contamination(identified(docs), benchmark, window_words)
     return without(docs, identity(), found.where("n_hit > 0"))
 
@@ -113,7 +113,8 @@ def _prefixes(docs: DataFrame, shingles: DataFrame, widths: Sequence[int]) -> Da
     seen = map_slices(docs, whole_text(), count, "key bigint, uses bigint")
     uses = seen.groupBy("key").agg(F.sum("uses").alias("uses"))
     rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("uses"), "offset")
-    ranked = skew_join(shingles, uses, "key", "left").withColumn("rank", F.row_number().over(rarity))
+    counted = skew_join(shingles, uses, "key", "left")
+    ranked = counted.withColumn("rank", F.row_number().over(rarity))
     return ranked.where("rank <= spare + 1 AND uses > 0").drop("rank", "uses")
 
 

@@ -69,7 +69,7 @@ def _is_usable() -> Column:
 
 
 def _tiles(members: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
-    """Each vector in every pair of blocks (``low``, ``high``) of its cells that includes its own."""
+    """Each vector in every pair of blocks (``low``, ``high``) of its cells that has its own."""
     before = Window.partitionBy("node").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     own_block, all_blocks = blocks_of(block_size)
     return (

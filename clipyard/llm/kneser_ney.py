@@ -79,7 +79,7 @@ def with_perplexity(
     """One row per document: ``doc_id``, ``lang`` and the ``perplexity`` per byte of its text.
 
     The end of the text counts as one more byte, so null and empty texts have a perplexity too. Up
-    to ``common_keys`` n-grams are joined by broadcast and the others by shuffle, to the same result.
+    to ``common_keys`` n-grams are joined by broadcast and the rest by shuffle, to the same result.
     """
     sized = docs.select("doc_id", "lang", "text", (F.octet_length(whole_text()) + 1).alias("size"))
     split = partial(_occurrences, order=model.order)

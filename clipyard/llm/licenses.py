@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.columns import constant, plain_words, whole_text
+from clipyard.llm.columns import WORD, constant, plain_words, whole_text
 from clipyard.llm.license_notices import NOTICES, Notice
 from clipyard.operators.lineage import with_costly_columns
 
@@ -81,7 +81,7 @@ def scan_licenses(
 def _parse(notice: Notice) -> _Template:
     words, phrases = [], {}
     for number, part in enumerate(re.split(r"\[(.*?)\]", notice.wording)):
-        found = [word.decode() for word in re.findall(rb"[a-z0-9\x80-\xff]+", part.encode().lower())]
+        found = re.findall(WORD, part.encode().lower().decode())
         if number % 2 and found:
             phrases[len(words)] = found
         words += found

@@ -100,7 +100,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity and offending spans, and whether its label was kept from training."""
+    """Each document's toxicity and offending spans, and whether its label is held out."""
     return score_toxicity(read(spark, folder, "documents"), toxicity_model(spark, folder)).select(
         "doc_id",
         _is_held_out().alias("held_out"),

@@ -96,7 +96,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col("score") < threshold).select("whole.*")
 
 
-def _tag(model: ToxicityModel, fold: CharacterTable, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def _tag(
+    model: ToxicityModel, fold: CharacterTable, texts: pa.Array
+) -> tuple[np.ndarray, pa.Array]:
     found = WordFeatures(texts, fold)
     follows = found.words.follows()
     scores = model.field.scores(found.numbers(model.features))[found.codes]

@@ -24,7 +24,9 @@ from clipyard.operators.joins import skew_join
 from clipyard.storage.paths import find_paths, hadoop_path
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
 

@@ -15,7 +15,7 @@ def matches_of(spark, texts, *notices):
 
 
 def test_every_notice_finds_its_own_wording(spark):
-    found = matches_of(spark, [f"{prose(1, 5)} {notice.wording} {prose(2, 5)}" for notice in NOTICES])
+    found = matches_of(spark, [f"{prose(1, 5)} {each.wording} {prose(2, 5)}" for each in NOTICES])
     for number, (notice, matches) in enumerate(zip(NOTICES, found)):
         assert (number, 1.0) in [(match.notice, match.score) for match in matches]
         assert {match.label for match in matches} == {notice.label}
