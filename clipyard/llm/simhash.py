@@ -33,6 +33,7 @@ from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
 
 _HASH_SEED = 42
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _COVERING_RADIUS = 1
 _SHINGLES_AT_ONCE = 1 << 16
 _RESIDENTS_PER_BLOCK = 128
@@ -106,7 +107,9 @@ def spanning_links(nodes: DataFrame, max_distance: int, segments: int = 2) -> Da
         .groupBy("anchor", block)
         .agg(F.collect_list("node").alias("residents"))
     )
-    visitors = union_all(code.visits(nodes) for code in codes)
+    # Fingerprints are so small that a few files hold them all, but their copies are many.
+    spread = nodes.repartition(int(nodes.sparkSession.conf.get(_PARTITIONS_SETTING)), "node")
+    visitors = union_all(code.visits(spread) for code in codes)
     meetings = skew_join(visitors, residents, "anchor").select("node", "residents")
     compare = portable(partial(_compare, max_distance=max_distance))
     return meetings.mapInArrow(compare, "src bigint, dst bigint")
