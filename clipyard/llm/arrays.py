@@ -95,7 +95,7 @@ class CharacterTable:
 
 
 class Words:
-    """The runs of non-zero symbols in each text: ``starts``, ``ends``, ``bounds``, ``owners``."""
+    """Each text's runs of non-zero symbols, with ``starts``, ``ends``, ``owners``, ``hashes``."""
 
     def __init__(self, texts: Texts):
         self.texts = texts
@@ -110,6 +110,7 @@ class Words:
         self._powers = np.cumprod(np.full(len(inside), _MULTIPLIER, np.uint64))
         self._sums = np.zeros(len(inside) + 1, np.uint64)
         np.cumsum(texts.symbols.astype(np.uint64) * self._powers, out=self._sums[1:])
+        self.hashes = self.hash_between(self.starts, self.ends)
 
     @classmethod
     def folded(cls, texts: pa.Array, fold: CharacterTable) -> Words:
@@ -121,9 +122,6 @@ class Words:
         """Whether each word has another before it in its text."""
         return np.diff(self.owners, prepend=-1) == 0
 
-    def hashes(self) -> np.ndarray:
-        return self.hash_between(self.starts, self.ends)
-
     def hash_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Polynomial hashes of non-empty stretches of symbols, the same wherever they stand."""
         aligned = (self._sums[ends] - self._sums[starts]) * self._powers[::-1][starts]
@@ -131,7 +129,7 @@ class Words:
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every ``width`` consecutive words of a text."""
-        keys = hashes = self.hashes()
+        keys = hashes = self.hashes
         for step in range(1, width):
             keys = scramble(keys[:-1]) + hashes[step:]
         firsts = np.flatnonzero(self.owners[: len(keys)] == self.owners[width - 1 :])
@@ -141,6 +139,6 @@ class Words:
         """Per text, a hash that near copies are likely to share: mostly its smallest shingle's."""
         firsts, keys = self.shingles(_SIGNATURE_WORDS)
         signatures = np.zeros(len(self.bounds) - 1, np.int64)
-        np.add.at(signatures, self.owners, self.hashes())
+        np.add.at(signatures, self.owners, self.hashes)
         np.minimum.at(signatures, self.owners[firsts], keys)
         return signatures

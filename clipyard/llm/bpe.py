@@ -138,9 +138,9 @@ class _Encoder:
         self._added = added_tokens(spec)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        (pre_tokens,), codes, bounds = self._split(texts)
-        pieces = self._pieces(pre_tokens).take(codes)
-        return [pa.ListArray.from_arrays(pieces.offsets.take(bounds), pieces.values)]
+        found = self._split(texts)
+        pieces = self._pieces(*found.keys).take(found.codes)
+        return [pa.ListArray.from_arrays(pieces.offsets.take(found.bounds), pieces.values)]
 
     def _pieces(self, pre_tokens: pa.Array) -> pa.Array:
         data, bounds = as_bytes(pre_tokens)

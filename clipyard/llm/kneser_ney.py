@@ -76,16 +76,19 @@ def train(trusted: DataFrame, order: int = 5) -> LanguageModel:
 def with_perplexity(
     docs: DataFrame, model: LanguageModel, common_keys: int = COMMON_KEYS
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang`` and the ``perplexity`` per byte of its text.
+    """One row per document: ``doc_id``, ``lang``, the ``perplexity`` per byte of its text, and a
+    ``signature`` that near copies of the text are likely to share.
 
     The end of the text counts as one more byte, so null and empty texts have a perplexity too. Up
     to ``common_keys`` n-grams are joined by broadcast and the rest by shuffle, to the same result.
     """
     sized = docs.select("doc_id", "lang", "text", (F.octet_length(whole_text()) + 1).alias("size"))
     split = partial(_occurrences, order=model.order)
-    scored = sum_weights(sized, split, model.table, common_keys, filter_absent=True)
+    scored = sum_weights(
+        sized, split, model.table, common_keys, filter_absent=True, extras=["signature bigint"]
+    )
     perplexity = F.exp(-F.col("total") / _UNITS_PER_NAT / F.col("size"))
-    return scored.select("doc_id", "lang", perplexity.alias("perplexity"))
+    return scored.select("doc_id", "lang", perplexity.alias("perplexity"), "signature")
 
 
 def _suffix(length: Column) -> Column:
@@ -163,21 +166,21 @@ def _unigram_probabilities(unigrams: DataFrame) -> DataFrame:
     return joined.select("key", F.lit(2**62).alias("uses"), probability.alias("probability"))
 
 
-def _symbols(texts: pa.Array) -> Texts:
+def _symbols(texts: pa.Array) -> tuple[Texts, Words]:
     data, bounds = as_bytes(texts)
     words = Words(Texts(data * (data > ord(" ")), bounds))
-    hashes = words.hashes()
+    hashes = words.hashes
     repeats = places_in_runs(words.follows() & (hashes == np.roll(hashes, 1)))
     repeated = np.flatnonzero(repeats)
     shift = 256 * np.minimum(repeats[repeated], _MOST_REPEATS)
     steps = np.zeros(len(data) + 1, np.int16)
     steps[words.starts[repeated]], steps[words.ends[repeated]] = shift, -shift
-    return Texts(np.cumsum(steps[:-1], dtype=np.int16) + data + 1, bounds)
+    return Texts(np.cumsum(steps[:-1], dtype=np.int16) + data + 1, bounds), words
 
 
-def _grams(texts: pa.Array, order: int) -> Texts:
+def _grams(texts: Texts, order: int) -> Texts:
     """Per text: one n-gram of begin symbols only, then those that end at each byte and its end."""
-    symbols, bounds = _symbols(texts)
+    symbols, bounds = texts
     gap = [_END] + [_BEGIN] * order
     padded = np.insert(symbols, bounds.repeat(len(gap)), np.tile(gap, len(bounds)))[1:-order]
     grams = np.zeros(len(padded) - order + 1, np.int64)
@@ -189,12 +192,15 @@ def _grams(texts: pa.Array, order: int) -> Texts:
 
 
 def _count_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    grams, bounds = _grams(texts, order)
+    symbols, _ = _symbols(texts)
+    grams, bounds = _grams(symbols, order)
     return np.unique(np.delete(grams, bounds[:-1]), return_counts=True)
 
 
 def _occurrences(texts: pa.Array, order: int) -> Occurrences:
-    grams, bounds = _grams(texts, order)
+    symbols, words = _symbols(texts)
+    grams, bounds = _grams(symbols, order)
     longest, codes = distinct(grams)
     masks = [2 ** (n * _SYMBOL_BITS) - 1 for n in range(1, order + 1)]
-    return Occurrences([pa.array(longest.to_numpy() & mask) for mask in masks], codes, bounds)
+    keys = [pa.array(longest.to_numpy() & mask) for mask in masks]
+    return Occurrences(keys, codes, bounds, [words.signatures()])

@@ -37,11 +37,13 @@ class Occurrences(NamedTuple):
 
     ``codes`` numbers each occurrence by its distinct item, and ``bounds`` divides them into texts.
     Each array of ``keys`` has a key per distinct item, which weighs as much as its keys together.
+    Each of ``extras`` has a value per text that was found on the way.
     """
 
     keys: Sequence[pa.Array]
     codes: np.ndarray
     bounds: np.ndarray
+    extras: Sequence[np.ndarray] = ()
 
 
 class KeyFilter:
@@ -68,20 +70,23 @@ def sum_weights(
     table: DataFrame,
     common_keys: int = COMMON_KEYS,
     filter_absent: bool = False,
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each row's ``text`` by ``total``: the summed weights of the keys that occur in it.
 
     ``table`` has one row per ``key`` with a whole-number ``weight``; absent keys weigh nothing.
     Its ``uses`` rank the keys, of which at most ``common_keys`` are broadcast, and none with null.
-    ``filter_absent`` keeps most absent keys out of the shuffle; it needs 64-bit keys.
+    ``filter_absent`` keeps most absent keys out of the shuffle; it needs 64-bit keys. ``extras``
+    declares a further column, by name and type, for each of the extras that ``split`` returns.
     """
     common, rare = _divide(table, common_keys)
     rare_filter = KeyFilter(rare) if filter_absent else None
+    open_keys = f"open array<struct<key: {dict(table.dtypes)['key']}, frequency: int>>"
     settled = with_computed(
         docs,
         whole_text(),
         lambda texts: _settle(split(texts), common, rare_filter),
-        f"total bigint, open array<struct<key: {dict(table.dtypes)['key']}, frequency: int>>",
+        ", ".join(["total bigint", open_keys, *extras]),
     )
     partial = numbered(settled.drop("text"), "frequencies")
     rest = (
@@ -107,7 +112,7 @@ def _divide(table: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
 
 def _settle(
     found: Occurrences, common: pa.Table, rare_filter: KeyFilter | None
-) -> tuple[np.ndarray, pa.Array]:
+) -> list[np.ndarray | pa.Array]:
     """Per text: the weight of its common keys, and the frequency of each other key."""
     n_texts, shape = len(found.bounds) - 1, (len(found.keys), len(found.keys[0]))
     keys = pa.concat_arrays(found.keys)
@@ -126,5 +131,6 @@ def _settle(
     unsettled = np.flatnonzero(is_open.any(axis=0)[items])
     places, layers = np.nonzero(is_open.T[items[unsettled]])
     left = unsettled[places]
-    open_keys = keys.take(layers * shape[1] + items[left])
-    return totals, as_lists(owners[left], n_texts, key=open_keys, frequency=frequencies[left])
+    key = keys.take(layers * shape[1] + items[left])
+    open_keys = as_lists(owners[left], n_texts, key=key, frequency=frequencies[left])
+    return [totals, open_keys, *found.extras]

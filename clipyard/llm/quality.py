@@ -28,7 +28,8 @@ def classify_quality(
     A language's threshold is ``tolerance`` times the ``quantile`` of the perplexities of all its
     documents, and those up to it are kept. The defaults reject only what is far less fluent than
     the language's typical text, so a clean corpus loses nothing. A tolerance of 1 keeps a fixed
-    share instead, such as the best third.
+    share instead, such as the best third. Near copies count together, with their mean, so that no
+    large group of them can set the threshold for the others.
 
     Documents that tie share their fate. A null language is a language of its own. Null texts are
     scored as empty, and long ones whole. Rows with null or repeated ids are each scored and
@@ -36,9 +37,11 @@ def classify_quality(
     """
     scored = materialize(with_perplexity(docs, model), "perplexities")
     scored = scored.withColumn("language", F.struct("lang"))
-    steps = F.percentile(F.ceil(F.log("perplexity") / _LOG_STEP), quantile)
-    threshold = (tolerance * F.exp(steps * _LOG_STEP)).alias("threshold")
-    joined = skew_join(scored, scored.groupBy("language").agg(threshold), "language")
+    steps = F.ceil(F.avg(F.ceil(F.log("perplexity") / _LOG_STEP)))
+    texts = scored.groupBy("language", "signature").agg(steps.alias("steps"))
+    threshold = tolerance * F.exp(F.percentile("steps", quantile) * _LOG_STEP)
+    thresholds = texts.groupBy("language").agg(threshold.alias("threshold"))
+    joined = skew_join(scored.drop("signature"), thresholds, "language")
     return joined.drop("language").withColumn("kept", F.expr("perplexity <= threshold"))
 
 

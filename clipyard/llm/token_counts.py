@@ -50,8 +50,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, common_keys: int = COMMON_KEYS
 
 
 def _uses(split: PreTokenizer, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    (pre_tokens,), codes, _ = split(texts)
-    return pre_tokens, np.bincount(codes)
+    found = split(texts)
+    return *found.keys, np.bincount(found.codes)
 
 
 class _PieceCounter:

@@ -45,7 +45,7 @@ class WordFeatures:
 
     def __init__(self, texts: pa.Array, fold: CharacterTable):
         self.words = words = Words.folded(texts, fold)
-        whole, self.codes = distinct(words.hashes())
+        whole, self.codes = distinct(words.hashes)
         examples = np.empty(len(whole), np.int64)
         examples[self.codes] = np.arange(len(self.codes))
         starts, ends = words.starts[examples], words.ends[examples]

@@ -86,6 +86,15 @@ def test_each_language_has_its_own_threshold(spark):
         assert row.kept == (row.perplexity <= row.threshold) and (row.kept or row.lang != "tied")
 
 
+def test_a_large_group_of_near_copies_does_not_set_the_threshold(spark):
+    learned = [(n, f"{prose('by heart', 150).upper()} {n}", "a") for n in range(100, 300)]
+    junk = [(n, f"{prose('junk', 150).replace(' ', ' $|# ')} {n}", "b") for n in range(300, 500)]
+    clean = [(n, prose(n, 100), lang) for n in range(30) for lang in "ab"]
+    model = train(documents(spark, learned + clean[:20]))
+    found = classify_quality(documents(spark, learned + junk + clean), model, tolerance=1.3)
+    assert_rows(found.where("NOT kept").select("doc_id"), [row[:1] for row in junk])
+
+
 def test_without_trusted_text_the_model_is_uniform_and_rejects_nothing(spark):
     model = train(documents(spark, []), order=2)
     found = classify_quality(documents(spark, [(1, "a"), (2, None)]), model)
