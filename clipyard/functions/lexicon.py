@@ -22,7 +22,14 @@ _WORDS_BY_VALENCE = {
     " terrible trash unwatchable worst",
 }
 # Emoji work in any language.
-_EMOJI_BY_VALENCE = {3: "❤😍🥰💖💯", 2: "👍🔥😀😁😊👏🎉🙌", 1: "😂🤣🙂🙏", -1: "😕😢🙄😴", -2: "👎😞💔", -3: "😡🤬🤮"}
+_EMOJI_BY_VALENCE = {
+    3: "❤😍🥰💖💯",
+    2: "👍🔥😀😁😊👏🎉🙌",
+    1: "😂🤣🙂🙏",
+    -1: "😕😢🙄😴",
+    -2: "👎😞💔",
+    -3: "😡🤬🤮",
+}
 
 # Phrases whose tone is not that of their words, each with the word that it stands for.
 IDIOMS = (
@@ -33,7 +40,7 @@ IDIOMS = (
     (r"well done|keep it up|made my day|top notch|spot on", "great"),
     (r"fell asleep|thanks for nothing|oh great|gave up|(?:too|way too) (?:long|loud)", "bad"),
     # "Like" is a verb only after its subject or a negation.
-    (r"(?<=\b(?:i|we|really|do|did|don'?t|didn'?t|doesn'?t|do not|did not|does not) )like", "enjoy"),
+    (r"(?<=\b(?:i|we|really|do|did|(?:do|did|does)(?:n'?t| not)) )like", "enjoy"),
     (r"liked|liking", "enjoy"),
 )
 

@@ -24,7 +24,7 @@ _NEGATION = (
     r"|(?:do|does|did|is|was|are|were|ca|wo|could|would|should|has|have|ai)nt)\b"
 )
 _WORD_OR_STOP = rf"[{WORD_CHARACTERS}]+|[.,;:!?\n…]| [-–—] "
-_ENDS_NEGATION = (*".,;:!?\n…", " - ", " – ", " — ", "but", "and", "because", "though", "just")
+_ENDS_NEGATION = (*".,;:!?\n…", " - ", " – ", " — ", *"but and because though just".split())
 
 
 def valence(text: Column, lexicon: Mapping[str, int] = DEFAULT_LEXICON) -> Column:

@@ -94,7 +94,7 @@ def _with_weights(seen: DataFrame) -> DataFrame:
 def _audience_groups(seen: DataFrame, min_share: float) -> DataFrame:
     """Per ``group`` and channel: the ``visits`` of the group's authors, and their ``weight``.
 
-    An author of a single channel tells nothing of what goes with it, and counts for popularity only.
+    An author of a single channel tells nothing of what goes with it, and adds only popularity.
     """
     seen = seen.where(F.col("weight") < _SCALE)
 

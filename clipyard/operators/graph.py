@@ -76,7 +76,8 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     shortcut is a real path, and a node is passed on again if it is later reached in fewer hops.
     """
     steps = materialize(edges.select("src", "dst", F.lit(1).alias("length")), "edges")
-    reached = materialize(starts.selectExpr("node", "0 AS hops", "true AS new").distinct(), "starts")
+    starts = starts.selectExpr("node", "0 AS hops", "true AS new")
+    reached = materialize(starts.distinct(), "starts")
     for passes in count():
         frontier = reached.where("new").withColumnRenamed("node", "src")
         if frontier.isEmpty():

@@ -131,7 +131,7 @@ def _crowd_meetings(crowds: DataFrame, qualifies: Callable[[Column], Column]) ->
     They could share no more than the ``rest`` of either. That is decided once for each two
     *classes*, the sets of equal size and rest, so sets without a chance are never paired.
     """
-    classed = crowds.select(F.struct("member", "size", "rest").alias("class"), _profile().alias("id"))
+    classed = crowds.select(F.struct("member", "size", "rest"), _profile()).toDF("class", "id")
     classes = classed.groupBy("class").count().withColumn("blocks", _blocks_for("count"))
     listed = classes.select("class.member", F.struct("class", "blocks", "class.size").alias("id"))
     promising = (
@@ -195,9 +195,10 @@ def _similar_variants(variants: DataFrame, min_jaccard: Fraction, max_distance:
         sized = skew_join(rows, crowded, "signature", "left").fillna({"blocks": 1})
         return sized.select("signature", block, F.col("profile").alias(side))
 
-    sides = blocked(smaller, _own_block("profile"), "a"), blocked(larger, _every_block("blocks"), "b")
+    in_own_block = blocked(smaller, _own_block("profile"), "a")
+    in_every_block = blocked(larger, _every_block("blocks"), "b")
     pairs = (
-        _join_blocks(*sides, ["signature", "block"])
+        _join_blocks(in_own_block, in_every_block, ["signature", "block"])
         .where("a < b")
         .selectExpr("a.variant AS variant_a", "b.variant AS variant_b")
         .distinct()

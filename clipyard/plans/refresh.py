@@ -155,7 +155,8 @@ def _apply(warehouse: Warehouse, journal: DataFrame) -> None:
 
 
 def _log(journal: DataFrame) -> DataFrame:
-    outcome = F.when(F.col("rows_before") == 0, "inserted").when(F.col("rows_after") == 0, "deleted")
+    before, after = F.col("rows_before"), F.col("rows_after")
+    outcome = F.when(before == 0, "inserted").when(after == 0, "deleted")
     keys = journal.dropna(subset="rows_before").where(F.forall("key", F.isnotnull))
     named = {"row_key": F.array_join("key", "/"), "outcome": outcome.otherwise("updated")}
     return keys.withColumns(named).select(*CHANGE_LOG.columns)

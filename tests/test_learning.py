@@ -131,7 +131,7 @@ def test_the_order_of_training_visits_does_not_matter(spark, sample, tmp_path):
 
 
 def test_all_segments_occur_among_few_distinct_points(spark, tmp_path):
-    videos = [{"video_id": f"v{n}", "view_count": 10 ** (n % 3), "duration_s": 1} for n in range(60)]
+    videos = [{"video_id": f"v{n}", "view_count": n % 3, "duration_s": 1} for n in range(60)]
     folder = write_tables(tmp_path, **listed({video["video_id"]: [video] for video in videos}))
     found = segment_channels(spark, folder).collect()
     assert sorted(Counter(row.segment for row in found).values()) == [1, 1, 19, 19, 20]
