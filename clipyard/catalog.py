@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,17 @@ Job = Callable[..., DataFrame]
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every public function from just a session and a folder to a DataFrame, sorted by name."""
-    modules = [landing] + [
+    """The jobs on video-channel data."""
+    modules = [
         importlib.import_module(module.name)
         for package in (plans, streaming, learning)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_in(landing, *modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function from just a session and a folder to a DataFrame, sorted by name."""
     found = {
         name: function
         for module in modules

@@ -34,24 +34,29 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Mapping[str, Job] | None = None,
+) -> None:
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     job, folder, save, show = (options.pop(name) for name in ("job", "folder", "save", "show"))
     logging.basicConfig()
     logging.getLogger("clipyard").setLevel(logging.INFO)
     spark = spark or session_builder(f"clipyard {job}").getOrCreate()
 
     source = LiveWarehouse(spark, folder) if options.pop("live") else folder
-    result = jobs()[job](spark, source, **options)
+    result = offered[job](spark, source, **options)
     if save:
         result = publish(result, save)
     result.show(show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("clipyard", description="Video-channel data jobs on Spark.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("clipyard", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(
             name,
