@@ -25,11 +25,16 @@ _CROWD = 100
 _MOST_PAIRED_TOKENS = 32
 
 
-def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+def overlapping_sets(
+    memberships: DataFrame, min_shared: int, min_jaccard: Fraction, spanning: bool = False
+) -> DataFrame:
     """Pairs of similar sets, given as distinct rows of ``set_id`` and ``member``.
 
     The result has ``set_a`` < ``set_b``, their ``shared`` members and their ``jaccard``. No set is
     ever gathered into one row or task, so sets may be of any size.
+
+    With ``spanning``, the cliques that bots make are thinned out to pairs that connect the same
+    sets, which is all that a search for communities needs.
     """
     memberships = materialize(memberships, "memberships")
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
@@ -47,6 +52,10 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fract
     meetings = _meetings(members.where("degree < cutoff")).selectExpr("a", "b", "1 AS counted")
     crowds = members.where(F.col("in_prefix") & (F.col("degree") >= _CROWD))
     if not crowds.isEmpty():
+        if spanning:
+            crowds = skew_join(crowds, _leaders(members), "set_id", "left").fillna({"leads": False})
+        else:
+            crowds = crowds.withColumn("leads", F.lit(True))
         meetings = meetings.union(_crowd_meetings(crowds, qualifies).selectExpr("a", "b", "0"))
     candidates = (
         meetings.where(qualifies(F.least("a.size", "b.size")))
@@ -125,18 +134,37 @@ def _meetings(rare: DataFrame) -> DataFrame:
     return _pair_up(rare.withColumn("id", _profile()), "degree").where("a < b")
 
 
+def _leaders(members: DataFrame) -> DataFrame:
+    """Of the sets that have just the same crowds, the smallest ``leads``.
+
+    Whatever those crowds alone link to one of the sets, they link to the leader too.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in range(2)]
+    return (
+        members.where(F.col("degree") >= _CROWD)
+        .groupBy("set_id", "size")
+        .agg(F.array(*digests).alias("crowds"))
+        .groupBy("crowds")
+        .agg(F.min(F.struct("size", "set_id")).alias("smallest"))
+        .select("smallest.set_id", F.lit(True).alias("leads"))
+    )
+
+
 def _crowd_meetings(crowds: DataFrame, qualifies: Callable[[Column], Column]) -> DataFrame:
     """The profiles ``a`` < ``b`` of sets that could qualify with a crowd as rarest shared member.
 
     They could share no more than the ``rest`` of either. That is decided once for each two
-    *classes*, the sets of equal size and rest, so sets without a chance are never paired.
+    *classes*, the sets of equal size and rest, so sets without a chance are never paired. In each
+    pair at least one set ``leads``.
     """
-    classed = crowds.select(F.struct("member", "size", "rest"), _profile()).toDF("class", "id")
+    alike = F.struct("member", "size", "rest", "leads")
+    classed = crowds.select(alike, _profile()).toDF("class", "id")
     classes = classed.groupBy("class").count().withColumn("blocks", _blocks_for("count"))
     listed = classes.select("class.member", F.struct("class", "blocks", "class.size").alias("id"))
     promising = (
         _pair_up(skew_join(listed, listed.groupBy("member").count(), "member"), "count")
         .where(qualifies(F.least("a.class.rest", "b.class.rest")))
+        .where("a.class.leads OR b.class.leads")
         .select("a.class", "a.blocks", "b.class", "b.blocks")
         .toDF("class_a", "blocks_a", "class_b", "blocks_b")
     )

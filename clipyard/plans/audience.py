@@ -120,17 +120,19 @@ def audience_overlap(
 
     All authors count, including bots that comment nearly everywhere.
     """
-    warehouse = open_warehouse(spark, source)
-    audiences = per_channel(signed_comments(warehouse), warehouse).select(
-        F.col("channel_id").alias("set_id"), F.col("author").alias("member")
-    )
-    pairs = overlapping_sets(audiences.distinct(), min_shared, min_jaccard)
+    pairs = overlapping_sets(_audiences(spark, source), min_shared, min_jaccard)
     return pairs.toDF("channel_a", "channel_b", "shared_authors", "jaccard")
 
 
-def audience_communities(spark: SparkSession, source: Source) -> DataFrame:
+def audience_communities(
+    spark: SparkSession,
+    source: Source,
+    min_shared: int = 3,
+    min_jaccard: Fraction = Fraction(1, 20),
+) -> DataFrame:
     """Each channel's community: the channels tied to it by chains of overlapping audiences."""
-    links = audience_overlap(spark, source).selectExpr("channel_a AS src", "channel_b AS dst")
+    pairs = overlapping_sets(_audiences(spark, source), min_shared, min_jaccard, spanning=True)
+    links = pairs.selectExpr("set_a AS src", "set_b AS dst")
     members = connected_components(links).toDF("channel_id", "community_id")
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return (
@@ -142,3 +144,9 @@ def audience_communities(spark: SparkSession, source: Source) -> DataFrame:
             F.coalesce("community_size", F.lit(1)).alias("community_size"),
         )
     )
+
+
+def _audiences(spark: SparkSession, source: Source) -> DataFrame:
+    warehouse = open_warehouse(spark, source)
+    comments = per_channel(signed_comments(warehouse), warehouse)
+    return comments.selectExpr("channel_id AS set_id", "author AS member").distinct()

@@ -12,6 +12,14 @@ from clipyard.operators.similarity import near_duplicates, overlapping_sets
 from tests.compare import assert_rows
 
 
+def connected(pairs):
+    groups = set()
+    for a, b, *_ in pairs:
+        touched = {group for group in groups if group & {a, b}}
+        groups = groups - touched | {frozenset({a, b}).union(*touched)}
+    return groups
+
+
 @pytest.mark.parametrize("min_shared, min_jaccard", [(3, Fraction(1, 20)), (1, Fraction(1, 3))])
 @pytest.mark.parametrize("crowd", [12, 100])
 def test_overlapping_sets_with_bots_and_ties(spark, monkeypatch, min_shared, min_jaccard, crowd):
@@ -31,6 +39,9 @@ def test_overlapping_sets_with_bots_and_ties(spark, monkeypatch, min_shared, min
     rows = spark.createDataFrame([(n, m) for n in sets for m in sets[n]], "set_id int, member int")
     assert len(expected) > 20
     assert_rows(overlapping_sets(rows, min_shared, min_jaccard), expected)
+    if crowd < len(sets):
+        spanning = overlapping_sets(rows, min_shared, min_jaccard, spanning=True).collect()
+        assert set(spanning) <= set(expected) and connected(spanning) == connected(expected)
 
 
 def test_bots_in_every_set_count_but_pair_nothing(spark):
@@ -50,6 +61,13 @@ def test_enough_bots_to_link_pair_only_the_sets_that_are_small_enough(spark):
     assert_rows(overlapping_sets(rows, 3, Fraction(1, 20)), [(0, 1, 3, 3 / 59)])
 
 
+def test_a_clique_made_by_bots_is_spanned_by_a_star(spark):
+    members = F.explode(F.array(F.lit(-1), F.lit(-2), F.lit(-3), "id")).alias("member")
+    rows = spark.range(20_000).select(F.col("id").alias("set_id"), members)
+    pairs = overlapping_sets(rows, 3, Fraction(1, 20), spanning=True)
+    assert_rows(pairs, [(0, n, 3, 3 / 5) for n in range(1, 20_000)])
+
+
 @pytest.mark.parametrize("most_paired", [5, 32])
 def test_near_duplicates_with_large_groups_of_copies(spark, monkeypatch, most_paired):
     monkeypatch.setattr(similarity, "_MOST_PAIRED_TOKENS", most_paired)
