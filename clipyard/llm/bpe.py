@@ -24,6 +24,7 @@ from clipyard.llm.pre_tokens import PreTokenizer, added_tokens, byte_alphabet, r
 from clipyard.llm.tasks import with_computed
 
 _INDEXED_TEXT_BYTES = 8 << 20
+_PAIRS_AT_ONCE = 1 << 17
 _NONE = -1
 
 
@@ -89,7 +90,8 @@ class _PairIndex:
         self._merges = merges
         self._lists: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._add_pairs(positions[:-1])
+        for first in range(0, len(symbols), _PAIRS_AT_ONCE):
+            self._add_pairs(positions[:-1][first : first + _PAIRS_AT_ONCE])
 
     def merged(self) -> np.ndarray:
         """The symbols after all merges, with -1 where one has gone into its left neighbour."""

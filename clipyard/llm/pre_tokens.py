@@ -12,7 +12,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from clipyard.llm.arrays import CharacterTable, as_binary, as_bytes, as_characters, distinct
 from clipyard.llm.lookup import Occurrences
+from clipyard.llm.tasks import slices
 
+_CLASSED_BYTES = 1 << 18
 _LETTER, _DIGIT, _SYMBOL, _SPACE = range(4)
 # The endings that form a pre-token with an apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -67,8 +69,10 @@ class PreTokenizer:
 
     def __call__(self, texts: pa.Array) -> Occurrences:
         data, byte_bounds = as_bytes(texts)
-        first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
-        starts = first_bytes[self._starts(texts)]
+        opens = data & 0xC0 != 0x80
+        # Classing takes many times a text's size in memory, so it goes a little at a time.
+        opens[opens] = np.concatenate([self._starts(few) for few in slices(texts, _CLASSED_BYTES)])
+        starts = np.flatnonzero(opens)
         pre_tokens, codes = distinct(as_binary(data, np.append(starts, len(data))))
         return Occurrences([pre_tokens], codes, np.searchsorted(starts, byte_bounds))
 
