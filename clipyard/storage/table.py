@@ -30,7 +30,8 @@ from pyspark.sql.types import StructType
 
 from clipyard.storage.paths import find_paths, scratch_path
 
-_NUMBERED = "[0-9]*"
+_DIGIT = "[0-9]"
+_NUMBERED = f"{_DIGIT * 8}-*"
 _SINCE = "since"
 
 logger = logging.getLogger(__name__)
@@ -167,9 +168,9 @@ class Table:
 
     def _shelves(self, below: float = math.inf) -> Iterator[str]:
         """The folders of a hundred commits each, listed only as far back as they are asked for."""
-        for outer in self._newest_first(f"{self.folder}/{_NUMBERED}"):
+        for outer in self._newest_first(f"{self.folder}/{_DIGIT * 4}"):
             if (first := 10_000 * int(posixpath.basename(outer))) < below:
-                shelves = self._newest_first(f"{outer}/{_NUMBERED}")
+                shelves = self._newest_first(f"{outer}/{_DIGIT * 2}")
                 yield from (s for s in shelves if first + 100 * int(posixpath.basename(s)) < below)
 
     def _newest_first(self, pattern: str) -> list[str]:
