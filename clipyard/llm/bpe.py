@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clipyard.llm.arrays import as_binary, as_bytes, bounds_of, places_in_runs
 from clipyard.llm.columns import whole_text
 from clipyard.llm.pre_tokens import PreTokenizer, added_tokens, byte_alphabet, read_tokenizer
-from clipyard.llm.tasks import with_computed
+from clipyard.llm.tasks import SLICE_SIZE, slices, with_computed
 
 _INDEXED_TEXT_BYTES = 8 << 20
 _PAIRS_AT_ONCE = 1 << 17
@@ -50,6 +50,19 @@ def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
     return with_computed(rows, ids, _Decoder(read_tokenizer(tokenizer)), "decoded string")
 
 
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python process per task instead of two."""
+    spec = read_tokenizer(tokenizer)
+    encoder, decoder = _Encoder(spec), _Decoder(spec)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder(texts)
+        return [ids, pa.concat_arrays([decoder(some)[0] for some in slices(ids, SLICE_SIZE)])]
+
+    columns = "ids array<int>, decoded string"
+    return with_computed(docs, whole_text(), there_and_back, columns, _INDEXED_TEXT_BYTES)
+
+
 class _Merges:
     """A tokenizer's ``rules`` by rank: the left and right id, and the id that they merge into."""
 

@@ -112,8 +112,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Each document's token ``ids``, with their number, their digest and that of their decoding."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer).drop("text")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

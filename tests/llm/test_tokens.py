@@ -43,9 +43,10 @@ def ids_of(library, text):
 
 
 def test_encoding_and_decoding_match_the_library(spark, rows, path, library):
-    result = bpe.decode(bpe.encode(documents(spark, rows), path), path)
+    docs = documents(spark, rows)
     expected = [(doc_id, ids_of(library, text), text or "", "extra") for doc_id, text in rows]
-    assert_rows(result.select("doc_id", "ids", "decoded", "words"), expected)
+    for result in (bpe.decode(bpe.encode(docs, path), path), bpe.round_trip(docs, path)):
+        assert_rows(result.select("doc_id", "ids", "decoded", "words"), expected)
 
 
 def test_any_ids_can_be_decoded(spark, path, library):
