@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from clipyard.llm.columns import constant
 from clipyard.llm.tasks import unused_name
 
-# The rows of all shards together are numbered in up to 2^16 ranges, side by side.
-_RANGE_BITS = 16
+_RANGES_PER_PARTITION = 16
 
 
 class Shard(NamedTuple):
@@ -83,12 +82,13 @@ def assign_shards(
     no rows. All columns are kept, of any length, except earlier ones named ``shard`` or ``slot``.
     """
     placed = rows.withColumn("shard", shard_of(F.col(key), tree))
-    range_bits = max(1, _RANGE_BITS - (len(tree) - 1).bit_length())
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_bits = math.ceil(_RANGES_PER_PARTITION * partitions / len(tree)).bit_length()
     draw = F.xxhash64(order[0])
     part = unused_name(placed)
     ranged = placed.withColumn(part, F.struct("shard", F.shiftright(draw, 64 - range_bits)))
 
-    # One row per range: at most 2^16, or two per shard, whatever the number of rows.
+    # One row per range: a few dozen per partition or a few per shard, whatever the data's size.
     ahead = f"{part}_ahead"
     running = F.sum("count").over(Window.partitionBy(f"{part}.shard").orderBy(part))
     starts = ranged.groupBy(part).count().select(part, (running - F.col("count")).alias(ahead))

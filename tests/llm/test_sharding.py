@@ -51,13 +51,12 @@ def test_movement_is_confined_to_changed_subtrees(spark, after, may_move):
     assert moved and all(may_move(*pair) for pair in moved)
 
 
-def test_copies_stay_together_and_odd_rows_get_slots(spark, many_partitions):
+def test_copies_stay_together_and_odd_rows_get_slots(spark, many_partitions, settings):
     rows = [*odd_rows(), *[(n, "copy" if n % 3 else f"text {n}") for n in range(300)]]
     docs = documents(spark, rows)
-    placed, again = (
-        assign_shards(each, even_tree(4), "text", ["doc_id", "text"]).collect()
-        for each in (docs, docs.repartition(7))
-    )
+    placed = assign_shards(docs, even_tree(4), "text", ["doc_id", "text"]).collect()
+    settings({"spark.sql.shuffle.partitions": "11"})
+    again = assign_shards(docs.repartition(7), even_tree(4), "text", ["doc_id", "text"]).collect()
     assert_rows([(row.doc_id, row.text) for row in placed], rows)
     assert_rows(placed, again)
     assert_gapless(placed)
