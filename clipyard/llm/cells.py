@@ -44,18 +44,20 @@ def assign_cells(points: DataFrame, threshold: float, index: CellIndex) -> DataF
 
     Two vectors with a cosine of at least ``threshold`` share a cell unless ``probes`` runs out.
     """
-    members = points.select("node", "cell")
-    largest = members.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
+    placed = points.select("node", "cell", "embedding")
+    largest = placed.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
     for _ in range(max(1, math.ceil(math.log(largest / index.cell_size, index.fan_out)))):
-        vectors = with_cell_sizes(members).join(points.select("node", "embedding"), "node")
-        entered = _split_cells(vectors, threshold, index)
+        entered = _split_cells(with_cell_sizes(placed), threshold, index)
         nearest = top_per_group(entered, ["node"], [F.desc("cosine"), "cell"], index.probes)
         members = materialize(nearest.select("node", "cell"), "cells")
+        placed = members.join(points.select("node", "embedding"), "node")
     return members
 
 
 def with_cell_sizes(members: DataFrame) -> DataFrame:
-    return skew_join(members, members.groupBy("cell").agg(F.count("*").alias("size")), "cell")
+    """The sizes are written down first, so that Spark knows if they are few enough to broadcast."""
+    sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("size")), "cell-sizes")
+    return skew_join(members, sizes, "cell")
 
 
 def blocks_of(rows: int) -> tuple[Column, Column]:

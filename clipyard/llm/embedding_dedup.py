@@ -39,10 +39,13 @@ def embedding_groups(
     has another. Other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.select("vec_id", "label", "embedding")
-    usable, vector = _is_usable(), ["label", "embedding"]
-    copies = rows.where(usable).groupBy(*vector)
+    usable = _is_usable()
+    # Rows find their point again by 128 bits of hash, so their vectors are not shuffled twice.
+    hashes = [F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)]
+    digest = F.array(*hashes).alias("digest")
+    copies = rows.where(usable).groupBy("label", "embedding")
     points = copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    points = numbered(points, "points").withColumnRenamed("row", "node")
+    points = numbered(points.select("*", digest), "points").withColumnRenamed("row", "node")
 
     roots = points.withColumn("cell", F.to_json(F.struct("label", F.size("embedding").alias("d"))))
     tiles = _tiles(assign_cells(roots, threshold, index), points, block_size)
@@ -52,7 +55,8 @@ def embedding_groups(
 
     degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("n"))
     linked = degrees.join(smallest_linked_ids(points, found), "node")
-    results = skew_join(rows.where(usable), points.join(linked, "node", "left"), vector)
+    named = rows.where(usable).select("vec_id", digest)
+    results = skew_join(named, points.join(linked, "node", "left"), "digest")
     component = F.coalesce("component_id", "id", "vec_id")
     return union_all([results, rows.where(~usable)]).select(
         "vec_id",
