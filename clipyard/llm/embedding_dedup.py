@@ -7,6 +7,8 @@ pairs of a large group are never listed.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -66,6 +68,20 @@ def embedding_groups(
     )
 
 
+def link_recall(
+    vectors: DataFrame, threshold: float = 0.93, index: CellIndex = CellIndex()
+) -> float:
+    """The share of all links that ``index`` finds, for tuning it on a table of moderate size.
+
+    All links come from comparing each label as a single cell. Without any, the share is 1.
+    """
+    found, existing = (
+        embedding_groups(vectors, threshold, each).agg(F.sum("n_links")).first()[0]
+        for each in (index, CellIndex(cell_size=sys.maxsize))
+    )
+    return found / existing if existing else 1.0
+
+
 def _is_usable() -> Column:
     finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
     directed = F.exists("embedding", lambda part: part != 0)

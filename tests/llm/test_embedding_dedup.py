@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from clipyard.llm.cells import CellIndex
-from clipyard.llm.embedding_dedup import embedding_groups
+from clipyard.llm.embedding_dedup import embedding_groups, link_recall
 from tests.compare import assert_rows
 from tests.llm.corpus import components, frame
 
@@ -60,5 +60,13 @@ def test_recall_of_the_hardest_links_with_the_default_index(spark):
     assert found.sum() >= 0.97 * exact.sum()
 
 
+def test_recall_can_be_measured(spark):
+    draw = np.random.default_rng(3)
+    originals = unit(draw.normal(size=(200, 32)))
+    points = np.vstack([originals, turned(draw, originals, 0.94)])
+    rows = vectors(spark, [(n, point, 0) for n, point in enumerate(points.tolist())])
+    assert 0.3 < link_recall(rows, index=CellIndex(cell_size=20, sample_size=60, probes=1)) < 0.9
+
+
 def test_no_vectors(spark):
     assert embedding_groups(vectors(spark, [])).collect() == []
