@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.tasks import unused_name
+from clipyard.llm.columns import unused_name
 from clipyard.operators.lineage import materialize
 
 # At most some tens of megabytes of ids.

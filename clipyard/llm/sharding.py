@@ -18,8 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipyard.llm.columns import constant
-from clipyard.llm.tasks import unused_name
+from clipyard.llm.columns import constant, unused_name
 
 _RANGES_PER_PARTITION = 16
 

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clipyard.llm.columns import unused_name
+
 SLICE_SIZE = 1 << 20
 
 Task = TypeVar("Task", bound=Callable)
@@ -78,10 +80,5 @@ def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that is longer than any of ``rows``."""
-    return "_" * max(map(len, rows.columns), default=0) + "work"
-
-
 def _as_batch(columns: Sequence[pa.Array | np.ndarray], layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=layout.names).cast(layout)
