@@ -11,7 +11,8 @@ Every write goes to a new numbered subfolder, a *commit*, and counts once Spark
 
 Commits lie a hundred to a folder and are searched from the newest back, so finding the live ones
 does not list a table's history. The table's folder is no Parquet data set itself; ``Table.paths``
-names the folders to give to another reader.
+names the folders to give to another reader. A table that was begun in the flat layout, with folders
+like ``videos/commit=00000001-append/``, keeps those commits and continues in the present one.
 
 Files are never changed or deleted, so a DataFrame keeps seeing the state in which it was opened
 and a job can rewrite the table it reads. A table may have one writer at a time.
@@ -33,6 +34,7 @@ from clipyard.storage.paths import find_paths, scratch_path
 _DIGIT = "[0-9]"
 _NUMBERED = f"{_DIGIT * 8}-*"
 _SINCE = "since"
+_FLAT_PREFIX = "commit="
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +51,7 @@ class _Commit(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> _Commit:
-        number, kind, *tag = posixpath.basename(path).split("-", 2)
+        number, kind, *tag = posixpath.basename(path).removeprefix(_FLAT_PREFIX).split("-", 2)
         return cls(path, int(number), kind, "".join(tag))
 
 
@@ -158,20 +160,22 @@ class Table:
 
     def _attempts(self) -> Iterator[_Commit]:
         for shelf in self._shelves():
-            yield from map(_Commit.at, self._newest_first(f"{shelf}/{_NUMBERED}"))
+            yield from map(_Commit.at, self._newest_first(f"{shelf}{_NUMBERED}"))
 
     def _commits(self, below: float = math.inf) -> Iterator[_Commit]:
         for shelf in self._shelves(below):
-            markers = self._newest_first(f"{shelf}/{_NUMBERED}/_SUCCESS")
+            markers = self._newest_first(f"{shelf}{_NUMBERED}/_SUCCESS")
             commits = (_Commit.at(posixpath.dirname(marker)) for marker in markers)
             yield from (commit for commit in commits if commit.number < below)
 
     def _shelves(self, below: float = math.inf) -> Iterator[str]:
-        """The folders of a hundred commits each, listed only as far back as they are asked for."""
+        """How the paths of each hundred commits begin, listed only as far back as is asked for."""
         for outer in self._newest_first(f"{self.folder}/{_DIGIT * 4}"):
             if (first := 10_000 * int(posixpath.basename(outer))) < below:
-                shelves = self._newest_first(f"{outer}/{_DIGIT * 2}")
-                yield from (s for s in shelves if first + 100 * int(posixpath.basename(s)) < below)
+                for shelf in self._newest_first(f"{outer}/{_DIGIT * 2}"):
+                    if first + 100 * int(posixpath.basename(shelf)) < below:
+                        yield f"{shelf}/"
+        yield f"{self.folder}/{_FLAT_PREFIX}"
 
     def _newest_first(self, pattern: str) -> list[str]:
         return find_paths(self.spark, pattern)[::-1]

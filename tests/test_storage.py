@@ -45,6 +45,16 @@ def test_a_write_without_its_marker_does_not_count(spark, table, tmp_path):
     assert_rows(table.read(), [(0,), (5,)])
 
 
+def test_a_table_in_the_flat_layout_is_read_and_continued(spark, table):
+    for n, kind in enumerate(["append", "replace", "append-batch-1"], 1):
+        spark.range(n, n + 1).write.parquet(f"{table.folder}/commit={n:08d}-{kind}")
+    table.append(spark.range(4, 5))
+    assert_rows(table.read(), [(2,), (3,), (4,)])
+    assert table.version() == 4 and table.has_commit("batch-1")
+    table.replace_from(table.paths()[1], spark.range(5, 6))
+    assert_rows(table.read(), [(2,), (5,)])
+
+
 def test_an_absent_table_is_an_error_until_it_is_created(table):
     with pytest.raises(MissingTableError, match="numbers"):
         table.read()
