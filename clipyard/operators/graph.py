@@ -126,9 +126,9 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node around it."""
+    """Link each node's larger neighbours to the smallest node around it. Links may repeat."""
     joined = skew_join(links, _lowest_neighbours(links, "low"), "low", "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
