@@ -26,7 +26,7 @@ from clipyard.llm.lookup import KeyFilter
 from clipyard.llm.rows import identified, identity, numbered, without
 from clipyard.llm.tasks import map_slices, with_computed
 from clipyard.operators.joins import skew_join
-from clipyard.operators.lineage import materialize
+from clipyard.operators.lineage import materialize, materialize_counting
 
 _SHINGLE_WORDS = 3
 _SHINGLES = "shingles array<struct<offset: int, key: bigint>>"
@@ -51,18 +51,7 @@ def find_contamination(
     hits words but is not listed. Shingles of equal rarity rank by offset. Other columns are
     ignored. No documents give no rows, and no items give no hits.
     """
-    if window_words < 1 or not 0 < containment <= 1:
-        raise ValueError("Need window_words >= 1 and a containment above 0 and up to 1.")
-    windows = materialize(_windows(benchmark, window_words), "windows")
-    shingles = materialize(_shingles(windows, containment), "shingles")
-    widths = [width for (width,) in shingles.select("width").distinct().collect()] or [1]
-    prefixes = materialize(_prefixes(docs, shingles, widths), "prefixes")
-
-    probe = partial(_probe, _Shingler(widths, KeyFilter(prefixes)), window_words)
-    probed = with_computed(docs.select("doc_id", "text"), whole_text(), probe, _PROBES)
-    probed = numbered(probed.drop("text"), "probes")
-    occurrences = materialize(_verify(probed, prefixes), "occurrences")
-
+    windows, probed, occurrences = _search(docs, benchmark, window_words, containment)
     items = (
         skew_join(occurrences.select("row", "window").distinct(), windows, "window")
         .groupBy("row")
@@ -77,10 +66,30 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, containment: float = 1.0
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, where ``find_contamination`` hits nothing."""
-    found = find_contamination(identified(docs), benchmark, window_words)
-    return without(docs, identity(), found.where("n_hit > 0"))
+    _, probed, occurrences = _search(identified(docs), benchmark, window_words, containment)
+    return without(docs, identity(), probed.join(occurrences, "row", "left_semi"))
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, containment: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items' windows, the documents numbered by ``row``, and the verified occurrences."""
+    if window_words < 1 or not 0 < containment <= 1:
+        raise ValueError("Need window_words >= 1 and a containment above 0 and up to 1.")
+    windows = materialize(_windows(benchmark, window_words), "windows")
+    by_width = [F.col("width") == width for width in range(1, _SHINGLE_WORDS + 1)]
+    shingles, counts = materialize_counting(_shingles(windows, containment), by_width, "shingles")
+    widths = [width for width, count in enumerate(counts, 1) if count] or [1]
+    prefixes = materialize(_prefixes(docs, shingles, widths), "prefixes")
+
+    probe = partial(_probe, _Shingler(widths, KeyFilter(prefixes)), window_words)
+    probed = with_computed(docs.select("doc_id", "text"), whole_text(), probe, _PROBES)
+    probed = numbered(probed.drop("text"), "probes")
+    return windows, probed, materialize(_verify(probed, prefixes), "occurrences")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

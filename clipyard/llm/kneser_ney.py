@@ -27,7 +27,7 @@ from clipyard.llm.columns import constant, whole_text
 from clipyard.llm.lookup import COMMON_KEYS, Occurrences, sum_weights
 from clipyard.llm.tasks import map_slices
 from clipyard.operators.joins import union_all
-from clipyard.operators.lineage import materialize
+from clipyard.operators.lineage import materialize, materialize_counting
 
 _SYMBOL_BITS = 10
 _MOST_REPEATS = 3
@@ -54,8 +54,10 @@ def train(trusted: DataFrame, order: int = 5) -> LanguageModel:
     """
     if not 2 <= order <= 63 // _SYMBOL_BITS:
         raise ValueError(f"The order must be from 2 to {63 // _SYMBOL_BITS}.")
-    counts = materialize(_counts(trusted, order), "counts")
-    terms = materialize(_interpolation_terms(counts, order), "terms")
+    rare = [F.expr(f"n = {n} AND count = {c}") for n in range(1, order + 1) for c in (1, 2, 3, 4)]
+    counts, tallies = materialize_counting(_counts(trusted, order), rare, "counts")
+    discounts = [_discounts(tally) for tally in np.reshape(tallies, (order, -1)).tolist()]
+    terms = materialize(_interpolation_terms(counts, discounts), "terms")
 
     known = _unigram_probabilities(terms.where("n = 1"))
     parts = [known.select("key", "uses", F.log("probability").alias("nats"))]
@@ -122,14 +124,12 @@ def _counts(trusted: DataFrame, order: int) -> DataFrame:
     return grams.select("uses", F.inline(tallies)).groupBy("key", "n").agg(*sums)
 
 
-def _interpolation_terms(counts: DataFrame, order: int) -> DataFrame:
+def _interpolation_terms(counts: DataFrame, by_order: list[Sequence[float]]) -> DataFrame:
     """Each n-gram's ``own`` discounted probability, and its context's ``back_off`` factor.
 
-    One n-gram ``leads`` each context. A context has at most a row per symbol, so none is hot.
+    ``by_order`` has the discounts of each order. One n-gram ``leads`` each context. A context has
+    at most a row per symbol, so none is hot.
     """
-    rare = counts.where("count <= 4").groupBy("n", "count").agg(F.count("*")).collect()
-    tally = {(n, count): grams for n, count, grams in rare}
-    by_order = [_discounts([tally.get((n + 1, c), 0) for c in (1, 2, 3, 4)]) for n in range(order)]
     count = F.col("count")
     discounts = constant(by_order, "array<array<double>>")[F.col("n") - 1]
     discount = discounts[F.least(count, F.lit(3)) - 1]

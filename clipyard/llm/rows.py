@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.columns import unused_name
-from clipyard.operators.lineage import materialize
+from clipyard.operators.lineage import materialize, materialize_counting
 
 # At most some tens of megabytes of ids.
 _MOST_BROADCAST_IDS = 500_000
@@ -40,7 +40,6 @@ def without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
 def _join_ids(docs: DataFrame, key: Column, others: DataFrame, how: str) -> DataFrame:
     """The ids are counted. Few are broadcast, which spares the texts a shuffle."""
     name = unused_name(docs)
-    ids = materialize(others.select(F.col("doc_id").alias(name)).distinct(), "ids")
-    if ids.count() <= _MOST_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids, (count,) = materialize_counting(others.select("doc_id").toDF(name), [F.lit(True)], "ids")
+    ids = F.broadcast(ids) if count <= _MOST_BROADCAST_IDS else ids.distinct()
     return docs.join(ids, key == F.col(name), how)

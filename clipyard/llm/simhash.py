@@ -30,7 +30,7 @@ from clipyard.llm.groups import as_stars, smallest_linked_ids
 from clipyard.llm.rows import identified, identity, only, without
 from clipyard.llm.tasks import SLICE_SIZE, portable, slices, with_computed
 from clipyard.operators.joins import skew_join, union_all
-from clipyard.operators.lineage import materialize
+from clipyard.operators.lineage import materialize, materialize_counting
 
 _HASH_SEED = 42
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -77,12 +77,13 @@ def drop_near_duplicates(
     It has the smallest id, null counting as smallest. Of repeated rows, too, only one stays.
     """
     groups = near_duplicate_groups(identified(docs), shingle_words, max_distance)
-    surplus = groups.groupBy("doc_id", "component_id").count()
-    surplus = materialize(surplus.where("doc_id <> component_id OR count > 1"), "surplus")
+    leads = F.col("doc_id") == F.col("component_id")
+    surplus = groups.groupBy("doc_id", "component_id").count().where(~leads | (F.col("count") > 1))
+    surplus, (n_repeated,) = materialize_counting(surplus, [leads], "surplus")
     kept = without(docs, identity(), surplus)
-    repeated = surplus.where("doc_id = component_id")
-    if repeated.isEmpty():
+    if not n_repeated:
         return kept
+    repeated = surplus.where(leads)
     whole = F.struct("*")
     one = F.min_by(whole, F.to_json(whole)).alias("one")
     return kept.union(only(docs, identity(), repeated).groupBy(identity()).agg(one).select("one.*"))
