@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.tasks import portable
@@ -23,6 +23,8 @@ from clipyard.operators.ranking import top_per_group
 
 _LLOYD_STEPS = 8
 _ROWS_PER_ASSIGNMENT = 4096
+# Far more than the rounding error of a cosine.
+_MARGIN = 1e-9
 
 
 class CellIndex(NamedTuple):
@@ -43,29 +45,20 @@ def assign_cells(points: DataFrame, threshold: float, index: CellIndex) -> DataF
     """The cells of each ``node``, a row per ``cell``, below the ``cell`` in which it starts.
 
     Two vectors with a cosine of at least ``threshold`` share a cell unless ``probes`` runs out.
+    A vector is ``in_core`` of its nearest cell if it lies within half that angle of the centroid,
+    so any two of one core have that cosine.
     """
+    in_core = (F.col("place") == 1) & (F.col("cosine") >= math.sqrt((1 + threshold) / 2) + _MARGIN)
     placed = points.select("node", "cell", "embedding")
     largest = placed.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
     for _ in range(max(1, math.ceil(math.log(largest / index.cell_size, index.fan_out)))):
-        entered = _split_cells(with_cell_sizes(placed), threshold, index)
+        entered = _split_cells(_with_cell_sizes(placed), threshold, index)
         nearest = top_per_group(entered, ["node"], [F.desc("cosine"), "cell"], index.probes)
-        members = materialize(nearest.select("node", "cell"), "cells")
-        placed = members.join(points.select("node", "embedding"), "node")
+        members = materialize(nearest.select("node", "cell", in_core.alias("in_core")), "cells")
+        placed = members.drop("in_core").join(points.select("node", "embedding"), "node")
     return members
 
 
-def with_cell_sizes(members: DataFrame) -> DataFrame:
-    """The sizes are written down first, so that Spark knows if they are few enough to broadcast."""
-    sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("size")), "cell-sizes")
-    return skew_join(members, sizes, "cell")
-
-
-def blocks_of(rows: int) -> tuple[Column, Column]:
-    """A vector's own block when its cell is cut into blocks of about ``rows``, and all blocks."""
-    count = F.ceil(F.col("size") / rows)
-    return F.pmod(F.xxhash64("node"), count), F.sequence(F.lit(0).cast("bigint"), count - 1)
-
-
 def unit_vectors(rows: pa.Table) -> np.ndarray:
     """The ``embedding`` column in double precision, with each row scaled to length 1."""
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
@@ -74,12 +67,19 @@ def unit_vectors(rows: pa.Table) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _with_cell_sizes(members: DataFrame) -> DataFrame:
+    """The sizes are written down first, so that Spark knows if they are few enough to broadcast."""
+    sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("size")), "cell-sizes")
+    return skew_join(members, sizes, "cell")
+
+
 def _split_cells(vectors: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
     drawn = vectors.withColumn("draw", F.xxhash64("cell", "embedding"))
     sample = drawn.where(F.pmod("draw", F.col("size")) < index.sample_size)
     fit = portable(lambda rows: _fit_centroids(rows, threshold, index))
     centroids = sample.groupBy("cell").applyInArrow(fit, "cell string, size long, centroids binary")
-    own_block, all_blocks = blocks_of(_ROWS_PER_ASSIGNMENT)
+    n_blocks = F.ceil(F.col("size") / _ROWS_PER_ASSIGNMENT)
+    own_block, all_blocks = F.pmod(F.xxhash64("node"), n_blocks), F.sequence(F.lit(0), n_blocks - 1)
     blocks = vectors.withColumn("block", own_block).groupBy("cell", "block")
     copies = centroids.withColumn("block", F.explode(all_blocks)).groupBy("cell", "block")
     enter = partial(_enter_cells, threshold=threshold, probes=index.probes)

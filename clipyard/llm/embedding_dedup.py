@@ -3,6 +3,9 @@
 Equal vectors are compared as one. A cell of any size is cut into blocks, and each pair of blocks is
 one matrix product in some task. That task passes on only a count and one link per vector, so the
 pairs of a large group are never listed.
+
+A large group of near copies draws a centroid into its midst. Those in the core of that cell all
+link by the triangle inequality, so they are only counted, and multiplied only with other vectors.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.llm.arrays import distinct
-from clipyard.llm.cells import CellIndex, assign_cells, blocks_of, unit_vectors, with_cell_sizes
+from clipyard.llm.cells import CellIndex, assign_cells, unit_vectors
 from clipyard.llm.groups import as_stars, smallest_linked_ids
 from clipyard.llm.rows import numbered
 from clipyard.llm.tasks import portable
 from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
 
+_NO_CORE = -1
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -40,6 +45,8 @@ def embedding_groups(
     Repeated rows link with each other and are all returned. A null id never names a component that
     has another. Other columns are ignored, and an empty table gives no rows.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("The threshold must be a cosine, from -1 to 1.")
     rows = vectors.select("vec_id", "label", "embedding")
     usable = _is_usable()
     # Rows find their point again by 128 bits of hash, so their vectors are not shuffled twice.
@@ -50,10 +57,12 @@ def embedding_groups(
     points = numbered(points.select("*", digest), "points").withColumnRenamed("row", "node")
 
     roots = points.withColumn("cell", F.to_json(F.struct("label", F.size("embedding").alias("d"))))
-    tiles = _tiles(assign_cells(roots, threshold, index), points, block_size)
+    members = assign_cells(roots, threshold, index)
+    cores = materialize(_core_links(members, points, block_size), "cores")
+    tiles = _tiles(members, points, cores, block_size)
     compare = portable(lambda tile: _compare(tile, threshold))
     found = tiles.groupBy("cell", "low", "high").applyInArrow(compare, "src long, dst long, n long")
-    found = materialize(found, "links")
+    found = materialize(found, "links").unionByName(cores)
 
     degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("n"))
     linked = degrees.join(smallest_linked_ids(points, found), "node")
@@ -88,20 +97,46 @@ def _is_usable() -> Column:
     return F.coalesce(F.col("label").isNotNull() & finite & directed, F.lit(False))
 
 
-def _tiles(members: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
-    """Each vector in every pair of blocks (``low``, ``high``) of its cells that has its own."""
+def _core_links(members: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
+    """For each ``src`` in a core of more than a block: its smallest node and ``n`` other rows."""
+    inner = members.where("in_core").join(points.select("node", "copies"), "node")
+    sums = F.count("*").alias("size"), F.sum("copies").alias("total"), F.min("node").alias("dst")
+    large = inner.groupBy("cell").agg(*sums).where(F.col("size") > block_size)
+    return skew_join(inner, large, "cell").selectExpr("node AS src", "dst", "total - copies AS n")
+
+
+def _tiles(members: DataFrame, points: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
+    """Each vector in every pair of blocks (``low``, ``high``) of its cells that has its own.
+
+    Each of ``cores`` has blocks to itself in every cell that it reaches, and those are not paired.
+    """
+    marked = members.join(cores.selectExpr("src AS node", "dst AS core"), "node", "left")
+    marked = marked.fillna({"core": _NO_CORE})
+    ranges = materialize(_block_ranges(marked, block_size), "blocks")
     before = Window.partitionBy("node").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    own_block, all_blocks = blocks_of(block_size)
+    block = F.col("last") - F.pmod(F.xxhash64("node"), F.col("own"))
+    # Going round the cell from the end of a range, the range's own blocks come last.
+    partners = F.col("total") - F.when(F.col("core") == _NO_CORE, 0).otherwise(F.col("own"))
+    other = (F.col("last") + F.col("step")) % F.col("total")
     return (
-        with_cell_sizes(members)
+        skew_join(marked, ranges, ["cell", "core"])
         .withColumn("earlier_cells", F.collect_list("cell").over(before))
+        .where(partners > 0)
         .join(points.select("node", "copies", "embedding"), "node")
-        .withColumns({"block": own_block, "other": F.explode(all_blocks)})
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("size", "other")
+        .withColumns({"block": block, "step": F.explode(F.sequence(F.lit(1), partners))})
+        .withColumns({"low": F.least("block", other), "high": F.greatest("block", other)})
+        .select("cell", "low", "high", "block", "node", "copies", "embedding", "earlier_cells")
     )
 
 
+def _block_ranges(members: DataFrame, block_size: int) -> DataFrame:
+    """Of a cell's ``total`` blocks, how many each core has as its ``own``, and its ``last``."""
+    ranges = members.groupBy("cell", "core").agg(F.ceil(F.count("*") / block_size).alias("own"))
+    cell, blocks = Window.partitionBy("cell"), F.sum("own")
+    last = blocks.over(cell.orderBy("core")) - 1
+    return ranges.withColumns({"last": last, "total": blocks.over(cell)})
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector ``src``: the smallest it reaches here, and its ``n`` linked rows."""
     vectors, blocks = unit_vectors(tile), tile["block"].to_numpy()

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from clipyard.llm.cells import CellIndex
 from clipyard.llm.embedding_dedup import embedding_groups, link_recall
@@ -49,6 +50,27 @@ def test_cliques_chains_copies_and_unusable_vectors(spark, many_partitions):
     assert_rows(embedding_groups(vectors(spark, rows), index=index, block_size=40), expected)
 
 
+def test_overlapping_cores_and_their_fringes_are_counted_exactly(spark):
+    draw = np.random.default_rng(4)
+    centre = unit(draw.normal(size=(1, 16)))
+    middles = np.vstack([centre, turned(draw, centre, 0.9)]).repeat(300, axis=0)
+    points = turned(draw, middles, draw.choice([0.999, 0.99, 0.983, 0.96], (len(middles), 1)))
+    rows = vectors(spark, [(n, point, 0) for n, point in enumerate(points.tolist())])
+    found = embedding_groups(rows, index=CellIndex(cell_size=100), block_size=25)
+    exact = (points @ points.T >= 0.93).sum(axis=1) - 1
+    assert_rows(found.select("vec_id", "n_links"), list(enumerate(exact.tolist())))
+
+
+def test_a_huge_group_of_near_copies_is_counted_without_pairing_it(spark):
+    """Multiplying these vectors with each other would take twenty billion products."""
+    size = 200_000
+    near_copy = F.array(*[1 + F.xxhash64("id", F.lit(part)) / 2.0**67 for part in range(8)])
+    rows = spark.range(size).withColumns({"embedding": near_copy, "label": F.lit(0)})
+    found = embedding_groups(rows.withColumnRenamed("id", "vec_id"))
+    outcomes = found.groupBy("n_links", "component_id", "kept").count()
+    assert_rows(outcomes, [(size - 1, 0, True, 1), (size - 1, 0, False, size - 1)])
+
+
 def test_recall_of_the_hardest_links_with_the_default_index(spark):
     draw = np.random.default_rng(2)
     originals = unit(draw.normal(size=(6000, 64)))
