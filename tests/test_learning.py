@@ -130,6 +130,20 @@ def test_the_order_of_training_visits_does_not_matter(spark, sample, tmp_path):
     assert_rows(reversed_in_time, recommend_channels(spark, sample))
 
 
+def test_a_bot_on_every_channel_is_not_paired_with_itself(spark, tmp_path):
+    """Pairing the bot's channels with each other would take five billion rows."""
+    channels = [f"c{n:06d}" for n in range(100_002)]
+    visits = [("bot", channel) for channel in channels[2:]]
+    visits += [("fan", channels[0]), ("fan", channels[1]), ("newcomer", channels[1])]
+    comments = [(f"{who}-{c}", c, "Text", who, datetime(2023, 1, 1)) for who, c in visits]
+    tables = listed({channel: [{"video_id": channel}] for channel in channels})
+    found = recommend_channels(spark, write_tables(tmp_path, **tables, video_comments=comments))
+    offers = {(author, place): channel for author, place, channel in found.collect()}
+    assert Counter(author for author, _ in offers) == {"bot": 2, "fan": 10, "newcomer": 10}
+    assert {offers["bot", 1], offers["bot", 2]} == set(channels[:2])
+    assert offers["newcomer", 1] == channels[0]
+
+
 def test_all_segments_occur_among_few_distinct_points(spark, tmp_path):
     videos = [{"video_id": f"v{n}", "view_count": n % 3, "duration_s": 1} for n in range(60)]
     folder = write_tables(tmp_path, **listed({video["video_id"]: [video] for video in videos}))

@@ -57,7 +57,7 @@ def test_enough_bots_to_link_pair_only_the_sets_that_are_small_enough(spark):
     size = F.when(F.col("id") < 2, 31).otherwise(33 + F.col("id") % 20)
     place = F.explode(F.sequence(F.lit(1), size)).alias("place")
     member = F.expr("IF(place <= 3, -place, set_id * 100 + place) AS member")
-    rows = spark.range(20_000).select(F.col("id").alias("set_id"), place).select("set_id", member)
+    rows = spark.range(100_000).select(F.col("id").alias("set_id"), place).select("set_id", member)
     assert_rows(overlapping_sets(rows, 3, Fraction(1, 20)), [(0, 1, 3, 3 / 59)])
 
 
