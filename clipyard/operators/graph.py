@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.joins import drop_matching, keep_matching, skew_join
-from clipyard.operators.lineage import materialize
+from clipyard.operators.lineage import materialize, materialize_counting
 
 _RANK_STEPS_PER_PASS = 7
 # A multiple of 2 and 3, the commonest lengths of closed loops.
@@ -30,11 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes even for long chains (Kiveris et al., "Connected Components in MapReduce and Beyond").
     """
     ends = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
-    links = materialize(edges.where("src <> dst").select(*ends).distinct(), "links")
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    members = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    return members.distinct().withColumnRenamed("low", "component")
+    links = materialize(edges.where("src <> dst").select(*ends), "links")
+    while True:
+        centres, (n_torn,) = materialize_counting(_centres(links), [F.col("torn")], "centres")
+        if not n_torn:
+            return centres.selectExpr("node", "centre AS component")
+        links = materialize(_small_star(_large_star(links, centres)), "links")
 
 
 def page_rank(
@@ -121,25 +122,21 @@ def _extrapolate(scores: DataFrame, decay: float) -> DataFrame:
     return scores.withColumns({c: (F.col(c) - decay) / (1 - decay) for c in ("score", "change")})
 
 
-def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+def _centres(links: DataFrame) -> DataFrame:
+    """The smallest node around each ``node``, and whether it is ``torn`` between several stars."""
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    torn = F.min("low") != F.max("low")
+    return ends.groupBy("node").agg(F.min("low").alias("centre"), torn.alias("torn"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, centres: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it. Links may repeat."""
-    joined = skew_join(links, _lowest_neighbours(links, "low"), "low", "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    joined = skew_join(links, centres.withColumnRenamed("node", "low"), "low")
+    return joined.selectExpr("high", "centre AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = skew_join(links, _lowest_neighbours(links, "high"), "high")
+    joined = skew_join(links, links.groupBy("high").agg(F.min("low").alias("lowest")), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where("is_high = 1 AND n > 1").isEmpty()

@@ -32,6 +32,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert_rows(connected_components(edges), [(node, part[0]) for part in parts for node in part])
 
 
+def test_repeated_links_of_finished_stars_take_no_pass(spark, monkeypatch):
+    monkeypatch.delattr("clipyard.operators.graph._large_star")
+    edges = spark.createDataFrame([(1, 2), (2, 1), (3, 1), (5, 4)] * 2, "src int, dst int")
+    assert_rows(connected_components(edges), [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)])
+
+
 def test_page_rank_converges_with_traps_hubs_and_dead_ends(spark):
     rings = [(0, 1), (1, 0), *[(2 + n, 2 + (n + 1) % 5) for n in range(5)]]
     edges = [*rings, *[(n, 7) for n in range(10, 60)], (7, 0), (7, 2), (7, 8)]
