@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.llm.arrays import as_lists
 from clipyard.llm.tasks import portable
 from clipyard.operators.joins import skew_join
 from clipyard.operators.lineage import materialize
-from clipyard.operators.ranking import top_per_group
 
 _LLOYD_STEPS = 8
 _ROWS_PER_ASSIGNMENT = 4096
@@ -42,21 +42,26 @@ class CellIndex(NamedTuple):
 
 
 def assign_cells(points: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
-    """The cells of each ``node``, a row per ``cell``, below the ``cell`` in which it starts.
+    """A row per ``node`` with its ``cells``, all below the ``cell`` in which it starts.
 
     Two vectors with a cosine of at least ``threshold`` share a cell unless ``probes`` runs out.
-    A vector is ``in_core`` of its nearest cell if it lies within half that angle of the centroid,
-    so any two of one core have that cosine.
+    ``core`` is the nearest cell if the vector lies within half that angle of its centroid, so any
+    two of one core have that cosine. It is null otherwise.
     """
-    in_core = (F.col("place") == 1) & (F.col("cosine") >= math.sqrt((1 + threshold) / 2) + _MARGIN)
+    vectors = points.select("node", "embedding")
     placed = points.select("node", "cell", "embedding")
-    largest = placed.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
-    for _ in range(max(1, math.ceil(math.log(largest / index.cell_size, index.fan_out)))):
-        entered = _split_cells(_with_cell_sizes(placed), threshold, index)
-        nearest = top_per_group(entered, ["node"], [F.desc("cosine"), "cell"], index.probes)
-        members = materialize(nearest.select("node", "cell", in_core.alias("in_core")), "cells")
-        placed = members.drop("in_core").join(points.select("node", "embedding"), "node")
-    return members
+    sizes = _cell_sizes(placed)
+    largest = sizes.agg(F.max("size")).first()[0] or 1
+    members = materialize(_split_cells(placed, sizes, threshold, index), "cells")
+    for _ in range(1, math.ceil(math.log(largest / index.cell_size, index.fan_out))):
+        placed = members.select("node", F.explode("nearest.cell").alias("cell"))
+        entered = _split_cells(placed.join(vectors, "node"), _cell_sizes(placed), threshold, index)
+        ranked = F.sort_array(F.flatten(F.collect_list("nearest")), asc=False)
+        nearest = F.slice(ranked, 1, index.probes).alias("nearest")
+        members = materialize(entered.groupBy("node").agg(nearest), "cells")
+    home = F.col("nearest")[0]
+    core = F.when(home["cosine"] >= math.sqrt((1 + threshold) / 2) + _MARGIN, home["cell"])
+    return members.select("node", F.col("nearest.cell").alias("cells"), core.alias("core"))
 
 
 def unit_vectors(rows: pa.Table) -> np.ndarray:
@@ -67,13 +72,16 @@ def unit_vectors(rows: pa.Table) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _with_cell_sizes(members: DataFrame) -> DataFrame:
-    """The sizes are written down first, so that Spark knows if they are few enough to broadcast."""
-    sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("size")), "cell-sizes")
-    return skew_join(members, sizes, "cell")
+def _cell_sizes(placed: DataFrame) -> DataFrame:
+    """The sizes are written down, so that Spark knows if they are few enough to broadcast."""
+    return materialize(placed.groupBy("cell").agg(F.count("*").alias("size")), "cell-sizes")
 
 
-def _split_cells(vectors: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+def _split_cells(
+    placed: DataFrame, sizes: DataFrame, threshold: float, index: CellIndex
+) -> DataFrame:
+    """For each row of ``placed``, the ``nearest`` parts of its cell in order of their cosines."""
+    vectors = skew_join(placed, sizes, "cell")
     drawn = vectors.withColumn("draw", F.xxhash64("cell", "embedding"))
     sample = drawn.where(F.pmod("draw", F.col("size")) < index.sample_size)
     fit = portable(lambda rows: _fit_centroids(rows, threshold, index))
@@ -84,7 +92,8 @@ def _split_cells(vectors: DataFrame, threshold: float, index: CellIndex) -> Data
     copies = centroids.withColumn("block", F.explode(all_blocks)).groupBy("cell", "block")
     enter = partial(_enter_cells, threshold=threshold, probes=index.probes)
     return blocks.cogroup(copies).applyInArrow(
-        portable(lambda rows, fitted: enter(rows, fitted)), "node long, cell string, cosine double"
+        portable(lambda rows, fitted: enter(rows, fitted)),
+        "node long, nearest array<struct<cosine: double, cell: string>>",
     )
 
 
@@ -116,8 +125,9 @@ def _enter_cells(rows: pa.Table, fitted: pa.Table, threshold: float, probes: int
     apart = _chord(centroids @ centroids.T)[nearest[:, :1], nearest]
     entered = cosines[:, :1] - cosines <= apart * _chord(threshold) / 2
     names = pa.array([f"{fitted['cell'][0]}/{number}" for number in range(len(centroids))])
-    nodes, cells = rows["node"].take(np.nonzero(entered)[0]), names.take(nearest[entered])
-    return pa.table({"node": nodes, "cell": cells, "cosine": cosines[entered]})
+    owners, cells = np.nonzero(entered)[0], names.take(nearest[entered])
+    parts = as_lists(owners, len(rows), cosine=cosines[entered], cell=cells)
+    return pa.table({"node": rows["node"], "nearest": parts.cast(pa.list_(parts.type.value_type))})
 
 
 def _chord(cosine: np.ndarray | float) -> np.ndarray:

@@ -25,7 +25,7 @@ from clipyard.llm.tasks import portable
 from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
 
-_NO_CORE = -1
+_NO_CORE = ""
 
 
 def embedding_groups(
@@ -50,28 +50,31 @@ def embedding_groups(
     rows = vectors.select("vec_id", "label", "embedding")
     usable = _is_usable()
     # Rows find their point again by 128 bits of hash, so their vectors are not shuffled twice.
-    hashes = [F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)]
-    digest = F.array(*hashes).alias("digest")
+    digest = {f"hash_{seed}": F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)}
     copies = rows.where(usable).groupBy("label", "embedding")
     points = copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    points = numbered(points.select("*", digest), "points").withColumnRenamed("row", "node")
+    points = numbered(points.withColumns(digest), "points").withColumnRenamed("row", "node")
 
     roots = points.withColumn("cell", F.to_json(F.struct("label", F.size("embedding").alias("d"))))
-    members = assign_cells(roots, threshold, index)
-    cores = materialize(_core_links(members, points, block_size), "cores")
-    tiles = _tiles(members, points, cores, block_size)
+    members = assign_cells(roots, threshold, index).fillna({"core": _NO_CORE})
+    ranges = materialize(_block_ranges(members, points, block_size), "blocks")
+    tiles = _tiles(members, points, ranges)
     compare = portable(lambda tile: _compare(tile, threshold))
     found = tiles.groupBy("cell", "low", "high").applyInArrow(compare, "src long, dst long, n long")
-    found = materialize(found, "links").unionByName(cores)
-
-    degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("n"))
-    linked = degrees.join(smallest_linked_ids(points, found), "node")
-    named = rows.where(usable).select("vec_id", digest)
-    results = skew_join(named, points.join(linked, "node", "left"), "digest")
-    component = F.coalesce("component_id", "id", "vec_id")
+    found = materialize(found, "links").unionByName(_core_links(members, points, ranges))
+
+    facts = [
+        points.selectExpr("node", "id", "copies - 1 AS n", *digest),
+        found.selectExpr("src AS node", "n"),
+        smallest_linked_ids(points, found).withColumnRenamed("component_id", "id"),
+    ]
+    smallest = [F.min(name).alias(name) for name in ("id", *digest)]
+    outcomes = union_all(facts).groupBy("node").agg(F.sum("n").alias("n"), *smallest)
+    results = skew_join(rows.where(usable).withColumns(digest), outcomes, list(digest))
+    component = F.coalesce("id", "vec_id")
     return union_all([results, rows.where(~usable)]).select(
         "vec_id",
-        F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("n")).alias("n_links"),
+        F.zeroifnull("n").alias("n_links"),
         component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
@@ -97,46 +100,58 @@ def _is_usable() -> Column:
     return F.coalesce(F.col("label").isNotNull() & finite & directed, F.lit(False))
 
 
-def _core_links(members: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
-    """For each ``src`` in a core of more than a block: its smallest node and ``n`` other rows."""
-    inner = members.where("in_core").join(points.select("node", "copies"), "node")
-    sums = F.count("*").alias("size"), F.sum("copies").alias("total"), F.min("node").alias("dst")
-    large = inner.groupBy("cell").agg(*sums).where(F.col("size") > block_size)
-    return skew_join(inner, large, "cell").selectExpr("node AS src", "dst", "total - copies AS n")
-
+def _block_ranges(members: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
+    """For the vectors of each ``core`` in each ``cell``: their ``rows``, ``first`` node and blocks.
 
-def _tiles(members: DataFrame, points: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
+    They go to ``own`` of the cell's ``total`` blocks, up to the ``last``. A core that fills more
+    than a block is set ``apart`` in blocks of its own; all other vectors share the first ones.
+    """
+    placed = members.join(points, "node").withColumn("cell", F.explode("cells"))
+    sums = F.count("*").alias("size"), F.sum("copies").alias("rows"), F.min("node").alias("first")
+    size, cell = F.col("size"), Window.partitionBy("cell")
+    apart = (F.col("core") != _NO_CORE) & (size > block_size)
+    private = F.when(apart, F.ceil(size / block_size)).otherwise(0)
+    shared = F.ceil(F.sum(F.when(apart, 0).otherwise(size)).over(cell) / block_size)
+    beyond_shared = F.when(apart, F.sum(private).over(cell.orderBy("core"))).otherwise(0)
+    blocks = {
+        "apart": apart,
+        "own": F.when(apart, private).otherwise(shared),
+        "last": shared + beyond_shared - 1,
+        "total": shared + F.sum(private).over(cell),
+    }
+    return placed.groupBy("cell", "core").agg(*sums).withColumns(blocks)
+
+
+def _core_links(members: DataFrame, points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """For each ``src`` that shares a core: the core's smallest node and its ``n`` other rows."""
+    inner = members.where(F.col("core") != _NO_CORE).join(points, "node")
+    linked = skew_join(inner, ranges.where("cell = core AND size > 1"), "core")
+    return linked.selectExpr("node AS src", "first AS dst", "rows - copies AS n")
+
+
+def _tiles(members: DataFrame, points: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each vector in every pair of blocks (``low``, ``high``) of its cells that has its own.
 
-    Each of ``cores`` has blocks to itself in every cell that it reaches, and those are not paired.
+    The blocks of a core that is set apart are not paired with each other. ``earlier`` names the
+    places that count the vector's links before this cell does: its core and its preceding cells.
     """
-    marked = members.join(cores.selectExpr("src AS node", "dst AS core"), "node", "left")
-    marked = marked.fillna({"core": _NO_CORE})
-    ranges = materialize(_block_ranges(marked, block_size), "blocks")
-    before = Window.partitionBy("node").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    core = F.when(F.col("core") != _NO_CORE, F.concat(F.lit("core of "), "core"))
+    preceding = F.filter("cells", lambda cell: cell < F.col("cell"))
     block = F.col("last") - F.pmod(F.xxhash64("node"), F.col("own"))
     # Going round the cell from the end of a range, the range's own blocks come last.
-    partners = F.col("total") - F.when(F.col("core") == _NO_CORE, 0).otherwise(F.col("own"))
+    partners = F.col("total") - F.when(F.col("apart"), F.col("own")).otherwise(0)
     other = (F.col("last") + F.col("step")) % F.col("total")
     return (
-        skew_join(marked, ranges, ["cell", "core"])
-        .withColumn("earlier_cells", F.collect_list("cell").over(before))
+        skew_join(members.withColumn("cell", F.explode("cells")), ranges, ["cell", "core"])
+        .withColumn("earlier", F.array_compact(F.array_append(preceding, core)))
         .where(partners > 0)
         .join(points.select("node", "copies", "embedding"), "node")
         .withColumns({"block": block, "step": F.explode(F.sequence(F.lit(1), partners))})
         .withColumns({"low": F.least("block", other), "high": F.greatest("block", other)})
-        .select("cell", "low", "high", "block", "node", "copies", "embedding", "earlier_cells")
+        .select("cell", "low", "high", "block", "node", "copies", "embedding", "earlier")
     )
 
 
-def _block_ranges(members: DataFrame, block_size: int) -> DataFrame:
-    """Of a cell's ``total`` blocks, how many each core has as its ``own``, and its ``last``."""
-    ranges = members.groupBy("cell", "core").agg(F.ceil(F.count("*") / block_size).alias("own"))
-    cell, blocks = Window.partitionBy("cell"), F.sum("own")
-    last = blocks.over(cell.orderBy("core")) - 1
-    return ranges.withColumns({"last": last, "total": blocks.over(cell)})
-
-
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector ``src``: the smallest it reaches here, and its ``n`` linked rows."""
     vectors, blocks = unit_vectors(tile), tile["block"].to_numpy()
@@ -148,8 +163,8 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     in_left, in_right = close.any(axis=1), close.any(axis=0)
     left, right, close = left[in_left], right[in_right], close[np.ix_(in_left, in_right)]
 
-    # A pair that shares several cells counts in the first of them.
-    earlier = _as_indicators(tile["earlier_cells"].take(np.append(left, right)).combine_chunks())
+    # A pair counts in its core if it shares one, and otherwise in the first cell that it shares.
+    earlier = _as_indicators(tile["earlier"].take(np.append(left, right)).combine_chunks())
     lefts, rights = np.nonzero(close & (earlier[: len(left)] @ earlier[len(left) :].T == 0))
     lefts, rights = left[lefts], right[rights]
 

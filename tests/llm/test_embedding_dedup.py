@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from clipyard.llm.cells import CellIndex
@@ -50,13 +51,14 @@ def test_cliques_chains_copies_and_unusable_vectors(spark, many_partitions):
     assert_rows(embedding_groups(vectors(spark, rows), index=index, block_size=40), expected)
 
 
-def test_overlapping_cores_and_their_fringes_are_counted_exactly(spark):
+@pytest.mark.parametrize("block_size", [25, 400], ids=["set apart", "in shared blocks"])
+def test_overlapping_cores_and_their_fringes_are_counted_exactly(spark, block_size):
     draw = np.random.default_rng(4)
     centre = unit(draw.normal(size=(1, 16)))
     middles = np.vstack([centre, turned(draw, centre, 0.9)]).repeat(300, axis=0)
     points = turned(draw, middles, draw.choice([0.999, 0.99, 0.983, 0.96], (len(middles), 1)))
     rows = vectors(spark, [(n, point, 0) for n, point in enumerate(points.tolist())])
-    found = embedding_groups(rows, index=CellIndex(cell_size=100), block_size=25)
+    found = embedding_groups(rows, index=CellIndex(cell_size=100), block_size=block_size)
     exact = (points @ points.T >= 0.93).sum(axis=1) - 1
     assert_rows(found.select("vec_id", "n_links"), list(enumerate(exact.tolist())))
 
