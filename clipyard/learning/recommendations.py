@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.learning.support import report_quality
-from clipyard.operators.joins import skew_join, union_all
+from clipyard.operators.joins import skew_join
 from clipyard.operators.lineage import materialize
 from clipyard.operators.ordered import running_totals
 from clipyard.operators.ranking import top_per_group
@@ -18,7 +18,7 @@ from clipyard.plans.views import per_channel, signed_comments
 from clipyard.storage.warehouse import Source, open_warehouse
 
 # How often every author moves to the group that fits their channels best.
-_REGROUPINGS = 1
+_REGROUPINGS = 2
 # Added to a group's authors, so that a handful of them earns little confidence.
 _SMOOTHING = 5
 # Shares are whole numbers up to this, so that their sums do not depend on row order.
@@ -30,20 +30,22 @@ def recommend_channels(
     source: Source,
     cutoff: str = "2024-01-01",
     limit: int = 10,
-    min_share: float = 0.01,
+    groups: int = 256,
     output: str | None = None,
 ) -> DataFrame:
     """Recommend to each commenter channels they have not commented on before ``cutoff``.
 
-    The model sorts authors into latent audience groups by all the channels they comment on, in
-    whatever order. It ranks a channel for an author by how likely the groups of the author's own
-    channels are to comment there, and then by popularity, so every channel has a place in every
-    author's ranking. A group stands for a channel, and a channel for a group, from ``min_share`` of
-    its weight; no two channels are ever paired, so the work is linear in the visits.
+    The model sorts authors into a fixed number of latent audience ``groups`` by all the channels
+    they comment on, in whatever order. Each author is in one group, which ranks all channels by the
+    weight of its authors there, however small, and then by popularity. The author is offered the
+    first ``limit`` unseen channels of that ranking. A visit meets each group at most once a pass
+    and no two channels are ever paired, so the work is linear in the visits.
 
     The hit rate on the comments from ``cutoff`` on, beside that of popularity alone, is written to
     ``output``.
     """
+    if groups < 1:
+        raise ValueError("There must be at least one audience group.")
     warehouse = open_warehouse(spark, source)
     is_training = F.col("first_at") < F.lit(cutoff).cast("timestamp_ntz")
     visits = materialize(
@@ -54,12 +56,13 @@ def recommend_channels(
     )
     ranking = materialize(_popularity_ranking(visits.where(is_training)), "popularity")
     ranked_visits = skew_join(visits, ranking, "channel_id").drop("channel_id")
-    seen = materialize(_with_weights(ranked_visits.where(is_training)), "training")
+    seen = materialize(_with_weights(ranked_visits.where(is_training), groups), "training")
 
-    inferred = _best_inferred(seen, _audience_groups(seen, min_share), min_share, limit)
+    inferred = _best_inferred(*_audience_groups(seen), limit)
     in_order = F.array_union(F.coalesce("inferred", F.array()), "popular")
     offers = materialize(
-        _most_popular_unseen(seen, limit)
+        _lowest_absent(seen, ["author"], "rank", limit)
+        .withColumnRenamed("absent", "popular")
         .join(inferred, "author", "left")
         .select("author", "popular", F.slice(in_order, 1, limit).alias("offered")),
         "offers",
@@ -79,81 +82,79 @@ def _popularity_ranking(visits: DataFrame) -> DataFrame:
     return ranked.select("channel_id", F.col("running_one").alias("rank"))
 
 
-def _with_weights(seen: DataFrame) -> DataFrame:
+def _with_weights(seen: DataFrame, groups: int) -> DataFrame:
     """Share each author's ``weight`` among their visits, so a bot weighs no more than anyone else.
 
-    The author starts in the ``group`` of one of their channels, drawn by a hash.
+    The channels are dealt to the groups in turn, and an author starts in the ``group`` of their
+    most popular one.
     """
     authors = seen.groupBy("author").agg(
-        F.ceil(_SCALE / F.count("*")).alias("weight"),
-        F.min_by("rank", F.xxhash64("author", "rank")).alias("group"),
+        F.ceil(_SCALE / F.count("*")).alias("weight"), (F.min("rank") % groups).alias("group")
     )
     return skew_join(seen.select("author", "rank"), authors, "author")
 
 
-def _audience_groups(seen: DataFrame, min_share: float) -> DataFrame:
-    """Per ``group`` and channel: the ``visits`` of the group's authors, and their ``weight``.
+def _audience_groups(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits with their author's best ``group``, and each group's ``taste`` for its channels.
 
-    An author of a single channel tells nothing of what goes with it, and adds only popularity.
+    An author of a single channel tells nothing of what goes with it, and adds only popularity. An
+    author with no tie to any group still adds to the one they are in, but has no best group.
     """
-    seen = seen.where(F.col("weight") < _SCALE)
+    for _ in range(_REGROUPINGS):
+        telling = seen.where(F.col("weight") < _SCALE).groupBy("group", "rank")
+        tastes = materialize(telling.agg(F.sum("weight").alias("taste")), "tastes")
+        moved = skew_join(seen.drop("best"), _best_groups(seen, tastes), "author", "left")
+        seen = materialize(moved.withColumn("group", F.coalesce("best", "group")), "members")
+    return seen.dropna(subset="best"), tastes
 
-    def tallied(grouped: DataFrame) -> DataFrame:
-        sums = F.count("*").alias("visits"), F.sum("weight").alias("weight")
-        return materialize(grouped.groupBy("group", "rank").agg(*sums), "groups")
 
-    groups = tallied(seen)
-    for _ in range(_REGROUPINGS):
-        ties = _ties(seen, groups, min_share)
-        best = top_per_group(ties, ["author"], [F.desc("tie"), "group"], 1)
-        moved = skew_join(seen, best.selectExpr("author", "group AS best"), "author", "left")
-        groups = tallied(moved.withColumn("group", F.coalesce("best", "group")))
-    return groups
-
-
-def _ties(seen: DataFrame, groups: DataFrame, min_share: float) -> DataFrame:
-    """An author's ``tie`` to a group: the group's shares of all the author's channels, summed."""
-    audiences = groups.groupBy("rank").agg(F.sum("weight").alias("audience"))
-    share = F.col("weight") / F.col("audience")
-    shares = skew_join(groups, audiences, "rank").where(share >= min_share)
-    joined = skew_join(seen.select("author", "rank"), shares, "rank")
-    return joined.groupBy("author", "group").agg(F.sum(F.floor(share * _SCALE)).alias("tie"))
-
-
-def _tastes(groups: DataFrame, min_share: float) -> DataFrame:
-    """The ``chance`` that an author of a group comments on each of the group's channels."""
-    totals = groups.groupBy("group").agg(F.sum("weight").alias("total"))
-    own = skew_join(groups, totals, "group").where(F.expr("weight / total") >= min_share)
-    chance = F.col("visits") / (F.col("total") / _SCALE + _SMOOTHING)
-    return own.select("group", "rank", chance.alias("chance"))
-
-
-def _best_inferred(seen: DataFrame, groups: DataFrame, min_share: float, limit: int) -> DataFrame:
-    """Per author, the up to ``limit`` unseen channels that their groups favour most, best first."""
-    votes = skew_join(_ties(seen, groups, min_share), _tastes(groups, min_share), "group")
-    unseen = (
-        union_all([votes, seen])
-        .groupBy("author", "rank")
-        .agg(F.expr("sum(floor(tie * chance)) AS affinity"), F.count("weight").alias("visits"))
-        .where("visits = 0")
+def _best_groups(seen: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each author's ``best`` group, by their tie to it: its shares of all their channels, summed.
+
+    The author's own weight is left out, or it would hold them where they are. Ties are divided by
+    the root of the group's size, or a hot channel's group would draw everyone.
+    """
+    audiences = tastes.groupBy("rank").agg(F.sum("taste").alias("audience"))
+    sizes = tastes.groupBy("group").agg((F.sum("taste") / _SCALE + _SMOOTHING).alias("size"))
+    options = skew_join(tastes, audiences, "rank").withColumnRenamed("group", "option")
+    others = F.expr("taste - if(option = group, weight, 0)")
+    ties = (
+        skew_join(seen, options, "rank")
+        .where(others > 0)
+        .groupBy("author", F.col("option").alias("group"))
+        .agg(F.sum(F.ceil(others / F.col("audience") * _SCALE)).alias("tie"))
+        .join(F.broadcast(sizes), "group")
     )
+    best = top_per_group(ties, ["author"], [F.expr("tie / sqrt(size)").desc(), "group"], 1)
+    return best.selectExpr("author", "group AS best")
+
+
+def _best_inferred(members: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
+    """Per author, the up to ``limit`` unseen channels that their group favours most, best first."""
+    ones = tastes.withColumn("one", F.lit(1))
+    numbered = running_totals(ones, ["group"], [F.desc("taste"), "rank"], ["one"])
+    rankings = materialize(numbered.selectExpr("group", "rank", "running_one AS place"), "rankings")
+    visited = skew_join(members, rankings, ["group", "rank"])
+    unseen = _lowest_absent(visited, ["author", "group"], "place", limit)
+    places = unseen.select("author", "group", F.explode("absent").alias("place"))
     return (
-        top_per_group(unseen, ["author"], [F.desc("affinity"), "rank"], limit)
+        skew_join(places, rankings, ["group", "place"])
         .groupBy("author")
         .agg(F.sort_array(F.collect_list(F.struct("place", "rank")))["rank"].alias("inferred"))
     )
 
 
-def _most_popular_unseen(seen: DataFrame, limit: int) -> DataFrame:
-    """Per author, the ``limit`` lowest unseen ranks; the last may lie beyond the last channel.
+def _lowest_absent(rows: DataFrame, keys: list[str], number: str, limit: int) -> DataFrame:
+    """Per key, the ``limit`` lowest numbers from 1 that are ``absent`` from its rows.
 
-    The n-th unseen rank is n plus the number of seen ones ahead of it, and those are the ones that
-    have fewer than n unseen ranks ahead of themselves. No author is paired with all channels.
+    The n-th absent number is n plus the count of present ones ahead of it, and those are the ones
+    that have fewer than n absent numbers ahead of themselves. This walks a ranking to any depth
+    without pairing an author with all of it. The last numbers may lie beyond the ranking's end.
     """
-    visits = seen.select("author", "rank", F.lit(1).alias("one"))
-    ranks = [F.expr(f"{n} + count_if(rank - running_one < {n})") for n in range(1, limit + 1)]
-    numbered = running_totals(visits, ["author"], ["rank"], ["one"])
-    return numbered.groupBy("author").agg(F.array(*ranks).alias("popular"))
+    present = rows.select(*keys, F.col(number).alias("number"), F.lit(1).alias("one"))
+    absent = [F.expr(f"{n} + count_if(number - running_one < {n})") for n in range(1, limit + 1)]
+    numbered = running_totals(present, keys, ["number"], ["one"])
+    return numbered.groupBy(*keys).agg(F.array(*absent).alias("absent"))
 
 
 def _hit_rates(later_visits: DataFrame, offers: DataFrame) -> DataFrame:

@@ -144,6 +144,33 @@ def test_a_bot_on_every_channel_is_not_paired_with_itself(spark, tmp_path):
     assert offers["newcomer", 1] == channels[0]
 
 
+def test_a_wide_community_and_a_hot_channel_keep_their_thinly_shared_channels(spark, tmp_path):
+    """Any two channels share very few authors, and the decoys are merely popular."""
+    niches = [f"niche{n:03d}" for n in range(200)]
+    visits = {
+        f"member-{n}-{step}": [f"wide{(n + gap) % 400}" for gap in (0, step, 2 * step + 60)]
+        for n in range(400)
+        for step in range(1, 61)
+    }
+    visits |= {f"fan-{n}": ["hot", niches[n % 200]] for n in range(2000)}
+    visits |= {f"passer-{n}": [f"decoy{n % 10}"] for n in range(2000)}
+    visits |= {"newcomer": ["hot"], "regular": ["hot", *niches[:195]]}
+    pairs = [(who, channel) for who, channels in visits.items() for channel in channels]
+    comments = [(f"{who}-{c}", c, "Text", who, datetime(2023, 1, 1)) for who, c in pairs]
+    tables = listed({channel: [{"video_id": channel}] for _, channel in pairs})
+    found = recommend_channels(spark, write_tables(tmp_path, **tables, video_comments=comments))
+
+    offers, kinds = defaultdict(list), defaultdict(Counter)
+    for author, _, channel in sorted(found.collect()):
+        offers[author].append(channel)
+        kinds[author.split("-")[0]][channel.rstrip("0123456789")] += 1
+    assert (kinds["member"], kinds["fan"]) == ({"wide": 240_000}, {"niche": 20_000})
+    assert all(len(set(offers[who]) - set(channels)) == 10 for who, channels in visits.items())
+    assert offers["newcomer"] == niches[:10]
+    assert offers["regular"] == niches[195:] + [f"decoy{n}" for n in range(5)]
+    assert offers["passer-9"] == ["hot"] + [f"decoy{n}" for n in range(9)]
+
+
 def test_all_segments_occur_among_few_distinct_points(spark, tmp_path):
     videos = [{"video_id": f"v{n}", "view_count": n % 3, "duration_s": 1} for n in range(60)]
     folder = write_tables(tmp_path, **listed({video["video_id"]: [video] for video in videos}))
