@@ -60,10 +60,7 @@ def train_on_documents(
 
 
 def train_on_spans(
-    examples: DataFrame,
-    max_features: int = 100_000,
-    max_stretches: int = 50_000,
-    penalty: float = 0.1,
+    examples: DataFrame, max_features: int = 100_000, penalty: float = 0.1
 ) -> ToxicityModel:
     """Fit the field to each ``text`` and its ``spans``, which must be in order and not overlap.
 
@@ -72,7 +69,8 @@ def train_on_spans(
 
     Only features of toxic words get weights, at most ``max_features``. A word with none of them is
     all but surely harmless, so chains are cut between two such words. Spark counts the equal
-    stretches that remain, and the field is fitted to the ``max_stretches`` most frequent.
+    stretches that remain, and the field is fitted to all of them, however rare. The fit holds each
+    distinct stretch in this process's memory, so pass a sample of a large corpus.
     """
     fold = word_characters()
     spans = F.coalesce("spans", F.array()).cast(_SPANS.removeprefix("spans "))
@@ -84,7 +82,7 @@ def train_on_spans(
 
     cut = partial(_stretches, features, fold)
     stretches = map_slices(examples, source, cut, "tokens array<int>, uses bigint")
-    stretches = _most_used(stretches, "tokens", max_stretches)
+    stretches = _all_used(stretches, "tokens")
     lists = stretches["tokens"].combine_chunks()
     tokens = lists.flatten().to_numpy().reshape(-1, FEATURES_PER_WORD + 1)
     owners = owners_of(bounds_of(lists.value_lengths().to_numpy() // tokens.shape[1]))
@@ -98,6 +96,13 @@ def _most_used(rows: DataFrame, name: str, limit: int) -> pa.Table:
     return summed.orderBy(F.desc("uses"), F.xxhash64(name)).limit(limit).toArrow()
 
 
+def _all_used(rows: DataFrame, name: str) -> pa.Table:
+    """Every distinct value with its ``uses``, in a fixed order, so that sums over them repeat."""
+    summed = rows.groupBy(name).agg(F.sum("uses").alias("uses"))
+    hashed = summed.withColumn("hash", F.xxhash64(name)).toArrow()
+    return hashed.sort_by([("uses", "descending"), ("hash", "ascending")])
+
+
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text`` and ``toxic`` of at most twice ``max_examples`` documents."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")

@@ -55,6 +55,19 @@ def test_the_neighbouring_tag_decides_an_ambiguous_word(spark):
     assert_rows(verdicts(spark, list(enumerate(texts)), model), expected)
 
 
+def test_words_seen_once_are_learned_among_many_harmless_look_alikes(spark):
+    """The harmless pairs make 52,900 distinct stretches, each more frequent than any toxic one."""
+    # These insults, and the harmless words that begin like them, are made up for the test.
+    toxic, harmless = ([f"w{n:03d}{end}" for n in range(230)] for end in ("grobnik", "meadow"))
+    pairs = [" ".join(pair) for pair in product(harmless, repeat=2)]
+    rows = [(word, [(0, len(word), True)]) for word in toxic] + [(text, []) for text in pairs] * 2
+    layout = "text string, spans array<struct<start: int, end: int, sure: boolean>>"
+    model = train_on_spans(spark.createDataFrame(rows, layout))
+    words = list(enumerate(toxic + harmless))
+    expected = [(n, word in toxic, [word] if word in toxic else []) for n, word in words]
+    assert_rows(verdicts(spark, words, model), expected)
+
+
 def test_spans_are_learned_from_document_labels(spark):
     def insulting(n):
         return f"{prose(n, 30)} {INSULTS[n % 3]} {prose(-n, 30)} {INSULTS[n % 2]}"
