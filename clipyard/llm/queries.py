@@ -1,6 +1,6 @@
 """Each corpus operator applied to a folder of tables, with production settings.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding,
 label), each as ``NAME.parquet``. Results have a row per input row, with digests in place of bulky
 outputs.
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from clipyard.llm import bpe
 from clipyard.llm.decontamination import find_contamination
+from clipyard.llm.divergence import source_divergences
 from clipyard.llm.embedding_dedup import embedding_groups
 from clipyard.llm.kneser_ney import LanguageModel
 from clipyard.llm.license_notices import BASE_NOTICES
 from clipyard.llm.licenses import scan_licenses
+from clipyard.llm.periodic_runs import collapse_runs, summarize_runs
 from clipyard.llm.quality import classify_quality, train_on_trusted
 from clipyard.llm.sharding import assign_shards, even_tree, shard_of, with_one_more
 from clipyard.llm.simhash import near_duplicate_groups
+from clipyard.llm.substring_dedup import remove_repeated_passages
 from clipyard.llm.token_counts import count_tokens
 from clipyard.llm.toxicity import ToxicityModel, score_toxicity
 from clipyard.llm.toxicity_training import train_on_documents
@@ -156,5 +159,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return classify_quality(read(spark, folder, "documents"), quality_model(spark, folder))
 
 
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's most repetitive run of words, and digests of all runs and of what is left."""
+    return summarize_runs(collapse_runs(read(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str, window: int = 50) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of the rest."""
+    cut = remove_repeated_passages(read(spark, folder, "documents"), window)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each one apart."""
+    return source_divergences(read(spark, folder, "documents"))
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
