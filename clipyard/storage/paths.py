@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +26,23 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``. Spark's readers take patterns."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``_metadata`` of the data files at any depth. None is opened."""
+    files = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    described = files.select("path", "length", "_metadata")
+    return described.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    file_system, found = hadoop_path(spark, path)
+    return file_system.getFileStatus(found).getModificationTime()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, found = hadoop_path(spark, path)

@@ -3,16 +3,20 @@
 Every write goes to a new numbered subfolder, a *commit*, and counts once Spark has put its
 ``_SUCCESS`` marker there::
 
-    videos.parquet                    optional plain Parquet that the table starts from
+    videos.parquet                          optional plain Parquet that the table starts from
     videos/0000/00/00000001-append/
-    videos/0000/00/00000002-replace/  supersedes everything before it
-    videos/0000/00/00000003-append/   without a marker: a stopped write, which readers ignore
-    videos/0000/00/00000009-since4/   supersedes the commits from 4 on
+    videos/0000/00/00000002-replace/        supersedes everything before it
+    videos/0000/00/00000003-append/         without a marker: a stopped write, which readers ignore
+    videos/0000/00/00000004-append.split/   has its files in subfolders, for readers of a part
+    videos/0000/00/00000005-append.patch/   also deletes the earlier rows whose ids are in its
+        _deleted/video_id/                  hidden subfolder
+    videos/0000/00/00000009-since4/         supersedes the commits from 4 on
 
 Commits lie a hundred to a folder and are searched from the newest back, so finding the live ones
 does not list a table's history. The table's folder is no Parquet data set itself; ``Table.paths``
-names the folders to give to another reader. A table that was begun in the flat layout, with folders
-like ``videos/commit=00000001-append/``, keeps those commits and continues in the present one.
+names the folders to give to another reader, after ``Table.compact`` if there are patches. A table
+that was begun in the flat layout, with folders like ``videos/commit=00000001-append/``, keeps those
+commits and continues in the present one.
 
 Files are never changed or deleted, so a DataFrame keeps seeing the state in which it was opened
 and a job can rewrite the table it reads. A table may have one writer at a time.
@@ -23,18 +27,27 @@ from __future__ import annotations
 import logging
 import math
 import posixpath
-from collections.abc import Iterator, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipyard.storage.paths import find_paths, scratch_path
+from clipyard.operators.joins import skew_join, union_all
+from clipyard.storage.paths import find_paths, scratch_path, stored_bytes
 
 _DIGIT = "[0-9]"
 _NUMBERED = f"{_DIGIT * 8}-*"
 _SINCE = "since"
 _FLAT_PREFIX = "commit="
+_PATCH, _SPLIT = ".patch", ".split"
+_DELETED = "_deleted"
+_COMMIT_NAME = re.compile(r"(?:commit=)?(\d{8})-(append|replace|since\d+)(\.[a-z]+|)-?(.*)")
+_FEWEST_MERGED = 8
 
 logger = logging.getLogger(__name__)
 
@@ -43,16 +56,37 @@ class MissingTableError(LookupError):
     """A table that a job needs has not been created."""
 
 
+class Layout(NamedTuple):
+    """The columns that name a commit's subfolders, and options for its Parquet files."""
+
+    folders: Sequence[str]
+    options: Mapping[str, object]
+
+
 class _Commit(NamedTuple):
     path: str
     number: int
     kind: str
+    form: str
     tag: str
 
     @classmethod
     def at(cls, path: str) -> _Commit:
-        number, kind, *tag = posixpath.basename(path).removeprefix(_FLAT_PREFIX).split("-", 2)
-        return cls(path, int(number), kind, "".join(tag))
+        number, *rest = _COMMIT_NAME.fullmatch(posixpath.basename(path)).groups()
+        return cls(path, int(number), *rest)
+
+
+def is_commit(path: str) -> bool:
+    """Whether one of a table's paths is a commit, which never changes, or its plain Parquet."""
+    return _COMMIT_NAME.fullmatch(posixpath.basename(path)) is not None
+
+
+def is_split(path: str) -> bool:
+    return is_commit(path) and _Commit.at(path).form == _SPLIT
+
+
+def is_patch(path: str) -> bool:
+    return is_commit(path) and _Commit.at(path).form == _PATCH
 
 
 class Table:
@@ -90,6 +124,10 @@ class Table:
         """Whether a write with this tag has finished, so that a retry can leave it out."""
         return any(commit.tag == tag for commit in self._commits())
 
+    def tagged_paths(self, tag: str) -> list[str]:
+        """All finished writes with this tag, live or not, oldest first."""
+        return [commit.path for commit in self._commits() if commit.tag == tag][::-1]
+
     def superseded_paths(self) -> list[str]:
         """The table's own paths that no new reader will use, for a retention job to expire."""
         version = self.version()
@@ -110,7 +148,21 @@ class Table:
         return self.read_paths([next(each.path for each in self._commits() if each.tag == tag)])
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """The rows of ``paths``, given oldest first, without those that a later one deletes."""
+        patches = [place for place, path in enumerate(paths) if place and is_patch(path)]
+        if not patches:
+            return self._scan(paths)
+        *older, newest = (
+            self._scan(paths[first:end]).withColumn("_place", F.lit(first))
+            for first, end in pairwise([0, *patches, len(paths)])
+        )
+        rows = union_all(older)
+        for columns, markers in self._markers(paths).items():
+            key = F.struct(*columns).alias("_key")
+            deletions = markers.groupBy(key).agg(F.max("_place").alias("_deleted"))
+            marked = skew_join(rows.select("*", key), deletions, "_key", "left")
+            rows = marked.where("_deleted IS NULL OR _deleted <= _place").drop("_key", "_deleted")
+        return rows.unionByName(newest).drop("_place")
 
     def no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -119,28 +171,95 @@ class Table:
         if not self.exists():
             self.replace(self.no_rows())
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
+    def append(self, rows: DataFrame, tag: str = "", layout: Layout | None = None) -> None:
         """Add ``rows``, all or none."""
-        self._commit(rows, "append", tag)
+        self._commit(rows, "append", tag, layout)
+
+    def patch(self, rows: DataFrame, deleted: DataFrame, tag: str = "") -> None:
+        """Delete the stored rows that match a row of ``deleted`` and add ``rows``, in one commit.
+
+        Rows match in the columns of ``deleted``, where null equals null. Only those values and the
+        new rows are written; readers apply them with one join, however many patches there are.
+        """
+        self.tidy()
+        self._commit(rows, "append", tag, deleted=[deleted])
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._commit(rows, "replace", tag)
 
-    def replace_from(self, path: str, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the commit at ``path`` and all later ones."""
-        first = _Commit.at(path)
-        # What that commit had superseded stays superseded.
-        self._commit(rows, f"{_SINCE}{first.number}" if first.kind == "append" else first.kind)
+    def replace_from(self, path: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Put ``rows`` in place of the commit at ``path`` and all later ones.
+
+        What those commits had superseded or deleted stays so.
+        """
+        first, paths = _Commit.at(path), self.paths()
+        kind = f"{_SINCE}{first.number}" if first.kind == "append" else first.kind
+        markers = self._markers(paths[paths.index(path) :]) if path != paths[0] else {}
+        self._commit(rows, kind, "", layout, [each.drop("_place") for each in markers.values()])
+
+    def mergeable_paths(self, at_least: int = _FEWEST_MERGED) -> list[str]:
+        """The newest commits, if ``at_least`` of them begin with one no larger than the others.
+
+        Merging just these leaves a large commit alone until as much again has arrived, and lets
+        the number of live commits grow only with the logarithm of the table's size.
+        """
+        paths = [commit.path for commit in self._live_commits()]
+        starts = range(len(paths) - at_least + 1)
+        sizes = [stored_bytes(self.spark, path) for path in paths] if starts else []
+        return next((paths[i:] for i in starts if sizes[i] <= sum(sizes[i + 1 :])), [])
+
+    def tidy(self) -> None:
+        """Rewrite the ``mergeable_paths`` as one commit."""
+        if paths := self.mergeable_paths():
+            self.replace_from(paths[0], self.read_paths(paths).hint("rebalance"))
+
+    def compact(self) -> None:
+        """If the table has patches, rewrite it without them and without the rows they deleted."""
+        if any(map(is_patch, self.paths())):
+            self.replace(self.read(), self.latest_tag() or "")
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        scans = [
+            self.spark.read.schema(self.schema).parquet(*alike, recursiveFileLookup=split)
+            for split in (False, True)
+            if (alike := [path for path in paths if is_split(path) == split])
+        ]
+        return union_all(scans or [self.no_rows()])
+
+    def _markers(self, paths: Sequence[str]) -> dict[tuple[str, ...], DataFrame]:
+        """By their columns, the values that patches delete, each with its patch's ``_place``."""
+        found = defaultdict(list)
+        for place, path in enumerate(paths):
+            for folder in find_paths(self.spark, f"{path}/{_DELETED}/*") if is_patch(path) else []:
+                columns = tuple(posixpath.basename(folder).split("-"))
+                values = self.spark.read.schema(self.schema).parquet(folder).select(*columns)
+                found[columns].append(values.withColumn("_place", F.lit(place)))
+        return {columns: union_all(parts) for columns, parts in found.items()}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str = "") -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        kind: str,
+        tag: str = "",
+        layout: Layout | None = None,
+        deleted: Sequence[DataFrame] = (),
+    ) -> None:
         number = f"{1 + next((attempt.number for attempt in self._attempts()), 0):08d}"
-        name = "-".join(filter(None, [number, kind, tag]))
+        form = _PATCH if deleted else _SPLIT if layout else ""
+        name = "-".join(filter(None, [number, kind + form, tag]))
+        path = f"{self.folder}/{number[:4]}/{number[4:6]}/{name}"
         writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{number[:4]}/{number[4:6]}/{name}")
+        if layout:
+            writer = writer.partitionBy(*layout.folders).options(**layout.options)
+        # The rows come last, so that their marker completes the deletions too.
+        for values in deleted:
+            values.distinct().write.parquet(f"{path}/{_DELETED}/{'-'.join(values.columns)}")
+            writer = writer.mode("append")
+        writer.parquet(path)
         logger.info("Committed %s to %s", name, self.folder)
 
     def _origin_paths(self) -> list[str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from os.path import commonprefix
@@ -11,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clipyard.model import TableSpec
-from clipyard.storage.paths import scratch_path, stored_bytes
-from clipyard.storage.table import Table
+from clipyard.storage.paths import as_pattern, scratch_path
+from clipyard.storage.table import Table, is_split
 from clipyard.storage.warehouse import Source, Warehouse, open_warehouse
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -66,13 +65,8 @@ class RunningTable:
         return self._table.read_paths(paths) if len(paths) == 1 else self._merge(self.parts())
 
     def _compact(self) -> None:
-        paths = self._table.paths()
-        sizes = [stored_bytes(self._table.spark, path) for path in paths]
-        for first in range(len(paths) - self._compact_after + 1):
-            if sizes[first] <= sum(sizes[first + 1 :]):
-                merged = self._merge(self._table.read_paths(paths[first:]))
-                self._table.replace_from(paths[first], merged)
-                return
+        if paths := self._table.mergeable_paths(self._compact_after):
+            self._table.replace_from(paths[0], self._merge(self._table.read_paths(paths)))
 
 
 def stream_output(spark: SparkSession, output: str | None) -> Warehouse:
@@ -137,12 +131,12 @@ class Feed:
         reader = self._source.spark.readStream.schema(table.ddl)
         if self._files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(_pattern_of(paths))
+        return reader.parquet(_pattern_of(paths), recursiveFileLookup=any(map(is_split, paths)))
 
 
 def _pattern_of(paths: Sequence[str]) -> str:
     """A file stream takes one folder or pattern; this one matches just ``paths``."""
-    literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+    literal = [as_pattern(path) for path in paths]
     root = commonprefix(literal).rpartition("/")[0] + "/"
     if root == "/" or root.endswith("://"):
         raise ValueError(f"A stream cannot follow a table on several file systems: {paths}.")
