@@ -24,6 +24,7 @@ from clipyard.model import (
 )
 from clipyard.operators.concurrency import run_concurrently
 from clipyard.operators.joins import flag_present, union_all
+from clipyard.operators.profile import profile_columns
 from clipyard.plans.views import stored_comment_counts
 from clipyard.sources.endpoints import (
     CHANNEL_PROFILES,
@@ -131,22 +132,8 @@ def check_target_limits(spark: SparkSession, source: Source, max_length: int = 2
 def src_table_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The rows, nulls and distinct values of every stored column, once its type is verified."""
     warehouse = open_warehouse(spark, source)
-
-    def profile(table: TableSpec) -> DataFrame:
-        warehouse.verify(table)
-        columns = [
-            F.struct(
-                F.lit(table.name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.col(column).isNull()).alias("null_count"),
-                F.countDistinct(column).alias("distinct_count"),
-            )
-            for column in table.columns
-        ]
-        return warehouse.read(table).agg(F.array(*columns).alias("all")).select(F.inline("all"))
-
-    return union_all(run_concurrently(spark, profile, STORED_TABLES))
+    run_concurrently(spark, warehouse.verify, STORED_TABLES)
+    return profile_columns({table.name: warehouse.read(table) for table in STORED_TABLES})
 
 
 def comment_coverage(spark: SparkSession, source: Source) -> DataFrame:
