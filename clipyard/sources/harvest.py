@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.model import PLAYLIST_ITEMS, RESPONSES
-from clipyard.operators.joins import skew_join, union_all
+from clipyard.operators.joins import union_all
 from clipyard.operators.lineage import materialize
 from clipyard.sources.endpoints import (
     CHANNEL_PROFILES,
@@ -47,9 +47,9 @@ class Harvest:
     ):
         self._responses = without_later_comment_pages(responses)
         self._limits = limits
-        self._parsed: dict[Endpoint, DataFrame] = {}
+        self._parsed: dict[DataFrame, Sequence[Endpoint]] = {}
         if reuse:
-            self.parse(reuse)
+            self._parse(self._responses, reuse)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, reuse: Sequence[Endpoint] = ()) -> Harvest:
@@ -57,18 +57,11 @@ class Harvest:
 
     @property
     def parsed(self) -> DataFrame:
-        return union_all(dict.fromkeys(self._parsed.values()))
+        return union_all(self._parsed)
 
-    def parse(self, endpoints: Sequence[Endpoint], about: DataFrame | None = None) -> None:
-        """Write down the records of ``endpoints``: all, or only those of the ids in ``about``.
-
-        ``about`` must have one row per ``request_id``. The other bodies are then never parsed.
-        """
-        responses = self._responses.where(is_from(*endpoints))
-        if about is not None:
-            responses = skew_join(responses, about, "request_id", "left_semi")
-        records = read_records(current_responses(responses), endpoints, self._limits)
-        self._parsed |= dict.fromkeys(endpoints, materialize(records, "records"))
+    def whole(self) -> Harvest:
+        """The harvest of all requests; this one, unless it is an excerpt."""
+        return self
 
     def records(self, endpoint: Endpoint, about: DataFrame | None = None) -> DataFrame:
         """The endpoint's items and failures, for all requests or for the ids in ``about``."""
@@ -76,8 +69,8 @@ class Harvest:
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if about is None else asked_about(rows, about)
 
-        if endpoint in self._parsed:
-            return narrowed(self._parsed[endpoint].where(is_from(endpoint)))
+        if parts := [part for part, endpoints in self._parsed.items() if endpoint in endpoints]:
+            return narrowed(union_all(parts).where(is_from(endpoint)))
         # A video has one first page of comments, so a join on its id can use the same shuffle.
         request = ["request_id"] if endpoint == COMMENT_THREADS else REQUEST
         current = current_responses(self._responses.where(is_from(endpoint)), request)
@@ -132,6 +125,12 @@ class Harvest:
         audit = playlists.select("playlist_id").join(chains, "playlist_id", "left")
         return audit.fillna({"pages": 0, "items": 0, "complete": False})
 
+    def _parse(self, responses: DataFrame, endpoints: Sequence[Endpoint]) -> None:
+        """Write down the records of ``responses``, which must be all that their requests have."""
+        current = current_responses(responses.where(is_from(*endpoints)))
+        records = read_records(current, endpoints, self._limits)
+        self._parsed[materialize(records, "records")] = endpoints
+
 
 def without_later_comment_pages(responses: DataFrame) -> DataFrame:
     return responses.where(~is_from(COMMENT_THREADS) | F.col("page_token").isNull())

@@ -7,7 +7,7 @@ them, null where a column is not the row's.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import cache, reduce
 from operator import getitem, or_
@@ -72,15 +72,16 @@ def read_records(
     return typed.withColumns(derived).drop("item", "body")
 
 
-def mentioned_ids(endpoints: Sequence[Endpoint]) -> Column:
-    """The keys and video ids of a body's items, from a loose reading of those fields alone."""
+def mentioned_ids(endpoint: Endpoint, columns: Collection[str]) -> Column:
+    """Each ``column`` and its ``id`` in a body's items, from a loose reading of just those."""
+    fields = tuple(field for field in endpoint.fields if field.column in columns)
 
-    def of(endpoint: Endpoint) -> Column:
-        fields = tuple(f for f in endpoint.fields if f.column in (*endpoint.table.key, "video_id"))
-        items = F.from_json("body", replace(endpoint, fields=fields).body_ddl())["items"]
-        return F.flatten(F.transform(items, lambda item: F.array(*[_at(item, f) for f in fields])))
+    def in_item(item: Column) -> Column:
+        named = [(F.lit(f.column).alias("column"), _at(item, f).alias("id")) for f in fields]
+        return F.array(*[F.struct(*pair) for pair in named])
 
-    return by_endpoint({each: of(each) for each in endpoints})
+    items = F.from_json("body", replace(endpoint, fields=fields).body_ddl())["items"]
+    return F.flatten(F.transform(items, in_item))
 
 
 def latest_valid(records: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -122,3 +122,12 @@ def listed(videos_by_channel: dict[str, list[dict]]) -> dict[str, list]:
         "playlist_items": [(c, f"p-{c}", video["video_id"]) for c, video in pairs],
         "videos": list({video["video_id"]: video for _, video in pairs}.values()),
     }
+
+
+def land_lines(folder: Path, rows, name: str | None = None) -> Path:
+    """Add a file of JSON lines to a landing folder. Rows are dicts, or lines as they are."""
+    folder.mkdir(parents=True, exist_ok=True)
+    lines = [r if isinstance(r, str) else json.dumps(r, default=datetime.isoformat) for r in rows]
+    file = folder / (name or f"{next(_serial):06d}.jsonl")
+    file.write_text("".join(f"{line}\n" for line in lines))
+    return file
