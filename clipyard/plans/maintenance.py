@@ -2,7 +2,8 @@
 
 Each reads the harvest in ``source`` and changes the warehouse ``store`` or, without one, a private
 copy of the tables in ``source``. A table changes in one commit, and only if there is something to
-change, so a stopped job is simply run again.
+change, so a stopped job is simply run again. That commit is a patch: the changed rows and the ids
+of the deleted ones. Only the two compactions rewrite a table.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from clipyard.model import (
     VIDEOS,
     TableSpec,
 )
-from clipyard.operators.joins import drop_matching, keep_matching, skew_join, union_all
+from clipyard.operators.concurrency import run_concurrently
+from clipyard.operators.joins import keep_matching, skew_join, union_all
 from clipyard.operators.lineage import materialize
 from clipyard.sources.endpoints import CHANNEL_PROFILES, VIDEO_DETAILS
 from clipyard.sources.harvest import LISTINGS, Harvest, video_observations
 from clipyard.sources.records import latest_valid
 from clipyard.storage.quarantine import as_rejects
-from clipyard.storage.warehouse import Source, Warehouse, open_target, read_table
+from clipyard.storage.warehouse import Source, Warehouse, open_target, open_warehouse, read_table
 
 
 def upsert_channels(spark: SparkSession, source: Source, store: Source | None = None) -> DataFrame:
@@ -49,8 +51,7 @@ def upsert_videos(spark: SparkSession, source: Source, store: Source | None = No
 def upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Merge ``rows``, one per key, into a keyed table and return it with an ``outcome`` per row.
 
-    The outcome is ``inserted``, ``updated`` or ``unchanged``. The table is rewritten only if a
-    stored row changes; new rows alone are appended.
+    The outcome is ``inserted``, ``updated`` or ``unchanged``. Unchanged rows are not written.
     """
     table, key = warehouse.table(spec), list(spec.key)
     stored, whole_row = table.read(), F.struct(*spec.columns)
@@ -60,8 +61,9 @@ def upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
         compared.select(*spec.columns, outcome.alias("outcome")).dropna(subset="outcome"), "changes"
     )
 
-    if not changes.where(F.col("outcome") == "updated").isEmpty():
-        table.replace(stored.join(changes, key, "left_anti").unionByName(changes.drop("outcome")))
+    updated = changes.where(F.col("outcome") == "updated")
+    if not updated.isEmpty():
+        table.patch(changes.drop("outcome"), updated.select(*key))
     elif not changes.isEmpty():
         table.append(changes.drop("outcome"))
     merged = table.read().join(changes.select(*key, "outcome"), key, "left")
@@ -97,7 +99,7 @@ def sync_playlist_items(
     added = changes.where(F.col("outcome") == "added").select(*PLAYLIST_ITEMS.columns)
     removed = changes.where(F.col("outcome") == "removed")
     if not removed.isEmpty():
-        table.replace(added.unionByName(drop_matching(stored, removed, key)))
+        table.patch(added, removed.select(*key))
     elif not added.isEmpty():
         table.append(added)
     return changes.drop("channel_id")
@@ -149,13 +151,25 @@ def purge_closed_channels(
     doomed = doomed_by_closures(Harvest.open(spark, source), before)
 
     # Children go first: after a stop, the parents that remain lead to the same rows again.
-    for table in reversed(STORED_TABLES):
-        if not keep_matching(before[table], *doomed[table]).isEmpty():
-            kept = drop_matching(before[table], *doomed[table])
-            warehouse.table(table).replace(kept.select(*table.columns))
+    for spec in reversed(STORED_TABLES):
+        table, (ids, column) = warehouse.table(spec), doomed[spec]
+        if not keep_matching(before[spec], ids, column).isEmpty():
+            table.patch(table.no_rows(), ids.select(column).dropna())
     return union_all(_shrinkage(t, before[t], warehouse.read(t)) for t in STORED_TABLES)
 
 
+def compact_tables(spark: SparkSession, store: Source) -> DataFrame:
+    """Rewrite the stored tables that have patches; list the paths that may now be expired.
+
+    This spares readers the patches' join. Deleted rows leave the disk when those paths do.
+    """
+    warehouse = open_warehouse(spark, store)
+    tables = {spec.name: warehouse.table(spec) for spec in STORED_TABLES}
+    run_concurrently(spark, lambda table: table.compact(), tables.values())
+    expirable = [(name, path) for name in tables for path in tables[name].superseded_paths()]
+    return spark.createDataFrame(expirable, "table_name string, path string")
+
+
 def doomed_by_closures(
     harvest: Harvest, tables: Mapping[TableSpec, DataFrame]
 ) -> dict[TableSpec, tuple[DataFrame, str]]:

@@ -12,14 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.model import (
-    CHANNEL_REQUESTS,
-    PLAYLIST_ITEMS,
-    PLAYLISTS,
-    RESPONSES,
-    STORED_TABLES,
-    TableSpec,
-)
+from clipyard.model import CHANNEL_REQUESTS, PLAYLIST_ITEMS, PLAYLISTS, STORED_TABLES, TableSpec
 from clipyard.operators.concurrency import run_concurrently
 from clipyard.operators.joins import drop_matching, keep_matching, union_all
 from clipyard.operators.lineage import materialize
@@ -27,7 +20,7 @@ from clipyard.plans.candidates import Candidates
 from clipyard.plans.ingest import find_candidates
 from clipyard.plans.maintenance import doomed_by_closures
 from clipyard.storage.quarantine import set_aside
-from clipyard.storage.warehouse import Source, Warehouse, open_target, read_table
+from clipyard.storage.warehouse import Source, Warehouse, open_target, open_warehouse
 
 CHANGE_LOG = TableSpec(
     "change_log",
@@ -76,8 +69,9 @@ def refresh_warehouse(
     if is_resumed:
         _apply(warehouse, journal.read_commit(_UNFINISHED))
 
-    wanted = read_table(spark, source, CHANNEL_REQUESTS) if channel_ids is None else channel_ids
-    candidates = find_candidates(read_table(spark, source, RESPONSES), warehouse, wanted)
+    harvest = open_warehouse(spark, source)
+    wanted = harvest.read(CHANNEL_REQUESTS) if channel_ids is None else channel_ids
+    candidates = find_candidates(harvest, warehouse, wanted)
     set_aside(warehouse, materialize(candidates.rejects(), "rejects"))
     planned = _plan({table: warehouse.read(table) for table in STORED_TABLES}, candidates)
     (journal.append if is_resumed else journal.replace)(planned, _UNFINISHED)
@@ -107,7 +101,7 @@ def _plan(stored: Mapping[TableSpec, DataFrame], candidates: Candidates) -> Data
         table: union_all([drop_matching(rows, leaving[table], table.key), arriving[table]])
         for table, rows in stored.items()
     }
-    doomed = doomed_by_closures(candidates.harvest, merged)
+    doomed = doomed_by_closures(candidates.harvest.whole(), merged)
 
     def entries(table: TableSpec) -> DataFrame:
         affected = [arriving[table], leaving[table], keep_matching(stored[table], *doomed[table])]
@@ -141,7 +135,7 @@ def _differences(table: TableSpec, before: DataFrame, after: DataFrame) -> DataF
 
 
 def _apply(warehouse: Warehouse, journal: DataFrame) -> None:
-    """Give each changed key its new rows. A table is rewritten only if it has such a key."""
+    """Give each changed key its new rows. No other row is written."""
     for spec in STORED_TABLES:
         own, table = journal.where(F.col("table_name") == spec.name), warehouse.table(spec)
         if own.isEmpty():
@@ -151,7 +145,8 @@ def _apply(warehouse: Warehouse, journal: DataFrame) -> None:
         if keep_matching(stored, own, "key").isEmpty():
             table.append(new_rows)
         else:
-            table.replace(new_rows.unionByName(drop_matching(stored, own, "key").drop("key")))
+            keys = [F.col("key")[place].alias(column) for place, column in enumerate(spec.key)]
+            table.patch(new_rows, own.select(*keys))
 
 
 def _log(journal: DataFrame) -> DataFrame:

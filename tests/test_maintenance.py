@@ -23,7 +23,7 @@ def store(spark, awkward):
     "job, spec", [(maintenance.upsert_channels, CHANNELS), (maintenance.upsert_videos, VIDEOS)]
 )
 def test_upsert_survives_a_stop_and_settles(spark, awkward, store, job, spec):
-    with stopped_at(spec, "replace"):
+    with stopped_at(spec, "patch"):
         job(spark, awkward, store)
     job(spark, awkward, store)
     assert_rows(store.read(spec), [row[:-1] for row in defined_rows(awkward, job.__name__)])
@@ -86,7 +86,7 @@ def test_purge_ends_the_same_wherever_it_stops(spark, tmp_path):
     trial = maintenance.purge_closed_channels(spark, folder)
     assert [row[1:] for row in trial.collect()] == [(1, 3), (1, 3), (3, 1), (1, 2), (2, 5)]
     for spec in reversed(STORED_TABLES):
-        with stopped_at(spec, "replace"):
+        with stopped_at(spec, "patch"):
             maintenance.purge_closed_channels(spark, folder, folder)
     maintenance.purge_closed_channels(spark, folder, folder)
     assert contents(Warehouse(spark, folder)) == expected

@@ -38,8 +38,8 @@ def test_a_refresh_that_keeps_stopping_ends_with_the_right_tables_and_log(spark,
         **listed({"open": own, "closed": [gone]}),
     )
     store = Warehouse(spark, folder).branch()
-    for table in (PLAYLIST_ITEMS, CHANGE_LOG):
-        with stopped_at(table, "replace"):
+    for table, write in [(PLAYLIST_ITEMS, "patch"), (CHANGE_LOG, "replace")]:
+        with stopped_at(table, write):
             refresh_warehouse(spark, folder, store)
     assert_rows(
         refresh_warehouse(spark, folder, store),
