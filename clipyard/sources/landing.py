@@ -1,57 +1,179 @@
-"""Read the fetcher's landing folder: JSON lines, one response per line."""
+"""Take up the files in the fetcher's landing folder: JSON lines, one response or order per line.
+
+The files that one run finds new are a *delivery*. They are entered in a manifest first, and then
+each table gets one commit that is tagged with the delivery. So a stopped run is finished by the
+next one, and no later run opens those files again; they may then be moved away.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.strict_json import parse_object
-from clipyard.model import RESPONSES
+from clipyard.model import CHANNEL_REQUESTS, RESPONSES, TableSpec
+from clipyard.operators.concurrency import run_concurrently
+from clipyard.operators.joins import drop_matching, union_all
 from clipyard.operators.lineage import materialize, with_costly_columns
+from clipyard.sources.index import KeptIndex, append_responses, hash_of
 from clipyard.sources.responses import REQUEST, current_responses
-from clipyard.storage.paths import scratch_path
-from clipyard.storage.table import publish
+from clipyard.storage.paths import as_pattern, find_paths, list_files, scratch_path
+from clipyard.storage.table import Table
+from clipyard.storage.warehouse import Warehouse
+
+LANDED_FILES = TableSpec(
+    "landed_files",
+    key=("path", "length"),
+    types={"path": "string", "length": "bigint", "table_name": "string", "delivery": "int"},
+)
+DAMAGED_LINES = TableSpec(
+    "damaged_lines",
+    key=(),
+    types={"file": "string", "line": "string", "reason": "string"},
+)
+CURRENT_RESPONSES = TableSpec(
+    "current_responses",
+    key=REQUEST,
+    types={**dict.fromkeys(REQUEST), **RESPONSES.types, "attempts": "bigint"},
+)
+
+_REQUIRED = {
+    RESPONSES: ("response_id", "endpoint", "request_id", "fetched_at"),
+    CHANNEL_REQUESTS: ("ticket_id", "requested_at"),
+}
+_TAG = "delivery-"
+
+
+def delivery_tag(number: int) -> str:
+    return f"{_TAG}{number}"
+
+
+def last_delivery(table: Table) -> int:
+    """The number of the delivery that the table's latest commit belongs to, or else 0."""
+    tag = table.latest_tag() or ""
+    return int(tag.removeprefix(_TAG)) if tag.startswith(_TAG) else 0
+
+
+class Landing:
+    """Moves the lines in each of ``folders``, at any depth, to that table of ``harvest``.
+
+    Files should appear whole; names that begin with a dot or an underscore are passed over. A file
+    whose length has changed is taken up again, which loses no line and only repeats rows.
+    """
+
+    def __init__(self, harvest: Warehouse, folders: Mapping[TableSpec, str]):
+        self._harvest = harvest
+        self._folders = folders
+        self._manifest = harvest.table(LANDED_FILES)
 
-CURRENT_RESPONSES = "current_responses"
-DAMAGED_LINES = "damaged_lines"
+    def deliveries(self, finished: int, at_least_one: bool = False) -> Iterator[int]:
+        """Store each delivery after number ``finished``, and give its number to work on.
 
-_REQUIRED = ("response_id", "endpoint", "request_id", "fetched_at")
+        Those are the one that a stopped run has left, if any, and then one of the new files. With
+        ``at_least_one``, an empty delivery is made if there is neither.
+        """
+        number = last_delivery(self._manifest)
+        if number > finished:
+            at_least_one = False
+            self._store(number)
+            yield number
+        files = self._new_files()
+        if at_least_one or not files.isEmpty():
+            number += 1
+            self._manifest.tidy()
+            self._manifest.append(files.withColumn("delivery", F.lit(number)), delivery_tag(number))
+            self._store(number)
+            yield number
+
+    def delivered(self, spec: TableSpec, number: int) -> DataFrame:
+        """The sound rows that a delivery brought for a table."""
+        return self._harvest.table(spec).read_commit(delivery_tag(number))
+
+    def _new_files(self) -> DataFrame:
+        spark = self._harvest.spark
+        listed = [
+            list_files(spark, [folder]).selectExpr("path", "length", f"'{spec.name}' AS table_name")
+            for spec, folder in self._folders.items()
+            if find_paths(spark, folder)
+        ]
+        taken = self._manifest.read_paths(self._manifest.paths())
+        return drop_matching(union_all([taken.limit(0), *listed]), taken, LANDED_FILES.key)
+
+    def _store(self, number: int) -> None:
+        """Give the delivery's commit to each table that lacks it."""
+        spark, tag = self._harvest.spark, delivery_tag(number)
+        files = self._manifest.read_commit(tag).collect()
+
+        def lines_for(spec: TableSpec) -> DataFrame:
+            paths = [as_pattern(file.path) for file in files if file.table_name == spec.name]
+            return _parse_lines(spark.read.text(paths), spec)
+
+        def write(spec: TableSpec) -> None:
+            if spec == DAMAGED_LINES:
+                lines = union_all(map(lines_for, self._folders)).dropna(subset="reason")
+            else:
+                lines = lines_for(spec).where("reason IS NULL")
+            if spec == RESPONSES:
+                append_responses(self._harvest, lines, sum(file.length for file in files), tag)
+            else:
+                self._harvest.table(spec).append(lines.select(*spec.columns), tag)
+
+        specs = [*self._folders, DAMAGED_LINES]
+        lacking = [spec for spec in specs if self._harvest.table(spec).latest_tag() != tag]
+        run_concurrently(spark, write, lacking)
 
 
 def read_landed_responses(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Read a landing folder; return each request's current response and its number of attempts.
+    """Take up a landing folder's new files; return each request's current response and attempts.
 
-    Three tables are written to ``output``, which can then be used as a harvest: ``api_responses``
-    with every sound line, ``current_responses`` with the result, and ``damaged_lines`` with those
-    that are not one whole response envelope. Bodies are not parsed here.
+    ``output`` becomes a harvest, and a later run adds to it. Its table ``api_responses`` has every
+    sound line, laid out and indexed so that a few channels can be loaded cheaply. ``damaged_lines``
+    has those that are not one whole response envelope, and ``current_responses`` the result, in
+    which a run rewrites only the requests that it has news of.
     """
-    output = output or scratch_path(spark, "landed")
-    lines = materialize(_parse_lines(spark.read.text(source)), "lines")
-    damaged = F.col("line").isNotNull()
-    publish(lines.where(damaged).select("file", "line"), f"{output}/{DAMAGED_LINES}")
+    if not find_paths(spark, source):
+        raise FileNotFoundError(f"There is no landing folder at {source}.")
+    harvest = Warehouse(spark, output or scratch_path(spark, "landed"))
+    landing, current = Landing(harvest, {RESPONSES: source}), harvest.table(CURRENT_RESPONSES)
+    for number in landing.deliveries(last_delivery(current), at_least_one=not current.exists()):
+        index, delivered = KeptIndex(harvest), landing.delivered(RESPONSES, number)
+        if current.exists():
+            rows = _current_again(index, delivered)
+            current.patch(rows, delivered.select("request_id"), delivery_tag(number))
+        else:
+            responses = harvest.read(RESPONSES)
+            current.append(_with_attempts(responses, responses), delivery_tag(number))
+    return current.read()
 
-    # Sorted by endpoint, the files let a job that needs one endpoint skip the others' bodies.
-    sound = lines.where(~damaged).select(*RESPONSES.columns).sortWithinPartitions("endpoint")
-    responses = publish(sound, f"{output}/{RESPONSES.name}")
 
+def _current_again(index: KeptIndex, delivered: DataFrame) -> DataFrame:
+    """The result for the ids that ``delivered`` asks for.
+
+    Of their earlier responses the bodies are read only where one of them is still current.
+    """
+    history = index.responses(delivered.select(hash_of("request_id"))).drop("body")
+    history = materialize(history, "attempts")
+    standing = drop_matching(current_responses(history), delivered, "response_id")
+    earlier = index.responses(materialize(standing.select(hash_of("request_id")), "keys"))
+    return _with_attempts(delivered.unionByName(earlier), history)
+
+
+def _with_attempts(contenders: DataFrame, history: DataFrame) -> DataFrame:
     # As one struct, requests with null tokens join, and both sides keep their shuffle.
-    keyed = responses.withColumn("request", F.struct(*REQUEST))
-    attempts = keyed.groupBy("request").agg(F.countDistinct("response_id").alias("attempts"))
-    current = current_responses(keyed, ["request"]).join(attempts, "request")
-    columns = [*REQUEST, "response_id", "fetched_at", "status", "body", "attempts"]
-    return publish(current.select(*columns), f"{output}/{CURRENT_RESPONSES}")
-
-
-def _parse_lines(text: DataFrame) -> DataFrame:
-    """The envelope columns of every non-blank line, and ``file`` and ``line`` if it is damaged."""
-    lines = text.select("value", F.col("_metadata.file_path")).where(F.trim("value") != "")
-    parsed = with_costly_columns(lines, {"envelope": parse_object(F.col("value"), RESPONSES.ddl)})
-    sound = reduce(and_, [F.col(f"envelope.{name}").isNotNull() for name in _REQUIRED])
-    return parsed.select(
-        *[f"envelope.{name}" for name in RESPONSES.columns],
-        F.when(~sound, F.col("file_path")).alias("file"),
-        F.when(~sound, F.col("value")).alias("line"),
-    )
+    request = F.struct(*REQUEST).alias("request")
+    attempts = history.groupBy(request).agg(F.countDistinct("response_id").alias("attempts"))
+    current = current_responses(contenders.select("*", request), ["request"])
+    return current.join(attempts, "request").select(*CURRENT_RESPONSES.columns)
+
+
+def _parse_lines(text: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each non-blank ``line``, its ``file``, the table's columns and any damage's ``reason``."""
+    lines = text.select("value", "_metadata.file_path").toDF("line", "file")
+    lines = lines.where(F.trim("line") != "")
+    parsed = with_costly_columns(lines, {"row": parse_object(F.col("line"), spec.ddl)})
+    missing = [F.when(F.col("row")[name].isNull(), f"missing:{name}") for name in _REQUIRED[spec]]
+    reason = F.coalesce(F.when(F.col("row").isNull(), "bad_json"), *missing)
+    columns = [f"row.{name}" for name in spec.columns]
+    return parsed.select("file", "line", reason.alias("reason"), *columns)

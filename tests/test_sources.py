@@ -147,6 +147,6 @@ def test_landing_folder_sets_damaged_lines_aside(spark, tmp_path):
         current.select("request_id", "fetched_at", "status", "body", "attempts"),
         [("a", precise, 200, "", 2), ("b", START, None, None, 1)],
     )
-    set_aside = Table(spark, f"{output}/{DAMAGED_LINES}", "line string").read()
+    set_aside = Table(spark, f"{output}/{DAMAGED_LINES.name}", "line string").read()
     assert_rows(set_aside, [(each,) for each in damaged])
     assert read_table(spark, output, RESPONSES).count() == 4
