@@ -93,6 +93,7 @@ COMMENTS = TableSpec(
         "published_at": "timestamp_ntz",
     },
 )
+ENGLISH_COMMENTS = TableSpec("english_comments", COMMENTS.key, COMMENTS.types)
 
 # Parents come before their children.
 STORED_TABLES = (CHANNELS, PLAYLISTS, PLAYLIST_ITEMS, VIDEOS, COMMENTS)

@@ -22,9 +22,7 @@ def comment_campaigns(
 ) -> DataFrame:
     """Texts pasted under many videos, ignoring case and spacing: likely spam campaigns."""
     comments = (
-        read_table(spark, source, COMMENTS)
-        .dropna(subset=["comment_id", "video_id", "comment_text"])
-        .transform(with_costly_columns, {"message": canonical_message(F.col("comment_text"))})
+        _with_messages(read_table(spark, source, COMMENTS))
         .where(F.length("message") >= min_length)
         .withColumn("digest", F.xxhash64("message"))
     )
@@ -46,6 +44,18 @@ def comment_campaigns(
     )
 
 
+def campaign_authors(warehouse: Warehouse) -> DataFrame:
+    """Each named ``author`` who has posted the message of one of the ``comment_campaigns``."""
+    campaigns = comment_campaigns(warehouse.spark, warehouse)
+    posts = keep_matching(_with_messages(warehouse.read(COMMENTS)), campaigns, "message")
+    return posts.select("author").where(is_filled(F.col("author"))).distinct()
+
+
+def _with_messages(comments: DataFrame) -> DataFrame:
+    whole = comments.dropna(subset=["comment_id", "video_id", "comment_text"])
+    return with_costly_columns(whole, {"message": canonical_message(F.col("comment_text"))})
+
+
 def approx_frequent_comment_words(
     spark: SparkSession, source: Source, one_in: int = 1000
 ) -> DataFrame:
