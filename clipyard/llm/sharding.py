@@ -3,7 +3,12 @@
 At each level every child makes a draw from a hash of the row's key and its own name, scaled by its
 weight, and the best draw wins (Weil et al., "CRUSH: Controlled, Scalable, Decentralized Placement
 of Replicated Data"). A draw depends on no sibling. So when weights change, no row moves between
-two subtrees whose weights are unchanged, and a shard in a new region takes rows only into itself.
+two subtrees whose weights are unchanged.
+
+The tree may *reserve* the weight of shards that are still to come, and each of those makes its own
+draw too. Where one wins within a subtree, the subtree's draw is set back by its lead over the best
+open shard there. Opening a shard thus changes no draw but its own: it takes its share of the rows
+from all others, and no row moves anywhere else.
 
 Everything here is a native expression.
 """
@@ -21,32 +26,31 @@ from pyspark.sql import functions as F
 from clipyard.llm.columns import constant, unused_name
 
 _RANGES_PER_PARTITION = 16
+_CHILD = "name: string, weight: double, place: int, is_open: boolean, has_reserve: boolean"
 
 
 class Shard(NamedTuple):
-    """A leaf of the tree. It receives rows in proportion to its ``weight``."""
+    """A leaf of the tree. Unless it is reserved, it gets rows in proportion to its ``weight``."""
 
     region: str
     rack: str
     number: int
     weight: float = 1.0
+    is_reserved: bool = False
 
 
 def even_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
-    """Shards of equal weight, numbered from 0, that fill one rack and region after the other."""
-    racks = [number // shards_per_rack for number in range(shards)]
+    """Shards of equal weight, numbered from 0, that fill one rack and region after the other.
+
+    The rest of the last region is reserved, so that each further shard takes rows only into itself.
+    """
+    per_region = shards_per_rack * racks_per_region
     return [
-        Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number)
-        for number, rack in enumerate(racks)
+        Shard(f"region-{n // per_region}", f"rack-{n // shards_per_rack}", n, 1.0, n >= shards)
+        for n in range(math.ceil(shards / per_region) * per_region)
     ]
 
 
-def with_one_more(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
-    """Add the next shard in a region of its own, so that it takes rows only into itself."""
-    number = 1 + max(shard.number for shard in tree)
-    return [*tree, Shard(f"region-of-shard-{number}", "rack-0", number, weight)]
-
-
 def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """The number of the shard for ``key``, which counts as text; null is a key like any other.
 
@@ -54,14 +58,18 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """
     if len({shard.number for shard in tree}) < len(tree):
         raise ValueError("Shard numbers must be unique.")
-    if not all(0 <= shard.weight < math.inf for shard in tree) or not any(s.weight for s in tree):
-        raise ValueError("Weights must be finite and not negative, and one must be positive.")
+    if not all(0 <= shard.weight < math.inf for shard in tree):
+        raise ValueError("Weights must be finite and not negative.")
     shards = sorted(shard for shard in tree if shard.weight)
-    seed = F.xxhash64(key.cast("string"))
-    chosen, subtrees = F.lit(0), [shards]
+    if all(shard.is_reserved for shard in shards):
+        raise ValueError("At least one shard must be open and have a weight.")
+    levels, subtrees = [], [shards]
     for depth in (1, 2, 3):
-        children, subtrees = _children(subtrees, depth)
-        chosen = _best_draw(seed, children[chosen])
+        families, subtrees = _children(subtrees, depth)
+        levels.append(families)
+    seed, chosen = F.xxhash64(key.cast("string")), F.lit(0)
+    for depth in range(len(levels)):
+        chosen = _winner(seed, levels[depth:], chosen)["place"]
     return constant([shard.number for shard in shards], "array<int>")[chosen]
 
 
@@ -103,17 +111,34 @@ def _children(parents: list[list[Shard]], depth: int) -> tuple[Column, list[list
         families.append([])
         for path, shards in groupby(parent, key=lambda shard: shard[:depth]):
             subtrees.append(list(shards))
-            weight = math.fsum(shard.weight for shard in subtrees[-1])
-            families[-1].append({"name": repr(path), "weight": weight, "place": len(subtrees) - 1})
-    layout = "array<array<struct<name: string, weight: double, place: int>>>"
-    return constant(families, layout), subtrees
-
-
-def _best_draw(seed: Column, children: Column) -> Column:
-    """The winner of a race of exponential times, which each child wins by its share of weight."""
-
-    def time(child: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(seed, child["name"]), 11) + 1) / 2**53
-        return F.struct((-F.log(uniform) / child["weight"]).alias("time"), child["place"])
-
-    return F.array_min(F.transform(children, time))["place"]
+            reserved = [shard.is_reserved for shard in subtrees[-1]]
+            child = {
+                "name": repr(path),
+                "weight": math.fsum(shard.weight for shard in subtrees[-1]),
+                "place": len(subtrees) - 1,
+                "is_open": not all(reserved),
+                "has_reserve": any(reserved),
+            }
+            families[-1].append(child)
+    return constant(families, f"array<array<struct<{_CHILD}>>>"), subtrees
+
+
+def _winner(seed: Column, levels: Sequence[Column], parent: Column) -> Column:
+    """The ``time`` and ``place`` of the open child of ``parent`` that comes first."""
+
+    def arrival(child: Column) -> Column:
+        time, place = _draw(seed, child), child["place"]
+        if below := levels[1:]:
+            first = F.array_min(F.transform(below[0][place], lambda each: _draw(seed, each)))
+            setback = _winner(seed, below, place)["time"] - first
+            time += F.when(child["has_reserve"], setback).otherwise(0.0)
+        return F.struct(time.alias("time"), place.alias("place"))
+
+    runners = F.filter(levels[0][parent], lambda child: child["is_open"])
+    return F.array_min(F.transform(runners, arrival))
+
+
+def _draw(seed: Column, child: Column) -> Column:
+    """An exponential time. Among such times, each child comes first by its share of weight."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(seed, child["name"]), 11) + 1) / 2**53
+    return -F.log(uniform) / child["weight"]

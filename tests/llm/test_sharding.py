@@ -1,13 +1,16 @@
 """Shares, slots and movement in the shard tree."""
 
+import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from clipyard.llm import queries
-from clipyard.llm.sharding import assign_shards, even_tree, shard_of, with_one_more
+from clipyard.llm.sharding import assign_shards, even_tree, shard_of
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows
 
@@ -30,6 +33,49 @@ def assert_gapless(rows):
     assert_rows([(row.shard, row.slot) for row in rows], slots)
 
 
+def plain_shard(key, tree):
+    """Give every leaf its time from the top down, and take the earliest that is open."""
+    seed = 42 if key is None else xxh64_intdigest(str(key).encode(), 42)
+    seed = xxh64_intdigest(seed.to_bytes(8, "little"), 42)
+
+    def times(shards, depth, start):
+        children = defaultdict(list)
+        for shard in shards:
+            children[repr(shard[:depth])].append(shard)
+        draws = {
+            name: -math.log(((xxh64_intdigest(name.encode(), seed) >> 11) + 1) / 2**53)
+            / sum(shard.weight for shard in below)
+            for name, below in children.items()
+        }
+        for name, below in children.items():
+            time = start + draws[name] - min(draws.values())
+            yield from times(below, depth + 1, time) if depth < 3 else [(time, below[0])]
+
+    return min((time, s.number) for time, s in times(tree, 1, 0) if not s.is_reserved)[1]
+
+
+def test_each_further_shard_takes_its_share_and_nothing_else_moves(spark):
+    trees = [even_tree(count) for count in range(1, 18)]
+    rows = spark.range(8000).select(*[shard_of(F.col("id"), tree) for tree in trees]).collect()
+    for key, row in enumerate(rows):
+        assert all(after in (before, new) for new, (before, after) in enumerate(pairwise(row), 1))
+        assert key % 40 or list(row) == [plain_shard(key, tree) for tree in trees]
+    for count, shards in enumerate(zip(*rows), 1):
+        assert Counter(shards) == pytest.approx(dict.fromkeys(range(count), 8000 / count), rel=0.15)
+
+
+def test_the_grown_shard_is_the_shard_of_the_next_count(spark, tmp_path):
+    rows = [*odd_rows(), *[(n, f"text {n}") for n in range(300)]]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    for count in (8, 9):
+        trees = even_tree(count), even_tree(count + 1)
+        expected = [
+            (i, len(data) + 1, zlib.crc32(data), "key", *[plain_shard(i, tree) for tree in trees])
+            for i, data in [(i, (text or "").encode()) for i, text in rows]
+        ]
+        assert_rows(queries.shard_manifest(spark, str(tmp_path), count).drop("slot"), expected)
+
+
 def test_shares_follow_the_weights_in_any_order_of_the_tree(spark):
     tree = reweighted({0: 4.0, 1: 0.0, 5: 0.5, 11: 2.5})
     counts = moves(spark, tree, tree[::-1])
@@ -43,7 +89,7 @@ def test_shares_follow_the_weights_in_any_order_of_the_tree(spark):
         (reweighted({0: 1.5, 1: 0.5}), lambda old, new: (old, new) == (1, 0)),
         (reweighted({0: 1.5, 3: 0.5}), lambda old, new: old < 4 and new < 4),
         (reweighted({5: 3.0}), lambda old, new: 4 <= new < 8),
-        (with_one_more(EVEN), lambda old, new: new == 12),
+        (even_tree(13), lambda old, new: new == 12),
     ],
 )
 def test_movement_is_confined_to_changed_subtrees(spark, after, may_move):
