@@ -2,50 +2,79 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.kneser_ney import LanguageModel, train, with_perplexity
 from clipyard.llm.rows import identified, identity, only, without
-from clipyard.operators.joins import skew_join
+from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
 
 # Quantiles are taken over log perplexities rounded up to this step, which bounds their summaries.
 _LOG_STEP = 0.001
+_HELD_OUT_ONE_IN = 10
+# With fewer held-out texts, a language is not trusted to be more fluent than all together.
+_ENOUGH_TEXTS = 5
+
+
+class QualityModel(NamedTuple):
+    """A model of trusted text, and the ``lang`` and ``text`` of more that it has not seen."""
+
+    language_model: LanguageModel
+    held_out: DataFrame
 
 
-def train_on_trusted(docs: DataFrame, labels: DataFrame, order: int = 5) -> LanguageModel:
-    """The model of all documents that some row of ``labels`` gives a ``quality`` of 1."""
-    trusted = only(docs.select("doc_id", "text"), F.col("doc_id"), labels.where("quality = 1"))
-    return train(trusted, order)
+def train_on_trusted(docs: DataFrame, labels: DataFrame, order: int = 5) -> QualityModel:
+    """The model of all documents that some row of ``labels`` gives a ``quality`` of 1.
+
+    A tenth of the texts, chosen by their hash, is held out to set the thresholds.
+    """
+    good = labels.where("quality = 1")
+    trusted = only(docs.select("doc_id", "lang", "text"), F.col("doc_id"), good)
+    is_held_out = F.xxhash64("text") % _HELD_OUT_ONE_IN == 0
+    return QualityModel(train(trusted.where(~is_held_out), order), trusted.where(is_held_out))
 
 
 def classify_quality(
-    docs: DataFrame, model: LanguageModel, quantile: float = 0.5, tolerance: float = 2.5
+    docs: DataFrame, model: QualityModel, quantile: float = 0.5, tolerance: float = 2.5
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.
 
     A language's threshold is ``tolerance`` times the ``quantile`` of the perplexities of all its
-    documents, and those up to it are kept. The defaults reject only what is far less fluent than
-    the language's typical text, so a clean corpus loses nothing. A tolerance of 1 keeps a fixed
-    share instead, such as the best third. Near copies count together, with their mean, so that no
-    large group of them can set the threshold for the others.
+    held-out trusted texts, and documents up to it are kept. So the documents that are judged have
+    no say in it: a clean corpus loses almost nothing, and a language full of junk loses it all.
+    Near copies among the held-out texts count together, with their mean.
+
+    A language with few held-out texts or none gets at least the threshold of all languages pooled.
+    Without any held-out text, the threshold is null and everything is kept.
 
     Documents that tie share their fate. A null language is a language of its own. Null texts are
-    scored as empty, and long ones whole. Rows with null or repeated ids are each scored and
-    counted. Other columns are ignored, and an empty table gives no rows.
+    scored as empty, and long ones whole. Rows with null or repeated ids are each scored. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    scored = materialize(with_perplexity(docs, model), "perplexities")
-    scored = scored.withColumn("language", F.struct("lang"))
+    yardsticks = model.held_out.select("lang", "text")
+    judged = docs.select(F.struct("doc_id").alias("doc_id"), "lang", "text")
+    scored = with_perplexity(union_all([judged, yardsticks]), model.language_model)
+    scored = materialize(scored, "perplexities").withColumn("language", F.struct("lang"))
+
     steps = F.ceil(F.avg(F.ceil(F.log("perplexity") / _LOG_STEP)))
-    texts = scored.groupBy("language", "signature").agg(steps.alias("steps"))
-    threshold = tolerance * F.exp(F.percentile("steps", quantile) * _LOG_STEP)
-    thresholds = texts.groupBy("language").agg(threshold.alias("threshold"))
-    joined = skew_join(scored.drop("signature"), thresholds, "language")
-    return joined.drop("language").withColumn("kept", F.expr("perplexity <= threshold"))
+    held_out = scored.where("doc_id IS NULL").groupBy("language", "signature")
+    texts = held_out.agg(steps.alias("steps"))
+    limit = tolerance * F.exp(F.percentile("steps", quantile) * _LOG_STEP)
+    limits = texts.rollup("language").agg(limit.alias("own"), F.count("*").alias("texts"))
+    limits = materialize(limits, "thresholds")
+    pooled = limits.where("language IS NULL").select("own").scalar()
+    threshold = F.greatest("own", F.when(F.zeroifnull("texts") < _ENOUGH_TEXTS, pooled))
+    return (
+        skew_join(scored.where("doc_id IS NOT NULL"), limits, "language", "left")
+        .select("doc_id.doc_id", "lang", "perplexity", threshold.alias("threshold"))
+        .withColumn("kept", F.expr("threshold IS NULL OR perplexity <= threshold"))
+    )
 
 
-def drop_low_quality(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``classify_quality`` keeps.
 
     Rows of equal id and text go together if one of them is rejected.

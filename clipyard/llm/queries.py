@@ -17,12 +17,11 @@ from clipyard.llm import bpe
 from clipyard.llm.decontamination import find_contamination
 from clipyard.llm.divergence import source_divergences
 from clipyard.llm.embedding_dedup import embedding_groups
-from clipyard.llm.kneser_ney import LanguageModel
 from clipyard.llm.license_notices import BASE_NOTICES
 from clipyard.llm.licenses import scan_licenses
 from clipyard.llm.periodic_runs import collapse_runs, summarize_runs
-from clipyard.llm.quality import classify_quality, train_on_trusted
-from clipyard.llm.sharding import assign_shards, even_tree, shard_of, with_one_more
+from clipyard.llm.quality import QualityModel, classify_quality, train_on_trusted
+from clipyard.llm.sharding import assign_shards, even_tree, shard_of
 from clipyard.llm.simhash import near_duplicate_groups
 from clipyard.llm.substring_dedup import remove_repeated_passages
 from clipyard.llm.token_counts import count_tokens
@@ -75,7 +74,10 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
-    """Each document's shard and slot, chosen by its id, and its shard once one more is added."""
+    """Each document's shard and slot, chosen by its id, and its shard once one more is added.
+
+    Its size is its text's bytes plus 1. Null and empty texts have the size 1 and the checksum 0.
+    """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     sized = read(spark, folder, "documents").select(
         "doc_id",
@@ -83,9 +85,8 @@ def shard_manifest(spark: SparkSession, folder: str, shards: int = 8) -> DataFra
         F.crc32(data).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    tree = even_tree(shards)
-    placed = assign_shards(sized, tree, order=["doc_id", "text_crc32", "size"])
-    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), with_one_more(tree)))
+    placed = assign_shards(sized, even_tree(shards), order=["doc_id", "text_crc32", "size"])
+    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), even_tree(shards + 1)))
 
 
 def token_counts(
@@ -149,8 +150,8 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_groups(read(spark, folder, "embeddings"))
 
 
-def quality_model(spark: SparkSession, folder: str) -> LanguageModel:
-    """The language model of all documents that the folder's labels call good."""
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The model of all documents that the folder's labels call good."""
     return train_on_trusted(read(spark, folder, "documents"), read(spark, folder, "labels"))
 
 

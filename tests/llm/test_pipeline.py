@@ -48,6 +48,10 @@ def models_trained_once(spark, folder):
     with pytest.MonkeyPatch.context() as patch:
         for name in ("quality_model", "toxicity_model"):
             model = getattr(corpus_pipeline.queries, name)(spark, folder)
+            if name == "quality_model":
+                # Trusted in a language of their own, blank texts go on to meet every stage.
+                blank = documents(spark, [(0, "", "blank")]).select(*model.held_out.columns)
+                model = model._replace(held_out=model.held_out.union(blank))
             patch.setattr(corpus_pipeline.queries, name, lambda *_, trained=model: trained)
         yield
 

@@ -1,6 +1,7 @@
 """The language model against its textbook definition, and the classifier against labels."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipyard.llm import queries
 from clipyard.llm.kneser_ney import train, with_perplexity
-from clipyard.llm.quality import classify_quality, train_on_trusted
+from clipyard.llm.quality import QualityModel, classify_quality, train_on_trusted
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -73,34 +74,43 @@ def test_perplexities_match_the_textbook(spark, many_partitions, order, common_k
     ]
 
 
-def test_each_language_has_its_own_threshold(spark):
+def test_each_language_takes_its_threshold_from_its_held_out_texts(spark):
     model = train(documents(spark, [(n, prose(n, 200)) for n in range(20)]), order=2)
     rows = [(n, prose(-n, 60), "known") for n in range(1, 10)]
     rows += [(n, prose(-n, 60).upper(), None) for n in range(11, 20)]
-    rows += [(n, "tie", "tied") for n in range(21, 24)]
-    found = classify_quality(documents(spark, rows), model, quantile=0.3, tolerance=1).collect()
-    assert len(found) == len(rows)
+    rows += [(20, prose(-20, 60).upper(), "scarce")]
+    strangers = [(21, prose(-21, 60), "unknown"), (22, None, "unknown"), (None, "", "unknown")]
+    model = QualityModel(model, documents(spark, rows))
+    found = classify_quality(documents(spark, rows + strangers), model, 0.3, tolerance=1).collect()
+    assert_rows([row[:2] for row in found], [row[::2] for row in rows + strangers])
+    held_out = [row for row in found if row.lang != "unknown"]
     for row in found:
-        own = np.log([other.perplexity for other in found if other.lang == row.lang])
+        own = np.log([each.perplexity for each in held_out if row.lang in (each.lang, "unknown")])
         assert 0 <= math.log(row.threshold) - np.quantile(own, 0.3) <= 0.001
-        assert row.kept == (row.perplexity <= row.threshold) and (row.kept or row.lang != "tied")
+        assert row.kept == (row.perplexity <= row.threshold)
 
 
-def test_a_large_group_of_near_copies_does_not_set_the_threshold(spark):
+def test_neither_noise_nor_a_large_group_of_near_copies_sets_the_threshold(spark):
+    def noise(n):
+        return "".join(random.Random(n).choices("qwzx#$%0123 ", k=400))
+
     learned = [(n, f"{prose('by heart', 150).upper()} {n}", "a") for n in range(100, 300)]
     junk = [(n, f"{prose('junk', 150).replace(' ', ' $|# ')} {n}", "b") for n in range(300, 500)]
-    clean = [(n, prose(n, 100), lang) for n in range(30) for lang in "ab"]
-    model = train(documents(spark, learned + clean[:20]))
+    junk += [(n, noise(n), ["a", "mixed", "only noise"][n % 3]) for n in range(500, 680)]
+    clean = [(n, prose(n, 100), lang) for n in range(40) for lang in ("a", "b", "mixed")]
+    held_out = [(n, prose(f"held {n}", 100), "ab"[n % 2]) for n in range(40)]
+    model = train(documents(spark, learned + clean[:30]))
+    model = QualityModel(model, documents(spark, learned + held_out))
     found = classify_quality(documents(spark, learned + junk + clean), model, tolerance=1.3)
     assert_rows(found.where("NOT kept").select("doc_id"), [row[:1] for row in junk])
 
 
-def test_without_trusted_text_the_model_is_uniform_and_rejects_nothing(spark):
-    model = train(documents(spark, []), order=2)
-    found = classify_quality(documents(spark, [(1, "a"), (2, None)]), model)
-    rounded = found.select("doc_id", F.round("perplexity").cast("int"), "kept")
-    assert_rows(rounded, [(1, ALPHABET_SIZE, True), (2, ALPHABET_SIZE, True)])
-    assert classify_quality(documents(spark, []), model).collect() == []
+def test_without_trusted_text_the_model_is_uniform_and_rejects_nothing(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.sql("SELECT 1L AS doc_id, 0 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    found = queries.quality_scores(spark, str(tmp_path))
+    rounded = found.select("doc_id", F.round("perplexity").cast("int"), "threshold", "kept")
+    assert_rows(rounded, [(1, ALPHABET_SIZE, None, True), (2, ALPHABET_SIZE, None, True)])
 
 
 def test_held_out_labels_of_the_sample_tables(spark, sample):
