@@ -10,13 +10,17 @@ One such code over all 64 bits would take 130,000 copies per fingerprint at a di
 half of the fingerprint is covered by itself, with a share of the threshold: fingerprints within 4
 bits differ in at most 2 bits of the first half or in at most 1 bit of the second. That takes 94
 copies on average, spreads them over 2^28 anchors and loses no link.
+
+Many fingerprints may share a half. Those that meet at such a crowded anchor are covered once more
+in the same way, by the two quarters of their other half. Whatever still meets is cut into tiles of
+a block of visitors and a block of residents, which are dealt out to all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat
 from operator import or_, xor
 
 import numpy as np
@@ -25,10 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from clipyard.llm.arrays import bounds_of, owners_of
 from clipyard.llm.columns import constant, whole_text
 from clipyard.llm.groups import as_stars, smallest_linked_ids
 from clipyard.llm.rows import identified, identity, only, without
-from clipyard.llm.tasks import SLICE_SIZE, portable, slices, with_computed
+from clipyard.llm.tasks import portable, with_computed
 from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize, materialize_counting
 
@@ -36,7 +41,11 @@ _HASH_SEED = 42
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _COVERING_RADIUS = 1
 _SHINGLES_AT_ONCE = 1 << 16
-_RESIDENTS_PER_BLOCK = 128
+# With more residents than this, comparing costs a visitor more than being copied again does.
+_CROWDED = 2048
+_BLOCK = 512
+_PAIRS_AT_ONCE = 1 << 18
+_SEGMENT_NUMBER_BITS = 5
 _MOST_PENDING_LINKS = 1 << 20
 
 
@@ -92,32 +101,70 @@ def drop_near_duplicates(
 def spanning_links(nodes: DataFrame, max_distance: int, segments: int = 2) -> DataFrame:
     """Links (``src``, ``dst``) that connect the distinct fingerprints in ``node`` just as all pairs
     within ``max_distance`` would.
-
-    The residents of a crowded anchor are split into blocks, and its visitors over tasks.
     """
+    compare = portable(partial(_compare, max_distance=max_distance))
+    tiles = comparison_tiles(nodes, max_distance, segments)
+    return tiles.mapInArrow(compare, "src bigint, dst bigint")
+
+
+def comparison_tiles(nodes: DataFrame, max_distance: int, segments: int = 2) -> DataFrame:
+    """Short lists of ``visitors`` and ``residents``, with every close pair across some row."""
     length = 64 // segments
+    everyone = nodes.selectExpr("node", "node AS bits", "0L AS anchor", "true AS is_resident")
+    is_crowded = F.col("residents") > _CROWDED
+    met = _meetings(everyone, length, segments, max_distance)
+    met, (n_crowded,) = materialize_counting(met, [is_crowded], "meetings")
+    if n_crowded:
+        covered = f"int(shiftright(anchor, {length}) + 1) * {length}"
+        next_bits = F.expr(f"shiftrightunsigned(node, {covered}) | shiftleft(node, 64 - {covered})")
+        crowds = met.where(is_crowded).withColumn("bits", next_bits)
+        thinned = _meetings(crowds, length=16, segments=2, max_distance=max_distance)
+        met = met.where(~is_crowded).unionByName(materialize(thinned, "meetings"))
+    return _tiles(met)
+
+
+def _meetings(members: DataFrame, length: int, segments: int, max_distance: int) -> DataFrame:
+    """Send each ``node`` on from its ``anchor`` to the inhabited ones in reach of its ``bits``.
+
+    The result tells whether it ``is_resident`` there, and the number of ``residents``.
+    """
     codes = [
         _CoveringCode(segment, length, threshold=(max_distance - segment) // segments)
         for segment in range(min(segments, max_distance + 1))
     ]
-    homes = union_all(nodes.select("node", code.home().alias("anchor")) for code in codes)
-    crowded = homes.groupBy("anchor").count().where(F.col("count") > _RESIDENTS_PER_BLOCK)
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / _RESIDENTS_PER_BLOCK))
-    residents = (
-        skew_join(homes, crowded, "anchor", "left")
-        .groupBy("anchor", block)
-        .agg(F.collect_list("node").alias("residents"))
-    )
+    homes = union_all(code.homes(members) for code in codes)
+    inhabited = homes.groupBy("anchor").agg(F.count("*").alias("residents"))
     # Fingerprints are so small that a few files hold them all, but their copies are many.
-    spread = nodes.repartition(int(nodes.sparkSession.conf.get(_PARTITIONS_SETTING)), "node")
-    visitors = union_all(code.visits(spread) for code in codes)
-    meetings = skew_join(visitors, residents, "anchor").select("node", "residents")
-    compare = portable(partial(_compare, max_distance=max_distance))
-    return meetings.mapInArrow(compare, "src bigint, dst bigint")
+    spread = _spread(members, "node")
+    return skew_join(union_all(code.visits(spread) for code in codes), inhabited, "anchor")
+
+
+def _tiles(met: DataFrame) -> DataFrame:
+    """Residents are visitors too. One that is alone at its anchor is in no tile."""
+    attendance = met.groupBy("anchor").agg(F.count("*").alias("visitors")).where("visitors > 1")
+    rows, columns = (F.ceil(F.col(count) / _BLOCK) for count in ("visitors", "residents"))
+    row, column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
+    along_row = F.sequence(row * columns, (row + 1) * columns - 1)
+    down_column = F.when(F.col("is_resident"), F.sequence(column, rows * columns - 1, columns))
+    seats = (
+        skew_join(met, attendance, "anchor")
+        .select("*", F.posexplode(F.array(along_row, down_column)).alias("side", "tiles"))
+        .select("anchor", F.explode("tiles").alias("tile"), "side", "node")
+    )
+    sides = [
+        F.collect_list(F.when(F.col("side") == side, F.col("node"))).alias(name)
+        for side, name in enumerate(["visitors", "residents"])
+    ]
+    return _spread(seats, "anchor", "tile").groupBy("anchor", "tile").agg(*sides)
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Into a fixed number of partitions: judged by their bytes, these rows would seem light."""
+    return rows.repartition(int(rows.sparkSession.conf.get(_PARTITIONS_SETTING)), *keys)
 
 
 class _CoveringCode:
-    """A Hamming code on one segment of the fingerprint in ``node``.
+    """A Hamming code on one segment of ``bits``, whose anchors lie within an earlier ``anchor``.
 
     The syndrome of a bit string is the exclusive or of the positions of its ones. Anchors have the
     syndrome 0, so flipping the bit that the syndrome names leads to one.
@@ -127,19 +174,26 @@ class _CoveringCode:
         self._length = length
         self._check_bits = length.bit_length() - 1
         self._reach = _COVERING_RADIUS + threshold
-        bits = F.shiftrightunsigned("node", segment * length).bitwiseAND(2**length - 1)
-        self._word = bits.bitwiseOR(segment << length)
+        bits = F.shiftrightunsigned("bits", segment * length).bitwiseAND(2**length - 1)
+        within = F.shiftleft("anchor", length + _SEGMENT_NUMBER_BITS)
+        self._word = within.bitwiseOR(segment << length).bitwiseOR(bits)
 
-    def home(self) -> Column:
-        nearest = [flips[0] for flips in self._flips(_COVERING_RADIUS)]
-        return self._word.bitwiseXOR(constant(nearest, "array<bigint>")[self._syndrome()])
+    def homes(self, members: DataFrame) -> DataFrame:
+        return members.where("is_resident").select(self._home().alias("anchor"))
 
-    def visits(self, nodes: DataFrame) -> DataFrame:
-        """Each fingerprint at the anchors in reach. A pair need only meet at its higher home."""
+    def visits(self, members: DataFrame) -> DataFrame:
+        """Each member at the anchors in reach. Two residents need only meet at the higher home."""
         flips = constant(self._flips(self._reach), "array<array<bigint>>")[self._syndrome()]
-        copies = nodes.select("node", self.home().alias("home")).select("*", F.explode(flips))
-        anchors = copies.withColumn("anchor", self._word.bitwiseXOR(F.col("col")))
-        return anchors.where("anchor >= home").select("node", "anchor")
+        copies = members.withColumn("home", self._home()).select("*", F.explode(flips))
+        return (
+            copies.withColumn("anchor", self._word.bitwiseXOR(F.col("col")))
+            .where("anchor >= home OR NOT is_resident")
+            .selectExpr("anchor", "node", "is_resident AND anchor = home AS is_resident")
+        )
+
+    def _home(self) -> Column:
+        nearest = [flips[0] for flips in self._flips(_COVERING_RADIUS)]
+        return self._word.bitwiseXOR(constant(nearest, "array<bigint>")[self._syndrome()])
 
     def _syndrome(self) -> Column:
         def parity(bit: int) -> Column:
@@ -177,17 +231,27 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare visitors with residents, and thin the links out whenever many are pending."""
     pending, size = [np.empty((2, 0), np.int64)], 0
-    for batch in batches:
-        done = 0
-        for blocks in slices(batch["residents"], SLICE_SIZE):
-            visitors = batch["node"][done : done + len(blocks)].to_numpy()
-            pairs = np.stack([visitors.repeat(blocks.value_lengths()), blocks.flatten()])
-            distances = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
-            pending.append(pairs[:, (distances > 0) & (distances <= max_distance)])
-            done, size = done + len(blocks), size + pending[-1].shape[1]
-            if size > _MOST_PENDING_LINKS:
-                stars = np.stack(as_stars(*np.hstack(pending)))
-                kept, spilled = np.hsplit(stars, [_MOST_PENDING_LINKS // 2])
-                pending, size = [kept], kept.shape[1]
-                yield pa.record_batch(list(spilled), ["src", "dst"])
+    for pairs in chain.from_iterable(map(_pairs, batches)):
+        distances = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
+        pending.append(pairs[:, (distances > 0) & (distances <= max_distance)])
+        size += pending[-1].shape[1]
+        if size > _MOST_PENDING_LINKS:
+            stars = np.stack(as_stars(*np.hstack(pending)))
+            kept, spilled = np.hsplit(stars, [_MOST_PENDING_LINKS // 2])
+            pending, size = [kept], kept.shape[1]
+            yield pa.record_batch(list(spilled), ["src", "dst"])
     yield pa.record_batch(list(as_stars(*np.hstack(pending))), ["src", "dst"])
+
+
+def _pairs(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Every visitor with every resident of its tile, as two rows, a bounded number at a time."""
+    sides = tiles["visitors"], tiles["residents"]
+    visitors, residents = (side.flatten().to_numpy() for side in sides)
+    heights, widths = (side.value_lengths().to_numpy() for side in sides)
+    firsts, counts = bounds_of(widths)[:-1].repeat(heights), widths.repeat(heights)
+    cuts = np.flatnonzero(np.diff(bounds_of(counts)[:-1] // _PAIRS_AT_ONCE)) + 1
+    for some in np.split(np.arange(len(visitors)), cuts):
+        bounds = bounds_of(counts[some])
+        who = owners_of(bounds)
+        met = (firsts[some] - bounds[:-1])[who] + np.arange(len(who))
+        yield np.stack([visitors[some][who], residents[met]])
