@@ -1,7 +1,8 @@
 """Read Zstandard-compressed WARC archives.
 
 An archive may begin with a dictionary in a skippable frame. Every other frame is either skippable
-or holds exactly one record, so a damaged frame costs only its own record.
+or holds exactly one record, so a damaged frame costs only its own record, and a file can be read by
+many tasks: each loads the dictionary and then streams one range of bytes.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
@@ -20,12 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clipyard.llm.files import FileBytes, qualified
 from clipyard.llm.tasks import SLICE_SIZE, portable
 from clipyard.operators.joins import skew_join
 from clipyard.operators.lineage import materialize
+from clipyard.storage.paths import find_paths, list_files
 
 ARCHIVE_SUFFIX = ".warc.zst"
 PAGE_ID_HEADER = "WARC-Page-ID"
+# Equal in a response and its revisits, also where a repeated page leaves no one record to refer to.
+CONTENT_ID_HEADER = "WARC-Content-ID"
+# A writer makes this subfolder first, and completes the table in it last.
+MANIFEST_FOLDER = "_manifest"
+MANIFEST_TABLE = f"{MANIFEST_FOLDER}/ranges"
+RANGES = "archive string, size bigint, start bigint, end bigint"
 
 # Magic numbers of the format: the first of 16 for skippable frames, a dictionary's, and a frame's.
 SKIPPABLE_MAGIC = 0x184D2A50
@@ -42,11 +52,16 @@ _RECORDS = """archive string, offset bigint, length bigint, headers map<string,
 
 
 class ArchiveError(ValueError):
-    """A frame or record breaks the format."""
+    """A frame or record breaks the format, or a folder of archives is not whole."""
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30) -> DataFrame:
-    """One row per record of the ``*.warc.zst`` files in ``folder``.
+_DAMAGE = (ArchiveError, zstandard.ZstdError)
+
+
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30, range_bytes: int = 64 << 20
+) -> DataFrame:
+    """One row per record of the archives in ``folder``.
 
     ``archive``, ``offset`` and ``length`` locate its frame. ``headers`` has lower-case names, and
     repeated ones joined by commas. ``payload`` is the block, without its HTTP head if it has one.
@@ -54,12 +69,26 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
     The frame's checksum, the version, the mandatory headers, the declared length and the digests
     are validated. A frame that fails, or unpacks to more than ``max_record_bytes``, gives a row
     with only its place and an ``error``, and reading goes on at the next frame. Empty files give no
-    rows. Each file is read by one task and may have up to 2 GB.
+    rows. Files may have any size: a task holds one record and a small buffer.
+
+    A folder from ``write_archives`` is read by its manifest. If that is unfinished, this raises
+    ``ArchiveError``; an archive that is missing or has changed its size gives an ``error`` row.
+    Any other folder's ``*.warc.zst`` files are cut at the first sound record after every
+    ``range_bytes``. A cut that falls into an archive nested in a record gives an ``error`` row.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{ARCHIVE_SUFFIX}")
+    if not find_paths(spark, f"{folder}/{MANIFEST_FOLDER}"):
+        ranges = _even_ranges(spark, folder, range_bytes)
+    elif find_paths(spark, f"{folder}/{MANIFEST_TABLE}/_SUCCESS"):
+        ranges = spark.read.schema(RANGES).parquet(f"{folder}/{MANIFEST_TABLE}")
+        path = F.concat_ws("/", F.lit(qualified(spark, folder)), "archive")
+        ranges = ranges.withColumn("archive", path)
+    else:
+        raise ArchiveError(f"The writing of the archives in {folder} has not finished.")
+    (total,) = ranges.selectExpr("zeroifnull(sum(end - start))").first()
+    tasks = max(total // range_bytes, spark.sparkContext.defaultParallelism)
     layout = to_arrow_schema(StructType.fromDDL(_RECORDS))
-    read = portable(partial(_read_files, layout=layout, limit=max_record_bytes))
-    return files.load(folder).select("path", "content").mapInArrow(read, _RECORDS)
+    read = portable(partial(_read_ranges, layout=layout, limit=max_record_bytes))
+    return ranges.repartition(tasks).mapInArrow(read, _RECORDS)
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -70,12 +99,13 @@ def index_pages(records: DataFrame) -> DataFrame:
     was read; they are null for a revisit whose response is missing. Damage raises ``ArchiveError``.
     """
     headers = F.col("headers")
+    holders = CONTENT_ID_HEADER.lower(), "warc-refers-to", "warc-record-id"
     measured = records.select(
         headers[PAGE_ID_HEADER.lower()].try_cast("bigint").alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
         headers["warc-type"].alias("record_type"),
-        F.coalesce(headers["warc-refers-to"], headers["warc-record-id"]).alias("holder"),
+        F.coalesce(*[headers[name] for name in holders]).alias("holder"),
         F.concat("archive", F.lit(" at byte "), "offset", F.lit(": "), "error").alias("damage"),
     )
     measured = materialize(measured, "records")
@@ -90,58 +120,109 @@ def index_pages(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("holder", "damage")
 
 
-def _read_files(
+def _even_ranges(spark: SparkSession, folder: str, range_bytes: int) -> DataFrame:
+    """Ranges without a ``size``, whose ends the tasks have yet to move to frame boundaries."""
+    files = list_files(spark, [folder]).where(F.col("path").endswith(ARCHIVE_SUFFIX))
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
+    return (
+        files.where("length > 0")
+        .select(F.col("path").alias("archive"), starts.alias("start"))
+        .withColumns({"size": F.lit(None).cast("bigint"), "end": F.col("start") + range_bytes})
+    )
+
+
+def _read_ranges(
     batches: Iterator[pa.RecordBatch], layout: pa.Schema, limit: int
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for row in _read_archive(content.as_py(), limit):
-                rows.append({"archive": path, **row})
+        for part in batch.to_pylist():
+            for row in _read_range(**part, limit=limit):
+                rows.append({"archive": part["archive"], **row})
                 if (size := size + row["length"] + len(row.get("payload", b""))) > SLICE_SIZE:
                     yield pa.RecordBatch.from_pylist(rows, layout)
                     rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, layout)
 
 
-def _read_archive(data: bytes, limit: int) -> Iterator[dict]:
-    decompressor, start = zstandard.ZstdDecompressor(), 0
-    while start < len(data):
-        magic, end = int.from_bytes(data[start : start + 4], "little"), None
+def _read_range(archive: str, size: int | None, start: int, end: int, limit: int) -> Iterator[dict]:
+    try:
+        with FileBytes(archive) as data:
+            if size not in (None, len(data)):
+                raise ArchiveError(f"the archive has {len(data)} bytes instead of {size}")
+            decompressor = zstandard.ZstdDecompressor()
+            # A damaged dictionary is reported by the range that holds it.
+            with suppress(*_DAMAGE):
+                decompressor = _decompressor(data, limit)
+            if size is None:
+                start, end = (_boundary(decompressor, data, cut, limit) for cut in (start, end))
+            yield from _read_frames(decompressor, data, start, end, limit)
+    except (ArchiveError, FileNotFoundError) as error:
+        yield {"offset": start, "length": end - start, "error": str(error)}
+
+
+def _read_frames(
+    decompressor: zstandard.ZstdDecompressor, data: FileBytes, start: int, stop: int, limit: int
+) -> Iterator[dict]:
+    while start < stop:
+        end = None
         try:
-            if magic & ~0xF == SKIPPABLE_MAGIC:
-                content, end = _skippable_frame(data, start)
-                if magic == DICTIONARY_MAGIC and start == 0:
-                    decompressor = _with_dictionary(content, limit)
+            if _number_at(data, start) & ~0xF == SKIPPABLE_MAGIC:
+                end = _end_of_skippable(data, start)
+                if start == 0:
+                    decompressor = _decompressor(data, limit)
             else:
                 content, end = _decode_frame(decompressor, data, start, limit)
                 yield {"offset": start, "length": end - start, **_parse_record(content)}
-        except (ArchiveError, zstandard.ZstdError) as error:
+        except _DAMAGE as error:
             end = end or _next_frame(data, start)
             yield {"offset": start, "length": end - start, "error": str(error)}
         start = end
+    if start > stop:
+        raise ArchiveError("the range ends within a frame; read with larger ranges")
+
+
+def _boundary(
+    decompressor: zstandard.ZstdDecompressor, data: FileBytes, cut: int, limit: int
+) -> int:
+    """Where the first sound record from ``cut`` on begins. The ranges on both sides agree on it."""
+    while 0 < cut < len(data):
+        with suppress(*_DAMAGE):
+            _parse_record(_decode_frame(decompressor, data, cut, limit)[0])
+            break
+        cut = _next_frame(data, cut)
+    return min(cut, len(data))
 
 
-def _next_frame(data: bytes, start: int) -> int:
+def _next_frame(data: FileBytes, start: int) -> int:
     found = data.find(_FRAME_MAGIC, start + 1)
     return found if found > 0 else len(data)
 
 
-def _skippable_frame(data: bytes, start: int) -> tuple[bytes, int]:
-    end = start + 8 + int.from_bytes(data[start + 4 : start + 8], "little")
+def _number_at(data: FileBytes, start: int) -> int:
+    return int.from_bytes(data[start : start + 4], "little")
+
+
+def _end_of_skippable(data: FileBytes, start: int) -> int:
+    end = start + 8 + _number_at(data, start + 4)
     if end > len(data):
         raise ArchiveError("a skippable frame is cut off")
-    return data[start + 8 : end], end
+    return end
 
 
-def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
+def _decompressor(data: FileBytes, limit: int) -> zstandard.ZstdDecompressor:
+    """With the dictionary of the leading frame, if there is one. It may itself be compressed."""
+    plain = zstandard.ZstdDecompressor()
+    if _number_at(data, 0) != DICTIONARY_MAGIC:
+        return plain
+    content = data[8 : _end_of_skippable(data, 0)]
     if content.startswith(_FRAME_MAGIC):
-        content, _ = _decode_frame(zstandard.ZstdDecompressor(), content, 0, limit)
+        content, _ = _decode_frame(plain, content, 0, limit)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
 def _decode_frame(
-    decompressor: zstandard.ZstdDecompressor, data: bytes, start: int, limit: int
+    decompressor: zstandard.ZstdDecompressor, data: FileBytes | bytes, start: int, limit: int
 ) -> tuple[bytes, int]:
     """The content of the frame at ``start``, and where the frame ends."""
     decoder, content, end = decompressor.decompressobj(), bytearray(), start

@@ -1,25 +1,36 @@
 """Write web pages as Zstandard-compressed WARC archives.
 
 An archive begins with its dictionary in a skippable frame and has one frame per record, as in the
-IIPC's "Zstandard Compression for WARC Files". Spark's own writer commits the files, so any store
-that it reaches will do, and a lost task leaves nothing behind.
+IIPC's "Zstandard Compression for WARC Files". Each task streams its records into files with new
+names. The job then commits a manifest of those files and of ranges of whole frames in them. Only
+what it lists counts: a lost task's files are ignored, and a folder without it is unfinished.
 """
 
 from __future__ import annotations
 
 import struct
+import uuid
 from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.llm.files import create_file, qualified
 from clipyard.llm.tasks import portable
-from clipyard.llm.warc import ARCHIVE_SUFFIX, DICTIONARY_MAGIC, PAGE_ID_HEADER, SKIPPABLE_MAGIC
+from clipyard.llm.warc import (
+    ARCHIVE_SUFFIX,
+    CONTENT_ID_HEADER,
+    DICTIONARY_MAGIC,
+    MANIFEST_FOLDER,
+    MANIFEST_TABLE,
+    PAGE_ID_HEADER,
+    RANGES,
+)
 from clipyard.operators.joins import skew_join
 from clipyard.storage.paths import find_paths, hadoop_path
 
@@ -29,13 +40,14 @@ _HTTP_HEAD = (
 )
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
+_RANGE_BYTES = 8 << 20
 
 
 def write_archives(
     pages: DataFrame,
     folder: str,
     revisit_bytes: int = 1000,
-    archive_bytes: int = 32 << 20,
+    archive_bytes: int = 1 << 30,
     captured_at: datetime | None = None,
 ) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into the new ``folder``.
@@ -46,19 +58,20 @@ def write_archives(
 
     Null html is an empty payload, and a long one is never cut. A null or empty url is written as
     ``about:blank``; white space in one is percent-encoded. A null id is the smallest. A repeated
-    row gives the same record again, other columns are ignored, and no rows give no records.
+    row gives a record with an id of its own, other columns are ignored, and no rows give none.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     record = _record(date.strftime("%Y-%m-%dT%H:%M:%SZ"))
     records = _with_originals(_captures(pages), revisit_bytes).select(record.alias("record"))
-    pack = portable(partial(_pack, archive_bytes=archive_bytes))
-    archives = records.mapInArrow(pack, "archive binary")
-    # The text writer copies bytes as they are, and ends each row with a separator. An empty
-    # skippable frame is one that every Zstandard reader passes over.
-    separator = struct.pack("<II", SKIPPABLE_MAGIC, 0).decode("ascii")
-    writer = archives.select(F.col("archive").cast("string")).write
-    writer.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=separator)
-    _name_as_archives(pages.sparkSession, folder)
+    spark = pages.sparkSession
+    if find_paths(spark, folder):
+        raise FileExistsError(f"Archives need a new folder, but {folder} exists.")
+    file_system, manifest = hadoop_path(spark, f"{folder}/{MANIFEST_FOLDER}")
+    file_system.mkdirs(manifest)
+    pack = partial(_pack, folder=qualified(spark, folder), archive_bytes=archive_bytes)
+    writer = records.mapInArrow(portable(pack), RANGES).write
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(f"{folder}/{MANIFEST_TABLE}")
 
 
 def _captures(pages: DataFrame) -> DataFrame:
@@ -72,29 +85,39 @@ def _captures(pages: DataFrame) -> DataFrame:
 
 
 def _with_originals(captures: DataFrame, revisit_bytes: int) -> DataFrame:
-    """Add the ``original`` capture to revisits. Payloads move by capture, so copies spread out."""
-    large = captures.where(F.length("payload") >= revisit_bytes).select("capture").distinct()
+    """Where captures share a payload, add their ``original`` and whether it ``is_single``.
+
+    Payloads move by capture, so copies spread out.
+    """
+    large = captures.where(F.length("payload") >= revisit_bytes).groupBy("capture").count()
     large = large.withColumn("content", F.col("capture.content"))
-    originals = large.groupBy("content").agg(F.max("capture").alias("original"))
-    revisits = skew_join(large, originals, "content").where("capture <> original")
-    return skew_join(captures, revisits.drop("content"), "capture", "left")
+    last = F.max(F.struct(F.col("capture").alias("original"), F.expr("count = 1 AS is_single")))
+    groups = large.groupBy("content").agg(last.alias("last"), F.count("*").alias("captures"))
+    originals = groups.where("captures > 1").select("content", "last.*")
+    sharing = skew_join(large, originals, "content").drop("content", "count")
+    joined = skew_join(captures, sharing, "capture", "left")
+    return joined.withColumn("serial", F.monotonically_increasing_id())
 
 
 def _record(date: str) -> Column:
-    original = F.col("original")
-    is_revisit = original.isNotNull()
+    """A record's id has its ``serial`` number in it, unless revisits must be able to name it."""
+    capture, original, is_single = F.col("capture"), F.col("original"), F.col("is_single")
+    is_revisit = capture != original
+    own_id = _record_id(F.struct(capture, "serial"), date)
+    original_id = F.when(is_single, _record_id(original, date))
     http_head = F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary")
     block = F.when(is_revisit, http_head).otherwise(F.concat(http_head, "payload"))
     head = _head(
         {
             "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
-            "WARC-Record-ID": _record_id(F.col("capture"), date),
+            "WARC-Record-ID": F.coalesce(F.when(~is_revisit, original_id), own_id),
             "WARC-Date": F.lit(date),
             "WARC-Target-URI": F.col("capture.uri"),
             PAGE_ID_HEADER: F.col("capture.page_id"),
+            CONTENT_ID_HEADER: original["content"],
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("payload")),
             "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-            "WARC-Refers-To": F.when(is_revisit, _record_id(original, date)),
+            "WARC-Refers-To": F.when(is_revisit, original_id),
             "WARC-Refers-To-Target-URI": original["uri"],
             "WARC-Refers-To-Date": F.when(is_revisit, date),
             "Content-Type": F.lit("application/http; msgtype=response"),
@@ -111,14 +134,16 @@ def _head(headers: Mapping[str, Column]) -> Column:
 
 
 def _record_id(capture: Column, date: str) -> Column:
-    """A UUID of version 8 from a hash of the capture, so that a retried task gives the same."""
+    """A UUID of version 8 from a hash of the capture."""
     digits = F.sha2(F.concat(F.lit(date), F.to_json(capture)), 256)
     parts = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
     return F.regexp_replace(digits, parts, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
-def _pack(batches: Iterator[pa.RecordBatch], archive_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Whole archives of a task's records, with a dictionary that is trained on the first ones."""
+def _pack(
+    batches: Iterator[pa.RecordBatch], folder: str, archive_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Archive a task's records, with a dictionary trained on the first ones; list the ranges."""
     records = (record.as_py() for batch in batches for record in batch["record"])
     first = _take(records, _TRAINING_BYTES)
     dictionary = _train_dictionary(first)
@@ -128,8 +153,21 @@ def _pack(batches: Iterator[pa.RecordBatch], archive_bytes: int) -> Iterator[pa.
         opening = struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     frames = map(compressor.compress, chain(first, records))
-    while some := _take(frames, archive_bytes):
-        yield pa.record_batch([pa.array([b"".join([opening, *some])])], ["archive"])
+    ranges = iter(lambda: b"".join(_take(frames, min(_RANGE_BYTES, archive_bytes))), b"")
+    for first_range in ranges:
+        yield _write_archive(folder, chain([opening + first_range], ranges), archive_bytes)
+
+
+def _write_archive(folder: str, ranges: Iterator[bytes], size: int) -> pa.RecordBatch:
+    """Write the next ranges to a new file until it has ``size`` bytes, and list them."""
+    name, bounds = f"pages-{uuid.uuid4().hex}{ARCHIVE_SUFFIX}", [0]
+    with create_file(f"{folder}/{name}") as file:
+        for frames in ranges:
+            bounds.append(bounds[-1] + file.write(frames))
+            if bounds[-1] >= size:
+                break
+    whole = {"archive": name, "size": bounds[-1]}
+    return pa.RecordBatch.from_pylist([whole | {"start": a, "end": b} for a, b in pairwise(bounds)])
 
 
 def _take(pieces: Iterator[bytes], size: int) -> list[bytes]:
@@ -148,12 +186,3 @@ def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | N
         return zstandard.train_dictionary(_DICTIONARY_BYTES, records, k=512, d=8)
     except zstandard.ZstdError:
         return None
-
-
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that were just committed the suffix by which tools know them."""
-    for written in find_paths(spark, f"{folder}/part-*.txt"):
-        file_system, source = hadoop_path(spark, written)
-        _, archive = hadoop_path(spark, written.removesuffix(".txt") + ARCHIVE_SUFFIX)
-        if not file_system.rename(source, archive):
-            raise OSError(f"Could not rename {written}.")

@@ -2,13 +2,17 @@
 
 import base64
 import hashlib
+import random
 import struct
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from clipyard.llm import queries
+from clipyard.llm import queries, warc
 from clipyard.llm.warc import DICTIONARY_MAGIC, ArchiveError, index_pages, read_archives
 from clipyard.llm.warc_writer import write_archives
 from tests.compare import assert_rows
@@ -53,7 +57,11 @@ def test_odd_pages_survive_the_trip(spark, tmp_path, many_partitions):
         return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind
 
     assert_rows(index_pages(records), [expected(page_id, html) for page_id, _, html in rows])
-    targets = {row.headers["warc-target-uri"] for row in records.select("headers").collect()}
+    headers = [row.headers for row in records.select("headers").collect()]
+    kinds = {each["warc-record-id"]: each["warc-type"] for each in headers}
+    assert len(kinds) == len(rows)
+    assert {kinds[h["warc-refers-to"]] for h in headers if "warc-profile" in h} == {"response"}
+    targets = {each["warc-target-uri"] for each in headers}
     assert {"about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20revisit"} < targets
 
 
@@ -104,6 +112,64 @@ def test_each_kind_of_damage_costs_only_its_record(spark, tmp_path):
         index_pages(records)
 
 
+def test_a_repeated_original_is_still_revisited(spark, tmp_path):
+    write_archives(pages(spark, [(n, "", "x" * 1000) for n in (1, 2, 2)]), str(tmp_path / "a b%20"))
+    found = index_pages(read_archives(spark, str(tmp_path / "a b%20")))
+    expected = [(1, 1000, "revisit", 2), *[(2, 1000, "response", None)] * 2]
+    assert_rows(found.drop("payload_digest"), expected)
+
+
+def test_a_stopped_write_or_a_lost_file_is_an_error_and_a_stray_file_is_ignored(spark, tmp_path):
+    rows = spark.range(0, 250, 1, 5).selectExpr("id AS page_id", "'' AS url", "hex(id) AS html")
+    stopped, whole = tmp_path / "stopped", tmp_path / "whole"
+    with pytest.raises(SparkRuntimeException):
+        write_archives(rows.where(F.assert_true(F.col("page_id") < 249).isNull()), str(stopped))
+    with pytest.raises(ArchiveError, match="not finished"):
+        read_archives(spark, str(stopped))
+
+    write_archives(rows, str(whole), archive_bytes=2000)
+    lost, shortened, *_ = whole.glob("*.warc.zst")
+    (whole / "from-a-lost-task.warc.zst").write_bytes(lost.read_bytes())
+    assert index_pages(read_archives(spark, str(whole))).count() == 250
+    lost.unlink()
+    shortened.write_bytes(b"")
+    assert read_archives(spark, str(whole)).dropna(subset="error").count() == 2
+    (whole / warc.MANIFEST_TABLE / "_SUCCESS").unlink()
+    with pytest.raises(ArchiveError, match="not finished"):
+        read_archives(spark, str(whole))
+    with pytest.raises(FileExistsError):
+        write_archives(rows, str(whole))
+
+
+def test_ranges_of_any_size_give_every_record_and_every_damage_once(spark, tmp_path):
+    dictionary = zstandard.ZstdCompressionDict(record() * 3)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
+    opening = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary.as_bytes()
+    blocks = [random.Random(n).randbytes(n * 37 % 900) for n in range(40)]
+    # Every seventh record is deliberately malformed for the test.
+    frames = [compress(record(b, "WARC/1.1" if n % 7 else "?")) for n, b in enumerate(blocks)]
+    (tmp_path / "a.warc.zst").write_bytes(opening + b"".join(frames))
+    whole, *ranged = (
+        sorted(read_archives(spark, str(tmp_path), range_bytes=size).drop("headers").collect())
+        for size in (1 << 20, 1000, 97)
+    )
+    assert [row.payload for row in whole] == [b if n % 7 else None for n, b in enumerate(blocks)]
+    assert ranged == [whole, whole]
+
+
+def test_a_range_beyond_two_gigabytes_is_read_in_little_memory(tmp_path):
+    frame_bytes, hole = zstandard.compress(record()), 3 << 30
+    with open(tmp_path / "large.warc.zst", "wb") as file:
+        file.write(struct.pack("<II", warc.SKIPPABLE_MAGIC, hole))
+        file.seek(8 + hole)
+        size = file.tell() + file.write(frame_bytes * 100)
+    tracemalloc.start()
+    rows = list(warc._read_range(f"file:{file.name}", size, 0, size, limit=1000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [row["payload"] for row in rows] == [b"hello"] * 100 and peak < 4 << 20
+
+
 def test_the_query_on_sample_tables(spark, sample):
     assert_matches_definition(queries.archived_pages(spark, sample), sample, "archived_pages")
 
