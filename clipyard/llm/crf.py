@@ -7,37 +7,20 @@ array, and ``follows`` tells whether a token continues the chain of the token be
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
 OUTSIDE, INSIDE, UNKNOWN = 0, 1, 2
 
 # A score at which a tag is as good as certain, while products of odds are still far from overflow.
 _CERTAIN = 40.0
-_TRAINING_STEPS = 150
-
-
-class Field(NamedTuple):
-    """A token scores ``bias`` plus the ``weights`` of its features. Feature 0 weighs nothing."""
-
-    weights: np.ndarray
-    bias: float
-    coupling: float
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """``features`` has a row of feature numbers per token."""
-        return self.bias + self.weights[features].sum(axis=1)
 
 
 def marginals(
     scores: np.ndarray, follows: np.ndarray, coupling: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """By forward-backward, the chances that a token is inside, and that the one before is too."""
-    odds = np.exp(scores.clip(-_CERTAIN, _CERTAIN))
-    bonds = np.where(follows, np.exp(coupling), 1.0)
+    odds, bonds, forward = _forward(scores, follows, coupling)
     ones = np.ones(len(odds))
-    forward = _recur(odds * bonds, odds, ones)
     backward = _recur((odds * np.roll(bonds, -1))[::-1], odds[::-1], ones)[::-1]
     inside = forward * backward / odds
     earlier = np.roll(forward, 1) * follows
@@ -45,30 +28,37 @@ def marginals(
     return inside / (1 + inside), both / (1 + earlier + backward + both)
 
 
-def fit(
-    features: np.ndarray, tags: np.ndarray, follows: np.ndarray, copies: np.ndarray, penalty: float
-) -> Field:
-    """Maximise the likelihood of ``tags``, summing over both tags where one is ``UNKNOWN``.
-
-    Each token counts ``copies`` times, and ``penalty`` weighs the squared parameters. The steps are
-    those of resilient propagation, which needs no learning rate for features of any frequency.
+def surprise(
+    scores: np.ndarray, tags: np.ndarray, follows: np.ndarray, coupling: float
+) -> np.ndarray:
+    """Three rows: each token's part of the negative log likelihood of ``tags``, and of its slope
+    by the token's score and by the coupling. Where a tag is ``UNKNOWN``, both are summed over.
     """
-    parameters = np.zeros(features.max(initial=0) + 3)
-    steps, previous = np.full(len(parameters), 0.1), np.zeros(len(parameters))
-    certain = np.where(tags == INSIDE, _CERTAIN, -_CERTAIN)
-    for _ in range(_TRAINING_STEPS):
-        field = Field(parameters[:-2], *parameters[-2:])
-        scores = field.scores(features)
-        observed = marginals(np.where(tags == UNKNOWN, scores, certain), follows, field.coupling)
-        singles, pairs = copies * np.subtract(observed, marginals(scores, follows, field.coupling))
-        each_use = singles.repeat(features.shape[1])
-        by_feature = np.bincount(features.ravel(), each_use, len(field.weights))
-        slope = np.r_[0, by_feature[1:], singles.sum(), pairs.sum()] - penalty * parameters
-        turn = np.sign(slope) * previous
-        steps = (steps * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0)).clip(1e-6, 1.0)
-        previous = np.where(turn < 0, 0, np.sign(slope))
-        parameters = parameters + previous * steps
-    return Field(parameters[:-2], *parameters[-2:])
+    is_known, is_inside = tags != UNKNOWN, tags == INSIDE
+    # Beyond this limit a score moves no other tag's chance, and its loss grows in a straight line.
+    limited = scores.clip(-_CERTAIN, _CERTAIN)
+    forced = np.where(is_known, np.where(is_inside, _CERTAIN, -_CERTAIN), limited)
+    free, observed = (
+        np.stack([_log_normaliser(each, follows, coupling), *marginals(each, follows, coupling)])
+        for each in (limited, forced)
+    )
+    free[0] += is_known * np.maximum(scores - limited, 0)
+    observed[0] += is_inside * (scores - _CERTAIN)
+    return free - observed
+
+
+def _forward(
+    scores: np.ndarray, follows: np.ndarray, coupling: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A token's own odds, its bond to the token before, and its odds given all before it."""
+    odds = np.exp(scores.clip(-_CERTAIN, _CERTAIN))
+    bonds = np.where(follows, np.exp(coupling), 1.0)
+    return odds, bonds, _recur(odds * bonds, odds, np.ones(len(odds)))
+
+
+def _log_normaliser(scores: np.ndarray, follows: np.ndarray, coupling: float) -> np.ndarray:
+    """What each token adds to the log of the summed weights of all taggings."""
+    return np.log1p(_forward(scores, follows, coupling)[2])
 
 
 def _recur(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:

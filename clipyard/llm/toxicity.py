@@ -1,7 +1,9 @@
 """Tag toxic spans with a conditional random field, and score documents by its marginals.
 
-A word's features are the word itself and its first and last few characters, in lower case, so
-inflected forms share what is learned. Nothing but the text enters a score.
+A word's features are the word itself, its first and last few characters, and its *contexts*: the
+word with the one before it, with the one after it, and with both. So inflected forms share what is
+learned, and words that are harmless alone can be toxic as a phrase. Features are hashed into a
+fixed number of slots, so that none need be left out. Only the text, in lower case, enters a score.
 """
 
 from __future__ import annotations
@@ -12,36 +14,65 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm import crf
-from clipyard.llm.arrays import CharacterTable, Words, as_lists, distinct
+from clipyard.llm.arrays import CharacterTable, Words, as_lists, distinct, scramble
 from clipyard.llm.columns import whole_text
 from clipyard.llm.tasks import with_computed
 
+SLOTS = 1 << 22
+
 _PREFIX_LENGTHS = (4, 5, 7)
 _SUFFIX_LENGTH = 4
-FEATURES_PER_WORD = len(_PREFIX_LENGTHS) + 2
+WORD_FEATURES = len(_PREFIX_LENGTHS) + 2
+# Contexts count less, so that a word that was seen in only one is learned for itself.
+_CONTEXT_VALUE = 0.25
+FEATURE_VALUES = np.array([1.0] * WORD_FEATURES + [_CONTEXT_VALUE] * 3)
 
 _TAGS = "evidence double, spans array<struct<start: int, end: int, probability: double>>"
 
 
 class ToxicityModel(NamedTuple):
-    """The ``field`` over ``features`` (hashes, numbered from 1), and the scale of document scores.
+    """The ``weights`` of some ``slots``, the rest of the field, and the scale of document scores.
 
-    With the default scale, one word that is surely toxic is enough for a score above one half.
+    A word scores ``bias`` plus its features' weights times their values. With the default scale,
+    one word that is surely toxic is enough for a score above one half.
     """
 
-    features: pa.Array
-    field: crf.Field
+    slots: np.ndarray
+    weights: np.ndarray
+    bias: float
+    coupling: float
     slope: float = 12.0
     intercept: float = -5.0
 
 
+class SlotTable:
+    """Gives the ``values`` of feature keys by their slots, and 0 for others and for the key 0.
+
+    It travels as its entries, and is laid out once in each task.
+    """
+
+    def __init__(self, slots: np.ndarray, values: np.ndarray):
+        self._entries = slots, values
+        self._table = None
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        if self._table is None:
+            slots, values = self._entries
+            self._table = np.zeros(SLOTS, values.dtype)
+            self._table[slots] = values
+        return self._table.take(keys & (SLOTS - 1)) * (keys != 0)
+
+
 class WordFeatures:
-    """The ``words`` of a slice. ``codes`` gives each its row of feature hashes in ``keys``."""
+    """The ``words`` of a slice, with the keys of their features.
+
+    ``codes`` gives each word its row in ``own``. ``contexts`` has a row for each word in order,
+    with 0 where the text has no such neighbour.
+    """
 
     def __init__(self, texts: pa.Array, fold: CharacterTable):
         self.words = words = Words.folded(texts, fold)
@@ -52,12 +83,18 @@ class WordFeatures:
         parts = [(starts, np.minimum(starts + length, ends)) for length in _PREFIX_LENGTHS]
         parts.append((np.maximum(ends - _SUFFIX_LENGTH, starts), ends))
         hashes = [whole.to_numpy(), *(words.hash_between(*part) for part in parts)]
-        self.keys = np.stack(hashes, axis=1) + np.arange(FEATURES_PER_WORD)
+        self.own = scramble(np.stack(hashes, axis=1) + np.arange(WORD_FEATURES))
+
+        follows = words.follows()
+        earlier = scramble(np.roll(words.hashes, 1))
+        before = scramble(earlier + words.hashes) * follows
+        after = np.roll(before, -1)
+        around = scramble(earlier + after) * (follows & np.roll(follows, -1))
+        self.contexts = np.stack([before, after, around], axis=1)
 
-    def numbers(self, features: pa.Array) -> np.ndarray:
-        """``keys`` as places from 1 in ``features``, and 0 where they are absent."""
-        places = pc.index_in(self.keys.ravel(), features).fill_null(-1)
-        return places.to_numpy().reshape(self.keys.shape) + 1
+    def looked_up(self, table: SlotTable) -> np.ndarray:
+        """A row for each word in order, with what ``table`` has for each of its features."""
+        return np.hstack([table(self.own)[self.codes], table(self.contexts)])
 
     def spans(self, firsts: np.ndarray, lasts: np.ndarray, **fields: np.ndarray) -> pa.Array:
         """Per text, the runs from the words ``firsts`` to ``lasts`` as character offsets."""
@@ -85,7 +122,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every row stays, repeated or not, with all its columns but earlier ones of those three names.
     An empty table gives no rows. Nothing is shuffled.
     """
-    tagged = with_computed(docs, whole_text(), partial(_tag, model, word_characters()), _TAGS)
+    tag = partial(_tag, model, SlotTable(model.slots, model.weights), word_characters())
+    tagged = with_computed(docs, whole_text(), tag, _TAGS)
     log_odds = model.slope * F.col("evidence") + model.intercept
     return tagged.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
@@ -97,12 +135,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _tag(
-    model: ToxicityModel, fold: CharacterTable, texts: pa.Array
+    model: ToxicityModel, weights: SlotTable, fold: CharacterTable, texts: pa.Array
 ) -> tuple[np.ndarray, pa.Array]:
     found = WordFeatures(texts, fold)
     follows = found.words.follows()
-    scores = model.field.scores(found.numbers(model.features))[found.codes]
-    chances, _ = crf.marginals(scores, follows, model.field.coupling)
+    scores = model.bias + (found.looked_up(weights) * FEATURE_VALUES).sum(axis=1)
+    chances, _ = crf.marginals(scores, follows, model.coupling)
     evidence = np.log1p(np.bincount(found.words.owners, chances**2, len(texts)))
 
     toxic = chances > 0.5

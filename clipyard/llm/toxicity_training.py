@@ -1,12 +1,9 @@
-"""Train the toxicity model from labelled spans, or from labels of whole documents.
-
-Document labels are first turned into token labels. Every word of a clean document is harmless. In a
-toxic one, the words with the features that most set toxic documents apart are marked toxic, and
-those that are only suspect are left open.
-"""
+"""Train the toxicity model from labelled spans, or from labels of whole documents."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,43 +12,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm import crf
-from clipyard.llm.arrays import CharacterTable, Words, bounds_of, owners_of, places_in_runs
+from clipyard.llm.arrays import CharacterTable, bounds_of, owners_of
+from clipyard.llm.blame import SPANS, slots_of, with_blamed_spans
 from clipyard.llm.columns import whole_text
-from clipyard.llm.tasks import map_slices, with_computed
+from clipyard.llm.descent import Evaluation, minimize
+from clipyard.llm.tasks import SLICE_SIZE, map_slices, portable, slices
 from clipyard.llm.toxicity import (
-    FEATURES_PER_WORD,
+    FEATURE_VALUES,
+    SlotTable,
     ToxicityModel,
     WordFeatures,
     score_toxicity,
     word_characters,
 )
+from clipyard.llm.word_lists import covered
 from clipyard.operators.joins import union_all
 from clipyard.operators.lineage import materialize
 from clipyard.operators.ranking import top_per_group
 
-# A feature's lift is how many times more frequent it is in toxic documents than in clean ones.
-_SUSPECT_LIFT = 4.0
-_TOXIC_LIFT = 10.0
-# A word is not blamed if another in its document has so many times its lift.
-_OUTWEIGHED = 4.0
-_LONGEST_STRETCH = 32
-_SPANS = "spans array<struct<start: int, end: int, sure: boolean>>"
+# A token of a stretch is the number of each feature's weight, and then its tag.
+_TOKEN_SIZE = len(FEATURE_VALUES) + 1
+_TOKENS_PER_TASK = 200_000
+# Few words are toxic, and starting from there halves the number of steps.
+_FIRST_BIAS = -6.0
 
 
 def train_on_documents(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 5000, max_features: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 5000
 ) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
-    Of each class, a repeatable sample of at most ``max_examples`` labelled ids is used, and near
-    copies in it count once. ``max_features`` bounds the suspect features and the model's size.
+    Of each class, a repeatable sample of at most ``max_examples`` labelled ids is used. Nothing
+    else bounds the fit: every sampled text counts, whole however long, with all its features.
 
-    An id with both labels is toxic; null ids and labels are ignored. If no word sets the classes
+    An id with both labels is toxic, and of an id's several texts the first in order is used. Null
+    ids and labels are ignored, and null texts are empty. If no word or phrase sets the classes
     apart, for example without labels, the model finds nothing toxic.
     """
-    examples = _sample(docs, labels, max_examples)
-    model = train_on_spans(materialize(_mark_spans(examples, max_features), "spans"), max_features)
-    if not len(model.features):
+    examples = materialize(_sample(docs, labels, max_examples), "examples")
+    model = train_on_spans(materialize(with_blamed_spans(examples), "spans"))
+    if not len(model.slots):
         return model
     scored = score_toxicity(examples, model).select("evidence", "toxic").toArrow()
     scored = scored.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
@@ -59,52 +59,84 @@ def train_on_documents(
     return model._replace(slope=slope, intercept=intercept)
 
 
-def train_on_spans(
-    examples: DataFrame, max_features: int = 100_000, penalty: float = 0.1
-) -> ToxicityModel:
-    """Fit the field to each ``text`` and its ``spans``, which must be in order and not overlap.
+def train_on_spans(examples: DataFrame, penalty: float = 0.1) -> ToxicityModel:
+    """Fit the field to each ``text`` and its ``spans``; ``penalty`` weighs the squared parameters.
 
-    A span has a ``start`` and exclusive ``end`` in characters. Words that start in it are toxic if
-    it is ``sure``, and else unknown; all other words are harmless. Null spans are none.
+    A span has a ``start`` and exclusive ``end`` in characters. Words that start in one that is
+    ``sure`` are toxic, and those in any other unknown; all the rest are harmless. Null is no spans.
 
-    Only features of toxic words get weights, at most ``max_features``. A word with none of them is
-    all but surely harmless, so chains are cut between two such words. Spark counts the equal
-    stretches that remain, and the field is fitted to all of them, however rare. The fit holds each
-    distinct stretch in this process's memory, so pass a sample of a large corpus.
+    The features of toxic words get weights. A word with none of them is all but surely harmless, so
+    chains are cut between two such words, and equal stretches are counted. The stretches stay on
+    the executors, which sum the gradient over them in each step; only the weights travel.
     """
     fold = word_characters()
-    spans = F.coalesce("spans", F.array()).cast(_SPANS.removeprefix("spans "))
+    spans = F.coalesce("spans", F.array()).cast(SPANS)
     source = F.struct(whole_text().alias("text"), spans.alias("spans"))
-    seen = map_slices(examples, source, partial(_toxic_features, fold), "key bigint, uses bigint")
-    features = _most_used(seen, "key", max_features)["key"].combine_chunks()
-    if not len(features):
-        return ToxicityModel(features, crf.Field(np.zeros(1), -np.inf, 0.0))
+    slots = slots_of(map_slices(examples, source, partial(_toxic_features, fold), "key bigint"))
+    if not len(slots):
+        return ToxicityModel(slots, np.zeros(0, np.float32), -np.inf, 0.0)
 
-    cut = partial(_stretches, features, fold)
+    cut = partial(_stretches, SlotTable(slots, np.arange(1, len(slots) + 1, dtype=np.int32)), fold)
     stretches = map_slices(examples, source, cut, "tokens array<int>, uses bigint")
-    stretches = _all_used(stretches, "tokens")
-    lists = stretches["tokens"].combine_chunks()
-    tokens = lists.flatten().to_numpy().reshape(-1, FEATURES_PER_WORD + 1)
-    owners = owners_of(bounds_of(lists.value_lengths().to_numpy() // tokens.shape[1]))
-    follows, copies = np.diff(owners, prepend=-1) == 0, stretches["uses"].to_numpy()[owners]
-    field = crf.fit(tokens[:, :-1], tokens[:, -1], follows, copies, penalty)
-    return ToxicityModel(features[: len(field.weights) - 1], field)
-
-
-def _most_used(rows: DataFrame, name: str, limit: int) -> pa.Table:
-    summed = rows.groupBy(name).agg(F.sum("uses").alias("uses"))
-    return summed.orderBy(F.desc("uses"), F.xxhash64(name)).limit(limit).toArrow()
-
-
-def _all_used(rows: DataFrame, name: str) -> pa.Table:
-    """Every distinct value with its ``uses``, in a fixed order, so that sums over them repeat."""
-    summed = rows.groupBy(name).agg(F.sum("uses").alias("uses"))
-    hashed = summed.withColumn("hash", F.xxhash64(name)).toArrow()
-    return hashed.sort_by([("uses", "descending"), ("hash", "ascending")])
+    objective = _Objective(stretches.groupBy("tokens").agg(F.sum("uses").alias("uses")), penalty)
+    fitted = minimize(objective, np.r_[np.zeros(1 + len(slots)), _FIRST_BIAS, 0.0])
+    return ToxicityModel(slots, fitted[1:-2].astype(np.float32), *fitted[-2:].tolist())
+
+
+class _Objective:
+    """The penalised surprise of the stretches at a point: 0, the weights, bias and coupling."""
+
+    def __init__(self, stretches: DataFrame, penalty: float):
+        stretches = materialize(stretches.hint("rebalance"), "stretches")
+        (size,) = stretches.selectExpr("sum(size(tokens))").first()
+        self._tasks = math.ceil(size / _TOKEN_SIZE / _TOKENS_PER_TASK)
+        # In a fixed order, the sums and so the model are the same in every run.
+        in_order = stretches.repartition(self._tasks).sortWithinPartitions("tokens")
+        self._stretches = materialize(in_order, "stretches")
+        self._penalty = penalty
+
+    def __call__(self, point: np.ndarray) -> Evaluation:
+        sums = self._stretches.mapInArrow(
+            portable(partial(_sum_slopes, point)), "place bigint, slope double, curvature double"
+        )
+        if self._tasks > 1:
+            sums = sums.groupBy("place").sum("slope", "curvature")
+        places, *found = (column.to_numpy() for column in sums.toArrow().columns)
+        slope, curvature = (np.bincount(places, each, len(point)) for each in found)
+        value, slope[0] = slope[0] + self._penalty * point @ point / 2, 0
+        return Evaluation(value, slope + self._penalty * point, curvature + self._penalty)
+
+
+def _sum_slopes(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's slope and curvature for each parameter that it touches. Place 0 has the surprise.
+
+    A token's unsigned slope stands in for its curvature, which it bounds from above.
+    """
+    sums = np.zeros((2, len(point)))
+    for batch in batches:
+        for stretches in slices(batch.to_struct_array(), SLICE_SIZE):
+            lists, uses = stretches.flatten()
+            tokens = lists.flatten().to_numpy().reshape(-1, _TOKEN_SIZE)
+            owners = owners_of(bounds_of(lists.value_lengths().to_numpy() // _TOKEN_SIZE))
+            numbers, tags, follows = tokens[:, :-1], tokens[:, -1], np.diff(owners, prepend=-1) == 0
+            scores = point[-2] + (point[numbers] * FEATURE_VALUES).sum(axis=1)
+            parts = crf.surprise(scores, tags, follows, point[-1]) * uses.to_numpy()[owners]
+            sums[0] += _by_parameter(numbers, FEATURE_VALUES, parts, len(point))
+            sums[1] += _by_parameter(numbers, FEATURE_VALUES**2, np.abs(parts), len(point))
+    places = np.flatnonzero(sums[1])
+    yield pa.record_batch([places, *sums[:, places]], ["place", "slope", "curvature"])
+
+
+def _by_parameter(
+    numbers: np.ndarray, values: np.ndarray, parts: np.ndarray, size: int
+) -> np.ndarray:
+    sums = np.bincount(numbers.ravel(), np.outer(parts[1], values).ravel(), size)
+    sums[[0, -2, -1]] = parts.sum(axis=1)
+    return sums
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The ``text`` and ``toxic`` of at most twice ``max_examples`` documents."""
+    """The ``doc_id``, ``text`` and ``toxic`` of at most twice ``max_examples`` documents."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = union_all(
@@ -112,31 +144,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
         for label in (0, 1)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = top_per_group(texts, ["doc_id"], ["text"], 1)
-    sign = partial(_signatures, word_characters())
-    signed = with_computed(texts, whole_text(), sign, "signature bigint")
-    unlike = top_per_group(signed, ["toxic", "signature"], ["doc_id"], 1)
-    return materialize(unlike.select("text", "toxic"), "examples")
-
-
-def _mark_spans(examples: DataFrame, max_suspects: int) -> DataFrame:
-    """Add the ``spans`` that explain each toxic example, by the features of the highest lift."""
-    fold = word_characters()
-    toxic, clean = examples.where("toxic = 1"), examples.where("toxic = 0")
-    count = partial(_count_features, fold)
-    counts = union_all(
-        map_slices(rows, whole_text(), count, f"key bigint, {name} bigint")
-        for name, rows in (("in_toxic", toxic), ("in_clean", clean))
-    )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("in_toxic", "in_clean")]
-    counts = materialize(counts.groupBy("key").agg(*sums), "features")
-    all_toxic, all_clean = counts.agg(*sums).first()
-    # One sighting is moved to the clean side, so that chance makes no rare feature a suspect.
-    lift = (F.col("in_toxic") - 1) / (F.col("in_clean") + 1) * (all_clean / max(all_toxic, 1))
-    suspects = counts.select("key", lift.alias("lift")).where(F.col("lift") >= _SUSPECT_LIFT)
-    suspects = suspects.orderBy(F.desc("lift"), "key").limit(max_suspects).toArrow()
-    blamed = with_computed(toxic, whole_text(), partial(_blame, suspects, fold), _SPANS)
-    return union_all([blamed, clean])
+    examples = top_per_group(texts, ["doc_id"], ["text"], 1).drop("place")
+    return examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -150,61 +159,37 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _signatures(fold: CharacterTable, texts: pa.Array) -> list[np.ndarray]:
-    return [Words.folded(texts, fold).signatures()]
-
-
-def _count_features(fold: CharacterTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A feature counts once for each distinct word of each text that has it."""
-    found = WordFeatures(texts, fold)
-    codes = np.unique(found.words.owners << 32 | found.codes) & 0xFFFFFFFF
-    return np.unique(found.keys[codes], return_counts=True)
-
-
-def _blame(suspects: pa.Table, fold: CharacterTable, texts: pa.Array) -> list[pa.Array]:
-    found = WordFeatures(texts, fold)
-    by_number = np.append(0.0, suspects["lift"].to_numpy())
-    lifts = by_number[found.numbers(suspects["key"])].max(axis=1)[found.codes]
-    highest = np.zeros(len(texts))
-    np.maximum.at(highest, found.words.owners, lifts)
-    sure = lifts >= np.maximum(_TOXIC_LIFT, highest / _OUTWEIGHED)[found.words.owners]
-    marked = np.flatnonzero(lifts)
-    return [found.spans(marked, marked, sure=sure[marked])]
-
-
 def _tagged(fold: CharacterTable, examples: pa.Array) -> tuple[WordFeatures, np.ndarray]:
     texts, spans = examples.flatten()
     found = WordFeatures(texts, fold)
     origins = found.words.texts.bounds[:-1].repeat(spans.value_lengths())
     starts, ends, sure = (np.asarray(field) for field in spans.flatten().flatten())
-    marks = np.where(sure, crf.INSIDE, crf.UNKNOWN)
-    steps = np.zeros(len(found.codes) + 1, np.int64)
-    np.add.at(steps, np.searchsorted(found.words.starts, origins + starts), marks)
-    np.add.at(steps, np.searchsorted(found.words.starts, origins + ends), -marks)
-    return found, np.cumsum(steps[:-1])
+    bounds = np.searchsorted(found.words.starts, [origins + starts, origins + ends])
+    marked = [covered(len(found.codes), *some) for some in (bounds[:, sure], bounds)]
+    return found, np.select(marked, [crf.INSIDE, crf.UNKNOWN], crf.OUTSIDE)
 
 
-def _toxic_features(fold: CharacterTable, examples: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _toxic_features(fold: CharacterTable, examples: pa.Array) -> list[np.ndarray]:
     found, tags = _tagged(fold, examples)
-    return np.unique(found.keys[found.codes[tags == crf.INSIDE]], return_counts=True)
+    toxic = tags == crf.INSIDE
+    return [np.union1d(found.own[found.codes[toxic]], found.contexts[toxic])]
 
 
 def _stretches(
-    features: pa.Array, fold: CharacterTable, examples: pa.Array
+    numbering: SlotTable, fold: CharacterTable, examples: pa.Array
 ) -> tuple[pa.Array, np.ndarray]:
     """Runs of words that have features or stand beside one, each word as its numbers and its tag.
 
     One more stretch stands for all the other harmless words.
     """
     found, tags = _tagged(fold, examples)
-    numbers = found.numbers(features)[found.codes]
+    numbers = found.looked_up(numbering)
     featured = numbers.any(axis=1)
     bound = found.words.follows() & (featured | np.roll(featured, 1))
     taken = featured | bound | np.roll(bound, -1)
-    places = places_in_runs(bound)[taken]
-    plain = [0] * FEATURES_PER_WORD + [crf.OUTSIDE]
-    tokens = np.vstack([np.column_stack([numbers, tags])[taken], plain])
-    firsts = np.flatnonzero(places % _LONGEST_STRETCH == 0)
-    bounds = np.append(firsts, [len(places), len(places) + 1]) * tokens.shape[1]
+    plain = [0] * len(FEATURE_VALUES) + [crf.OUTSIDE]
+    tokens = np.vstack([np.column_stack([numbers[taken], tags[taken]]), plain])
+    firsts = np.flatnonzero(~bound[taken])
+    bounds = np.append(firsts, [len(tokens) - 1, len(tokens)]) * _TOKEN_SIZE
     uses = np.append(np.ones(len(firsts), np.int64), np.sum(~taken & (tags == crf.OUTSIDE)))
     return pa.ListArray.from_arrays(bounds, tokens.ravel()), uses

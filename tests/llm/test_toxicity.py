@@ -1,13 +1,25 @@
 """The random field against enumeration, and the classifier on held-out labels."""
 
-from itertools import product
+import math
+import random
+import re
+import zlib
+from itertools import groupby, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clipyard.llm import crf, queries
-from clipyard.llm.toxicity import score_toxicity
+from clipyard.llm.toxicity import (
+    FEATURE_VALUES,
+    SLOTS,
+    WordFeatures,
+    score_toxicity,
+    word_characters,
+)
 from clipyard.llm.toxicity_training import train_on_documents, train_on_spans
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, frame, odd_rows, prose
@@ -39,6 +51,19 @@ def test_marginals_match_the_sum_over_all_taggings(length):
     assert doubles == pytest.approx(weights @ pairs / weights.sum())
 
 
+def test_surprise_and_its_slopes_match_the_sum_over_all_taggings():
+    draw = np.random.default_rng(1)
+    scores, tags = draw.normal(0, 3, 9), np.array([0, 1, 1, 2, 0, 2, 2, 1, 0])
+    follows, taggings = np.arange(9) % 6 > 0, np.array(list(product([0, 1], repeat=9)))
+    pairs = (taggings * np.roll(taggings, 1, axis=1) * follows).sum(axis=1)
+    every = np.exp(taggings @ scores + 0.8 * pairs)
+    fitting = every * ((taggings == tags) | (tags == crf.UNKNOWN)).all(axis=1)
+    gaps = every / every.sum() - fitting / fitting.sum()
+    parts, by_score, by_coupling = crf.surprise(scores, tags, follows, 0.8)
+    assert parts.sum() == pytest.approx(np.log(every.sum() / fitting.sum()))
+    assert [*by_score, by_coupling.sum()] == pytest.approx([*gaps @ taggings, gaps @ pairs])
+
+
 def test_marginals_of_a_long_chain_do_not_overflow():
     scores = np.repeat([1e3, -1e3], 100_000)
     singles, _ = crf.marginals(scores, np.arange(len(scores)) > 0, 9.0)
@@ -68,12 +93,53 @@ def test_words_seen_once_are_learned_among_many_harmless_look_alikes(spark):
     assert_rows(verdicts(spark, words, model), expected)
 
 
+def test_thirty_thousand_rare_words_are_all_learned(spark):
+    # These insults and harmless words are random letters, made up for the test.
+    draw = random.Random(1)
+    words = ["".join(draw.choices(ascii_lowercase, k=10)) for _ in range(60_000)]
+    rows = [(word, [(0, 10, True)] * (n < 30_000)) for n, word in enumerate(words)]
+    layout = "text string, spans array<struct<start: int, end: int, sure: boolean>>"
+    model = train_on_spans(spark.createDataFrame(rows, layout))
+    flagged = score_toxicity(documents(spark, list(enumerate(words))), model).where("score >= 0.5")
+    assert tuple(flagged.selectExpr("count(*)", "max(doc_id)").first()) == (30_000, 29_999)
+
+
+def test_a_phrase_of_harmless_words_is_learned_from_document_labels(spark):
+    # The insult is made up for the test.
+    phrase = "go and boil your own mud hat"
+
+    def text(n):
+        words, draw = prose(n, 40).split(), random.Random(-n)
+        for part in [phrase] if n % 2 else phrase.split():
+            words.insert(draw.randrange(len(words)), part)
+        return " ".join(words)
+
+    given, unseen = ([(n, text(n)) for n in ids] for ids in (range(400), range(400, 600)))
+    marks = labels(spark, [(n, n % 2) for n in range(400)])
+    found = verdicts(spark, unseen, train_on_documents(documents(spark, given), marks))
+    assert_rows(found, [(n, bool(n % 2), [phrase] * (n % 2)) for n, _ in unseen])
+
+
+def test_texts_with_one_footer_all_count_and_a_much_copied_text_counts_once(spark):
+    # These insults are random letters, made up for the test. Each is in 20 texts.
+    insults = ["".join(random.Random(n).choices("bcfghjqwxz", k=9)) for n in range(50)]
+    footer, copied = prose("footer", 200), f"quaint harbour {prose('copied', 40)} {insults[0]}"
+    own = [f"{prose(n, 19)} {insults[n // 2 % 50] * (n % 2)}" for n in range(2000)]
+    given = list(enumerate([f"{text} {footer}" for text in own] + [copied] * 500))
+    marks = labels(spark, [(n, n % 2 if n < 2000 else 1) for n, _ in given])
+    model = train_on_documents(documents(spark, given), marks)
+    texts = [f"{prose(-n, 9)} {word} ta" for n, word in enumerate([*insults, "quaint harbour"])]
+    expected = [(n, True, [word]) for n, word in enumerate(insults)] + [(50, False, [])]
+    assert_rows(verdicts(spark, list(enumerate(texts)), model), expected)
+
+
 def test_spans_are_learned_from_document_labels(spark):
     def insulting(n):
         return f"{prose(n, 30)} {INSULTS[n % 3]} {prose(-n, 30)} {INSULTS[n % 2]}"
 
-    given = [(n, insulting(n) if n < 60 else prose(n, 60)) for n in range(200)] + odd_rows(10)
+    given = [(n, insulting(n) if n < 60 else prose(n, 60)) for n in range(200)] + odd_rows()
     marks = [(n, int(n < 60)) for n in range(200)] + [(-1, 1), (-2, None), (None, 1), (0, 0)]
+    marks.append((2**63 - 1, 0))
     model = train_on_documents(documents(spark, given), labels(spark, marks), max_examples=100)
     long_text = f"{prose('end', 200_000)} JÖRKFACE ta wuzzlehead"
     expected = [(doc_id, False, []) for doc_id, _ in odd_rows()]
@@ -90,8 +156,41 @@ def test_without_labels_nothing_is_toxic(spark):
     assert verdicts(spark, [(1, "grobnik")], model) == [(1, False, [])]
 
 
-def test_held_out_labels_of_the_sample_tables(spark, sample):
-    scores = queries.toxicity_scores(spark, sample).where("held_out")
-    rows = scores.join(queries.read(spark, sample, "labels"), "doc_id").collect()
-    assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.8
-    assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.02
+def plain_tagging(text, model):
+    """A text's score and spans, by the forward and backward recursions as textbooks give them."""
+    found = WordFeatures(pa.array([text]), word_characters())
+    weights, bond = dict(zip(model.slots, model.weights.tolist())), math.exp(model.coupling)
+    steps = []
+    for keys in np.hstack([found.own[found.codes], found.contexts]).tolist():
+        own = [weights.get(key % SLOTS, 0) if key else 0 for key in keys]
+        odds = math.exp(model.bias + own @ FEATURE_VALUES)
+        steps.append(np.array([[1, odds], [1, odds * bond]]))
+    forward, backward = [np.array([1.0, 0.0])], [np.ones(2)]
+    for step, step_back in zip(steps, steps[::-1]):
+        forward.append(forward[-1] @ step / (forward[-1] @ step).sum())
+        backward.append(step_back @ backward[-1] / (step_back @ backward[-1]).sum())
+    chances = [a[1] * b[1] / (a @ b) for a, b in zip(forward[1:], backward[-2::-1])]
+    evidence = math.log1p(sum(chance**2 for chance in chances))
+    tagged = zip(re.finditer(r"[^\W_]+", text), chances, strict=True)
+    runs = [list(run) for toxic, run in groupby(tagged, lambda each: each[1] > 0.5) if toxic]
+    score = 1 / (1 + math.exp(-model.slope * evidence - model.intercept))
+    return score, [(run[0][0].start(), run[-1][0].end()) for run in runs]
+
+
+def test_sample_scores_fit_held_out_labels_without_having_used_them(spark, sample, tmp_path):
+    scores = {row.doc_id: row for row in queries.toxicity_scores(spark, sample).collect()}
+    marks = pq.read_table(f"{sample}/labels.parquet").to_pylist()
+    held_out = [mark for mark in marks if zlib.crc32(str(mark["doc_id"]).encode()) % 5 == 0]
+    assert all(scores[mark["doc_id"]].held_out == (mark in held_out) for mark in marks)
+    assert np.mean([scores[m["doc_id"]].predicted for m in held_out if m["toxic"]]) >= 0.8
+    assert np.mean([scores[m["doc_id"]].predicted for m in held_out if not m["toxic"]]) <= 0.02
+
+    for mark in held_out:
+        mark["toxic"] = 1 - mark["toxic"]
+    docs = pq.read_table(f"{sample}/documents.parquet")
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(marks), tmp_path / "labels.parquet")
+    model = queries.toxicity_model(spark, str(tmp_path))
+    for doc in docs.to_pylist()[::8]:
+        row, (score, spans) = scores[doc["doc_id"]], plain_tagging(doc["text"], model)
+        assert (row.score, [span[:2] for span in row.spans]) == (pytest.approx(score), spans)
