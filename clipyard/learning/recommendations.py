@@ -17,8 +17,10 @@ from clipyard.operators.ranking import top_per_group
 from clipyard.plans.views import per_channel, signed_comments
 from clipyard.storage.warehouse import Source, open_warehouse
 
-# How often every author moves to the group that fits their channels best.
-_REGROUPINGS = 2
+# What moves in each pass of the labels.
+_MOVERS = ("author", "group", "group")
+# Two groups merge if they visit each other's channels this many times more than by chance.
+_RESOLUTION = 4
 # Added to a group's authors, so that a handful of them earns little confidence.
 _SMOOTHING = 5
 # Shares are whole numbers up to this, so that their sums do not depend on row order.
@@ -30,22 +32,20 @@ def recommend_channels(
     source: Source,
     cutoff: str = "2024-01-01",
     limit: int = 10,
-    groups: int = 256,
     output: str | None = None,
 ) -> DataFrame:
     """Recommend to each commenter channels they have not commented on before ``cutoff``.
 
-    The model sorts authors into a fixed number of latent audience ``groups`` by all the channels
-    they comment on, in whatever order. Each author is in one group, which ranks all channels by the
-    weight of its authors there, however small, and then by popularity. The author is offered the
-    first ``limit`` unseen channels of that ranking. A visit meets each group at most once a pass
-    and no two channels are ever paired, so the work is linear in the visits.
+    The model sorts authors into audience groups by all the channels they comment on, in whatever
+    order. It starts with a group per channel and propagates their labels, so as many groups remain
+    as the data has communities. Each author is in one group, which ranks all channels by the weight
+    of its authors there, however small, and then by popularity. The author is offered the first
+    ``limit`` unseen channels of that ranking. A visit meets one label a pass and no two channels
+    are ever paired, so the work is linear in the visits.
 
     The hit rate on the comments from ``cutoff`` on, beside that of popularity alone, is written to
     ``output``.
     """
-    if groups < 1:
-        raise ValueError("There must be at least one audience group.")
     warehouse = open_warehouse(spark, source)
     is_training = F.col("first_at") < F.lit(cutoff).cast("timestamp_ntz")
     visits = materialize(
@@ -56,7 +56,7 @@ def recommend_channels(
     )
     ranking = materialize(_popularity_ranking(visits.where(is_training)), "popularity")
     ranked_visits = skew_join(visits, ranking, "channel_id").drop("channel_id")
-    seen = materialize(_with_weights(ranked_visits.where(is_training), groups), "training")
+    seen = materialize(_with_weights(ranked_visits.where(is_training)), "training")
 
     inferred = _best_inferred(*_audience_groups(seen), limit)
     in_order = F.array_union(F.coalesce("inferred", F.array()), "popular")
@@ -82,51 +82,82 @@ def _popularity_ranking(visits: DataFrame) -> DataFrame:
     return ranked.select("channel_id", F.col("running_one").alias("rank"))
 
 
-def _with_weights(seen: DataFrame, groups: int) -> DataFrame:
+def _with_weights(seen: DataFrame) -> DataFrame:
     """Share each author's ``weight`` among their visits, so a bot weighs no more than anyone else.
 
-    The channels are dealt to the groups in turn, and an author starts in the ``group`` of their
-    most popular one.
+    An author starts in the ``group`` of their most popular channel.
     """
     authors = seen.groupBy("author").agg(
-        F.ceil(_SCALE / F.count("*")).alias("weight"), (F.min("rank") % groups).alias("group")
+        F.ceil(_SCALE / F.count("*")).alias("weight"), F.min("rank").alias("group")
     )
     return skew_join(seen.select("author", "rank"), authors, "author")
 
 
 def _audience_groups(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The visits with their author's best ``group``, and each group's ``taste`` for its channels.
+    """The visits with their author's final ``group``, and each group's ``taste`` for its channels.
 
-    An author of a single channel tells nothing of what goes with it, and adds only popularity. An
-    author with no tie to any group still adds to the one they are in, but has no best group.
+    In a pass, each channel takes the label of the group that favours it most. Then single authors,
+    and in later passes whole groups, join the best of their channels' labels. A group counts by its
+    weight over the root of its size, or a hot channel's group would draw everyone.
     """
-    for _ in range(_REGROUPINGS):
-        telling = seen.where(F.col("weight") < _SCALE).groupBy("group", "rank")
-        tastes = materialize(telling.agg(F.sum("weight").alias("taste")), "tastes")
-        moved = skew_join(seen.drop("best"), _best_groups(seen, tastes), "author", "left")
-        seen = materialize(moved.withColumn("group", F.coalesce("best", "group")), "members")
-    return seen.dropna(subset="best"), tastes
+    for mover in _MOVERS:
+        tastes = materialize(_tastes(seen), "tastes")
+        sizes = tastes.groupBy("group").agg((F.sum("taste") / _SCALE + _SMOOTHING).alias("size"))
+        sized = skew_join(tastes, sizes, "group")
+        labels = materialize(_channel_labels(sized), "labels")
+        total = tastes.agg(F.sum("taste") / _SCALE).scalar()
+        moves = _best_groups(seen, labels) if mover == "author" else _mergers(sized, labels, total)
+        moved = skew_join(seen, moves.select(mover, "best"), mover, "left")
+        seen = moved.withColumn("group", F.coalesce("best", "group")).drop("best")
+        seen = materialize(seen, "members")
+    return seen, _tastes(seen)
 
 
-def _best_groups(seen: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Each author's ``best`` group, by their tie to it: its shares of all their channels, summed.
+def _tastes(seen: DataFrame) -> DataFrame:
+    """An author of a single channel tells nothing of what goes with it, and is left out."""
+    telling = seen.where(F.col("weight") < _SCALE)
+    return telling.groupBy("group", "rank").agg(F.sum("weight").alias("taste"))
 
-    The author's own weight is left out, or it would hold them where they are. Ties are divided by
-    the root of the group's size, or a hot channel's group would draw everyone.
+
+def _channel_labels(tastes: DataFrame) -> DataFrame:
+    """Each channel's ``label``, with that group's size and its ``share`` of the ``audience``."""
+    label = F.expr("struct(group AS label, size AS label_size, taste AS share)")
+    best = F.max_by(label, F.expr("struct(taste / sqrt(size), -group)")).alias("best")
+    channels = tastes.groupBy("rank").agg(best, F.sum("taste").alias("audience"))
+    return channels.select("rank", "audience", "best.*")
+
+
+def _best_groups(seen: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each author's ``best`` group, by their tie to it: its shares of their channels, summed.
+
+    The author's own weight is left out, or it would hold them where they are.
     """
-    audiences = tastes.groupBy("rank").agg(F.sum("taste").alias("audience"))
-    sizes = tastes.groupBy("group").agg((F.sum("taste") / _SCALE + _SMOOTHING).alias("size"))
-    options = skew_join(tastes, audiences, "rank").withColumnRenamed("group", "option")
-    others = F.expr("taste - if(option = group, weight, 0)")
+    others = F.expr(f"share - if(label = group AND weight < {_SCALE}, weight, 0)")
     ties = (
-        skew_join(seen, options, "rank")
+        skew_join(seen, labels, "rank")
         .where(others > 0)
-        .groupBy("author", F.col("option").alias("group"))
+        .groupBy("author", F.col("label").alias("best"), "label_size")
         .agg(F.sum(F.ceil(others / F.col("audience") * _SCALE)).alias("tie"))
-        .join(F.broadcast(sizes), "group")
     )
-    best = top_per_group(ties, ["author"], [F.expr("tie / sqrt(size)").desc(), "group"], 1)
-    return best.selectExpr("author", "group AS best")
+    return top_per_group(ties, ["author"], [F.expr("tie / sqrt(label_size)").desc(), "best"], 1)
+
+
+def _mergers(tastes: DataFrame, labels: DataFrame, total: Column) -> DataFrame:
+    """For each group that should join a larger one, the ``best``, by the gain in modularity.
+
+    Authors who move one by one would leave a small community in pieces that each hold their own.
+    """
+    own, other = F.struct("size", "group"), F.expr("struct(label_size AS size, label AS group)")
+    by_chance = 2 * F.col("smaller.size") * F.col("larger.size") / total
+    gains = (
+        skew_join(tastes, labels, "rank")
+        .where("group <> label")
+        .groupBy(F.least(own, other).alias("smaller"), F.greatest(own, other).alias("larger"))
+        .agg((F.sum("taste") / _SCALE).alias("tie"))
+        .select("smaller.group", "larger.group", F.col("tie") - _RESOLUTION * by_chance)
+        .toDF("group", "best", "gain")
+    )
+    return top_per_group(gains.where("gain > 0"), ["group"], [F.desc("gain"), "best"], 1)
 
 
 def _best_inferred(members: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:

@@ -171,6 +171,22 @@ def test_a_wide_community_and_a_hot_channel_keep_their_thinly_shared_channels(sp
     assert offers["passer-9"] == ["hot"] + [f"decoy{n}" for n in range(9)]
 
 
+def test_thousands_of_separate_communities_each_get_their_own_offers(spark, tmp_path):
+    draw = random.Random(1)
+    pairs = [
+        (f"{community}-{author}", f"{community}-{channel}")
+        for community in range(2000)
+        for author in range(12)
+        for channel in draw.sample(range(15), 3)
+    ]
+    comments = [(f"{who}/{c}", c, "Text", who, datetime(2023, 1, 1)) for who, c in pairs]
+    tables = listed({channel: [{"video_id": channel}] for _, channel in pairs})
+    found = recommend_channels(spark, write_tables(tmp_path, **tables, video_comments=comments))
+    at_home = "int(split(author, '-')[0] = split(channel_id, '-')[0])"
+    offers, share = found.selectExpr("count(*)", f"avg({at_home})").first()
+    assert offers == 240_000 and share > 0.9
+
+
 def test_all_segments_occur_among_few_distinct_points(spark, tmp_path):
     videos = [{"video_id": f"v{n}", "view_count": n % 3, "duration_s": 1} for n in range(60)]
     folder = write_tables(tmp_path, **listed({video["video_id"]: [video] for video in videos}))
