@@ -3,31 +3,39 @@
 Time is cut into slots as long as the gap that ends a burst, so a slot's comments always belong to
 one burst and only their count and outer times need keeping. A video then has at most one row per
 slot of the calendar, however many comments it draws, and its bursts are chains of close slots.
+
+A batch extends the stored bursts. A chain too short to be stored spans only a few slots, so the
+batch reads just the slots and bursts around its own times. Both are stored in order of time, which
+lets it skip the pages of all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipyard.functions.clock import minute_number, minutes
 from clipyard.model import COMMENTS, TableSpec
+from clipyard.operators.joins import keep_matching, union_all
 from clipyard.storage.warehouse import Source, open_warehouse
 from clipyard.streaming.runner import Feed, RunningTable, stream_output
 
 _PERIOD = {"started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "comment_total": "bigint"}
-# Slots are stored in the order of a hash of their video, so a batch skips the other videos' pages.
-_BUCKETS = 4096
+# The period again as whole numbers: Spark skips Parquet pages by those, but not by zoneless times.
+_MINUTES = {"first_minute": "bigint", "last_minute": "bigint"}
 
 SLOTS = TableSpec(
     "comment_slots",
     key=("video_id", "slot"),
-    types={"video_id": "string", "slot": "bigint", **_PERIOD, "bucket": "int"},
+    types={"video_id": "string", "slot": "bigint", **_PERIOD, **_MINUTES},
 )
 BURSTS = TableSpec(
     "comment_bursts",
     key=("video_id", "started_at"),
-    types={"video_id": "string", **_PERIOD, "batch_id": "bigint"},
+    types={"video_id": "string", **_PERIOD, **_MINUTES},
 )
 
 
@@ -43,20 +51,19 @@ def stream_comment_bursts(
     """Track each video's runs of comments that follow one another within ``gap_minutes``."""
     folder = stream_output(spark, output)
     slots = RunningTable(folder.table(SLOTS), _merge_slots)
-    bursts = RunningTable(folder.table(BURSTS), _latest_bursts)
+    bursts = RunningTable(folder.table(BURSTS), _merge_bursts)
 
     def absorb(comments: DataFrame, batch_id: int) -> None:
         slots.add(comments, batch_id)
         new = slots.added(batch_id)
-        buckets = [row.bucket for row in new.select("bucket").distinct().collect()]
-        nearby = slots.parts().where(F.col("bucket").isin(buckets))
-        touched = nearby.join(new.select("video_id").distinct(), "video_id", "left_semi")
-        found = (
-            _chain_slots(_merge_periods(touched, "slot"), gap_minutes)
-            .where(F.col("comment_total") >= min_comments)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        is_near = _near_in_time(new, gap_minutes * max(1, min_comments))
+        old_slots, old_bursts = (
+            keep_matching(table.parts_before(batch_id).where(is_near), new, "video_id")
+            for table in (slots, bursts)
         )
-        bursts.add(found, batch_id)
+        old = _outermost(union_all([_merge_periods(old_slots, "slot"), old_bursts]))
+        grown = _grown_chains(old, new, gap_minutes)
+        bursts.add(grown.where(F.col("comment_total") >= min_comments), batch_id)
 
     def new_slots(comments: DataFrame) -> DataFrame:
         slot = F.floor(minute_number(F.col("published_at")) / gap_minutes)
@@ -74,33 +81,62 @@ def stream_comment_bursts(
 
 def read_comment_bursts(spark: SparkSession, output: Source) -> DataFrame:
     """The result so far of ``stream_comment_bursts``, which may be running."""
-    bursts = RunningTable(open_warehouse(spark, output).table(BURSTS), _latest_bursts)
-    return bursts.read().drop("batch_id")
+    bursts = RunningTable(open_warehouse(spark, output).table(BURSTS), _merge_bursts)
+    return bursts.read().drop(*_MINUTES)
+
+
+def _near_in_time(slots: DataFrame, margin: int) -> Column:
+    """True for every period within ``margin`` minutes of one of ``slots``, and for few others.
+
+    The slots are summed up as a few dozen spans of time, which are finest around the newest.
+    """
+    age = slots.agg(F.max("slot")).scalar() - F.col("slot")
+    eras = slots.withColumn("era", F.floor(2 * F.log2(1 + age))).groupBy("era")
+    first, last = map(F.col, _MINUTES)
+    spans = eras.agg(F.min(first) - margin, F.max(last) + margin).collect()
+    return reduce(or_, [(last >= start) & (first <= end) for _, start, end in spans], last.isNull())
 
 
 def _merge_slots(parts: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.hash("video_id"), F.lit(_BUCKETS))
-    return _merge_periods(parts, "slot").withColumn("bucket", bucket).sortWithinPartitions("bucket")
+    return _in_order_of_time(_merge_periods(parts, "slot"))
+
 
+def _merge_bursts(parts: DataFrame) -> DataFrame:
+    """Bursts only grow and join, so an outdated one lies within the one that replaces it."""
+    return _in_order_of_time(_outermost(parts))
 
-def _merge_periods(periods: DataFrame, by: str) -> DataFrame:
+
+def _in_order_of_time(periods: DataFrame) -> DataFrame:
+    numbers = [minute_number(F.col(time)) for time in ("started_at", "ended_at")]
+    return periods.withColumns(dict(zip(_MINUTES, numbers))).sortWithinPartitions("first_minute")
+
+
+def _merge_periods(periods: DataFrame, by: str, *others: Column) -> DataFrame:
     return periods.groupBy("video_id", by).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("comment_total").alias("comment_total"),
+        *others,
     )
 
 
-def _chain_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_order = Window.partitionBy("video_id").orderBy("slot")
-    after_pause = F.col("started_at") > F.lag("ended_at").over(in_order) + minutes(gap_minutes)
-    numbered = slots.withColumn("after_pause", after_pause).withColumn(
-        "burst", F.count_if("after_pause").over(in_order)
-    )
-    return _merge_periods(numbered, "burst").drop("burst")
+def _outermost(periods: DataFrame) -> DataFrame:
+    """Of periods that are apart or nested, those that lie within no other."""
+    return _with_reach(periods).where("reach IS NULL OR reach < ended_at").drop("reach")
+
+
+def _grown_chains(old: DataFrame, new: DataFrame, gap_minutes: int) -> DataFrame:
+    """The chains of close periods that have a ``new`` one."""
+    periods = _with_reach(union_all([old, new.withColumn("is_new", F.lit(True))]))
+    after_pause = F.col("started_at") > F.col("reach") + minutes(gap_minutes)
+    pauses = F.count_if(after_pause).over(Window.partitionBy("video_id").orderBy("started_at"))
+    has_grown = F.bool_or("is_new").alias("has_grown")
+    chains = _merge_periods(periods.withColumn("chain", pauses), "chain", has_grown)
+    return chains.where("has_grown").select("video_id", *_PERIOD)
 
 
-def _latest_bursts(parts: DataFrame) -> DataFrame:
-    """Each video's bursts as last worked out. Bursts only grow and join, so none need deleting."""
-    recency = F.rank().over(Window.partitionBy("video_id").orderBy(F.desc("batch_id")))
-    return parts.withColumn("recency", recency).where("recency = 1").drop("recency")
+def _with_reach(periods: DataFrame) -> DataFrame:
+    """Add the latest end of the video's periods that start earlier, or as early and hold more."""
+    in_order = Window.partitionBy("video_id").orderBy("started_at", F.desc("comment_total"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return periods.withColumn("reach", F.max("ended_at").over(earlier))

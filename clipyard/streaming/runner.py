@@ -55,6 +55,12 @@ class RunningTable:
         """What one batch contributed."""
         return self._table.read_commit(_tag(batch_id))
 
+    def parts_before(self, batch_id: int) -> DataFrame:
+        """The unmerged rows as they were before the latest batch, whether or not it is added."""
+        paths = self._table.paths()
+        is_added = self._table.latest_tag() == _tag(batch_id)
+        return self._table.read_paths(paths[:-1] if is_added else paths)
+
     def parts(self) -> DataFrame:
         """The unmerged rows, for a caller that narrows them down before merging."""
         return self._table.read() if self._table.exists() else self._table.no_rows()

@@ -112,6 +112,27 @@ def test_a_late_comment_joins_two_bursts(spark, tmp_path):
 
     assert bursts_after((0, 0), (0, 30), (1, 0), (2, 0), (2, 1), (2, 2), (2, 33)) == [3, 3]
     assert bursts_after((1, 30), (0, 0)) == [7]
+    assert bursts_after((2, 3), (9, 0), (9, 30), (10, 30), (11, 0)) == [9]
+    assert bursts_after((10, 0), (0, 45)) == [5, 10]
+
+
+def test_a_batch_of_comments_skips_the_stored_slots_of_other_times(spark, tmp_path):
+    store, output = Warehouse(spark, tmp_path / "store"), tmp_path / "out"
+
+    def add_comments(count, hours):
+        time = f"timestamp_ntz'2015-01-01' + make_dt_interval(0, {hours})"
+        rows = spark.range(count).selectExpr("'m' || id", "md5('v' || id % 5000)", "''", "''", time)
+        store.table(COMMENTS).append(rows.toDF(*COMMENTS.columns).coalesce(1))
+        return stream_comment_bursts(spark, store, str(output))
+
+    add_comments(20_000, "int(id)")
+    # The stored pages are deliberately corrupted for the test; only their footers stay sound.
+    for file in output.glob("comment_slots/**/*.parquet"):
+        data = file.read_bytes()
+        footer = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+        file.write_bytes(data[:4] + b"?" * (footer - 4) + data[footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    assert add_comments(15_000, 30_000).where("comment_total = 3").count() == 5000
 
 
 def test_live_tables_serve_reports_and_quarantine_bad_records(spark, tmp_path):
