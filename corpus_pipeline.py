@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 Models are learned from the folder's labelled documents. The four filters return the rows they keep
 unchanged, with every column. Null texts count as empty, long ones are read whole, null and repeated
-ids are allowed, and no documents in means none out.
+ids are allowed, and no documents in means none out. Extra columns may have any names, also those
+that the operators work with. Documents that tie in a score share their fate.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from clipyard.operators.lineage import materialize
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose perplexity is far above the median of their language."""
+    """Drop documents whose perplexity is far above that of trusted text in their language."""
     return drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
@@ -29,7 +30,10 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates or repeated rows, keep one with the smallest id."""
+    """Of each group of near duplicates or repeated rows, keep one with the smallest id.
+
+    Where ids tie, a hash of the text decides, and then the other columns.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -39,7 +43,10 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of the text that they decode to."""
+    """Each document's token ids, with digests of them and of the text that they decode to.
+
+    Every row gives one, repeated or not. Of its columns only ``doc_id`` is kept.
+    """
     return queries.encode_and_verify(docs, queries.default_tokenizer())
 
 
