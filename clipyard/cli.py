@@ -26,6 +26,7 @@ _OPTION_HELP = {
     "store": "the warehouse to change; without it, this is a trial run on a private copy",
     "output": "the folder for the job's own tables; without it, a new scratch folder",
     "channel_ids": "the channels to load, instead of those in the table channel_requests",
+    "authors": "the commenters to erase, instead of those behind spam campaigns",
     "strict": "fail before writing if a key is stored already",
     "interval": "keep polling at this interval, such as '1 minute'",
     "files_per_batch": "the most files in one micro-batch",

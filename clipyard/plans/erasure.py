@@ -95,13 +95,17 @@ def _copy_responses(
     responses: DataFrame, authors: DataFrame, table: Table, tag: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write the clean rows; return the video of each removed item and of each one read back."""
+    # With a hash of its body, a response gets the right edit even if its id is null or reused.
+    identity = F.struct("response_id", F.xxhash64("endpoint", "body").alias("content"))
+    keyed = responses.withColumn("response_id", identity)
     flagged = authors.withColumn("is_erased", F.lit(True))
-    items = skew_join(_comment_items(responses), flagged, "author", "left")
+    items = skew_join(_comment_items(keyed), flagged, "author", "left")
     findings = items.where("is_erased OR failure IS NOT NULL")
     findings = materialize(findings.select("response_id", "request_id", "item_no"), "findings")
     edits = findings.groupBy("response_id").agg(F.collect_set("item_no").alias("erased"))
-    edited = skew_join(responses, edits, "response_id", "left")
-    cleaned = edited.withColumn("body", _clean_body(F.col("body"), F.col("erased")))
+    body = _clean_body(F.col("body"), F.col("erased"))
+    edited = skew_join(keyed, edits, "response_id", "left")
+    cleaned = edited.withColumns({"body": body, "response_id": F.col("response_id.response_id")})
     table.replace(cleaned.select(*responses.columns), tag)
     both = findings, _comment_items(table.read())
     return tuple(rows.dropna(subset="item_no").select("request_id") for rows in both)
