@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clipyard.llm.arrays import CharacterTable, Words, distinct, scramble
 from clipyard.llm.columns import whole_text
+from clipyard.llm.rows import per_core
 from clipyard.llm.tasks import map_slices, with_computed
 from clipyard.llm.toxicity import (
     FEATURE_VALUES,
@@ -45,7 +46,7 @@ def with_blamed_spans(examples: DataFrame) -> DataFrame:
     the neighbours of a toxic word would be blamed with it.
     """
     fold, toxic = word_characters(), examples.where("toxic = 1")
-    suspects = materialize(_gathered(_suspects(examples, fold)), "suspects")
+    suspects = materialize(per_core(_suspects(examples, fold)), "suspects")
     sight = partial(_sight, _sieve(suspects), fold)
     sighted = with_computed(toxic, whole_text(), sight, _SIGHTINGS)
     lifts = skew_join(sighted.select("doc_id", F.inline("sightings")), suspects, "key")
@@ -61,19 +62,19 @@ def with_blamed_spans(examples: DataFrame) -> DataFrame:
         return F.struct(mark["start"], mark["end"], stands_out & is_needed)
 
     spans = F.transform("marks", as_span).cast(SPANS).alias("spans")
-    return examples.join(marks, "doc_id", "left").select("text", spans)
+    return per_core(examples.join(per_core(marks), "doc_id", "left").select("text", spans))
 
 
 def slots_of(features: DataFrame) -> np.ndarray:
     """The slots of the features' ``key``, ascending. There are at most ``SLOTS``."""
     slots = features.select(F.col("key").bitwiseAND(SLOTS - 1).cast("int")).distinct()
-    return np.sort(_gathered(slots).toArrow().column(0).to_numpy())
+    return np.sort(per_core(slots).toArrow().column(0).to_numpy())
 
 
 def _suspects(examples: DataFrame, fold: CharacterTable) -> DataFrame:
     """The ``key`` and ``lift`` of every suspect feature."""
     sizes = F.expr("count(*) * exp(avg(log1p(zeroifnull(octet_length(text)))))")
-    volumes = dict(_gathered(examples.groupBy("toxic").agg(F.rint(sizes))).collect())
+    volumes = dict(per_core(examples.groupBy("toxic").agg(F.rint(sizes))).collect())
     in_toxic = materialize(_repeated_features(examples.where("toxic = 1"), fold), "features")
     clean = examples.where("toxic = 0").withColumn("family", F.lit(0).cast("bigint"))
     in_clean = _count_features(clean, fold, _sieve(in_toxic)).withColumnRenamed("uses", "in_clean")
@@ -93,16 +94,11 @@ def _repeated_features(toxic: DataFrame, fold: CharacterTable) -> DataFrame:
     signed = with_computed(toxic, whole_text(), partial(_signatures, fold), "signature bigint")
     families = signed.groupBy(F.col("signature").alias("family")).count().where("count > 1")
     # There are fewer families than sampled texts.
-    families = F.broadcast(materialize(_gathered(families), "families"))
+    families = F.broadcast(materialize(per_core(families), "families"))
     members = signed.join(families, F.expr("signature = family"), "left").fillna({"family": 0})
     counts = _count_features(members, fold).join(families, "family", "left")
     weighed = counts.groupBy("key").agg(F.expr("sum(if(2 * uses > count, 1, uses)) AS in_toxic"))
-    return _gathered(weighed.where("in_toxic > 1"))
-
-
-def _gathered(rows: DataFrame) -> DataFrame:
-    """What is derived from the sample needs no more tasks than there are cores."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return per_core(weighed.where("in_toxic > 1"))
 
 
 def _sieve(features: DataFrame) -> SlotTable:

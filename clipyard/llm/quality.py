@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.kneser_ney import LanguageModel, train, with_perplexity
-from clipyard.llm.rows import identified, identity, only, without
+from clipyard.llm.rows import identified, identity, only, per_core, without
 from clipyard.operators.joins import skew_join, union_all
 from clipyard.operators.lineage import materialize
 
@@ -54,17 +54,17 @@ def classify_quality(
     scored as empty, and long ones whole. Rows with null or repeated ids are each scored. Other
     columns are ignored, and an empty table gives no rows.
     """
-    yardsticks = model.held_out.select("lang", "text")
+    yardsticks = per_core(model.held_out.select("lang", "text"))
     judged = docs.select(F.struct("doc_id").alias("doc_id"), "lang", "text")
     scored = with_perplexity(union_all([judged, yardsticks]), model.language_model)
     scored = materialize(scored, "perplexities").withColumn("language", F.struct("lang"))
 
     steps = F.ceil(F.avg(F.ceil(F.log("perplexity") / _LOG_STEP)))
     held_out = scored.where("doc_id IS NULL").groupBy("language", "signature")
-    texts = held_out.agg(steps.alias("steps"))
+    texts = per_core(held_out.agg(steps.alias("steps")))
     limit = tolerance * F.exp(F.percentile("steps", quantile) * _LOG_STEP)
     limits = texts.rollup("language").agg(limit.alias("own"), F.count("*").alias("texts"))
-    limits = materialize(limits, "thresholds")
+    limits = materialize(per_core(limits), "thresholds")
     pooled = limits.where("language IS NULL").select("own").scalar()
     threshold = F.greatest("own", F.when(F.zeroifnull("texts") < _ENOUGH_TEXTS, pooled))
     return (

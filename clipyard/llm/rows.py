@@ -17,6 +17,11 @@ def numbered(rows: DataFrame, label: str) -> DataFrame:
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()), label)
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """In one task per core, for a small part of a corpus that need not have all its partitions."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def identity() -> Column:
     """A document's id with a hash of its text; equal for null ids, too, if the texts are."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

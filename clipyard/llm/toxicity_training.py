@@ -16,6 +16,7 @@ from clipyard.llm.arrays import CharacterTable, bounds_of, owners_of
 from clipyard.llm.blame import SPANS, slots_of, with_blamed_spans
 from clipyard.llm.columns import whole_text
 from clipyard.llm.descent import Evaluation, minimize
+from clipyard.llm.rows import per_core
 from clipyard.llm.tasks import SLICE_SIZE, map_slices, portable, slices
 from clipyard.llm.toxicity import (
     FEATURE_VALUES,
@@ -87,7 +88,7 @@ class _Objective:
     """The penalised surprise of the stretches at a point: 0, the weights, bias and coupling."""
 
     def __init__(self, stretches: DataFrame, penalty: float):
-        stretches = materialize(stretches.hint("rebalance"), "stretches")
+        stretches = materialize(per_core(stretches), "stretches")
         (size,) = stretches.selectExpr("sum(size(tokens))").first()
         self._tasks = math.ceil(size / _TOKEN_SIZE / _TOKENS_PER_TASK)
         # In a fixed order, the sums and so the model are the same in every run.
@@ -100,7 +101,7 @@ class _Objective:
             portable(partial(_sum_slopes, point)), "place bigint, slope double, curvature double"
         )
         if self._tasks > 1:
-            sums = sums.groupBy("place").sum("slope", "curvature")
+            sums = sums.groupBy("place").sum("slope", "curvature").coalesce(self._tasks)
         places, *found = (column.to_numpy() for column in sums.toArrow().columns)
         slope, curvature = (np.bincount(places, each, len(point)) for each in found)
         value, slope[0] = slope[0] + self._penalty * point @ point / 2, 0
@@ -138,14 +139,13 @@ def _by_parameter(
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``toxic`` of at most twice ``max_examples`` documents."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = per_core(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = union_all(
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
         for label in (0, 1)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = top_per_group(texts, ["doc_id"], ["text"], 1).drop("place")
-    return examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    return per_core(top_per_group(texts, ["doc_id"], ["text"], 1).drop("place"))
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
