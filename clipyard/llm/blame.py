@@ -96,7 +96,8 @@ def _repeated_features(toxic: DataFrame, fold: CharacterTable) -> DataFrame:
     # There are fewer families than sampled texts.
     families = F.broadcast(materialize(per_core(families), "families"))
     members = signed.join(families, F.expr("signature = family"), "left").fillna({"family": 0})
-    counts = _count_features(members, fold).join(families, "family", "left")
+    by_family = _count_features(members, fold).repartition("key").groupBy("key", "family")
+    counts = by_family.agg(F.sum("uses").alias("uses")).join(families, "family", "left")
     weighed = counts.groupBy("key").agg(F.expr("sum(if(2 * uses > count, 1, uses)) AS in_toxic"))
     return per_core(weighed.where("in_toxic > 1"))
 

@@ -125,8 +125,10 @@ def test_texts_with_one_footer_all_count_and_a_much_copied_text_counts_once(spar
     insults = ["".join(random.Random(n).choices("bcfghjqwxz", k=9)) for n in range(50)]
     footer, copied = prose("footer", 200), f"quaint harbour {prose('copied', 40)} {insults[0]}"
     own = [f"{prose(n, 19)} {insults[n // 2 % 50] * (n % 2)}" for n in range(2000)]
-    given = list(enumerate([f"{text} {footer}" for text in own] + [copied] * 500))
-    marks = labels(spark, [(n, n % 2 if n < 2000 else 1) for n, _ in given])
+    marked = [(f"{text} {footer}", n % 2) for n, text in enumerate(own)] + [(copied, 1)] * 500
+    random.Random(1).shuffle(marked)
+    given = [(n, text) for n, (text, _) in enumerate(marked)]
+    marks = labels(spark, [(n, toxic) for n, (_, toxic) in enumerate(marked)])
     model = train_on_documents(documents(spark, given), marks)
     texts = [f"{prose(-n, 9)} {word} ta" for n, word in enumerate([*insults, "quaint harbour"])]
     expected = [(n, True, [word]) for n, word in enumerate(insults)] + [(50, False, [])]
