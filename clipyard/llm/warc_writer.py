@@ -69,7 +69,8 @@ def write_archives(
     file_system, manifest = hadoop_path(spark, f"{folder}/{MANIFEST_FOLDER}")
     file_system.mkdirs(manifest)
     pack = partial(_pack, folder=qualified(spark, folder), archive_bytes=archive_bytes)
-    writer = records.mapInArrow(portable(pack), RANGES).write
+    # The manifest has a row for every few megabytes, and is quickest to read as one file.
+    writer = records.mapInArrow(portable(pack), RANGES).repartition(1).write
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(f"{folder}/{MANIFEST_TABLE}")
 
