@@ -20,6 +20,7 @@ from clipyard.llm.rows import per_core
 from clipyard.llm.tasks import map_slices, with_computed
 from clipyard.llm.toxicity import (
     FEATURE_VALUES,
+    SLICE_BYTES,
     SLOTS,
     WORD_FEATURES,
     SlotTable,
@@ -48,7 +49,7 @@ def with_blamed_spans(examples: DataFrame) -> DataFrame:
     fold, toxic = word_characters(), examples.where("toxic = 1")
     suspects = materialize(per_core(_suspects(examples, fold)), "suspects")
     sight = partial(_sight, _sieve(suspects), fold)
-    sighted = with_computed(toxic, whole_text(), sight, _SIGHTINGS)
+    sighted = with_computed(toxic, whole_text(), sight, _SIGHTINGS, SLICE_BYTES)
     lifts = skew_join(sighted.select("doc_id", F.inline("sightings")), suspects, "key")
     marks = lifts.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end", "lift", "is_context")).alias("marks"),
@@ -112,7 +113,7 @@ def _count_features(
     texts: DataFrame, fold: CharacterTable, sieve: SlotTable | None = None
 ) -> DataFrame:
     count = partial(_count, fold, sieve)
-    return map_slices(texts, F.struct(whole_text(), "family"), count, _COUNTS)
+    return map_slices(texts, F.struct(whole_text(), "family"), count, _COUNTS, SLICE_BYTES)
 
 
 def _signatures(fold: CharacterTable, texts: pa.Array) -> list[np.ndarray]:

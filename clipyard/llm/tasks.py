@@ -47,6 +47,7 @@ def with_computed(
         for batch in batches:
             for values in slices(batch, slice_size):
                 yield _as_batch(compute(values), layout).to_struct_array()
+            _release_memory()
 
     # Behind a generator, the call is not repeated for each filter on its result.
     computed = F.explode(F.array(F.arrow_udf(portable(run), fields)(source)))
@@ -55,14 +56,17 @@ def with_computed(
     return rows.withColumn(result, computed).withColumns(unpacked).drop(result)
 
 
-def map_slices(rows: DataFrame, source: Column, compute: Compute, schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, source: Column, compute: Compute, schema: str, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """The rows, any number of them, that ``compute`` makes of each slice of ``source``."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for values in slices(batch.column(0), SLICE_SIZE):
+            for values in slices(batch.column(0), slice_size):
                 yield _as_batch(compute(values), layout)
+            _release_memory()
 
     return rows.select(source.alias("source")).mapInArrow(portable(run), schema)
 
@@ -80,5 +84,11 @@ def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would each keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_batch(columns: Sequence[pa.Array | np.ndarray], layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=layout.names).cast(layout)

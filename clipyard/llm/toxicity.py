@@ -23,6 +23,8 @@ from clipyard.llm.columns import whole_text
 from clipyard.llm.tasks import with_computed
 
 SLOTS = 1 << 22
+# A text's features take some fifty times its bytes, so texts are worked on in small slices.
+SLICE_BYTES = 1 << 18
 
 _PREFIX_LENGTHS = (4, 5, 7)
 _SUFFIX_LENGTH = 4
@@ -123,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     An empty table gives no rows. Nothing is shuffled.
     """
     tag = partial(_tag, model, SlotTable(model.slots, model.weights), word_characters())
-    tagged = with_computed(docs, whole_text(), tag, _TAGS)
+    tagged = with_computed(docs, whole_text(), tag, _TAGS, SLICE_BYTES)
     log_odds = model.slope * F.col("evidence") + model.intercept
     return tagged.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 

@@ -20,6 +20,7 @@ from clipyard.llm.rows import per_core
 from clipyard.llm.tasks import SLICE_SIZE, map_slices, portable, slices
 from clipyard.llm.toxicity import (
     FEATURE_VALUES,
+    SLICE_BYTES,
     SlotTable,
     ToxicityModel,
     WordFeatures,
@@ -73,12 +74,13 @@ def train_on_spans(examples: DataFrame, penalty: float = 0.1) -> ToxicityModel:
     fold = word_characters()
     spans = F.coalesce("spans", F.array()).cast(SPANS)
     source = F.struct(whole_text().alias("text"), spans.alias("spans"))
-    slots = slots_of(map_slices(examples, source, partial(_toxic_features, fold), "key bigint"))
+    find = partial(_toxic_features, fold)
+    slots = slots_of(map_slices(examples, source, find, "key bigint", SLICE_BYTES))
     if not len(slots):
         return ToxicityModel(slots, np.zeros(0, np.float32), -np.inf, 0.0)
 
     cut = partial(_stretches, SlotTable(slots, np.arange(1, len(slots) + 1, dtype=np.int32)), fold)
-    stretches = map_slices(examples, source, cut, "tokens array<int>, uses bigint")
+    stretches = map_slices(examples, source, cut, "tokens array<int>, uses bigint", SLICE_BYTES)
     objective = _Objective(stretches.groupBy("tokens").agg(F.sum("uses").alias("uses")), penalty)
     fitted = minimize(objective, np.r_[np.zeros(1 + len(slots)), _FIRST_BIAS, 0.0])
     return ToxicityModel(slots, fitted[1:-2].astype(np.float32), *fitted[-2:].tolist())
