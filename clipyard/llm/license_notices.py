@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
@@ -19,9 +20,69 @@ BASE_NOTICES = (
     Notice("cc-by-nc", "licensed under [CC BY-NC] 4.0"),
 )
 
-# The customary short forms, SPDX tags and opening sentences of widespread licences.
+# How the SPDX identifiers of widespread licences begin, and the label of each.
+_SPDX_LABELS = {
+    "0BSD": "bsd",
+    "AGPL-3.0": "agpl-3",
+    "Apache-2.0": "apache-2",
+    "BSD": "bsd",
+    "BSL-1.0": "boost-1",
+    "EPL-2.0": "epl-2",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+# The GNU licences by abbreviation and version, and the label of each.
+_GNU_LABELS = {
+    ("AGPL", 3): "agpl-3",
+    ("GPL", 2): "gpl-2",
+    ("GPL", 3): "gpl-3",
+    ("LGPL", 2): "lgpl",
+    ("LGPL", 3): "lgpl",
+}
+# The conditions that a Creative Commons licence can add to attribution, short and in full.
+_COMMONS_CONDITIONS = {
+    "NC": "NonCommercial",
+    "NC-ND": "NonCommercial-NoDerivatives",
+    "NC-SA": "NonCommercial-ShareAlike",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def _short_forms() -> Iterator[Notice]:
+    for identifier, label in _SPDX_LABELS.items():
+        yield Notice(label, f"[SPDX-License-Identifier: {identifier}]")
+    for (name, version), label in _GNU_LABELS.items():
+        yield Notice(label, f"licensed under the [{name}v{version}]")
+        yield Notice(label, f"licensed under the [{name} v{version}]")
+
+
+def _commons_notices() -> Iterator[Notice]:
+    """Only its version tells plain attribution from the beginning of the other licences' names."""
+    for version in _COMMONS_VERSIONS:
+        yield Notice("cc-by", f"licensed under [CC BY {version}]")
+        yield Notice("cc-by", f"licensed under a [Creative Commons Attribution {version}]")
+    for short, full in _COMMONS_CONDITIONS.items():
+        label = f"cc-by-{short.lower()}"
+        yield Notice(label, f"licensed under [CC BY-{short}] 4.0")
+        yield Notice(label, f"licensed under a [Creative Commons Attribution-{full}] 4.0")
+        if (older := full.replace("NoDerivatives", "NoDerivs")) != full:
+            yield Notice(label, f"licensed under a [Creative Commons Attribution-{older}] 3.0")
+
+
+# The short forms, and the opening sentences of widespread licences. A licence whose name continues
+# another's gets both labels, so ``cc-by-nc`` marks every non-commercial one.
 NOTICES = (
     *BASE_NOTICES,
+    *_short_forms(),
+    *(notice for notice in _commons_notices() if notice not in BASE_NOTICES),
     Notice("agpl-3", "under the [GNU Affero General Public License], [version 3]"),
     Notice(
         "agpl-3",
@@ -29,19 +90,11 @@ NOTICES = (
         "Software Foundation], either [version 3] of the License",
     ),
     Notice("all-rights-reserved", "[All rights reserved]"),
-    Notice("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
     Notice(
         "bsd",
         "[Redistribution and use in source and binary forms], with or without modification, "
         "[are permitted] provided that the following conditions are met",
     ),
-    Notice("bsd", "[SPDX-License-Identifier: BSD]"),
-    Notice("cc-by", "licensed under [CC BY 4.0]"),
-    Notice("cc-by", "licensed under a [Creative Commons Attribution 4.0] International License"),
-    Notice("cc-by-nc", "licensed under a [Creative Commons Attribution-NonCommercial] 4.0"),
-    Notice("cc-by-nd", "licensed under [CC BY-ND] 4.0"),
-    Notice("cc-by-sa", "licensed under [CC BY-SA] 4.0"),
-    Notice("cc-by-sa", "licensed under a [Creative Commons Attribution-ShareAlike] 4.0"),
     Notice("cc0", "[CC0 1.0] Universal"),
     Notice("gpl-2", "licensed under the [GNU General Public License], [version 2]"),
     Notice(
@@ -49,14 +102,12 @@ NOTICES = (
         "under the terms of the [GNU General Public License] as published by the [Free Software "
         "Foundation]; either [version 2] of the License",
     ),
-    Notice("gpl-2", "[SPDX-License-Identifier: GPL-2.0]"),
     Notice("gpl-3", "licensed under the [GNU General Public License], [version 3]"),
     Notice(
         "gpl-3",
         "under the terms of the [GNU General Public License] as published by the [Free Software "
         "Foundation], either [version 3] of the License",
     ),
-    Notice("gpl-3", "[SPDX-License-Identifier: GPL-3.0]"),
     Notice(
         "isc",
         "[Permission to use, copy, modify], and/or distribute this software for any purpose "
@@ -68,7 +119,6 @@ NOTICES = (
         "[Permission is hereby granted, free of charge], to any person obtaining a copy of this "
         "software and [associated documentation files]",
     ),
-    Notice("mit", "[SPDX-License-Identifier: MIT]"),
     Notice("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Notice(
         "unlicense", "This is [free and unencumbered software] released into the [public domain]"

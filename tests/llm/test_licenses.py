@@ -18,7 +18,23 @@ def test_every_notice_finds_its_own_wording(spark):
     found = matches_of(spark, [f"{prose(1, 5)} {each.wording} {prose(2, 5)}" for each in NOTICES])
     for number, (notice, matches) in enumerate(zip(NOTICES, found)):
         assert (number, 1.0) in [(match.notice, match.score) for match in matches]
-        assert {match.label for match in matches} == {notice.label}
+        broader = {"cc-by-nc"} if notice.label.startswith("cc-by-nc-") else set()
+        assert {match.label for match in matches} == {notice.label, *broader}
+
+
+def test_tags_versions_and_abbreviations(spark):
+    cases = {
+        "// SPDX-License-Identifier: MPL-2.0": ["mpl-2"],
+        "# SPDX-License-Identifier: AGPL-3.0-or-later": ["agpl-3"],
+        "SPDX-License-Identifier: LGPL-2.1-only": ["lgpl"],
+        "Photo: CC BY 3.0": ["cc-by"],
+        "GPLv3, LGPLv2.1 or GPL v2": ["gpl-2", "gpl-3", "lgpl"],
+        "(CC BY-NC-SA 2.5)": ["cc-by-nc", "cc-by-nc-sa"],
+        "Creative Commons Attribution-NonCommercial-NoDerivs": ["cc-by-nc", "cc-by-nc-nd"],
+        "cc by 3 pm, the gpl, mpl 2.0 and gplv30": [],
+    }
+    found = matches_of(spark, cases)
+    assert [sorted(match.label for match in matches) for matches in found] == list(cases.values())
 
 
 def test_key_phrases_are_mandatory_and_other_words_only_score(spark):
