@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.llm import bpe
+from clipyard.llm.cells import CellIndex
 from clipyard.llm.decontamination import find_contamination
 from clipyard.llm.divergence import source_divergences
 from clipyard.llm.embedding_dedup import embedding_groups
@@ -145,9 +146,18 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's number of near duplicates, its group, and whether it is the one kept."""
-    return embedding_groups(read(spark, folder, "embeddings"))
+def embedding_components(
+    spark: SparkSession,
+    folder: str,
+    cell_size: int = CellIndex().cell_size,
+    probes: int = CellIndex().probes,
+) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one kept.
+
+    More ``probes`` lose fewer links, and a ``cell_size`` that holds all vectors loses none.
+    """
+    index = CellIndex(cell_size=cell_size, probes=probes)
+    return embedding_groups(read(spark, folder, "embeddings"), index=index)
 
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:

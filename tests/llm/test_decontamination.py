@@ -71,6 +71,13 @@ def test_the_end_of_a_long_text_is_searched_but_no_window_spans_two_texts(spark)
     assert_rows(overlaps(spark, rows, [(7, item)]), expected)
 
 
+def test_a_long_text_that_hits_everywhere_is_one_span(spark):
+    item = prose("item", 40)
+    docs = documents(spark, [(1, f"{item} " * 2500)])
+    found = find_contamination(docs, benchmark(spark, [(7, item)]))
+    assert_rows(found, [(1, 100_000, 100_000, [(0, 100_000)], [7])])
+
+
 def test_no_documents_or_no_items(spark):
     assert overlaps(spark, [], [(1, "a b")]) == []
     assert overlaps(spark, [(1, "a b")], []) == [(1, 2, 0, [], [])]

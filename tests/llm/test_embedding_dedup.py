@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clipyard.llm import queries
 from clipyard.llm.cells import CellIndex
 from clipyard.llm.embedding_dedup import embedding_groups, link_recall
 from tests.compare import assert_rows
@@ -92,5 +93,22 @@ def test_recall_can_be_measured(spark):
     assert 0.3 < link_recall(rows, index=CellIndex(cell_size=20, sample_size=60, probes=1)) < 0.9
 
 
+def test_a_cosine_that_ties_with_the_threshold_links(spark):
+    """The first two vectors have a cosine of exactly one half, also in binary arithmetic."""
+    points = [[2.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1 - 1e-9, -1.0, -1.0, -1.0]]
+    rows = vectors(spark, [(n, point, 0) for n, point in enumerate(points)])
+    expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+    assert_rows(embedding_groups(rows, threshold=0.5), expected)
+
+
+def test_the_query_loses_no_link_in_one_cell(spark, tmp_path):
+    points = unit(np.random.default_rng(6).normal(size=(300, 8)))
+    rows = vectors(spark, [(n, point, 0) for n, point in enumerate(points.tolist())])
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.embedding_components(spark, str(tmp_path), cell_size=len(points), probes=1)
+    exact = (points @ points.T >= 0.93).sum(axis=1) - 1
+    assert_rows(found.select("vec_id", "n_links"), list(enumerate(exact.tolist())))
+
+
 def test_no_vectors(spark):
     assert embedding_groups(vectors(spark, [])).collect() == []
