@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
 CHANNEL_ID = r"[A-Za-z0-9_-]+"
+CLAUSE_END = "."
 
 _WORD = rf"[{WORD_CHARACTERS}]+"
 _HASHTAG = rf"#(?<![^ \t\r\n]#)([{WORD_CHARACTERS}_]+)"
 _CHANNEL_LINK = rf"/channel(?=/({CHANNEL_ID}))"
+_RUN = rf"[\p{{L}}\p{{Nd}}][{WORD_CHARACTERS}]*+"
+_WORD_EMOJI_OR_END = rf"{_RUN}(?:'{_RUN})*+|\p{{So}}|[{CLAUSE_END}]"
 
 
 def words(text: Column) -> Column:
@@ -18,6 +21,16 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def words_and_clause_ends(text: Column) -> Column:
+    """A comment's lower-cased words and emoji, with ``CLAUSE_END`` for each stop or line break.
+
+    An apostrophe within a word, however it is written, stays in it as a plain one.
+    """
+    plain = F.regexp_replace(F.lower(text), "&#39;|’", "'")
+    plain = F.regexp_replace(plain, r"[.,;:!?\n]|<br>", CLAUSE_END)
+    return F.regexp_extract_all(plain, F.lit(_WORD_EMOJI_OR_END), 0)
+
+
 def hashtags(text: Column) -> Column:
     """The distinct lower-cased tags whose ``#`` starts the text or follows white space."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_HASHTAG), 1))

@@ -94,6 +94,11 @@ COMMENTS = TableSpec(
     },
 )
 ENGLISH_COMMENTS = TableSpec("english_comments", COMMENTS.key, COMMENTS.types)
+TONE_LEXICON = TableSpec(
+    "tone_lexicon",
+    key=("entry_id",),
+    types={"entry_id": "bigint", "term": "string", "weight": "int", "negates": "boolean"},
+)
 
 # Parents come before their children.
 STORED_TABLES = (CHANNELS, PLAYLISTS, PLAYLIST_ITEMS, VIDEOS, COMMENTS)

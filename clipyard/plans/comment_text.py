@@ -84,11 +84,16 @@ def comment_sentiment(
     several versions counts once, with its most negative one, as a moderator would want.
     """
     warehouse = open_warehouse(spark, source)
+    comments = warehouse.read(COMMENTS).dropna(subset=["video_id", "comment_id", "comment_text"])
+    scored = comments.withColumn("valence", valence(F.col("comment_text"), lexicon))
+    return summarize_valences(scored, warehouse)
+
+
+def summarize_valences(scored: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per video and per channel, the comments by the sign of their lowest ``valence``."""
     by_video = (
-        warehouse.read(COMMENTS)
-        .dropna(subset=["video_id", "comment_id", "comment_text"])
-        .groupBy("video_id", "comment_id")
-        .agg(F.min(valence(F.col("comment_text"), lexicon)).alias("valence"))
+        scored.groupBy("video_id", "comment_id")
+        .agg(F.min("valence").alias("valence"))
         .groupBy("video_id")
         .agg(
             F.count("*").alias("comment_total"),

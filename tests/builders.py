@@ -20,6 +20,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _serial = itertools.count(1)

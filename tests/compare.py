@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import math
 from itertools import zip_longest
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from clipyard.definitions import definition
+from clipyard.model import ENGLISH_COMMENTS, TONE_LEXICON
 from tests.builders import ALL_TABLES
 
+_OPTIONAL_TABLES = (ENGLISH_COMMENTS, TONE_LEXICON)
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The statement's columns, typed as Spark would name them, and its rows."""
     connection = duckdb.connect()
-    for spec in ALL_TABLES:
+    present = [spec for spec in _OPTIONAL_TABLES if Path(folder, f"{spec.name}.parquet").exists()]
+    for spec in (*ALL_TABLES, *present):
         connection.sql(f"CREATE VIEW {spec.name} AS FROM '{folder}/{spec.name}.parquet'")
     result = connection.sql(statement)
     types = [_SPARK_TYPES.get(str(each), str(each).lower()) for each in result.types]
