@@ -21,6 +21,7 @@ from clipyard.llm.tasks import SLICE_SIZE, map_slices, portable, slices
 from clipyard.llm.toxicity import (
     FEATURE_VALUES,
     SLICE_BYTES,
+    WORD_FEATURES,
     SlotTable,
     ToxicityModel,
     WordFeatures,
@@ -34,6 +35,7 @@ from clipyard.operators.ranking import top_per_group
 
 # A token of a stretch is the number of each feature's weight, and then its tag.
 _TOKEN_SIZE = len(FEATURE_VALUES) + 1
+_IS_CONTEXT = np.arange(len(FEATURE_VALUES)) >= WORD_FEATURES
 _TOKENS_PER_TASK = 200_000
 # Few words are toxic, and starting from there halves the number of steps.
 _FIRST_BIAS = -6.0
@@ -70,6 +72,9 @@ def train_on_spans(examples: DataFrame, penalty: float = 0.1) -> ToxicityModel:
     The features of toxic words get weights. A word with none of them is all but surely harmless, so
     chains are cut between two such words, and equal stretches are counted. The stretches stay on
     the executors, which sum the gradient over them in each step; only the weights travel.
+
+    A toxic word that is nowhere harmless is fitted without its contexts. They would take a part of
+    its weight, and it would then be missed in any other company.
     """
     fold = word_characters()
     spans = F.coalesce("spans", F.array()).cast(SPANS)
@@ -96,12 +101,12 @@ class _Objective:
         # In a fixed order, the sums and so the model are the same in every run.
         in_order = stretches.repartition(self._tasks).sortWithinPartitions("tokens")
         self._stretches = materialize(in_order, "stretches")
+        self._harmless = _harmless_words(self._stretches)
         self._penalty = penalty
 
     def __call__(self, point: np.ndarray) -> Evaluation:
-        sums = self._stretches.mapInArrow(
-            portable(partial(_sum_slopes, point)), "place bigint, slope double, curvature double"
-        )
+        add_up = portable(partial(_sum_slopes, point, self._harmless))
+        sums = self._stretches.mapInArrow(add_up, "place bigint, slope double, curvature double")
         if self._tasks > 1:
             sums = sums.groupBy("place").sum("slope", "curvature").coalesce(self._tasks)
         places, *found = (column.to_numpy() for column in sums.toArrow().columns)
@@ -110,7 +115,18 @@ class _Objective:
         return Evaluation(value, slope + self._penalty * point, curvature + self._penalty)
 
 
-def _sum_slopes(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _harmless_words(stretches: DataFrame) -> np.ndarray:
+    """The numbers of the whole words' weights, for the words that are harmless somewhere."""
+    tokens, first = F.col("tokens"), F.col("first")
+    firsts = F.sequence(F.lit(0), F.size(tokens) - 1, F.lit(_TOKEN_SIZE))
+    each = stretches.withColumn("first", F.explode(firsts))
+    harmless = each.where(tokens[first + _TOKEN_SIZE - 1] == crf.OUTSIDE)
+    return slots_of(harmless.select(tokens[first].alias("key")))
+
+
+def _sum_slopes(
+    point: np.ndarray, harmless: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A task's slope and curvature for each parameter that it touches. Place 0 has the surprise.
 
     A token's unsigned slope stands in for its curvature, which it bounds from above.
@@ -122,6 +138,8 @@ def _sum_slopes(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
             tokens = lists.flatten().to_numpy().reshape(-1, _TOKEN_SIZE)
             owners = owners_of(bounds_of(lists.value_lengths().to_numpy() // _TOKEN_SIZE))
             numbers, tags, follows = tokens[:, :-1], tokens[:, -1], np.diff(owners, prepend=-1) == 0
+            stands_alone = (tags == crf.INSIDE) & ~np.isin(numbers[:, 0], harmless)
+            numbers = np.where(np.outer(stands_alone, _IS_CONTEXT), 0, numbers)
             scores = point[-2] + (point[numbers] * FEATURE_VALUES).sum(axis=1)
             parts = crf.surprise(scores, tags, follows, point[-1]) * uses.to_numpy()[owners]
             sums[0] += _by_parameter(numbers, FEATURE_VALUES, parts, len(point))
