@@ -93,6 +93,8 @@ def _repeated_features(toxic: DataFrame, fold: CharacterTable) -> DataFrame:
     or every word of a much copied text would seem toxic. What only some of it has counts in full.
     """
     signed = with_computed(toxic, whole_text(), partial(_signatures, fold), "signature bigint")
+    # Signing and counting in one task would start a second Python worker for each core.
+    signed = materialize(signed, "signed")
     families = signed.groupBy(F.col("signature").alias("family")).count().where("count > 1")
     # There are fewer families than sampled texts.
     families = F.broadcast(materialize(per_core(families), "families"))
