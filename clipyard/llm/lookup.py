@@ -12,12 +12,12 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.arrays import as_lists, owners_of
+from clipyard.llm.arrays import as_lists, bounds_of
 from clipyard.llm.columns import whole_text
 from clipyard.llm.rows import numbered
 from clipyard.llm.tasks import with_computed
@@ -64,6 +64,23 @@ class KeyFilter:
         return (self._words[bits >> 6] >> (bits & 63)) & 1 == 1
 
 
+class _CommonWeights:
+    """The weights of the most used keys. Their hash table is built once in each task."""
+
+    def __init__(self, table: DataFrame):
+        self._keys, weights = table.toArrow().columns
+        # A key that is not found gets the place -1, and so this last weight.
+        self._weights = np.append(weights.to_numpy(), 0)
+        self._index = None
+
+    def __call__(self, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's weight or else 0, and whether it is missing."""
+        if self._index is None:
+            self._index = pd.Index(self._keys.to_numpy())
+        places = self._index.get_indexer(keys.to_numpy(zero_copy_only=False))
+        return self._weights[places], places < 0
+
+
 def sum_weights(
     docs: DataFrame,
     split: Callable[[pa.Array], Occurrences],
@@ -98,7 +115,7 @@ def sum_weights(
     return joined.withColumn("total", F.col("total") + F.zeroifnull("rest")).drop("row", "rest")
 
 
-def _divide(table: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
+def _divide(table: DataFrame, limit: int) -> tuple[_CommonWeights, DataFrame]:
     """At most ``limit`` most used rows, and the others. A histogram finds the cut, not a sort."""
     worthwhile = F.col("uses") >= _FEWEST_COMMON_USES
     level = F.when(worthwhile, F.floor(F.log2("uses") * _LEVELS_PER_DOUBLING)).otherwise(0)
@@ -107,30 +124,27 @@ def _divide(table: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
     fitting = [each for (each, _), total in zip(sizes, totals) if total <= limit]
     is_common = level >= fitting[-1] if fitting else F.lit(False)
     entry = "key", F.col("weight").cast("bigint")
-    return table.where(is_common).select(*entry).toArrow(), table.where(~is_common).select(*entry)
+    common, rare = (table.where(side).select(*entry) for side in (is_common, ~is_common))
+    return _CommonWeights(common), rare
 
 
 def _settle(
-    found: Occurrences, common: pa.Table, rare_filter: KeyFilter | None
+    found: Occurrences, common: _CommonWeights, rare_filter: KeyFilter | None
 ) -> list[np.ndarray | pa.Array]:
     """Per text: the weight of its common keys, and the frequency of each other key."""
     n_texts, shape = len(found.bounds) - 1, (len(found.keys), len(found.keys[0]))
     keys = pa.concat_arrays(found.keys)
-    weights = common["weight"].take(pc.index_in(keys, common["key"].cast(keys.type)))
-    is_open = weights.is_null().to_numpy()
+    weights, is_open = common(keys)
     if rare_filter:
         is_open[is_open] = rare_filter.passes(keys.to_numpy()[is_open])
     is_open = is_open.reshape(shape)
-    item_weights = weights.fill_null(0).to_numpy().reshape(shape).sum(axis=0)
+    running = bounds_of(weights.reshape(shape).sum(axis=0)[found.codes])
 
-    pairs, frequencies = np.unique(owners_of(found.bounds) << 32 | found.codes, return_counts=True)
+    unsettled = np.flatnonzero(is_open.any(axis=0)[found.codes])
+    owners = np.searchsorted(found.bounds, unsettled, "right") - 1
+    pairs, frequencies = np.unique(owners << 32 | found.codes[unsettled], return_counts=True)
     owners, items = pairs >> 32, pairs & 0xFFFFFFFF
-    totals = np.zeros(n_texts, np.int64)
-    np.add.at(totals, owners, frequencies * item_weights[items])
-
-    unsettled = np.flatnonzero(is_open.any(axis=0)[items])
-    places, layers = np.nonzero(is_open.T[items[unsettled]])
-    left = unsettled[places]
+    left, layers = np.nonzero(is_open.T[items])
     key = keys.take(layers * shape[1] + items[left])
     open_keys = as_lists(owners[left], n_texts, key=key, frequency=frequencies[left])
-    return [totals, open_keys, *found.extras]
+    return [np.diff(running[found.bounds]), open_keys, *found.extras]
