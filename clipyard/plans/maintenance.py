@@ -164,10 +164,8 @@ def compact_tables(spark: SparkSession, store: Source) -> DataFrame:
     This spares readers the patches' join. Deleted rows leave the disk when those paths do.
     """
     warehouse = open_warehouse(spark, store)
-    tables = {spec.name: warehouse.table(spec) for spec in STORED_TABLES}
-    run_concurrently(spark, lambda table: table.compact(), tables.values())
-    expirable = [(name, path) for name in tables for path in tables[name].superseded_paths()]
-    return spark.createDataFrame(expirable, "table_name string, path string")
+    run_concurrently(spark, lambda spec: warehouse.table(spec).compact(), STORED_TABLES)
+    return warehouse.superseded_paths(STORED_TABLES)
 
 
 def doomed_by_closures(

@@ -56,6 +56,7 @@ def scheduled_load(spark: SparkSession, landing: str, store: Source | None = Non
         due = materialize(due.select("channel_id").distinct(), "due")
         if not due.isEmpty():
             ingest(warehouse, warehouse, due, tag=delivery_tag(run_no))
+        log.tidy()
         log.append(_inserted_keys(warehouse, run_no), delivery_tag(run_no))
     return union_all(_read_back(warehouse, spec, log.read()) for spec in STORED_TABLES)
 

@@ -51,9 +51,8 @@ def delivery_tag(number: int) -> str:
 
 
 def last_delivery(table: Table) -> int:
-    """The number of the delivery that the table's latest commit belongs to, or else 0."""
-    tag = table.latest_tag() or ""
-    return int(tag.removeprefix(_TAG)) if tag.startswith(_TAG) else 0
+    """The number of the latest delivery that the table has a commit of, or else 0."""
+    return next((int(tag.removeprefix(_TAG)) for tag in table.tags() if tag.startswith(_TAG)), 0)
 
 
 class Landing:
@@ -66,6 +65,7 @@ class Landing:
     def __init__(self, harvest: Warehouse, folders: Mapping[TableSpec, str]):
         self._harvest = harvest
         self._folders = folders
+        self._filled = [*folders, DAMAGED_LINES]
         self._manifest = harvest.table(LANDED_FILES)
 
     def deliveries(self, finished: int, at_least_one: bool = False) -> Iterator[int]:
@@ -87,6 +87,11 @@ class Landing:
             self._store(number)
             yield number
 
+    def take_up(self) -> None:
+        """Store the ``deliveries``, for a caller that has no further work on each."""
+        finished = min(last_delivery(self._harvest.table(spec)) for spec in self._filled)
+        list(self.deliveries(finished, at_least_one=not finished))
+
     def delivered(self, spec: TableSpec, number: int) -> DataFrame:
         """The sound rows that a delivery brought for a table."""
         return self._harvest.table(spec).read_commit(delivery_tag(number))
@@ -103,12 +108,12 @@ class Landing:
 
     def _store(self, number: int) -> None:
         """Give the delivery's commit to each table that lacks it."""
-        spark, tag = self._harvest.spark, delivery_tag(number)
+        spark, table_of, tag = self._harvest.spark, self._harvest.table, delivery_tag(number)
         files = self._manifest.read_commit(tag).collect()
 
         def lines_for(spec: TableSpec) -> DataFrame:
             paths = [as_pattern(file.path) for file in files if file.table_name == spec.name]
-            return _parse_lines(spark.read.text(paths), spec)
+            return self._read(paths, spec)
 
         def write(spec: TableSpec) -> None:
             if spec == DAMAGED_LINES:
@@ -118,12 +123,23 @@ class Landing:
             if spec == RESPONSES:
                 append_responses(self._harvest, lines, sum(file.length for file in files), tag)
             else:
-                self._harvest.table(spec).append(lines.select(*spec.columns), tag)
+                table_of(spec).append(lines.select(*spec.columns), tag)
 
-        specs = [*self._folders, DAMAGED_LINES]
-        lacking = [spec for spec in specs if self._harvest.table(spec).latest_tag() != tag]
+        lacking = [spec for spec in self._filled if last_delivery(table_of(spec)) < number]
         run_concurrently(spark, write, lacking)
 
+    def _read(self, paths: list[str], spec: TableSpec) -> DataFrame:
+        """The files' rows, with the columns of both the table and ``damaged_lines``."""
+        return _parse_lines(self._harvest.spark.read.text(paths), spec)
+
+
+class ParquetLanding(Landing):
+    """A landing of Parquet files that have their table's columns. Every row is taken as it is."""
+
+    def _read(self, paths: list[str], spec: TableSpec) -> DataFrame:
+        undamaged = dict.fromkeys(DAMAGED_LINES.columns, F.lit(None).cast("string"))
+        return self._harvest.table(spec).read_paths(paths).withColumns(undamaged)
+
 
 def read_landed_responses(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Take up a landing folder's new files; return each request's current response and attempts.

@@ -117,12 +117,16 @@ class Table:
         """The number of the latest commit, 0 before the first."""
         return next((commit.number for commit in self._commits()), 0)
 
+    def tags(self) -> Iterator[str]:
+        """The tags of all finished writes, newest first. A merge has the empty one."""
+        return (commit.tag for commit in self._commits())
+
     def latest_tag(self) -> str | None:
-        return next((commit.tag for commit in self._commits()), None)
+        return next(self.tags(), None)
 
     def has_commit(self, tag: str) -> bool:
         """Whether a write with this tag has finished, so that a retry can leave it out."""
-        return any(commit.tag == tag for commit in self._commits())
+        return tag in self.tags()
 
     def tagged_paths(self, tag: str) -> list[str]:
         """All finished writes with this tag, live or not, oldest first."""
@@ -156,13 +160,20 @@ class Table:
             self._scan(paths[first:end]).withColumn("_place", F.lit(first))
             for first, end in pairwise([0, *patches, len(paths)])
         )
-        rows = union_all(older)
+        return self.undeleted(union_all(older), paths).unionByName(newest).drop("_place")
+
+    def deleted_columns(self, paths: Sequence[str]) -> set[str]:
+        """The columns by which the patches among ``paths`` delete rows."""
+        return {column for columns in self._markers(paths) for column in columns}
+
+    def undeleted(self, rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+        """The ``rows`` that no patch deletes after their ``_place`` in ``paths``."""
         for columns, markers in self._markers(paths).items():
             key = F.struct(*columns).alias("_key")
             deletions = markers.groupBy(key).agg(F.max("_place").alias("_deleted"))
             marked = skew_join(rows.select("*", key), deletions, "_key", "left")
             rows = marked.where("_deleted IS NULL OR _deleted <= _place").drop("_key", "_deleted")
-        return rows.unionByName(newest).drop("_place")
+        return rows
 
     def no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -209,10 +220,11 @@ class Table:
         sizes = [stored_bytes(self.spark, path) for path in paths] if starts else []
         return next((paths[i:] for i in starts if sizes[i] <= sum(sizes[i + 1 :])), [])
 
-    def tidy(self) -> None:
-        """Rewrite the ``mergeable_paths`` as one commit."""
+    def tidy(self, order: Sequence[str] = ()) -> None:
+        """Rewrite the ``mergeable_paths`` as one commit, with its files sorted by ``order``."""
         if paths := self.mergeable_paths():
-            self.replace_from(paths[0], self.read_paths(paths).hint("rebalance"))
+            rows = self.read_paths(paths).hint("rebalance")
+            self.replace_from(paths[0], rows.sortWithinPartitions(*order) if order else rows)
 
     def compact(self) -> None:
         """If the table has patches, rewrite it without them and without the rows they deleted."""

@@ -52,6 +52,15 @@ class Warehouse:
         origins = {spec.name: self.table(spec).paths() for spec in specs}
         return type(self)(self.spark, scratch_path(self.spark, "warehouse"), origins)
 
+    @property
+    def is_branch(self) -> bool:
+        return bool(self._origins)
+
+    def superseded_paths(self, specs: Iterable[TableSpec]) -> DataFrame:
+        """Each ``table_name`` and ``path`` that no new reader will use, for a retention job."""
+        rows = [(spec.name, path) for spec in specs for path in self.table(spec).superseded_paths()]
+        return self.spark.createDataFrame(rows, "table_name string, path string")
+
     def existing_paths(self, spec: TableSpec) -> list[str]:
         paths = self.table(spec).paths()
         if not paths:
