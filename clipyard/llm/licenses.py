@@ -94,10 +94,10 @@ def _parse(notice: Notice) -> _Template:
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """The IDF of each licence word over all documents. One row per such word is collected."""
+    used = F.array_distinct(F.filter("words", lambda word: word.isin(sorted(vocabulary))))
     # Every document is given the same stand-in word, which counts the documents in the same pass.
-    words = texts.select(F.explode(F.array_append(F.array_distinct("words"), _NO_WORD)))
-    wanted = words.where(F.col("col").isin(_NO_WORD, *sorted(vocabulary)))
-    counts = defaultdict(int, wanted.groupBy("col").count().collect())
+    words = texts.select(F.explode(F.array_append(used, _NO_WORD)))
+    counts = defaultdict(int, words.groupBy("col").count().collect())
     return {word: 1 + math.log((1 + counts[_NO_WORD]) / (1 + counts[word])) for word in vocabulary}
 
 
