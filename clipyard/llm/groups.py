@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.graph import connected_components
-from clipyard.operators.joins import skew_join
+from clipyard.operators.joins import shuffle_join
 
 
 def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,6 +28,6 @@ def smallest_linked_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has one row per ``node``, and ``links`` has the columns ``src`` and ``dst``.
     """
-    members = connected_components(links).join(nodes.select("node", "id"), "node")
+    members = shuffle_join(connected_components(links), nodes.select("node", "id"), "node")
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
-    return skew_join(members, smallest, "component").select("node", "component_id")
+    return shuffle_join(members, smallest, "component").select("node", "component_id")

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.operators.joins import drop_matching, keep_matching, skew_join
+from clipyard.operators.joins import drop_matching, keep_matching, shuffle_join, skew_join
 from clipyard.operators.lineage import materialize, materialize_counting
 
 _RANK_STEPS_PER_PASS = 7
@@ -131,12 +131,12 @@ def _centres(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, centres: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it. Links may repeat."""
-    joined = skew_join(links, centres.withColumnRenamed("node", "low"), "low")
+    joined = shuffle_join(links, centres.withColumnRenamed("node", "low"), "low")
     return joined.selectExpr("high", "centre AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = skew_join(links, links.groupBy("high").agg(F.min("low").alias("lowest")), "high")
+    joined = shuffle_join(links, links.groupBy("high").agg(F.min("low").alias("lowest")), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -61,6 +61,12 @@ def many_partitions(settings):
     settings(LARGE_DATA_PLANS)
 
 
+@pytest.fixture
+def no_room_for_broadcasts(settings):
+    """Spark chooses broadcasts as usual, but each of them fails."""
+    settings({"spark.sql.maxBroadcastTableSize": "1b"})
+
+
 @pytest.fixture(scope="session")
 def sample():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
