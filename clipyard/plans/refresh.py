@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clipyard.model import CHANNEL_REQUESTS, PLAYLIST_ITEMS, PLAYLISTS, STORED_TABLES, TableSpec
 from clipyard.operators.concurrency import run_concurrently
-from clipyard.operators.joins import drop_matching, keep_matching, union_all
+from clipyard.operators.joins import drop_matching, keep_matching, skew_join, union_all
 from clipyard.operators.lineage import materialize
 from clipyard.plans.candidates import Candidates
 from clipyard.plans.ingest import find_candidates
@@ -33,7 +33,7 @@ CHANGE_LOG = TableSpec(
         "rows_after": "bigint",
     },
 )
-# A row is either a changed ``key`` with its counts, or one of its new rows under its table's name.
+# A row has a changed ``key`` with its counts, one of its new rows under its table's name, or both.
 JOURNAL = TableSpec(
     "refresh_journal",
     key=("table_name", "key"),
@@ -49,6 +49,9 @@ JOURNAL = TableSpec(
 _UNFINISHED = "unfinished"
 _NEVER_REPLACED = (PLAYLISTS, PLAYLIST_ITEMS)
 
+# The ids whose rows go with the closed channels, and those ids' column.
+_Doomed = tuple[DataFrame, str]
+
 
 def refresh_warehouse(
     spark: SparkSession,
@@ -67,13 +70,16 @@ def refresh_warehouse(
     journal = warehouse.table(JOURNAL)
     is_resumed = journal.latest_tag() == _UNFINISHED
     if is_resumed:
-        _apply(warehouse, journal.read_commit(_UNFINISHED))
+        _apply(warehouse, journal.read_commit(_UNFINISHED), again=True)
 
     harvest = open_warehouse(spark, source)
     wanted = harvest.read(CHANNEL_REQUESTS) if channel_ids is None else channel_ids
     candidates = find_candidates(harvest, warehouse, wanted)
-    set_aside(warehouse, materialize(candidates.rejects(), "rejects"))
-    planned = _plan({table: warehouse.read(table) for table in STORED_TABLES}, candidates)
+    steps = [
+        lambda: set_aside(warehouse, materialize(candidates.rejects(), "rejects")),
+        lambda: _plan({table: warehouse.read(table) for table in STORED_TABLES}, candidates),
+    ]
+    _, planned = run_concurrently(spark, lambda step: step(), steps)
     (journal.append if is_resumed else journal.replace)(planned, _UNFINISHED)
     _apply(warehouse, journal.read_commit(_UNFINISHED))
 
@@ -88,9 +94,13 @@ def _key(table: TableSpec) -> Column:
 
 
 def _plan(stored: Mapping[TableSpec, DataFrame], candidates: Candidates) -> DataFrame:
+    def stage(table: TableSpec) -> DataFrame:
+        rows = candidates.rows(table)
+        # Without the flag, Spark leaves out the join behind it.
+        return materialize(rows if table in _NEVER_REPLACED else rows.drop("is_stored"), "staged")
+
     spark = stored[PLAYLISTS].sparkSession
-    staged = run_concurrently(spark, lambda t: materialize(candidates.rows(t), "staged"), stored)
-    offered = dict(zip(stored, staged))
+    offered = dict(zip(stored, run_concurrently(spark, stage, stored)))
     listed = stored[PLAYLIST_ITEMS].dropna(subset="video_id")
     listed = keep_matching(listed, candidates.complete_playlists(), "playlist_id")
     unlisted = drop_matching(listed, offered[PLAYLIST_ITEMS], PLAYLIST_ITEMS.key)
@@ -104,49 +114,86 @@ def _plan(stored: Mapping[TableSpec, DataFrame], candidates: Candidates) -> Data
     doomed = doomed_by_closures(candidates.harvest.whole(), merged)
 
     def entries(table: TableSpec) -> DataFrame:
-        affected = [arriving[table], leaving[table], keep_matching(stored[table], *doomed[table])]
-        keys = materialize(union_all(rows.select(_key(table)) for rows in affected), "touched")
-        before = keep_matching(stored[table].select("*", _key(table)), keys, "key")
-        before = materialize(before, "touched")
-        after = union_all([drop_matching(before, leaving[table], table.key), arriving[table]])
-        return _differences(table, before, drop_matching(after, *doomed[table]))
+        rows = stored[table]
+        gone = keep_matching(rows, *doomed[table])
+        if table == PLAYLIST_ITEMS:
+            gone = gone.unionByName(drop_matching(leaving[table], *doomed[table]))
+        replaceable = rows.limit(0) if table in _NEVER_REPLACED else rows
+        arrivals = _arrivals(table, replaceable, arriving[table], doomed[table])
+        removals = _removals(table, rows, gone, arriving[table], doomed[table])
+        return union_all([arrivals, removals]).withColumn("table_name", F.lit(table.name))
 
     return union_all(run_concurrently(spark, entries, stored))
 
 
-def _differences(table: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Journal rows for the keys whose rows differ in number or values."""
-    keyed = _key(table), F.struct(*table.columns).alias(table.name)
-    after = materialize(after.select(*keyed), "refreshed")
-    both = before.select(*keyed, F.lit(False).alias("new")).union(after.select("*", F.lit(True)))
-    changed = (
-        both.groupBy("key", table.name)
-        .agg(F.expr("count_if(NOT new) AS was"), F.expr("count_if(new) AS now"))
-        .groupBy("key")
-        .agg(
-            F.sum("was").alias("rows_before"),
-            F.sum("now").alias("rows_after"),
-            F.expr("bool_or(was <> now) AS differs"),
-        )
+def _arrivals(
+    table: TableSpec, stored: DataFrame, arriving: DataFrame, doomed: _Doomed
+) -> DataFrame:
+    """Journal rows for the keys that differ once their one ``arriving`` row has replaced them.
+
+    Values matter only where a key has one stored row, so any of its rows can stand for them all.
+    """
+    (ids, column), key = doomed, list(table.key)
+    values = F.struct(*[name for name in table.columns if name not in key])
+    before = stored.groupBy(*key).agg(F.count("*").alias("copies"), F.first(values).alias("old"))
+    # Few keys are broadcast and applied before the grouping. Many share its shuffle.
+    before = before.join(arriving, key, "left_semi")
+    fates = ids.select(column).distinct().withColumn("is_doomed", F.lit(True))
+    stays = F.col("is_doomed").isNull()
+    return (
+        skew_join(arriving, fates, column, "left")
+        .join(before, key, "left")
+        .withColumns({"rows_before": F.zeroifnull("copies"), "rows_after": stays.cast("bigint")})
+        .where(F.expr("rows_before <> rows_after") | stays & ~values.eqNullSafe(F.col("old")))
+        .withColumn(table.name, F.when(stays, F.struct(*table.columns)))
+        .select(_key(table), "rows_before", "rows_after", table.name)
     )
-    changed = materialize(changed.where("differs").drop("differs"), "changed")
-    entries = union_all([changed, keep_matching(after, changed, "key")])
-    return entries.withColumn("table_name", F.lit(table.name))
 
 
-def _apply(warehouse: Warehouse, journal: DataFrame) -> None:
-    """Give each changed key its new rows. No other row is written."""
+def _removals(
+    table: TableSpec, stored: DataFrame, gone: DataFrame, arriving: DataFrame, doomed: _Doomed
+) -> DataFrame:
+    """Journal rows for the keys that lose the stored rows ``gone`` and have no ``arriving`` row."""
+
+    def shrunk_keys(others: DataFrame) -> DataFrame:
+        return (
+            union_all([gone, others.withColumn("stays", F.lit(True))])
+            .groupBy(*table.key)
+            .agg(F.count("*").alias("rows_before"), F.count("stays").alias("rows_after"))
+            .where("rows_after < rows_before")
+            .join(arriving, list(table.key), "left_anti")
+            .select(_key(table), "rows_before", "rows_after")
+        )
+
+    # Where the key holds the doomed id, all its rows go together.
+    if doomed[1] in table.key:
+        return shrunk_keys(stored.limit(0))
+    shrunk = materialize(shrunk_keys(drop_matching(stored, *doomed)), "shrunk")
+    remaining = materialize(shrunk.where("rows_after > 0"), "remaining")
+    theirs = keep_matching(stored.select("*", _key(table)), remaining, "key")
+    kept = drop_matching(theirs, *doomed).select("key", F.struct(*table.columns).alias(table.name))
+    return union_all([shrunk, kept])
+
+
+def _apply(warehouse: Warehouse, journal: DataFrame, again: bool = False) -> None:
+    """Give each changed key its new rows. No other row is written.
+
+    The journal tells which keys are stored, unless it is applied ``again`` after a stop.
+    """
     for spec in STORED_TABLES:
         own, table = journal.where(F.col("table_name") == spec.name), warehouse.table(spec)
         if own.isEmpty():
             continue
         new_rows = own.dropna(subset=spec.name).select(f"{spec.name}.*")
-        stored = table.read().select("*", _key(spec))
-        if keep_matching(stored, own, "key").isEmpty():
+        if again:
+            outdated = keep_matching(table.read().select(_key(spec)), own, "key")
+        else:
+            outdated = own.where("rows_before > 0")
+        if outdated.isEmpty():
             table.append(new_rows)
         else:
             keys = [F.col("key")[place].alias(column) for place, column in enumerate(spec.key)]
-            table.patch(new_rows, own.select(*keys))
+            table.patch(new_rows, outdated.select(*keys))
 
 
 def _log(journal: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Measure what a piece of work reads and shuffles in a local session."""
+"""Measure what a piece of work reads, writes and shuffles in a local session."""
 
 from __future__ import annotations
 
@@ -24,6 +24,18 @@ def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
 
 
+def bytes_written(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes Hadoop's file systems write while ``work`` runs."""
+
+    def so_far() -> int:
+        file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+        return sum(each.getBytesWritten() for each in file_systems.getAllStatistics())
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def bytes_shuffled(collected: DataFrame) -> int:
     """The size of all rows that passed an exchange when the DataFrame was collected."""
     stages = collected._jdf.queryExecution().executedPlan().context().stageCache().valuesIterator()

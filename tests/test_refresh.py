@@ -1,8 +1,9 @@
 """A refresh can be stopped and repeated; comment edits are told from repeated polls."""
 
+import random
 from datetime import timedelta
 
-from clipyard.model import COMMENT_POLLS, PLAYLIST_ITEMS, QUARANTINE
+from clipyard.model import COMMENT_POLLS, COMMENTS, PLAYLIST_ITEMS, QUARANTINE
 from clipyard.plans.history import comment_edits
 from clipyard.plans.refresh import CHANGE_LOG, refresh_warehouse
 from clipyard.storage.warehouse import Warehouse
@@ -18,6 +19,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.compare import assert_rows
+from tests.measure import bytes_written
 from tests.stopping import contents, stopped_at
 
 
@@ -66,6 +68,25 @@ def test_a_refresh_that_keeps_stopping_ends_with_the_right_tables_and_log(spark,
     assert store.read(QUARANTINE).count() == 1
 
 
+def test_a_refresh_writes_no_copies_of_the_stored_rows_that_it_compares(spark, tmp_path):
+    # The long text is made up for the test, and does not compress.
+    text = random.Random(1).randbytes(4_000_000).hex()
+    comments = [("m-old", "old", text), ("split", "old", "stays"), ("split", "gone", "goes")]
+    folder = write_tables(
+        tmp_path,
+        api_responses=[*whole_channel("open", ["old"]), response("channels", "closed", [])],
+        channel_requests=[order("open")],
+        video_comments=comments,
+        **listed({"closed": [{"video_id": "gone"}]}),
+    )
+    store = Warehouse(spark, folder).branch()
+    assert bytes_written(spark, lambda: refresh_warehouse(spark, folder, store)) < len(text) / 4
+    log = store.read(CHANGE_LOG).where("table_name = 'video_comments'").drop("table_name")
+    assert_rows(log, [("m-old", "updated", 1, 1), ("split", "updated", 2, 1)])
+    texts = store.read(COMMENTS).select("comment_id", "comment_text")
+    assert_rows(texts, [("m-old", "Text"), ("split", "stays")])
+
+
 def test_versions_of_comments_across_both_pollers(spark, tmp_path, many_partitions):
     def at(hour):
         return START + timedelta(hours=hour)
