@@ -53,7 +53,7 @@ def page_rank(
     degrees = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
     # A loop that carries nothing keeps the nodes without inflow in every step's result.
     loops = nodes.select("node", "node", F.lit(0.0))
-    weighted = skew_join(edges.select("src", "dst"), degrees, "src")
+    weighted = shuffle_join(edges.select("src", "dst"), degrees, "src")
     shares = materialize(weighted.union(loops), "edges")
 
     scores = nodes.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("change"))
@@ -107,7 +107,7 @@ def _doubled(steps: DataFrame) -> DataFrame:
 def _spread(scores: DataFrame, shares: DataFrame) -> DataFrame:
     """One step of the iteration. A score's change travels along the edges as the score does."""
     return (
-        skew_join(shares, scores.withColumnRenamed("node", "src"), "src")
+        shuffle_join(shares, scores.withColumnRenamed("node", "src"), "src")
         .groupBy(F.col("dst").alias("node"))
         .agg(F.expr("1 + sum(share * score) AS score"), F.expr("sum(share * change) AS change"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipyard.functions.text import linked_channels
 from clipyard.model import CHANNEL_REQUESTS, CHANNELS, VIDEOS
 from clipyard.operators.graph import breadth_first, page_rank
-from clipyard.operators.joins import flag_present, keep_matching, skew_join
+from clipyard.operators.joins import flag_present, keep_matching, shuffle_join
 from clipyard.operators.lineage import materialize
 from clipyard.plans.views import listing_channels
 from clipyard.storage.warehouse import Source, Warehouse, open_warehouse
@@ -21,8 +21,7 @@ def channel_influence(spark: SparkSession, source: Source, damping: float = 0.85
     links = materialize(keep_matching(_links(warehouse), nodes.toDF("dst"), "dst"), "links")
     incoming = links.groupBy(F.col("dst").alias("node")).count()
     return (
-        page_rank(nodes, links, damping)
-        .join(incoming, "node", "left")
+        shuffle_join(page_rank(nodes, links, damping), incoming, "node", "left")
         .select("node", F.zeroifnull("count"), "rank")
         .toDF("channel_id", "in_links", "influence")
     )
@@ -45,7 +44,7 @@ def _links(warehouse: Warehouse) -> DataFrame:
     target = F.explode(linked_channels(F.col("description"))).alias("dst")
     mentions = warehouse.read(VIDEOS).select("video_id", target)
     return (
-        skew_join(listing_channels(warehouse), mentions, "video_id")
+        shuffle_join(listing_channels(warehouse), mentions, "video_id")
         .select(F.col("channel_id").alias("src"), "dst")
         .where("src <> dst")
         .distinct()

@@ -46,6 +46,13 @@ def test_page_rank_converges_with_traps_hubs_and_dead_ends(spark):
     assert dict(ranks.collect()) == pytest.approx(exact_ranks(range(62), edges), rel=1e-3)
 
 
+def test_page_rank_broadcasts_neither_scores_nor_edges(spark, no_room_for_broadcasts):
+    edges = [(0, 1), (1, 2), (0, 2), (3, 2)]
+    nodes = spark.range(5).toDF("node")
+    ranks = page_rank(nodes, spark.createDataFrame(edges, "src bigint, dst bigint"))
+    assert dict(ranks.collect()) == pytest.approx(exact_ranks(range(5), edges), rel=1e-3)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_channel_influence_is_page_rank_among_stored_channels(spark, request, tables):
     folder = request.getfixturevalue(tables)
