@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.model import CHANNEL_REQUESTS, RESPONSES, STORED_TABLES, TableSpec
-from clipyard.operators.joins import keep_matching, skew_join, union_all
+from clipyard.operators.joins import drop_matching, keep_matching, skew_join, union_all
 from clipyard.operators.lineage import materialize
 from clipyard.plans.ingest import ingest
 from clipyard.sources.endpoints import CHANNEL_PROFILES, COMMENT_THREADS, PLAYLIST_PAGES
-from clipyard.sources.index import KeptIndex, hash_of, index_entries
+from clipyard.sources.index import KeptIndex, hash_of
 from clipyard.sources.landing import Landing, delivery_tag, last_delivery
 from clipyard.sources.responses import is_from
 from clipyard.storage.buckets import HASH
@@ -50,9 +50,8 @@ def scheduled_load(spark: SparkSession, landing: str, store: Source | None = Non
     landed, log = Landing(warehouse, folders), warehouse.table(LOAD_LOG)
     for run_no in landed.deliveries(last_delivery(log), at_least_one=True):
         due = landed.delivered(CHANNEL_REQUESTS, run_no)
-        responses = landed.delivered(RESPONSES, run_no)
-        if not responses.isEmpty():
-            due = due.unionByName(_orders_affected(warehouse, responses))
+        if not landed.delivered(RESPONSES, run_no).isEmpty():
+            due = due.unionByName(_orders_affected(warehouse, run_no, due))
         due = materialize(due.select("channel_id").distinct(), "due")
         if not due.isEmpty():
             ingest(warehouse, warehouse, due, tag=delivery_tag(run_no))
@@ -61,27 +60,31 @@ def scheduled_load(spark: SparkSession, landing: str, store: Source | None = Non
     return union_all(_read_back(warehouse, spec, log.read()) for spec in STORED_TABLES)
 
 
-def _orders_affected(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """The orders so far for which the new ``responses`` may give more rows."""
+def _orders_affected(warehouse: Warehouse, run_no: int, due: DataFrame) -> DataFrame:
+    """The orders so far, beyond those ``due``, for which the run's responses may give more rows."""
     index = KeptIndex(warehouse)
-    news = materialize(index_entries(responses), "news")
+    news = index.entries_of(warehouse.table(RESPONSES).tagged_paths(delivery_tag(run_no))[-1])
     contested = warehouse.table(CONTESTED_IDS)
     contested.tidy()
     contested.append(_newly_contested(index, news))
-    keys = news.select(hash_of("request_id")).union(contested.read())
+    orders = warehouse.read(CHANNEL_REQUESTS).dropna(subset="channel_id")
+    orders = drop_matching(orders, due, "channel_id")
+    if orders.isEmpty():
+        return orders
+    keys = news.dropna(subset="piece").select(hash_of("request_id")).union(contested.read())
     for parent in (PLAYLIST_PAGES, CHANNEL_PROFILES):
         above = index.entries(keys, [parent]).select(hash_of("request_id"))
         keys = materialize(keys.union(above).distinct(), "keys")
-    orders = warehouse.read(CHANNEL_REQUESTS).select("*", hash_of("channel_id"))
-    return keep_matching(orders, keys, HASH).drop(HASH)
+    return keep_matching(orders.select("*", hash_of("channel_id")), keys, HASH).drop(HASH)
 
 
 def _newly_contested(index: KeptIndex, news: DataFrame) -> DataFrame:
     """The ids of stray items, and of videos whose responses share a comment with another's."""
     comments = news.where(is_from(COMMENT_THREADS) & F.col("piece").isNull())
     holders = index.entries(comments, [COMMENT_THREADS])
-    shared = holders.groupBy(HASH).agg(F.expr("min(request_id) <> max(request_id) AS is_shared"))
-    rivals = keep_matching(holders, shared.where("is_shared"), HASH).select(hash_of("request_id"))
+    holder = hash_of("request_id")
+    shared = holders.groupBy(HASH).agg((F.min(holder) != F.max(holder)).alias("is_shared"))
+    rivals = keep_matching(holders, shared.where("is_shared"), HASH).select(holder)
     return rivals.union(news.where("is_stray").select(HASH)).distinct()
 
 

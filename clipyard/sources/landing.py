@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.strict_json import parse_object
@@ -107,26 +107,38 @@ class Landing:
         return drop_matching(union_all([taken.limit(0), *listed]), taken, LANDED_FILES.key)
 
     def _store(self, number: int) -> None:
-        """Give the delivery's commit to each table that lacks it."""
+        """Give the delivery's commit to each table that lacks it.
+
+        Storing the sound lines shows which files have damaged ones, and only those are read again.
+        """
         spark, table_of, tag = self._harvest.spark, self._harvest.table, delivery_tag(number)
         files = self._manifest.read_commit(tag).collect()
+        lacking = [spec for spec in self._filled if last_delivery(table_of(spec)) < number]
+        seen = {spec: Observation() for spec in self._folders if spec in lacking}
 
         def lines_for(spec: TableSpec) -> DataFrame:
             paths = [as_pattern(file.path) for file in files if file.table_name == spec.name]
             return self._read(paths, spec)
 
-        def write(spec: TableSpec) -> None:
-            if spec == DAMAGED_LINES:
-                lines = union_all(map(lines_for, self._folders)).dropna(subset="reason")
-            else:
-                lines = lines_for(spec).where("reason IS NULL")
+        def write_sound(spec: TableSpec) -> None:
+            damaged = F.collect_set(F.when(F.col("reason").isNotNull(), F.col("file")))
+            lines = lines_for(spec).drop("line").observe(seen[spec], damaged.alias("files"))
+            lines = lines.where("reason IS NULL")
             if spec == RESPONSES:
                 append_responses(self._harvest, lines, sum(file.length for file in files), tag)
             else:
                 table_of(spec).append(lines.select(*spec.columns), tag)
 
-        lacking = [spec for spec in self._filled if last_delivery(table_of(spec)) < number]
-        run_concurrently(spark, write, lacking)
+        def damaged_lines(spec: TableSpec) -> DataFrame:
+            lines = lines_for(spec).dropna(subset="reason").select(*DAMAGED_LINES.columns)
+            # Spark drops a stage that gave no rows from the plan, and with it what was observed.
+            if spec not in seen or self.delivered(spec, number).isEmpty():
+                return lines
+            return lines.where(F.col("file").isin(seen[spec].get["files"]))
+
+        run_concurrently(spark, write_sound, seen)
+        if DAMAGED_LINES in lacking:
+            table_of(DAMAGED_LINES).append(union_all(map(damaged_lines, self._folders)), tag)
 
     def _read(self, paths: list[str], spec: TableSpec) -> DataFrame:
         """The files' rows, with the columns of both the table and ``damaged_lines``."""

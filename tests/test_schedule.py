@@ -2,10 +2,11 @@
 
 import pytest
 
-from clipyard.model import CHANNEL_REQUESTS, QUARANTINE, VIDEOS
+from clipyard.model import CHANNEL_REQUESTS, QUARANTINE, RESPONSES, VIDEOS
 from clipyard.plans import schedule
 from clipyard.plans.schedule import LOAD_LOG, scheduled_load
-from clipyard.sources.landing import DAMAGED_LINES
+from clipyard.sources import index
+from clipyard.sources.landing import DAMAGED_LINES, Landing
 from clipyard.storage.warehouse import Warehouse
 from tests.builders import (
     channel_item,
@@ -18,6 +19,7 @@ from tests.builders import (
     whole_channel,
 )
 from tests.compare import assert_rows
+from tests.measure import bytes_read
 from tests.stopping import stopped_at
 
 
@@ -84,3 +86,26 @@ def test_a_run_loads_only_the_channels_that_its_delivery_bears_on(run, monkeypat
     added = run(second).where("run_no = 2").select("row_key")
     assert_rows(added, [("new",), ("m-robbed1",), ("lacking1",)])
     assert sorted(loaded) == ["grown", "lacking", "robbed"]
+
+
+def test_only_files_with_damage_are_read_twice(spark, tmp_path, store):
+    sound = land_lines(tmp_path / "landing", [response("videos", "v", body="x" * 2_000_000)])
+    land_lines(tmp_path / "landing", ["{cut"])
+    landing = Landing(store, {RESPONSES: str(tmp_path / "landing")})
+    assert bytes_read(spark, landing.take_up) < 1.5 * sound.stat().st_size
+    land_lines(tmp_path / "landing", ["{nothing sound"])
+    landing.take_up()
+    assert_rows(store.read(DAMAGED_LINES).select("line"), [("{cut",), ("{nothing sound",)])
+    assert store.read(RESPONSES).count() == 1
+
+
+def test_a_delivery_is_searched_for_ids_once(run, monkeypatch):
+    searches, ids = [], index._ids
+
+    def note_and_search():
+        searches.append(True)
+        return ids()
+
+    monkeypatch.setattr(index, "_ids", note_and_search)
+    run(whole_channel("c", ["v"]))
+    assert len(searches) == 1
