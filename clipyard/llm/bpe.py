@@ -3,7 +3,7 @@
 A task lays the distinct pre-tokens of its partition end to end, some megabytes of text at a time.
 The index lists every position of each pair that has a merge. The ranks that occur are applied in
 ascending order, each at all its positions at once, and only the pairs beside a merge are added to
-their lists.
+their lists. Texts are split, and their ids put together, in much smaller slices.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.llm.arrays import as_binary, as_bytes, bounds_of, places_in_runs
+from clipyard.llm.arrays import as_binary, as_bytes, bounds_of, distinct, places_in_runs
 from clipyard.llm.columns import whole_text
+from clipyard.llm.lookup import Occurrences
 from clipyard.llm.pre_tokens import PreTokenizer, added_tokens, byte_alphabet, read_tokenizer
-from clipyard.llm.tasks import SLICE_SIZE, slices, with_computed
+from clipyard.llm.tasks import with_computed, with_streamed
 
 _INDEXED_TEXT_BYTES = 8 << 20
 _PAIRS_AT_ONCE = 1 << 17
@@ -37,7 +38,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     earlier ``ids``. An empty table gives no rows.
     """
     encoder = _Encoder(read_tokenizer(tokenizer))
-    return with_computed(docs, whole_text(), encoder, "ids array<int>", _INDEXED_TEXT_BYTES)
+    return with_streamed(docs, whole_text(), encoder, "ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
@@ -55,12 +56,10 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     spec = read_tokenizer(tokenizer)
     encoder, decoder = _Encoder(spec), _Decoder(spec)
 
-    def there_and_back(texts: pa.Array) -> list[pa.Array]:
-        (ids,) = encoder(texts)
-        return [ids, pa.concat_arrays([decoder(some)[0] for some in slices(ids, SLICE_SIZE)])]
+    def there_and_back(slices: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        return ([ids, *decoder(ids)] for (ids,) in encoder(slices))
 
-    columns = "ids array<int>, decoded string"
-    return with_computed(docs, whole_text(), there_and_back, columns, _INDEXED_TEXT_BYTES)
+    return with_streamed(docs, whole_text(), there_and_back, "ids array<int>, decoded string")
 
 
 class _Merges:
@@ -152,10 +151,25 @@ class _Encoder:
         self._byte_ids = np.array([spec["model"]["vocab"][c] for c in byte_alphabet()], np.int32)
         self._added = added_tokens(spec)
 
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        found = self._split(texts)
-        pieces = self._pieces(*found.keys).take(found.codes)
-        return [pa.ListArray.from_arrays(pieces.offsets.take(found.bounds), pieces.values)]
+    def __call__(self, slices: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        waiting, size = [], 0
+        for texts in slices:
+            waiting.append(self._split(texts))
+            size += texts.nbytes
+            if size >= _INDEXED_TEXT_BYTES:
+                yield from self._ids(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from self._ids(waiting)
+
+    def _ids(self, waiting: list[Occurrences]) -> Iterator[list[pa.Array]]:
+        """The ids of each slice, from one index of the pre-tokens of them all."""
+        keys = [found.keys[0] for found in waiting]
+        pre_tokens, codes = distinct(pa.concat_arrays(keys))
+        merged = self._pieces(pre_tokens)
+        for found, first in zip(waiting, bounds_of([len(some) for some in keys])):
+            pieces = merged.take(codes[first:][found.codes])
+            yield [pa.ListArray.from_arrays(pieces.offsets.take(found.bounds), pieces.values)]
 
     def _pieces(self, pre_tokens: pa.Array) -> pa.Array:
         data, bounds = as_bytes(pre_tokens)

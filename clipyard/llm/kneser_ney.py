@@ -38,6 +38,8 @@ _ALPHABET_SIZE = 2**_SYMBOL_BITS - 2
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole numbers of this fraction of a nat, so that sums do not depend on their order.
 _UNITS_PER_NAT = 2**24
+# Looking a text's n-grams up takes some fifty times its bytes, beside the model's own tables.
+_SCORED_BYTES = 1 << 18
 
 
 class LanguageModel(NamedTuple):
@@ -87,7 +89,13 @@ def with_perplexity(
     sized = docs.select("doc_id", "lang", "text", (F.octet_length(whole_text()) + 1).alias("size"))
     split = partial(_occurrences, order=model.order)
     scored = sum_weights(
-        sized, split, model.table, common_keys, filter_absent=True, extras=["signature bigint"]
+        sized,
+        split,
+        model.table,
+        common_keys,
+        filter_absent=True,
+        extras=["signature bigint"],
+        slice_size=_SCORED_BYTES,
     )
     perplexity = F.exp(-F.col("total") / _UNITS_PER_NAT / F.col("size"))
     return scored.select("doc_id", "lang", perplexity.alias("perplexity"), "signature")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clipyard.llm.arrays import as_lists, bounds_of
 from clipyard.llm.columns import whole_text
 from clipyard.llm.rows import numbered
-from clipyard.llm.tasks import with_computed
+from clipyard.llm.tasks import SLICE_SIZE, with_computed
 from clipyard.operators.joins import skew_join
 
 COMMON_KEYS = 400_000
@@ -88,6 +88,7 @@ def sum_weights(
     common_keys: int = COMMON_KEYS,
     filter_absent: bool = False,
     extras: Sequence[str] = (),
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Replace each row's ``text`` by ``total``: the summed weights of the keys that occur in it.
 
@@ -104,6 +105,7 @@ def sum_weights(
         whole_text(),
         lambda texts: _settle(split(texts), common, rare_filter),
         ", ".join(["total bigint", open_keys, *extras]),
+        slice_size,
     )
     partial = numbered(settled.drop("text"), "frequencies")
     rest = (

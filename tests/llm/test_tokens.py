@@ -49,6 +49,16 @@ def test_encoding_and_decoding_match_the_library(spark, rows, path, library):
         assert_rows(result.select("doc_id", "ids", "decoded", "words"), expected)
 
 
+def test_slices_that_share_an_index_keep_their_own_ids(
+    spark, settings, monkeypatch, rows, path, library
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    monkeypatch.setattr(bpe, "_INDEXED_TEXT_BYTES", 5000)
+    expected = [(doc_id, ids_of(library, text), text or "") for doc_id, text in rows]
+    result = bpe.round_trip(documents(spark, rows), path)
+    assert_rows(result.select("doc_id", "ids", "decoded"), expected)
+
+
 def test_any_ids_can_be_decoded(spark, path, library):
     draw = random.Random(3)
     lists = [draw.choices([*range(256), 50256, 40000, 60000], k=6) for _ in range(2000)]
