@@ -17,6 +17,8 @@ from itertools import chain, pairwise
 
 import pyarrow as pa
 import zstandard
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import UnknownException, convert_exception
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ _HTTP_HEAD = (
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
 _RANGE_BYTES = 8 << 20
+_SEVERAL_FAILURES = "[STAGE_MATERIALIZATION_MULTIPLE_FAILURES]"
 
 
 def write_archives(
@@ -72,7 +75,15 @@ def write_archives(
     # The manifest has a row for every few megabytes, and is quickest to read as one file.
     writer = records.mapInArrow(portable(pack), RANGES).repartition(1).write
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(f"{folder}/{MANIFEST_TABLE}")
+    try:
+        writer.parquet(f"{folder}/{MANIFEST_TABLE}")
+    except Py4JJavaError as error:
+        # Two stages read the pages. If both fail at once, raise what either would raise alone.
+        if (error.java_exception.getMessage() or "").startswith(_SEVERAL_FAILURES):
+            cause = convert_exception(error.java_exception.getCause())
+            if not isinstance(cause, UnknownException):
+                raise cause from error
+        raise
 
 
 def _captures(pages: DataFrame) -> DataFrame:

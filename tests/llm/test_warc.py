@@ -9,7 +9,9 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 import zstandard
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clipyard.llm import queries, warc
@@ -141,6 +143,21 @@ def test_a_stopped_write_or_a_lost_file_is_an_error_and_a_stray_file_is_ignored(
         write_archives(rows, str(whole))
 
 
+def test_stages_that_fail_together_raise_the_error_of_one(spark, tmp_path, monkeypatch):
+    with pytest.raises(SparkRuntimeException) as alone:
+        spark.range(1).select(F.raise_error("bad page")).collect()
+    # This failure is made up for the test, since a real one depends on the timing of the stages.
+    message = "[STAGE_MATERIALIZATION_MULTIPLE_FAILURES] Multiple failures (2)"
+    together = spark._jvm.org.apache.spark.SparkException(message, alone.value._origin)
+
+    def fail(*_):
+        raise Py4JJavaError("The write failed.", together)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail)
+    with pytest.raises(SparkRuntimeException, match="bad page"):
+        write_archives(pages(spark, []), str(tmp_path / "out"))
+
+
 def test_ranges_of_any_size_give_every_record_and_every_damage_once(spark, tmp_path):
     dictionary = zstandard.ZstdCompressionDict(record() * 3)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
